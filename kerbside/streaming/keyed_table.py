@@ -1,0 +1,45 @@
+"""A Parquet table that a stream updates by key."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from kerbside.operators.rows import latest_per_key
+from kerbside.sources.versions import Versions
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Holds, for each key, the row that comes last by `order` among all that were upserted.
+
+    A batch writes only its own rows, as a new version of `changes`, so its cost does not grow with
+    the table and a replayed batch changes nothing. After `max_changes` of those, the next batch
+    folds them into a `snapshot`, which bounds what a reader has to merge.
+    """
+
+    versions: Versions
+    key: Sequence[str]
+    order: Sequence[str]
+    max_changes: int = 32
+
+    def upsert(self, rows: DataFrame) -> None:
+        live = self._live_folders()
+        with self.versions.publish() as folder:
+            if len(live) < self.max_changes:
+                rows.write.parquet(f"{folder}/changes")
+            else:
+                merged = rows.sparkSession.read.parquet(*live).unionByName(rows)
+                latest_per_key(merged, self.key, self.order).write.parquet(f"{folder}/snapshot")
+
+    def read(self) -> DataFrame:
+        live = self._live_folders()
+        if not live:
+            raise FileNotFoundError(f"no batch has been written to {self.versions.folder} yet")
+        return latest_per_key(self.versions.spark.read.parquet(*live), self.key, self.order)
+
+    def _live_folders(self) -> list[str]:
+        """The newest snapshot, if there is one, and the changes since."""
+        base = max(self.versions.complete(holding="snapshot"), default="")
+        changes = [f"{version}/changes" for version in self.versions.complete() if version > base]
+        return [f"{base}/snapshot", *changes] if base else changes
