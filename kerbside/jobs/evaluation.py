@@ -15,7 +15,7 @@ from kerbside.operators.charts import CHART_COLUMNS, result_charts
 from kerbside.operators.features import class_shares
 from kerbside.operators.prediction_log import judged
 from kerbside.operators.rows import count_rows
-from kerbside.runtime import checkpointed, in_parallel, pinned
+from kerbside.runtime import checkpointed, in_parallel, local_frame, pinned
 from kerbside.sources.versions import Versions
 
 
@@ -84,6 +84,9 @@ def publish_charts(rows: DataFrame, task: Task, bundle: Bundle, output: str) ->
             lambda: {key: forest.importances_on(data) for key, forest in forests.items()},
         ],
     )
+    if not data.n_rows:
+        nothing = [(key, task.classes[0], task.classes[0], 0) for key in bundle.models]
+        cells = local_frame(spark, nothing, cells.schema)
     scores = metrics.class_scores(cells, ["model"], task.classes, "n_rows")
     charts = result_charts(
         task,

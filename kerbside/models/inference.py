@@ -19,9 +19,11 @@ from kerbside.runtime import ship_package
 Outputs = dict[str, np.ndarray]
 Evaluate = Callable[[np.ndarray], Outputs]
 
-_SLAB_ROWS = 1024
+# A multiple of every tile height that matrix libraries use, so that no row lies in a partial tile.
+_SLAB_ROWS = 768
+
+# Arrow batches are scored together, as many as make up this many columns of one batch.
 _COLUMN_BATCHES_PER_CHUNK = 256
-_MAX_MEMO_BYTES = 128 << 20
 
 
 class Classifier(ABC):
@@ -68,8 +70,16 @@ def in_slabs(evaluate: Evaluate) -> Evaluate:
     return evaluate_all
 
 
-def scored_once(evaluate: Evaluate, columns: Sequence[Column | str], fields: str) -> Column:
-    """A struct of `evaluate`'s outputs for the numeric `columns`; null if one of them is."""
+def scored_once(
+    evaluate: Evaluate,
+    columns: Sequence[Column | str],
+    fields: str,
+    max_memo_bytes: int = 128 << 20,
+) -> Column:
+    """A struct of `evaluate`'s outputs for the numeric `columns`; null if one of them is.
+
+    A task forgets its answers whenever they outgrow `max_memo_bytes`.
+    """
     ship_package(SparkSession.active())
     width = len(columns)
     key_type = pa.binary(8 * width)
@@ -90,7 +100,7 @@ def scored_once(evaluate: Evaluate, columns: Sequence[Column | str], fields: str
                 yield answers[0].take(encoded.indices.slice(start, len(batch)))
                 start += len(batch)
             known = encoded.dictionary
-            if known.nbytes + answers[0].nbytes > _MAX_MEMO_BYTES:
+            if known.nbytes + answers[0].nbytes > max_memo_bytes:
                 known, answers = known.slice(0, 0), []
 
     return score(F.struct(*columns))

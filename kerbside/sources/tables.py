@@ -11,7 +11,7 @@ from kerbside.sources import files
 
 MAX_FEATURES = 4096
 MAX_BROADCAST_BYTES = 1 << 20
-_SPREAD_BYTES_PER_CORE = 16 << 20
+SPREAD_BYTES_PER_CORE = 16 << 20
 
 FEATURE_CODES = ", ".join(f"{name} int" for name in FEATURES)
 _FEATURE_WORDS = ", ".join(f"{name} string" for name in FEATURES)
@@ -70,7 +70,7 @@ def read_spread(spark: SparkSession, folder: str, name: str, *key: str) -> DataF
     """
     rows = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
-    if files.size_of(spark, table_path(folder, name)) < cores * _SPREAD_BYTES_PER_CORE:
+    if files.size_of(spark, table_path(folder, name)) < cores * SPREAD_BYTES_PER_CORE:
         return rows.repartition(cores, *key)
     return rows
 
