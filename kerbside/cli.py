@@ -14,8 +14,9 @@ from kerbside.jobs import datasets, evaluation, preparation, register, serving,
 from kerbside.models.network import Network
 from kerbside.models.scaler import Scaler
 from kerbside.models.svm import Svm
+from kerbside.operators.synthesis import draw_accidents
 from kerbside.runtime import build_session
-from kerbside.sources.tables import read_dictionary, read_requests, read_table
+from kerbside.sources.tables import read_dictionary, read_table
 from kerbside.sources.versions import Versions
 from kerbside.streaming.arrivals import arriving_files
 from kerbside.streaming.running import StreamTarget
@@ -63,9 +64,14 @@ def split(spark: SparkSession, tables: str, output: str, seed: int = SEED) -> No
     preparation.write_split_tables(read_table(spark, tables, "accidents"), ACCIDENTS, output, seed)
 
 
-def train(spark: SparkSession, tables: str, output: str, seed: int = SEED) -> DataFrame:
-    """Train, cross-validate, compare and save the three models."""
-    accidents = read_table(spark, tables, "accidents")
+def train(
+    spark: SparkSession, output: str, tables: str | None = None, rows: int = 3000, seed: int = SEED
+) -> DataFrame:
+    """Train, cross-validate, compare and save the three models; without tables, on drawn rows."""
+    if tables is None:
+        accidents = draw_accidents(spark.range(rows).toDF(ACCIDENTS.key), seed=seed)
+    else:
+        accidents = read_table(spark, tables, "accidents")
     return training.train_and_compare(accidents, ACCIDENTS, output, seed=seed).comparison
 
 
@@ -90,14 +96,14 @@ def divide_requests(
     spark: SparkSession, tables: str, output: str, days: Sequence[date] = ()
 ) -> None:
     """Divide the request log into accepted and rejected requests, by day."""
-    serving.divide_requests(read_requests(spark, tables), output, days)
+    serving.divide_requests(read_table(spark, tables, "score_requests"), output, days)
 
 
 def score(
     spark: SparkSession, tables: str, models: str, output: str, files: str | None = None
 ) -> DataFrame:
     """Answer the request log, or files with one JSON request per line."""
-    requests = files or read_requests(spark, tables)
+    requests = files or read_table(spark, tables, "score_requests")
     return serving.score_requests(spark, requests, _newest(spark, models), tables, output)
 
 
@@ -105,7 +111,7 @@ def respond(
     spark: SparkSession, tables: str, models: str, output: str, files: str | None = None
 ) -> None:
     """Like score, but write each answer as the JSON document that its caller receives."""
-    requests = files or read_requests(spark, tables)
+    requests = files or read_table(spark, tables, "score_requests")
     serving.write_responses(spark, requests, _newest(spark, models), tables, output)
 
 

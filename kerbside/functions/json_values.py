@@ -1,37 +1,13 @@
-"""Strict reading of JSON that other programs wrote, as SQL expressions over VARIANT values.
+"""Strict reading of the values in JSON that other programs wrote, as SQL expressions.
 
 VARIANT keeps what a fixed schema would lose: whether 14.5 was a number or a string, and whether
 a key was null or absent. None of these expressions raises on bad input; they give null.
 """
 
-from pyspark.sql import SparkSession
 
-
-def let_last_key_win(spark: SparkSession) -> None:
-    """Have the session read a repeated JSON key as its last value, rather than as an error."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def sealed_json(text: str) -> str:
-    """Parse `text` as the first element of an array whose second is the text's own hash.
-
-    Spark stops reading after the first JSON value, so it would accept `{} trailing junk`. The hash
-    can end up in second place only if the text is exactly one value.
-    """
-    return f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
-
-
-def unsealed_object(sealed: str, text: str) -> str:
-    """The value inside `sealed_json(text)` if it is one whole JSON object."""
-    return rf"""
-        CASE WHEN startswith(ltrim(' \t\r\n', {text}), '{{')
-              AND try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({text})
-             THEN try_variant_get({sealed}, '$[0]') END"""
-
-
-def member(document: str, key: str, data_type: str = "variant") -> str:
-    """A top-level value. As a variant it is SQL null only if the key is absent."""
-    return f"try_variant_get({document}, '$.{key}', '{data_type}')"
+def member(document: str, key: str) -> str:
+    """A top-level value of a VARIANT object. It is SQL null only if the key is absent."""
+    return f"try_variant_get({document}, '$.{key}')"
 
 
 def json_number(value: str) -> str:
@@ -46,12 +22,11 @@ def json_string(value: str) -> str:
     return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN cast({value} AS string) END"
 
 
-def json_integer(value: str, text: str) -> str:
-    """A form value as a 32-bit integer; `text` is the same value cast to a string.
+def json_integer(value: str) -> str:
+    """A JSON number, cut toward zero, or a boolean, as a 32-bit integer."""
+    return f"CASE WHEN schema_of_variant({value}) <> 'STRING' THEN try_cast({value} AS int) END"
+
 
-    Numbers are cut toward zero and booleans give 1 or 0. A string must be digits, with an optional
-    sign and surrounding white space. Nearly all values are digits, so that test comes first.
-    """
-    return rf"""
-        CASE WHEN {text} RLIKE r'\A\s*+[+-]?[0-9]++\s*+\z' THEN try_cast({text} AS int)
-             WHEN schema_of_variant({value}) <> 'STRING' THEN try_cast({value} AS int) END"""
+def spelt_integer(text: str) -> str:
+    """ASCII digits, with an optional sign and surrounding white space, as a 32-bit integer."""
+    return rf"CASE WHEN {text} RLIKE r'\A\s*+[+-]?[0-9]++\s*+\z' THEN try_cast({text} AS int) END"

@@ -22,8 +22,8 @@ def probability_percent(probability: Column) -> Column:
 
 
 def percent_text(share: Column) -> Column:
-    """A share as result tables show it, such as '91.50%'."""
-    return F.format_string("%.2f%%", share * 100)
+    """A share as result tables show it, such as '91.50%'; null stays null."""
+    return F.when(share.isNotNull(), F.format_string("%.2f%%", share * 100))
 
 
 def probability_columns(probabilities: str, class_names: Iterable[str]) -> list[Column]:

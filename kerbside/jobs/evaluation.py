@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.domain import ACCIDENTS, CLASSES, MEASURES, Task
 from kerbside.models.bundle import Bundle
 from kerbside.models.forest import Forest
-from kerbside.models.selection import classify
+from kerbside.models.selection import count_cell_predictions
 from kerbside.models.training_set import TrainingSet
 from kerbside.operators import documents, metrics
 from kerbside.operators.charts import CHART_COLUMNS, result_charts
@@ -60,9 +60,7 @@ def read_published_metrics(spark: SparkSession, output: str) -> DataFrame:
 
 def load_stored_results(run_documents: DataFrame, output: str) -> DataFrame:
     """The archived measures and reports per model. Publishes the `unreadable` documents."""
-    current = documents.current_documents(
-        run_documents, documents.METRICS_FILE, documents.REPORTS_FILE
-    )
+    current = documents.current_documents(run_documents)
     with Versions(run_documents.sparkSession, output).publish() as folder:
         documents.unreadable_documents(current).write.parquet(f"{folder}/unreadable")
     return documents.stored_results(current)
@@ -72,11 +70,7 @@ def publish_charts(rows: DataFrame, task: Task, bundle: Bundle, output: str) ->
     """Judge saved models on labelled rows, publish the chart tables, and return them."""
     spark, data = rows.sparkSession, TrainingSet(rows, task)
     forests = {key: model for key, model in bundle.models.items() if isinstance(model, Forest)}
-    counted = (
-        classify(data.cells, task, bundle.models)
-        .groupBy("model", "actual", "predicted")
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
+    counted = count_cell_predictions(data.cells, task, bundle.models)
     cells, importances = in_parallel(
         spark,
         [

@@ -14,7 +14,7 @@ from kerbside.models.network import Network
 from kerbside.models.network_learner import Adam, full_batch_steps
 from kerbside.models.svm import Svm
 from kerbside.models.training_set import TrainingSet
-from kerbside.operators.rows import count_rows
+from kerbside.operators.rows import count_rows, spread
 from kerbside.runtime import local_frame
 from kerbside.sources import files
 from kerbside.sources.versions import Versions
@@ -24,7 +24,7 @@ def refit_sigmoids(rows: DataFrame, task: Task, svm: Svm, output: str) -> DataFr
     """Recalibrate an SVM on rows it has not seen, publish it, and return each pair's fit."""
     spark = rows.sparkSession
     cells = count_rows(task.usable(rows), [*task.features, task.label])
-    sigmoids = fit_sigmoids(svm, svm.transform(cells), task.label)
+    sigmoids = fit_sigmoids(svm, svm.transform(spread(cells, task.features)), task.label)
     with Versions(spark, output).publish() as folder:
         with_sigmoids(svm, sigmoids).save(spark, folder)
     return local_frame(

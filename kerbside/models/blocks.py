@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.runtime import checkpointed, ship_package
+from kerbside.runtime import checkpointed, settle_worker, ship_package
 
 MAX_BLOCK_VALUES = 1 << 22
 FAN_IN = 16
@@ -58,7 +58,7 @@ class Blocks:
             count = math.ceil(count / FAN_IN)
             parents = sums.withColumn("parent", F.col("block") % count).repartition(count, "parent")
             sums = parents.groupBy("parent").applyInArrow(_sum_siblings, _SCHEMA)
-        return sum(np.frombuffer(data) for _, data in sorted(sums.collect()))
+        return _sum_in_order(sums.toArrow())
 
     def sum_rows(self, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Like `sum_blocks`, for a sum over rows; `summarize` sees a few thousand at a time."""
@@ -72,14 +72,15 @@ class Blocks:
 
 def unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[dict, np.ndarray]]:
     """Inside a task: each block's other columns, and its matrix."""
+    settle_worker()
     for batch in batches:
         for block in batch.to_pylist():
             yield block, np.frombuffer(block.pop("data")).reshape(-1, width)
 
 
 def _block_row(number: int, values: np.ndarray) -> pa.RecordBatch:
-    data = np.asarray(values, np.float64).tobytes()
-    return pa.record_batch({"block": pa.array([number], pa.int32()), "data": [data]})
+    data = pa.array([np.asarray(values, np.float64).tobytes()], pa.binary())
+    return pa.record_batch({"block": pa.array([number], pa.int32()), "data": data})
 
 
 def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,6 +92,11 @@ def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _block_row(int(matrix[0, 0]), matrix[:, 1:])
 
 
+def _sum_in_order(sums: pa.Table) -> np.ndarray:
+    """Add by rising block number, so that the rounding is the same in every run."""
+    order = sums["block"].to_numpy().argsort()
+    return sum(np.frombuffer(sums["data"][at].as_buffer()) for at in order)
+
+
 def _sum_siblings(siblings: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(data) for data in siblings.sort_by("block")["data"].to_pylist())
-    return pa.Table.from_batches([_block_row(siblings["parent"][0].as_py(), total)])
+    return pa.table(_block_row(siblings["parent"][0].as_py(), _sum_in_order(siblings)))

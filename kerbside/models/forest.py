@@ -32,13 +32,13 @@ class Trees(NamedTuple):
     threshold: np.ndarray
     left: np.ndarray
 
-    def descend(self, roots: np.ndarray, x: np.ndarray) -> np.ndarray:
-        """The leaf that each row of `x` reaches from each root, as a roots-by-rows matrix."""
-        values, row_starts = x.ravel(), np.arange(len(x)) * x.shape[1]
-        node = np.repeat(roots[:, None], len(x), axis=1)
+    def descend(self, roots: np.ndarray, x: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+        """The leaf that each row of `x`, or each of the chosen `rows`, reaches from each root."""
+        values, row_starts = x.ravel(), (np.arange(len(x)) if rows is None else rows) * x.shape[1]
+        node = np.repeat(roots[:, None], len(row_starts), axis=1)
         for _ in range(self.depth):
-            goes_right = values.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
-            node = np.add(self.left.take(node), goes_right, dtype=np.intp)
+            goes_right = values[row_starts + self.feature[node]] > self.threshold[node]
+            node = (self.left[node] + goes_right).astype(np.intp)
         return node
 
     def root_batches(self, n_rows: int) -> list[np.ndarray]:

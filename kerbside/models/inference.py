@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.runtime import ship_package
+from kerbside.runtime import settle_worker, ship_package
 
 # Named outputs for the rows of a feature matrix: a vector or a matrix each.
 Outputs = dict[str, np.ndarray]
@@ -86,6 +86,7 @@ def scored_once(
 
     @F.arrow_udf(f"struct<{fields}>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        settle_worker()
         known, answers = pa.array([], key_type), []
         for chunk in batched(batches, max(1, _COLUMN_BATCHES_PER_CHUNK // width)):
             rows = pa.concat_arrays(chunk)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +29,11 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "Scaler":
         """Fit on the training rows. If there are none, the scaler knows no feature."""
-        return cls.from_moments(feature_moments(train, features))
+        return cls.from_moments(feature_moments(train, features).toArrow())
 
     @classmethod
-    def from_moments(cls, moments: DataFrame) -> "Scaler":
-        table = moments.toArrow().sort_by("feature_no")
+    def from_moments(cls, moments: pa.Table) -> "Scaler":
+        table = moments.sort_by("feature_no")
         return cls(*(tuple(table[name].to_pylist()) for name in ("feature", "mean", "scale")))
 
     @classmethod

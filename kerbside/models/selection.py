@@ -16,7 +16,7 @@ from kerbside.models.spark_ml import SparkMLModel
 from kerbside.models.svm_learner import SvmLearner
 from kerbside.models.training_set import TrainingSet
 from kerbside.operators.metrics import fold_accuracy
-from kerbside.operators.rows import count_rows
+from kerbside.operators.rows import count_rows, spread
 from kerbside.operators.sampling import FOLDS
 from kerbside.runtime import checkpointed, in_parallel
 
@@ -66,8 +66,15 @@ def count_predictions(
 ) -> DataFrame:
     """`n_rows` per group, model, actual and predicted class. Equal rows are classified once."""
     cells = count_rows(task.usable(rows), [*by, *task.features, task.label])
+    return count_cell_predictions(cells, task, models, by)
+
+
+def count_cell_predictions(
+    cells: DataFrame, task: Task, models: Models, by: Sequence[str] = ()
+) -> DataFrame:
+    """Like `count_predictions`, for rows that are counted already."""
     return (
-        classify(cells, task, models)
+        classify(spread(cells, task.features), task, models)
         .groupBy(*by, "model", "actual", "predicted")
         .agg(F.expr("sum(n_rows) AS n_rows"))
     )

@@ -5,15 +5,16 @@ from collections.abc import Callable, Sequence
 from functools import wraps
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import SEED, Task
 from kerbside.functions.draws import draw_uniform
 from kerbside.models.scaler import Scaler
-from kerbside.operators.features import balanced_weights, feature_moments, kernel_width
+from kerbside.operators.features import balanced_weights, feature_moments
 from kerbside.operators.rows import count_rows
-from kerbside.runtime import checkpointed, pinned
+from kerbside.runtime import checkpointed
 
 _SCALER_DIGITS = 11
 
@@ -75,17 +76,17 @@ class TrainingSet:
         return np.array([weights.get(code, 0.0) for code in self.task.classes])
 
     @_computed_once
-    def _moments(self) -> DataFrame:
-        return pinned(feature_moments(self.rows, self.task.features), len(self.task.features))
+    def _moments(self) -> pa.Table:
+        return feature_moments(self.rows, self.task.features).toArrow()
 
-    @_computed_once
+    @property
     def scaler(self) -> Scaler:
         return Scaler.from_moments(self._moments).to_digits(_SCALER_DIGITS)
 
-    @_computed_once
+    @property
     def gamma(self) -> float:
-        """The RBF kernel's width for the scaled features."""
-        return kernel_width(self._moments).where("basis = 'scaled'").first().gamma
+        """The `kernel_width` of the scaled features, which is 1 over the number that vary."""
+        return 1 / max(1, np.count_nonzero(self._moments["variance"]))
 
     def require_rows(self) -> None:
         if len(self.task.classes) < 2:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.models.inference import Classifier, Outputs, in_slabs, scored_once
-from kerbside.operators.rows import count_rows
+from kerbside.operators.rows import count_rows, spread
 
 # A scenario gives, for each feature that it changes, a function from old values to new ones.
 Scenario = Mapping[str, Callable[[np.ndarray], np.ndarray]]
@@ -39,7 +39,7 @@ def expected_outcomes(
     fields = "predicted: array<int>, probabilities: array<double>"
     expected = (f"sum(n_rows * outcomes.probabilities[number * {k} + {at}])" for at in range(k))
     return (
-        count_rows(rows, [*by, *model.features])
+        spread(count_rows(rows, [*by, *model.features]), model.features)
         .withColumn("outcomes", scored_once(in_slabs(evaluate), model.features, fields))
         .select("*", F.posexplode(F.lit(list(scenarios))).alias("number", "scenario"))
         .groupBy(*by, "scenario")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbside.domain import MEASURES
 from kerbside.functions.json_values import json_number, json_string, member
-from kerbside.operators.rows import fence, latest_per_key, with_json_object
+from kerbside.operators.json_objects import with_json_object
+from kerbside.operators.rows import fence, latest_per_key
 
 METRICS_FILE = "metrics.json"
 REPORTS_FILE = "classification_reports.json"
@@ -49,7 +50,9 @@ def report_text(reports: DataFrame) -> DataFrame:
     return reports.withColumn("report", F.expr(lines)).withColumn("report", F.expr(text))
 
 
-def current_documents(documents: DataFrame, *file_names: str) -> DataFrame:
+def current_documents(
+    documents: DataFrame, file_names: Sequence[str] = (METRICS_FILE, REPORTS_FILE)
+) -> DataFrame:
     """Each archive's latest version of the named files, with its JSON object as `document`.
 
     `document` is null if that version is unreadable. An older version never stands in.
@@ -63,6 +66,16 @@ def unreadable_documents(current: DataFrame) -> DataFrame:
     return current.where("document IS NULL").drop("document")
 
 
+def combined_documents(current: DataFrame) -> DataFrame:
+    """Per archive, one JSON `document` of its readable files, under "metrics" and "reports"."""
+    metrics, reports = (
+        F.max(F.when(F.col("file_name") == name, F.to_json("document")))
+        for name in (METRICS_FILE, REPORTS_FILE)
+    )
+    document = F.format_string('{"metrics":%s,"reports":%s}', metrics, reports).alias("document")
+    return current.where("document IS NOT NULL").groupBy("archive_id").agg(document)
+
+
 def model_entries(current: DataFrame) -> DataFrame:
     """One row per document and model, with the measures or the report that it holds for it."""
     measures = (

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.domain import DEFAULT_MODEL, FEATURES, MODEL_NAMES, REQUEST_KEYS
-from kerbside.functions.json_values import json_integer, member
+from kerbside.functions.json_values import json_integer, member, spelt_integer
 from kerbside.functions.numbers import ratio
-from kerbside.operators.rows import by_feature, count_rows, fence, with_json_object, without_copies
+from kerbside.operators.json_objects import with_json_object, with_json_texts
+from kerbside.operators.rows import by_feature, count_rows, fence, without_copies
+from kerbside.runtime import checkpointed
 
 # 2**14 registers give a distinct count a standard error of about 0.8 %.
 _SKETCH_BITS = 14
@@ -25,27 +27,35 @@ def check_requests(
     feature order, then 'unknown_model'. A failed request has no model and no features. Values
     outside the data dictionary are no failure. `requests` may be a stream.
     """
-    texts = (f"{member('document', key, 'string')} AS {name}_text" for name, key in keys.items())
-    values = (
-        f"{json_integer(member('document', key), f'{name}_text')} AS {name}"
-        for name, key in keys.items()
+    spelt = with_json_texts(requests, "body", "texts", [*keys.values(), "model"]).selectExpr(
+        *requests.columns,
+        "texts.model",
+        *(f"{spelt_integer(f'texts.{key}')} AS {name}" for name, key in keys.items()),
+    )
+    # Nearly all requests spell every value in digits. Only the others are parsed again, with types.
+    lacks_value = " OR ".join(f"{name} IS NULL" for name in keys)
+    is_unusual = f"{lacks_value} OR model IS NULL AND contains(body, 'null')"
+    unusual = fence(spelt, ["model", *keys]).selectExpr(
+        "*", f"{is_unusual} AS is_unusual", f"if({is_unusual}, body, NULL) AS unusual_body"
     )
-    model = f"""coalesce({member("document", "model", "string")},
-                         if({member("document", "model")} IS NULL, '{DEFAULT_MODEL}', ''))"""
+    values = {
+        name: F.expr(f"coalesce({name}, {json_integer(member('document', key))})")
+        for name, key in keys.items()
+    }
+    model = f"coalesce(model, if({member('document', 'model')} IS NULL, '{DEFAULT_MODEL}', ''))"
     field_errors = (
         f"""WHEN {name} IS NULL THEN
                 if({member("document", key)} IS NULL, 'missing_field:{key}', 'bad_value:{key}')"""
         for name, key in keys.items()
     )
     error = f"""
-        CASE WHEN document IS NULL THEN 'bad_json'
+        CASE WHEN is_unusual AND document IS NULL THEN 'bad_json'
              {" ".join(field_errors)}
              WHEN model NOT IN ({", ".join(map(repr, models))}) THEN 'unknown_model' END"""
     checked = (
-        with_json_object(requests, "body", "document")
-        .selectExpr("*", *texts, f"{model} AS model")
-        .selectExpr("*", *values)
-        .selectExpr("*", f"{error} AS error")
+        with_json_object(unusual, "unusual_body", "document")
+        .withColumns(values | {"model": F.expr(model)})
+        .withColumn("error", F.expr(error))
         .selectExpr(
             *requests.columns,
             "error",
@@ -56,14 +66,14 @@ def check_requests(
 
 
 def parse_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One checked row per `request_id`, with the `keep` columns of the log.
+    """One checked row per `request_id`, with the `keep` columns; `body` only for failed requests.
 
-    Copies are dropped after parsing, so the shuffle carries a few integers in place of the JSON.
-    For the same reason `body`, if kept, is kept for failed requests only.
+    Copies are dropped first. A much-repeated request is then parsed once, and the shuffle deals the
+    parsing out evenly.
     """
-    checked = check_requests(requests).withColumn("body", F.expr("if(error IS NULL, NULL, body)"))
-    narrow = checked.select("request_id", *keep, "error", "model", *FEATURES)
-    return without_copies(narrow, ["request_id"])
+    once = without_copies(requests.select(*dict.fromkeys(["request_id", *keep, "body"])), ["request_id"])
+    checked = check_requests(once).withColumn("body", F.expr("if(error IS NULL, NULL, body)"))
+    return checked.select("request_id", *keep, "error", "model", *FEATURES)
 
 
 def valid_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -98,11 +108,15 @@ def common_scenarios(valid: DataFrame, one_in: int) -> DataFrame:
 
 
 def feature_drift(training: DataFrame, requests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each code's share on both sides, and per feature the total variation distance of the two."""
+    """Each code's share on both sides, and per feature the total variation distance of the two.
+
+    Callers can send any number of distinct codes, so a feature's codes are never gathered in one
+    task. Its totals, which are one row per feature, are joined back to them.
+    """
     sides = training.selectExpr(*features, "true AS is_training").unionByName(
         requests.selectExpr(*features, "false AS is_training")
     )
-    counts = (
+    counts = checkpointed(
         by_feature(sides, features, ["is_training"])
         .groupBy("feature", "code")
         .agg(
@@ -110,12 +124,15 @@ def feature_drift(training: DataFrame, requests: DataFrame, features: Sequence[s
             F.expr("count_if(NOT is_training) AS request_rows"),
         )
     )
-    feature = Window.partitionBy("feature")
-    shares = counts.withColumns(
-        {
-            f"{side}_share": ratio(f"{side}_rows", F.sum(f"{side}_rows").over(feature))
-            for side in ("training", "request")
-        }
+    totals = counts.groupBy("feature").agg(
+        F.sum("training_rows").alias("all_training"), F.sum("request_rows").alias("all_requests")
+    )
+    shares = counts.join(F.broadcast(totals), "feature").select(
+        *counts.columns,
+        ratio("training_rows", "all_training").alias("training_share"),
+        ratio("request_rows", "all_requests").alias("request_share"),
+    )
+    distances = shares.groupBy("feature").agg(
+        F.expr("sum(abs(training_share - request_share)) / 2 AS feature_distance")
     )
-    gap = F.abs(F.col("training_share") - F.col("request_share"))
-    return shares.withColumn("feature_distance", F.sum(gap).over(feature) / 2)
+    return shares.join(F.broadcast(distances), "feature")

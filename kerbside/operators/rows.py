@@ -1,20 +1,31 @@
 """Row-level building blocks that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.json_values import let_last_key_win, sealed_json, unsealed_object
+from kerbside.runtime import settle_worker, ship_package
 
 
 def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, for tables in which rows with the same key are exact copies.
 
-    A batch groups on all columns: that is a hash aggregate, which thins out a much-repeated row
-    before the shuffle. A stream remembers the keys alone, however far apart the copies arrive.
+    A much-repeated row is thinned out before the shuffle, so it overloads no task. In a batch,
+    grouping on all columns does that. A stream remembers the keys alone, however far apart the
+    copies arrive; that operator has no such step, so one is put in front of it.
     """
-    return rows.dropDuplicates(list(key)) if rows.isStreaming else rows.distinct()
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(key))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,23 +40,21 @@ def count_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.expr("count(*) AS n_rows"))
 
 
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal rows out over all cores by `key`, for work that costs far more than their bytes suggest."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def fence(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep later filters on `columns` from being pushed below this point.
 
     Catalyst pushes a filter down by copying the expressions behind its columns into it. For
-    parsed values that means parsing each row many times over. It cannot pass a generator.
+    parsed or drawn values that means computing them many times over. It cannot pass a generator.
     """
     others = [f"`{name}`" for name in rows.columns if name not in columns]
     return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
 
 
-def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column `text` as a VARIANT called `name`: null unless it is one standard JSON object."""
-    let_last_key_win(rows.sparkSession)
-    parsed = rows.withColumn(name, F.expr(sealed_json(text)))
-    return parsed.withColumn(name, F.expr(unsealed_object(name, text)))
-
-
 def by_feature(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The long form of a table: the `keep` columns with one (feature, code) row per feature."""
     return rows.unpivot(list(keep), list(features), "feature", "code")

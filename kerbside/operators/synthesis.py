@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.domain import ACCIDENTS, LABEL, SEED, FeatureSpec
 from kerbside.functions.draws import draw_categorical, draw_gaussian
 from kerbside.functions.risk import RISK_CUTS, risk_score, severity_bucket
+from kerbside.operators.rows import fence
 
 NOISE_DEVIATION = 0.45
 
@@ -44,4 +45,5 @@ def draw_accidents(ids: DataFrame, shares: Shares = DEFAULT_SHARES, seed: int =
         *(draw_categorical(key, codes, name, seed).alias(name) for name, codes in shares.items()),
         draw_gaussian(key, 0.0, NOISE_DEVIATION, "noise", seed).alias("noise"),
     )
-    return drawn.withColumn(LABEL, severity_bucket(risk_score(noise=F.col("noise")), RISK_CUTS))
+    label = severity_bucket(risk_score(noise=F.col("noise")), RISK_CUTS)
+    return fence(drawn, [*shares, "noise"]).withColumn(LABEL, label)

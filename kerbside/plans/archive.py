@@ -28,6 +28,18 @@ def metric_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def metrics_display_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each archived run's results table: one row per model, with its measures as display text."""
+    shown = (percent_text(F.col(measure)).alias(measure) for measure in MEASURES)
+    return _entries(spark, sf_dir, documents.METRICS_FILE).select(*_ARCHIVE_MODEL, *shown)
+
+
+def stored_results_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each archived run's two result files in one JSON document, as callers ask for them."""
+    archive = read_table(spark, sf_dir, "run_documents")
+    return documents.combined_documents(documents.current_documents(archive))
+
+
 def stored_report_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every score line of the stored text reports."""
     return documents.report_rows(_entries(spark, sf_dir, documents.REPORTS_FILE), _ARCHIVE_MODEL)
@@ -35,4 +47,4 @@ def stored_report_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _entries(spark: SparkSession, sf_dir: str, file_name: str) -> DataFrame:
     archive = read_table(spark, sf_dir, "run_documents")
-    return documents.model_entries(documents.current_documents(archive, file_name))
+    return documents.model_entries(documents.current_documents(archive, [file_name]))

@@ -32,6 +32,11 @@ SELECT archive_id, model, measure, 100 * value AS percent, printf('%.2f%%', 100
 FROM (UNPIVOT ({STORED_METRICS_LOAD}) ON {", ".join(MEASURES)} INTO NAME measure VALUE value)
 """
 
+METRICS_DISPLAY_TABLE = f"""
+SELECT archive_id, model, {", ".join(f"printf('%.2f%%', 100 * {name}) AS {name}" for name in MEASURES)}
+FROM ({STORED_METRICS_LOAD} HAVING bool_or(file_name = 'metrics.json'))
+"""
+
 _NUMBER = r"([+-]?(?:[0-9]+\.[0-9]*|\.[0-9]+))"
 
 STORED_REPORT_ROWS = rf"""

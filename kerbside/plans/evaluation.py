@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.domain import ACCIDENTS, CLASSES, FATAL
 from kerbside.jobs.evaluation import publish_evaluation, read_published_metrics
 from kerbside.operators import metrics, prediction_log
+from kerbside.operators.documents import report_text
 from kerbside.operators.prediction_log import (
     HAS_ACTUAL,
     HAS_PREDICTED,
@@ -24,6 +25,13 @@ def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.confusion_matrix(_held_out(spark, sf_dir), _RUN_MODEL, CLASSES)
 
 
+def one_vs_rest_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every held-out prediction as three yes-or-no questions, to trace a class's errors to rows."""
+    return metrics.one_vs_rest_flags(_held_out(spark, sf_dir), CLASSES).selectExpr(
+        *_RUN_MODEL, "accident_id", "label AS severity_index", "is_actual", "is_predicted"
+    )
+
+
 def per_class_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each class judged against the rest, for every run and model."""
     return metrics.class_scores(_held_out(spark, sf_dir), _RUN_MODEL, CLASSES).selectExpr(
@@ -39,9 +47,12 @@ def per_class_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class rows, accuracy, and macro and weighted averages for every run and model."""
-    scores = metrics.class_scores(_held_out(spark, sf_dir), _RUN_MODEL, CLASSES)
-    reports = metrics.classification_report(scores, _RUN_MODEL, ACCIDENTS.names)
-    return reports.select(*_RUN_MODEL, F.inline("report"))
+    return _reports(spark, sf_dir).select(*_RUN_MODEL, F.inline("report"))
+
+
+def classification_report_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same reports as the fixed-width text that result files hold."""
+    return report_text(_reports(spark, sf_dir))
 
 
 def cv_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,3 +111,8 @@ def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _held_out(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged(_log(spark, sf_dir), "test")
+
+
+def _reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    scores = metrics.class_scores(_held_out(spark, sf_dir), _RUN_MODEL, CLASSES)
+    return metrics.classification_report(scores, _RUN_MODEL, ACCIDENTS.names)

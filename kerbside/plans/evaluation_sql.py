@@ -12,6 +12,12 @@ _SCORES = class_scores(HELD_OUT, "run_id, model")
 
 CONFUSION_MATRIX = f"SELECT * FROM {confusion_cells(HELD_OUT, 'run_id, model')}"
 
+ONE_VS_REST_FLAGS = f"""
+SELECT run_id, model, accident_id, severity_index, actual = severity_index AS is_actual,
+       predicted = severity_index AS is_predicted
+FROM (SELECT *, unnest([0, 1, 2]) AS severity_index FROM {HELD_OUT})
+"""
+
 PER_CLASS_METRICS = f"""
 SELECT run_id, model, label AS severity_index, hits AS tp, predictions - hits AS fp,
        support - hits AS fn, n_rows - tp - fp - fn AS tn, precision, recall, f1

@@ -94,5 +94,5 @@ def rbf_feature_map(spark: SparkSession, sf_dir: str) -> DataFrame:
         Scaler.load(spark, sf_dir),
         scratch_folder(spark, "kernel-map"),
     )
-    complete = ACCIDENTS.complete(read_spread(spark, sf_dir, "accidents", *FEATURES))
+    complete = ACCIDENTS.complete(read_spread(spark, sf_dir, "accidents", "accident_id"))
     return kernel_map.transform(complete).select("accident_id", "mapped")

@@ -8,7 +8,7 @@ from kerbside.jobs.register import merge_reports
 from kerbside.operators import codes
 from kerbside.operators.features import class_shares
 from kerbside.operators.reports import CODED, recode_reports
-from kerbside.operators.rows import without_copies
+from kerbside.operators.rows import count_rows, without_copies
 from kerbside.runtime import scratch_folder
 from kerbside.sources.tables import read_dictionary, read_dimension, read_table
 
@@ -54,11 +54,12 @@ def accident_domain_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count and percent of each severity class, over all accidents and in each district."""
-    accidents = read_table(spark, sf_dir, "accidents")
-    overall = class_shares(accidents, ACCIDENTS).withColumn("scope", F.lit("all"))
-    districts = class_shares(accidents, ACCIDENTS, ["district"]).withColumn("scope", F.lit("district"))
+    counts = count_rows(read_table(spark, sf_dir, "accidents"), ["district", LABEL])
+    overall = class_shares(counts, ACCIDENTS, [], "n_rows").withColumn("scope", F.lit("all"))
     return (
-        districts.unionByName(overall, allowMissingColumns=True)
+        class_shares(counts, ACCIDENTS, ["district"], "n_rows")
+        .withColumn("scope", F.lit("district"))
+        .unionByName(overall, allowMissingColumns=True)
         .withColumnRenamed("label", "severity_index")
         .join(read_dimension(spark, sf_dir, "severity_classes"), "severity_index", "left")
         .select("scope", "district", "severity_index", "severity", "n_rows", "percent")

@@ -111,7 +111,7 @@ def network_fine_tune(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _scorable(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ACCIDENTS.complete(read_spread(spark, sf_dir, "accidents", *FEATURES))
+    return ACCIDENTS.complete(read_spread(spark, sf_dir, "accidents", "accident_id"))
 
 
 def _saved_svm(spark: SparkSession, sf_dir: str) -> Svm:

@@ -1,5 +1,6 @@
 """The session, its shared folder, and the few ways in which jobs hold on to data."""
 
+import gc
 import io
 import tempfile
 import threading
@@ -9,6 +10,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -74,6 +76,16 @@ def ship_package(spark: SparkSession) -> None:
         _contexts_with_package.add(spark.sparkContext)
 
 
+@cache
+def settle_worker() -> None:
+    """Inside a task, once per process: exempt the loaded libraries from garbage collection.
+
+    A Python worker collects garbage after every task. Walking pandas' and Arrow's objects takes
+    it about 50 ms each time, which is longer than most passes of a fit.
+    """
+    gc.freeze()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where losing an executor cannot undo them."""
     shared_folder(rows.sparkSession)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.domain import FEATURES, LABEL, FeatureSpec
+from kerbside.operators.rows import spread
 from kerbside.runtime import collect_bounded, in_parallel
 from kerbside.sources import files
 
 MAX_FEATURES = 4096
 MAX_BROADCAST_BYTES = 1 << 20
-SPREAD_BYTES_PER_CORE = 16 << 20
+SPREAD_BYTES_PER_CORE = 4 << 20
 
 FEATURE_CODES = ", ".join(f"{name} int" for name in FEATURES)
 _FEATURE_WORDS = ", ".join(f"{name} string" for name in FEATURES)
@@ -63,15 +64,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_spread(spark: SparkSession, folder: str, name: str, *key: str) -> DataFrame:
+def read_spread(spark: SparkSession, folder: str, name: str, key: str) -> DataFrame:
     """Read a table ahead of costly per-row work.
 
-    A table too small to give every core a split is dealt out by `key`. A large one is not shuffled.
+    A table too small to give every core a split is dealt out by its unique `key`. A larger one is
+    not shuffled.
     """
     rows = read_table(spark, folder, name)
     cores = spark.sparkContext.defaultParallelism
     if files.size_of(spark, table_path(folder, name)) < cores * SPREAD_BYTES_PER_CORE:
-        return rows.repartition(cores, *key)
+        return spread(rows, [key])
     return rows
 
 
@@ -93,8 +95,3 @@ def write_tables(folder: str, **tables: DataFrame) -> None:
     """Write several Parquet tables side by side, each into the subfolder of its name."""
     writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
     in_parallel(next(iter(tables.values())).sparkSession, writes)
-
-
-def read_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The log of scoring calls, ready to be parsed."""
-    return read_spread(spark, folder, "score_requests", "request_id")

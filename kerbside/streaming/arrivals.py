@@ -9,8 +9,9 @@ from kerbside.sources import files
 from kerbside.sources.tables import SCHEMAS, read_table, table_path
 from kerbside.streaming.running import StreamTarget
 
-_BYTES_PER_STATE_PARTITION = 128 << 20
-_MIN_BYTES_PER_STATE_PARTITION = 1 << 20
+# The stored bytes of a table that one partition of a stream's state stands for.
+_MIN_PARTITION_BYTES = 1 << 20
+_MAX_PARTITION_BYTES = 1 << 30
 
 
 def arriving_files(
@@ -32,12 +33,11 @@ def replay(
     """
     path, rows = table_path(folder, table), read_table(spark, folder, table)
     work, size = scratch_folder(spark, f"replay-{table}"), files.size_of(spark, path)
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MIN_PARTITION_BYTES))
+    partitions = max(1, busy_cores, size // _MAX_PARTITION_BYTES)
     n_files = len(rows.inputFiles())
     if n_files < batches:
-        path = f"{work}/arrivals"
-        n_files = max(batches, size // _BYTES_PER_STATE_PARTITION)
+        path, n_files = f"{work}/arrivals", batches * partitions
         rows.repartition(n_files).write.parquet(path)
-    busy_cores = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_STATE_PARTITION)
-    partitions = max(1, busy_cores, size // _BYTES_PER_STATE_PARTITION)
     stream = arriving_files(spark, path, table, math.ceil(n_files / batches))
     return stream, StreamTarget(work, state_partitions=partitions)

@@ -47,6 +47,7 @@ BODIES = [
     (body(model='"svm"', extra='{"hour": 3, "hour": 4}'), 14),
     (body(model='"nn"', hour="14.9"), 14),
     (body(hour="-0.5"), 0),
+    (body(extra="null", _seal='"1"', corrupt='"no"', items="[]"), 14),
     (body(hour="-7.9"), -7),
     (body(hour="30.0"), 30),
     (body(hour="1e1"), 10),
@@ -97,6 +98,8 @@ BODIES = [
     (body(model='"rf"') * 2, "bad_json"),
     (body(model='"rf"') + "," + body(), "bad_json"),
     (body(model='"rf"', extra="NaN"), "bad_json"),
+    (body(model='"rf\n'), "bad_json"),
+    (body() + ',{"_seal": "0"}]}', "bad_json"),
     (body(model='"rf"', hour="014"), "bad_json"),
     (body(model='"rf"', extra='"raw\nline"'), "bad_json"),
     (body(model='"rf"', extra='"\\x"'), "bad_json"),

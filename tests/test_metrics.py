@@ -1,4 +1,5 @@
 import json
+from contextlib import suppress
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.domain import ACCIDENTS, CLASSES
 from kerbside.operators import documents, metrics
-from kerbside.plans import evaluation, evaluation_sql
+from kerbside.plans import archive, evaluation, evaluation_sql
 from kerbside.runtime import local_frame
 from tests.support import assert_same_rows, run_sql, to_pandas
 
@@ -73,6 +74,29 @@ def test_report_text_has_the_archived_layout_and_reads_back(predictions):
     assert_same_rows(documents.report_rows(texts, ["model"]).drop("line_no"), printed)
 
 
+def test_report_texts_of_logged_runs_read_back(spark, awkward):
+    texts = evaluation.classification_report_text(spark, awkward)
+    printed = evaluation.classification_report(spark, awkward).withColumns(
+        {measure: F.bround(measure, 2) for measure in metrics.CLASS_MEASURES}
+    )
+    assert_same_rows(documents.report_rows(texts, ["run_id", "model"]).drop("line_no"), printed)
+
+
+@pytest.mark.parametrize("tables", ["medium", "awkward"])
+def test_combined_documents_hold_the_current_files(spark, request, tables):
+    folder, current, expected = request.getfixturevalue(tables), {}, {}
+    for row in run_sql(folder, "FROM run_documents ORDER BY written_at, document_id").to_pylist():
+        current[row["archive_id"], row["file_name"]] = row["body"]
+    keys = {documents.METRICS_FILE: "metrics", documents.REPORTS_FILE: "reports"}
+    for (archive_id, file_name), text in current.items():
+        with suppress(TypeError, ValueError):
+            if file_name in keys and isinstance(content := json.loads(text), dict):
+                both = expected.setdefault(archive_id, dict.fromkeys(keys.values()))
+                both[keys[file_name]] = content
+    combined = archive.stored_results_documents(spark, folder).collect()
+    assert {row.archive_id: json.loads(row.document) for row in combined} == expected
+
+
 def test_a_class_that_is_never_predicted_scores_zero(spark):
     pairs = zip([0, 0, 1, 1, 2, 2], [0, 1, 1, 1, 0, 1], strict=True)
     scores = metrics.class_scores(local_frame(spark, pairs, "actual int, predicted int"), [], CLASSES)
