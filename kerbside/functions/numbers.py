@@ -1,4 +1,4 @@
-"""Ratios, class probabilities and the way they are shown."""
+"""Counts, ratios, class probabilities and the way they are shown."""
 
 from collections.abc import Iterable
 
@@ -11,6 +11,11 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def tally(condition: str, weight: str) -> str:
+    """SQL for the total weight of the rows that meet a condition; 0 if there are no rows."""
+    return f"coalesce(sum(if({condition}, {weight}, 0)), 0)"
+
+
 def top_class(probabilities: Column) -> Column:
     """The position of the highest probability; the lowest position on a tie."""
     return (F.array_position(probabilities, F.array_max(probabilities)) - 1).cast("int")

@@ -83,7 +83,8 @@ def load_dataset(spark: SparkSession, source: DataFrame | str, output: str) -> N
 def read_loaded(spark: SparkSession, output: str, table: str) -> DataFrame:
     """All that the finished loads have put into 'accepted' or into 'quarantine'."""
     paths = [f"{version}/{table}" for version in Versions(spark, output).complete()]
-    return spark.read.schema(f"file_id bigint, line_no bigint, {_LOADED_COLUMNS[table]}").parquet(*paths)
+    schema = f"file_id bigint, line_no bigint, {_LOADED_COLUMNS[table]}"
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def read_load_outcomes(spark: SparkSession, output: str) -> DataFrame:

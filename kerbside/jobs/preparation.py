@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.domain import SEED, Task
 from kerbside.models.kernel import KernelMap
 from kerbside.models.scaler import Scaler
+from kerbside.models.training_set import sample_cells
 from kerbside.operators.rows import count_rows
 from kerbside.operators.sampling import stratified_split
 from kerbside.runtime import in_parallel
@@ -30,7 +31,8 @@ def write_split_tables(rows: DataFrame, task: Task, output: str, seed: int = SEE
         for name, part in parts.items()
     }
     with Versions(spark, output).publish() as folder:
-        in_parallel(spark, [lambda: write_tables(folder, **tables), lambda: scaler.save(spark, folder)])
+        writes = [lambda: write_tables(folder, **tables), lambda: scaler.save(spark, folder)]
+        in_parallel(spark, writes)
     train, test = (
         spark.read.schema(table.schema).parquet(f"{folder}/{name}").withColumn("split", F.lit(name))
         for name, table in tables.items()
@@ -42,8 +44,8 @@ def publish_kernel_map(
     rows: DataFrame, scaler: Scaler, output: str, landmarks: int = 128, seed: int = SEED
 ) -> KernelMap:
     """Fit a kernel map on rows with complete features, and publish it for later rows."""
-    cells = count_rows(rows, scaler.features)
-    kernel_map = KernelMap.fit(cells, scaler, 1 / len(scaler.features), landmarks, seed)
+    sample = sample_cells(count_rows(rows, scaler.features), scaler.features, landmarks, seed)
+    kernel_map = KernelMap.fit(sample, scaler, gamma=1 / len(scaler.features))
     with Versions(rows.sparkSession, output).publish() as folder:
         kernel_map.save(rows.sparkSession, folder)
     return kernel_map

@@ -28,11 +28,8 @@ _DAILY_SCHEMAS = {
 }
 _LOG_COLUMNS = ("caller_id", "received_at", "body")
 _REJECT_COLUMNS = ("request_id", "caller_id", "received_at", "error", "body")
-_ANSWER_COLUMNS = (
-    *("request_id", "error", "model", "model_name"),
-    *("severity_index", "severity", "badge", "color", "advice"),
-    *PERCENT_COLUMNS.values(),
-)
+_CLASS_COLUMNS = ("severity_index", "severity", "badge", "color", "advice")
+_RESPONSE_LINE = '{"request_id":%s,"status":%s,"response":%s}'
 
 
 def divide_requests(requests: DataFrame, output: str, days: Sequence[date] = ()) -> None:
@@ -43,23 +40,18 @@ def divide_requests(requests: DataFrame, output: str, days: Sequence[date] = ())
     """
     spark = requests.sparkSession
     if days:
-        spans = (
-            f"received_at >= TIMESTAMP_NTZ '{day}' AND received_at < TIMESTAMP_NTZ '{day + timedelta(1)}'"
-            for day in days
-        )
-        requests = requests.where(" OR ".join(spans))
+        requests = requests.where(" OR ".join(map(_received_on, days)))
     dated = parse_requests(requests, _LOG_COLUMNS).withColumn("day", F.to_date("received_at"))
     with Versions(spark, output).publish() as folder, cached(dated) as parsed:
-        tables = {
-            "accepted": parsed.where("error IS NULL").drop("error", "body"),
-            "rejects": parsed.where("error IS NOT NULL").drop("model", *FEATURES),
-        }
-        # Rebalancing gathers a day's rows into few files, yet splits a day that is too large.
-        writes = [
-            partial(rows.hint("rebalance", "day").write.partitionBy("day").parquet, f"{folder}/table={name}")
-            for name, rows in tables.items()
-        ]
-        in_parallel(spark, writes)
+        accepted = parsed.where("error IS NULL").drop("error", "body")
+        rejects = parsed.where("error IS NOT NULL").drop("model", *FEATURES)
+        in_parallel(
+            spark,
+            [
+                partial(_write_by_day, accepted, f"{folder}/table=accepted"),
+                partial(_write_by_day, rejects, f"{folder}/table=rejects"),
+            ],
+        )
 
 
 def read_divided(spark: SparkSession, output: str, table: str) -> DataFrame:
@@ -76,10 +68,14 @@ def score_requests(
     `answers` has a row for every request and `rejects` the bodies of the failed ones; a rerun
     replaces both together.
     """
-    log = read_request_lines(spark, requests) if isinstance(requests, str) else requests
     bundle = Bundle.load(spark, models)
-    with Versions(spark, output).publish() as folder, cached(parse_requests(log, _LOG_COLUMNS)) as parsed:
-        answers = _full_answers(parsed, bundle, lookups).select(*_ANSWER_COLUMNS)
+    with (
+        Versions(spark, output).publish() as folder,
+        cached(parse_requests(_as_log(spark, requests), _LOG_COLUMNS)) as parsed,
+    ):
+        answers = _full_answers(parsed, bundle, lookups).select(
+            "request_id", "error", "model", "model_name", *_CLASS_COLUMNS, *PERCENT_COLUMNS.values()
+        )
         rejects = parsed.where("error IS NOT NULL").select(*_REJECT_COLUMNS)
         write_tables(folder, answers=answers, rejects=rejects)
     return spark.read.schema(answers.schema).parquet(f"{folder}/answers")
@@ -89,11 +85,9 @@ def write_responses(
     spark: SparkSession, requests: DataFrame | str, models: str, lookups: str, output: str
 ) -> str:
     """Publish JSON lines of request_id, status and the nested response; returns their folder."""
-    log = read_request_lines(spark, requests) if isinstance(requests, str) else requests
-    responses = as_responses(_full_answers(parse_requests(log), Bundle.load(spark, models), lookups))
-    lines = responses.selectExpr(
-        """concat('{"request_id":', request_id, ',"status":', status, ',"response":', response, '}')"""
-    )
+    parsed = parse_requests(_as_log(spark, requests))
+    responses = as_responses(_full_answers(parsed, Bundle.load(spark, models), lookups))
+    lines = responses.select(F.format_string(_RESPONSE_LINE, "request_id", "status", "response"))
     with Versions(spark, output).publish() as folder:
         lines.write.text(f"{folder}/responses")
     return f"{folder}/responses"
@@ -104,6 +98,21 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path, "request_id bigint, status int, response string", mode="FAILFAST")
 
 
+def _received_on(day: date) -> str:
+    """A range, which unlike a date function reaches the Parquet scan."""
+    start, end = (f"TIMESTAMP_NTZ '{midnight}'" for midnight in (day, day + timedelta(days=1)))
+    return f"received_at >= {start} AND received_at < {end}"
+
+
+def _write_by_day(rows: DataFrame, path: str) -> None:
+    """Rebalancing gathers a day's rows into few files, yet splits a day that is too large."""
+    rows.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+
+
+def _as_log(spark: SparkSession, requests: DataFrame | str) -> DataFrame:
+    return read_request_lines(spark, requests) if isinstance(requests, str) else requests
+
+
 def _full_answers(parsed: DataFrame, bundle: Bundle, lookups: str) -> DataFrame:
     classes, catalog = (
         read_dimension(parsed.sparkSession, lookups, name)

@@ -32,7 +32,9 @@ class Trees(NamedTuple):
     threshold: np.ndarray
     left: np.ndarray
 
-    def descend(self, roots: np.ndarray, x: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+    def descend(
+        self, roots: np.ndarray, x: np.ndarray, rows: np.ndarray | None = None
+    ) -> np.ndarray:
         """The leaf that each row of `x`, or each of the chosen `rows`, reaches from each root."""
         values, row_starts = x.ravel(), (np.arange(len(x)) if rows is None else rows) * x.shape[1]
         node = np.repeat(roots[:, None], len(row_starts), axis=1)
@@ -125,7 +127,8 @@ class Forest(Classifier):
         roots = sizes.cumsum() - sizes
         feature, threshold, left, right, weights = lists.flatten().flatten()
         left, right = (child.to_numpy() + np.repeat(roots, sizes) for child in (left, right))
-        trees, kept = _lay_out(roots, feature.to_numpy(), threshold.to_numpy(), left, right, sizes.max())
+        feature, threshold = feature.to_numpy(), threshold.to_numpy()
+        trees, kept = _lay_out(roots, feature, threshold, left, right, max_depth=sizes.max())
         weights = weights.flatten().to_numpy().reshape(len(feature), len(classes))
         return cls(tuple(features), tuple(classes), trees, weights[kept])
 

@@ -14,7 +14,6 @@ from kerbside.functions.literals import constant
 from kerbside.models.inference import Outputs, in_slabs, scored_once
 from kerbside.models.scaler import Scaler
 from kerbside.models.storage import read_model_table, write_model_table
-from kerbside.models.training_set import sample_cells
 
 _TABLE = "kernel_map"
 
@@ -54,12 +53,10 @@ class KernelMap:
     projection: np.ndarray
 
     @classmethod
-    def fit(
-        cls, cells: DataFrame, scaler: Scaler, gamma: float, size: int, seed: int
-    ) -> "KernelMap":
-        """Draw up to `size` landmarks from counted rows, where the rows are densest."""
-        drawn = sample_cells(cells, scaler.features, size, seed)
-        landmarks = scaler.apply(np.unique(drawn, axis=0) if len(drawn) else np.array([scaler.center]))
+    def fit(cls, sample: np.ndarray, scaler: Scaler, gamma: float) -> "KernelMap":
+        """Take the distinct rows of an unscaled sample as landmarks; if it is empty, the centre."""
+        distinct = np.unique(sample, axis=0) if len(sample) else np.array([scaler.center])
+        landmarks = scaler.apply(distinct)
         strength, directions = np.linalg.eigh(rbf_kernel(landmarks, landmarks, gamma))
         keep = strength > _MIN_EIGENVALUE_SHARE * strength.max()
         return cls(scaler, gamma, landmarks, directions[:, keep] / np.sqrt(strength[keep]))
@@ -73,7 +70,8 @@ class KernelMap:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add each row's vector as `mapped`."""
-        outputs = scored_once(in_slabs(self.evaluate), self.scaler.features, "mapped: array<double>")
+        fields = "mapped: array<double>"
+        outputs = scored_once(in_slabs(self.evaluate), self.scaler.features, fields)
         return rows.withColumn("mapped", outputs["mapped"])
 
     @classmethod

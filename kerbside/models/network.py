@@ -42,7 +42,7 @@ class Network(Classifier):
         widths = (len(scaler.features), *(len(row["biases"]) for row in rows))
         shapes = [np.shape(row["weights"]) for row in rows]
         if shapes != list(pairwise(widths)) or widths[-1] != len(classes):
-            raise ValueError(f"the {_TABLE} in {folder} do not lead from the features to the classes")
+            raise ValueError(f"the {_TABLE} in {folder} do not fit the features and classes")
         parts = [np.ravel(row[name]) for row in rows for name in ("weights", "biases")]
         return cls(scaler, tuple(classes), widths, np.concatenate(parts))
 

@@ -5,10 +5,9 @@ the saved models other inputs than they were fitted on.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +28,7 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "Scaler":
         """Fit on the training rows. If there are none, the scaler knows no feature."""
-        return cls.from_moments(feature_moments(train, features).toArrow())
-
-    @classmethod
-    def from_moments(cls, moments: pa.Table) -> "Scaler":
-        table = moments.sort_by("feature_no")
+        table = feature_moments(train, features).toArrow().sort_by("feature_no")
         return cls(*(tuple(table[name].to_pylist()) for name in ("feature", "mean", "scale")))
 
     @classmethod
@@ -55,11 +50,3 @@ class Scaler:
 
     def apply(self, x: np.ndarray) -> np.ndarray:
         return (x - self.center) / self.spread
-
-    def to_digits(self, digits: int) -> "Scaler":
-        """The same to so many significant digits; the last ones vary with the order of summing."""
-
-        def shorten(values: tuple[float, ...]) -> tuple[float, ...]:
-            return tuple(float(f"{value:.{digits}g}") for value in values)
-
-        return replace(self, center=shorten(self.center), spread=shorten(self.spread))

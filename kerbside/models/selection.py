@@ -8,17 +8,16 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.domain import SEED, Task
+from kerbside.domain import Task
 from kerbside.models.forest_learner import ForestLearner
 from kerbside.models.inference import Classifier, classes_by_model
 from kerbside.models.network_learner import NetworkLearner
 from kerbside.models.spark_ml import SparkMLModel
 from kerbside.models.svm_learner import SvmLearner
-from kerbside.models.training_set import TrainingSet
+from kerbside.models.training_set import Folds, TrainingSet
 from kerbside.operators.metrics import fold_accuracy
-from kerbside.operators.rows import count_rows, spread
-from kerbside.operators.sampling import FOLDS
-from kerbside.runtime import checkpointed, in_parallel
+from kerbside.operators.rows import count_rows, spread, sum_counts
+from kerbside.runtime import in_parallel
 
 Models = Mapping[str, Classifier | SparkMLModel]
 
@@ -73,30 +72,18 @@ def count_cell_predictions(
     cells: DataFrame, task: Task, models: Models, by: Sequence[str] = ()
 ) -> DataFrame:
     """Like `count_predictions`, for rows that are counted already."""
-    return (
-        classify(spread(cells, task.features), task, models)
-        .groupBy(*by, "model", "actual", "predicted")
-        .agg(F.expr("sum(n_rows) AS n_rows"))
-    )
+    classified = classify(spread(cells, task.features), task, models)
+    return sum_counts(classified, [*by, "model", "actual", "predicted"])
 
 
-def fit_folds(
-    dealt: DataFrame, task: Task, learners: Learners, folds: int = FOLDS, seed: int = SEED
-) -> list[Models]:
-    """For each `fold`, the models fitted on the other folds alone, scaler and weights included."""
-    fits = [
-        partial(
-            fit_models,
-            TrainingSet(dealt.where(f"fold <> {fold}"), task, seed),
-            for_classes_only(learners),
-        )
-        for fold in range(folds)
-    ]
-    return in_parallel(dealt.sparkSession, fits)
+def fit_folds(folds: Folds, learners: Learners) -> list[Models]:
+    """For each fold, the models fitted on the other folds alone, scaler and weights included."""
+    fits = [partial(fit_models, data, for_classes_only(learners)) for data in folds.training_sets]
+    return in_parallel(folds.rows.sparkSession, fits)
 
 
 def out_of_fold(dealt: DataFrame, task: Task, models_by_fold: Sequence[Models]) -> DataFrame:
-    """Each fold's rows, classified by the models that did not see them."""
+    """The rows of each `fold`, classified by the models that did not see them."""
     parts = (
         classify(dealt.where(f"fold = {fold}"), task, models)
         for fold, models in enumerate(models_by_fold)
@@ -104,7 +91,6 @@ def out_of_fold(dealt: DataFrame, task: Task, models_by_fold: Sequence[Models])
     return reduce(DataFrame.unionByName, parts)
 
 
-def accuracy_by_fold(dealt: DataFrame, task: Task, models_by_fold: Sequence[Models]) -> DataFrame:
+def accuracy_by_fold(folds: Folds, models_by_fold: Sequence[Models]) -> DataFrame:
     """`n_rows` and `accuracy` per model and fold."""
-    cells = checkpointed(count_rows(dealt, ["fold", *task.features, task.label]))
-    return fold_accuracy(out_of_fold(cells, task, models_by_fold), ["model"], "n_rows")
+    return fold_accuracy(out_of_fold(folds.cells, folds.task, models_by_fold), ["model"], "n_rows")

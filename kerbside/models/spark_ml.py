@@ -1,4 +1,4 @@
-"""Any `pyspark.ml` classifier as a learner, to cross-validate or compare beside the built-in ones."""
+"""Any `pyspark.ml` classifier as a learner, to cross-validate or compare beside the others."""
 
 from dataclasses import dataclass
 

@@ -100,7 +100,9 @@ class Svm(Classifier):
         return np.searchsorted(self.classes, pairs).T
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, scaler: Scaler, classes: Sequence[int]) -> "Svm":
+    def load(
+        cls, spark: SparkSession, folder: str, scaler: Scaler, classes: Sequence[int]
+    ) -> "Svm":
         machines = [
             Machine(**row)._replace(
                 vectors=np.reshape(row["vectors"], (-1, len(scaler.features))),

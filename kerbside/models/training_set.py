@@ -1,21 +1,31 @@
-"""The rows that models are fitted on, with the summaries that several learners share."""
+"""The rows that models are fitted on, reduced to counts, and the summaries that learners share.
+
+Every learner here can take a count in place of repeated rows. With coded features that turns any
+number of rows into some hundred thousand cells, so the many passes of a fit stay cheap. Where rows
+do not repeat, the cells are as many as the rows; either way they stay distributed.
+"""
 
 import threading
 from collections.abc import Callable, Sequence
 from functools import wraps
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import SEED, Task
 from kerbside.functions.draws import draw_uniform
+from kerbside.functions.literals import constant
 from kerbside.models.scaler import Scaler
-from kerbside.operators.features import balanced_weights, feature_moments
-from kerbside.operators.rows import count_rows
+from kerbside.operators.features import balanced_weights
+from kerbside.operators.rows import count_rows, sum_counts
+from kerbside.operators.sampling import FOLDS, folds_with_roles, validation_role
 from kerbside.runtime import checkpointed
 
+SAMPLE_CELLS = 4096
+
+# The scaler keeps this many significant digits. Further ones vary with the order of summing, and
+# would make a network train differently from run to run.
 _SCALER_DIGITS = 11
 
 
@@ -33,33 +43,46 @@ def _computed_once(compute: Callable) -> property:
 
 
 class TrainingSet:
-    """The usable rows of a table. Nothing outside them reaches a model that is fitted on them."""
+    """The usable rows of a table. Nothing outside them reaches a model that is fitted on them.
+
+    If the rows have been `counted` by features, label and role already, they are not read again.
+    """
 
-    def __init__(self, rows: DataFrame, task: Task, seed: int = SEED):
+    def __init__(
+        self, rows: DataFrame, task: Task, seed: int = SEED, counted: DataFrame | None = None
+    ):
         self.rows = task.usable(rows).select(*task.columns)
         self.task = task
         self.seed = seed
+        self._counted = counted
         self._locks, self._values = {}, {}
 
     @_computed_once
     def cells(self) -> DataFrame:
-        """The distinct (features..., label) combinations, each with its `n_rows`.
+        """The distinct (features..., label) combinations, each with its `n_rows`."""
+        columns = [*self.task.features, self.task.label]
+        if self._counted is not None:
+            return checkpointed(sum_counts(self._counted, columns))
+        return checkpointed(count_rows(self.rows, columns))
 
-        Every learner here can take a count in place of repeated rows. With coded features this
-        turns any number of rows into some hundred thousand, so a fit's many passes stay cheap.
-        Where rows do not repeat, the cells are as many as the rows and stay distributed.
-        """
-        return checkpointed(count_rows(self.rows, [*self.task.features, self.task.label]))
+    @_computed_once
+    def cells_by_role(self) -> DataFrame:
+        """Like `cells`, but told apart by `role`: 'validation' for a stratified tenth, or 'fit'."""
+        columns = [*self.task.features, self.task.label, "role"]
+        if self._counted is not None:
+            return checkpointed(sum_counts(self._counted, columns))
+        role = validation_role(self.rows, self.task, seed=self.seed)
+        return checkpointed(count_rows(self.rows.withColumn("role", role), columns))
 
     @_computed_once
-    def _sizes(self) -> dict[int, tuple[int, int]]:
-        sizes = self.cells.groupBy(self.task.label).agg(F.sum("n_rows"), F.count("*")).collect()
-        return {code: (n_rows, n_cells) for code, n_rows, n_cells in sizes}
+    def sample(self) -> np.ndarray:
+        """The features of some cells in random order, to place bin edges and landmarks by."""
+        return sample_cells(self.cells, self.task.features, SAMPLE_CELLS, self.seed)
 
     @property
     def class_counts(self) -> dict[int, int]:
         """The rows of each class that occurs."""
-        return {code: n_rows for code, (n_rows, _) in self._sizes.items()}
+        return {code: n_rows for code, n_rows, _ in self._sizes}
 
     @property
     def n_rows(self) -> int:
@@ -67,7 +90,7 @@ class TrainingSet:
 
     @property
     def n_cells(self) -> int:
-        return sum(n_cells for _, n_cells in self._sizes.values())
+        return sum(n_cells for _, _, n_cells in self._sizes)
 
     @property
     def class_weights(self) -> np.ndarray:
@@ -75,18 +98,19 @@ class TrainingSet:
         weights = balanced_weights(self.class_counts)
         return np.array([weights.get(code, 0.0) for code in self.task.classes])
 
-    @_computed_once
-    def _moments(self) -> pa.Table:
-        return feature_moments(self.rows, self.task.features).toArrow()
-
     @property
     def scaler(self) -> Scaler:
-        return Scaler.from_moments(self._moments).to_digits(_SCALER_DIGITS)
+        means, variances = self._moments
+        center, spread = (
+            tuple(float(f"{value:.{_SCALER_DIGITS}g}") for value in values)
+            for values in (means, np.where(variances > 0, variances, 1) ** 0.5)
+        )
+        return Scaler(self.task.features, center, spread)
 
     @property
     def gamma(self) -> float:
         """The `kernel_width` of the scaled features, which is 1 over the number that vary."""
-        return 1 / max(1, np.count_nonzero(self._moments["variance"]))
+        return 1 / max(1, int((self._moments[1] > 0).sum()))
 
     def require_rows(self) -> None:
         if len(self.task.classes) < 2:
@@ -94,6 +118,43 @@ class TrainingSet:
         if not self.n_rows:
             raise ValueError("there are no usable rows to learn from")
 
+    @_computed_once
+    def _sizes(self) -> list[tuple[int, int, int]]:
+        return self.cells.groupBy(self.task.label).agg(F.sum("n_rows"), F.count("*")).collect()
+
+    @_computed_once
+    def _moments(self) -> tuple[np.ndarray, np.ndarray]:
+        """Means and population variances, summed around a typical value to keep their digits."""
+        self.require_rows()
+        typical = np.quantile(self.sample, 0.5, axis=0, method="lower")
+        values = F.posexplode(F.array(*self.task.features)).alias("feature_no", "value")
+        gap = F.col("value") - constant(typical.tolist(), "array<double>")[F.col("feature_no")]
+        sums = (
+            self.cells.select("n_rows", values)
+            .groupBy("feature_no")
+            .agg(F.sum(F.col("n_rows") * gap), F.sum(F.col("n_rows") * gap * gap))
+        )
+        _, mean_gap, mean_square = np.array(sorted(sums.collect())).T / self.n_rows
+        return typical + mean_gap, mean_square - mean_gap**2
+
+
+class Folds:
+    """The usable `rows` of a table with their stratified `fold`, and their `cells` by fold.
+
+    The table is counted once, and all the training sets are summed from those counts.
+    """
+
+    def __init__(self, rows: DataFrame, task: Task, count: int = FOLDS, seed: int = SEED):
+        self.task = task
+        self.rows = folds_with_roles(rows, task, count, seed=seed)
+        self.cells = checkpointed(
+            count_rows(self.rows, [*task.features, task.label, "fold", "role"])
+        )
+        self.training_sets = [
+            TrainingSet(self.rows.where(others), task, seed, self.cells.where(others))
+            for others in (f"fold <> {fold}" for fold in range(count))
+        ]
+
 
 def sample_cells(cells: DataFrame, features: Sequence[str], size: int, seed: int) -> np.ndarray:
     """The features of up to `size` cells, drawn without replacement in proportion to `n_rows`.
@@ -103,5 +164,5 @@ def sample_cells(cells: DataFrame, features: Sequence[str], size: int, seed: int
     """
     identity = [name for name in cells.columns if name != "n_rows"]
     wait = -F.log(draw_uniform(F.xxhash64(*identity), "sample", seed)) / F.col("n_rows")
-    drawn = cells.orderBy(wait, *identity).limit(size).select(*features).collect()
-    return np.array(drawn, np.float64).reshape(-1, len(features))
+    earliest = cells.select(wait.alias("_wait"), *features).orderBy("_wait", *features).limit(size)
+    return np.stack(earliest.toArrow().columns[1:], axis=1, dtype=np.float64)

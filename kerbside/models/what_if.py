@@ -16,7 +16,7 @@ Scenario = Mapping[str, Callable[[np.ndarray], np.ndarray]]
 def expected_outcomes(
     rows: DataFrame, model: Classifier, scenarios: Mapping[str, Scenario], by: Sequence[str]
 ) -> DataFrame:
-    """Per group and scenario: n_rows, the `expected` rows of each class, and how many are `lowered`.
+    """Per group and scenario: n_rows, the `expected` rows of each class, and the rows `lowered`.
 
     A row is lowered if its class is below the one it has in the first scenario. All scenarios of a
     row are scored in the same call, so comparing them needs no join.
@@ -38,6 +38,7 @@ def expected_outcomes(
 
     fields = "predicted: array<int>, probabilities: array<double>"
     expected = (f"sum(n_rows * outcomes.probabilities[number * {k} + {at}])" for at in range(k))
+    is_lowered = "outcomes.predicted[number] < outcomes.predicted[0]"
     return (
         spread(count_rows(rows, [*by, *model.features]), model.features)
         .withColumn("outcomes", scored_once(in_slabs(evaluate), model.features, fields))
@@ -46,6 +47,6 @@ def expected_outcomes(
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
             F.expr(f"array({', '.join(expected)}) AS expected"),
-            F.expr("sum(if(outcomes.predicted[number] < outcomes.predicted[0], n_rows, 0)) AS lowered"),
+            F.expr(f"sum(if({is_lowered}, n_rows, 0)) AS lowered"),
         )
     )

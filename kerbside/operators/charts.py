@@ -21,7 +21,7 @@ CHART_COLUMNS = ("chart", "model", "category", "series", "value")
 
 def importance_ranking(spark: SparkSession, importances: Mapping[str, float]) -> DataFrame:
     """Features ranked from the least important up; the upper tier reaches the median."""
-    shares = [(name, number, 100 * share) for number, (name, share) in enumerate(importances.items())]
+    shares = [(name, number, 100 * importances[name]) for number, name in enumerate(importances)]
     return local_frame(spark, shares, "feature string, feature_no int, percent double").selectExpr(
         "*",
         "row_number() OVER (ORDER BY percent, feature_no) AS rank_no",

@@ -22,7 +22,8 @@ def parse_dataset_lines(lines: DataFrame) -> DataFrame:
     and keep their text in `line`. Each line is read alone, so an open quote spoils no other.
     """
     line = F.col("line")
-    fields = F.when(line.rlike(_DATA_LINE), F.split(F.regexp_replace(line, r'[\ufeff"\r]', ""), ","))
+    bare = F.regexp_replace(line, r'[\ufeff"\r]', "")
+    fields = F.when(line.rlike(_DATA_LINE), F.split(bare, ","))
     values = (f"try_cast(fields[{at}] AS int) AS {name}" for at, name in enumerate(_COLUMNS))
     parsed = (
         lines.where(~line.rlike(_HEADER_OR_BLANK))

@@ -21,7 +21,8 @@ _SUMMARY_ROWS = 3
 
 _NUMBER = r"[+-]?(?:[0-9]++\.[0-9]*+|\.[0-9]++)"
 _INTEGER = r"[+-]?[0-9]++"
-_FULL_LINE = rf"(?s)\A *+([^ ](?:.*?[^ ])??) ++({_NUMBER} ++{_NUMBER} ++{_NUMBER} ++{_INTEGER}) *+\z"
+_NAME = r"[^ ](?:.*?[^ ])??"
+_FULL_LINE = rf"(?s)\A *+({_NAME}) ++({_NUMBER} ++{_NUMBER} ++{_NUMBER} ++{_INTEGER}) *+\z"
 _ACCURACY_LINE = rf"\A *+accuracy ++({_NUMBER} ++{_INTEGER}) *+\z"
 
 

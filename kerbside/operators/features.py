@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbside.domain import Task
 from kerbside.functions.literals import lookup
-from kerbside.functions.numbers import ratio
+from kerbside.functions.numbers import ratio, tally
+from kerbside.operators.sampling import IS_TEST, IS_TRAIN
 from kerbside.runtime import collect_bounded
 
 # More labels than this are taken for a mistake, such as an id given as the label.
@@ -86,7 +87,7 @@ def class_shares(
 ) -> DataFrame:
     """Per group, each class's `n_rows` and `percent`; classes without rows are included."""
     tallies = (
-        f"struct({code} AS label, coalesce(sum(if({task.label} = {code}, {weight}, 0)), 0) AS n_rows)"
+        f"struct({code} AS label, {tally(f'{task.label} = {code}', weight)} AS n_rows)"
         for code in task.classes
     )
     return (
@@ -98,14 +99,14 @@ def class_shares(
     )
 
 
-def split_sizes(rows: DataFrame, task: Task) -> DataFrame:
+def split_sizes(rows: DataFrame, task: Task, weight: str = "1") -> DataFrame:
     """Rows per split and class name, with 'all' for the totals and 0 for empty cells."""
-    splits = {"train": "split = 'train'", "test": "split = 'test'", "all": "true"}
-    classes = {name: f"{task.label} = {code}" for code, name in task.names.items()} | {"all": "true"}
+    splits = {"train": IS_TRAIN, "test": IS_TEST, "all": "true"}
+    classes = {name: f"{task.label} = {code}" for code, name in task.names.items()}
     cells = [
-        F.struct(F.lit(split), F.lit(name), F.expr(f"count_if({in_split} AND {in_class})"))
+        F.struct(F.lit(split), F.lit(name), F.expr(tally(f"{in_split} AND {in_class}", weight)))
         for split, in_split in splits.items()
-        for name, in_class in classes.items()
+        for name, in_class in (classes | {"all": "true"}).items()
     ]
     sizes = rows.agg(F.array(*cells).alias("cells"))
     return sizes.selectExpr("inline(cells) AS (split, class_name, n_rows)")

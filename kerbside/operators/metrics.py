@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbside.domain import MEASURES
 from kerbside.functions.literals import lookup
+from kerbside.functions.numbers import tally
 
 CLASS_MEASURES = ("precision", "recall", "f1")
 
@@ -30,7 +31,7 @@ def confusion_matrix(
     """`n_rows` for every pair of actual and predicted class, empty cells included."""
     cells = (
         f"""struct({actual} AS actual, {predicted} AS predicted,
-                   {_tally(f"actual = {actual} AND predicted = {predicted}", weight)} AS n_rows)"""
+                   {tally(f"actual = {actual} AND predicted = {predicted}", weight)} AS n_rows)"""
         for actual in classes
         for predicted in classes
     )
@@ -48,18 +49,18 @@ def one_vs_rest_flags(predictions: DataFrame, classes: Sequence[int]) -> DataFra
 def class_scores(
     predictions: DataFrame, by: Sequence[str], classes: Sequence[int], weight: str = "1"
 ) -> DataFrame:
-    """Per class `label`: support, predictions, hits, precision, recall, f1 and the group's n_rows."""
+    """Per class `label`: support, predictions, hits, precision, recall, f1; and all `n_rows`."""
     tallies = (
         f"""struct({code} AS label,
-                   {_tally(f"actual = {code}", weight)} AS support,
-                   {_tally(f"predicted = {code}", weight)} AS predictions,
-                   {_tally(f"actual = {code} AND predicted = {code}", weight)} AS hits)"""
+                   {tally(f"actual = {code}", weight)} AS support,
+                   {tally(f"predicted = {code}", weight)} AS predictions,
+                   {tally(f"actual = {code} AND predicted = {code}", weight)} AS hits)"""
         for code in classes
     )
     return (
         predictions.groupBy(*by)
         .agg(
-            F.expr(f"{_tally('true', weight)} AS n_rows"),
+            F.expr(f"{tally('true', weight)} AS n_rows"),
             F.expr(f"array({', '.join(tallies)}) AS tallies"),
         )
         .selectExpr(*by, "n_rows", "inline(tallies)")
@@ -91,7 +92,8 @@ def classification_report(
     weighted = ", ".join(f"{_WEIGHTED[measure]} AS {measure}" for measure in CLASS_MEASURES)
     report = f"""
         concat(
-            sort_array(collect_list(struct(label, struct(row_name, {measures}, support) AS line))).line,
+            sort_array(collect_list(
+                struct(label, struct(row_name, {measures}, support) AS line))).line,
             array(struct('accuracy' AS row_name, double(NULL) AS precision, double(NULL) AS recall,
                          {_ACCURACY} AS f1, sum(support) AS support),
                   struct('macro avg' AS row_name, {macro}, sum(support) AS support),
@@ -107,7 +109,7 @@ def fold_accuracy(predictions: DataFrame, by: Sequence[str], weight: str = "1")
         .groupBy(*by, "fold")
         .agg(
             F.expr(f"sum({weight}) AS n_rows"),
-            F.expr(f"{_share(_tally('actual = predicted', weight), f'sum({weight})')} AS accuracy"),
+            F.expr(f"{_share(tally('actual = predicted', weight), f'sum({weight})')} AS accuracy"),
         )
     )
 
@@ -142,9 +144,5 @@ def percent_series(scores: DataFrame, by: Sequence[str], measures: Sequence[str]
     return shares.where("share IS NOT NULL").withColumn("percent", F.col("share") * 100)
 
 
-def _tally(condition: str, weight: str) -> str:
-    return f"coalesce(sum(if({condition}, {weight}, 0)), 0)"
-
-
 def _share(part: str, whole: str) -> str:
     return f"coalesce(try_divide({part}, {whole}), 0D)"

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import DEFAULT_MODEL, FEATURES, MODEL_NAMES, REQUEST_KEYS
@@ -71,7 +71,8 @@ def parse_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Copies are dropped first. A much-repeated request is then parsed once, and the shuffle deals the
     parsing out evenly.
     """
-    once = without_copies(requests.select(*dict.fromkeys(["request_id", *keep, "body"])), ["request_id"])
+    needed = dict.fromkeys(["request_id", *keep, "body"])
+    once = without_copies(requests.select(*needed), ["request_id"])
     checked = check_requests(once).withColumn("body", F.expr("if(error IS NULL, NULL, body)"))
     return checked.select("request_id", *keep, "error", "model", *FEATURES)
 

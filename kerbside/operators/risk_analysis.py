@@ -58,7 +58,8 @@ def cuts_for_shares(accidents: DataFrame, boundaries: Mapping[str, tuple[int, in
     The quantile is exact. It is read off the running count of rows by score, which is added up
     within bands of scores and then across them, so the table is never sorted.
     """
-    scores = count_rows(ACCIDENTS.complete(accidents).select(risk_points().alias("points")), ["points"])
+    points = ACCIDENTS.complete(accidents).select(risk_points().alias("points"))
+    scores = count_rows(points, ["points"])
     scores = scores.withColumn("band", F.shiftright("points", _BAND_BITS))
     bands = scores.groupBy("band").agg(F.sum("n_rows").alias("in_band"))
     offsets = bands.selectExpr(
@@ -73,7 +74,8 @@ def cuts_for_shares(accidents: DataFrame, boundaries: Mapping[str, tuple[int, in
                    min(points + 1) FILTER (WHERE 100 * up_to >= {target} * total) AS cut_points,
                    min(100D * up_to / total) FILTER (WHERE 100 * up_to >= {target} * total)
                        AS percent_below,
-                   100D * sum(if(points < {set_cut}, n_rows, 0)) / total AS percent_below_set_cut)"""
+                   100D * sum(if(points < {set_cut}, n_rows, 0)) / total
+                       AS percent_below_set_cut)"""
         for name, (target, set_cut) in boundaries.items()
     )
     summary = running.groupBy("total").agg(F.expr(f"array({', '.join(results)}) AS results"))

@@ -40,8 +40,13 @@ def count_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.expr("count(*) AS n_rows"))
 
 
+def sum_counts(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like `count_rows`, for rows that stand for `n_rows` each."""
+    return counted.groupBy(*columns).agg(F.expr("sum(n_rows) AS n_rows"))
+
+
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Deal rows out over all cores by `key`, for work that costs far more than their bytes suggest."""
+    """Deal rows out over all cores by `key`, for work that costs more than their bytes suggest."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
 
 

@@ -23,6 +23,7 @@ from kerbside.functions.literals import constant, lookup
 FOLDS = 5
 TEST_FRACTION = 0.2
 VALIDATION_FRACTION = 0.1
+IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
 # Each counting pass narrows the search by this many bits of the hash, until a stretch is short
 # enough for one task to sort. Two passes are enough for 10**13 rows.
@@ -70,7 +71,34 @@ def stratified_folds(
     """
     usable = task.usable(rows)
     order = draw_bits(task.key, tag, seed)
-    return usable.withColumn("fold", _deal(usable, task.label, order, lambda n: fold_sizes(n, folds)))
+    fold = _deal(usable, task.label, order, lambda counts: fold_sizes(counts, folds))
+    return usable.withColumn("fold", fold)
+
+
+def folds_with_roles(
+    rows: DataFrame,
+    task: Task,
+    folds: int = FOLDS,
+    fraction: float = VALIDATION_FRACTION,
+    seed: int = SEED,
+) -> DataFrame:
+    """The rows of `stratified_folds`, each with a `validation_role` within its own fold.
+
+    Any choice of folds then brings its validation rows along, at no further pass over the table.
+    """
+
+    def sizes(counts: ClassCounts) -> dict[int, list[int]]:
+        by_fold = fold_sizes(counts, folds)
+        roles = [
+            holdout_sizes({label: own[fold] for label, own in by_fold.items()}, fraction)
+            for fold in range(folds)
+        ]
+        return {label: [size for fold in roles for size in fold[label]] for label in counts}
+
+    usable = task.usable(rows)
+    part = _deal(usable, task.label, draw_bits(task.key, "folds", seed), sizes)
+    role = F.when(part % 2 == 0, "validation").otherwise("fit")
+    return usable.withColumns({"fold": (part / 2).cast("int"), "role": role})
 
 
 def holdout_sizes(counts: ClassCounts, fraction: float) -> dict[int, list[int]]:
@@ -78,6 +106,8 @@ def holdout_sizes(counts: ClassCounts, fraction: float) -> dict[int, list[int]]:
     if not 0 < fraction < 1:
         raise ValueError(f"the fraction to hold out must lie between 0 and 1, not {fraction}")
     total = sum(counts.values())
+    if not total:
+        return {label: [0, 0] for label in counts}
     places = math.ceil(Fraction(str(fraction)) * total)
     held = {label: places * count // total for label, count in counts.items()}
     by_remainder = sorted(counts, key=lambda label: (-(places * counts[label] % total), label))
@@ -119,13 +149,11 @@ def _deal(rows: DataFrame, label: str, order: Column, part_sizes: PartSizes) ->
     }
     found = _hashes_at(hashes, {end: at for end, at in last_rows.items() if at.rank}, histogram)
 
-    number = F.lit(0)
-    for part in sorted({part for _, part in last_rows}):
-        ends = {code: value for (code, at), value in found.items() if at == part}
-        # A class has no end here if the parts so far take none of its rows.
-        beyond = F.coalesce(order > lookup(F.col(label), ends, "bigint", "bigint"), F.lit(True))
-        number += beyond.cast("int")
-    return number
+    # A class has no end after a part if the parts so far take none of its rows.
+    parts = sorted({part for _, part in last_rows})
+    by_class = {code: [found.get((code, part)) for part in parts] for code in counts}
+    ends = lookup(F.col(label), by_class, "bigint", "array<bigint>")
+    return sum((F.when(order <= ends[part], 0).otherwise(1) for part in parts), F.lit(0))
 
 
 def _hashes_at(hashes: DataFrame, places: dict, histogram: pd.DataFrame) -> dict:

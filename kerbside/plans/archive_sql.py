@@ -5,7 +5,8 @@ from kerbside.plans.common_sql import is_json_object, last_member
 
 _MEASURES = ", ".join(
     f"""max(if(json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
-               try_cast({value} ->> '$' AS DOUBLE), NULL)) FILTER (file_name = 'metrics.json') AS {name}"""
+               try_cast({value} ->> '$' AS DOUBLE), NULL))
+            FILTER (file_name = 'metrics.json') AS {name}"""
     for name in MEASURES
     for value in [last_member("entry", f"'{name}'")]
 )
@@ -23,7 +24,8 @@ WITH latest AS (
 )
 SELECT archive_id, model, {_MEASURES},
        max(entry ->> '$')
-           FILTER (file_name = 'classification_reports.json' AND json_type(entry) = 'VARCHAR') AS report
+           FILTER (file_name = 'classification_reports.json' AND json_type(entry) = 'VARCHAR')
+           AS report
 FROM entries GROUP BY archive_id, model
 """
 
@@ -33,7 +35,8 @@ FROM (UNPIVOT ({STORED_METRICS_LOAD}) ON {", ".join(MEASURES)} INTO NAME measure
 """
 
 METRICS_DISPLAY_TABLE = f"""
-SELECT archive_id, model, {", ".join(f"printf('%.2f%%', 100 * {name}) AS {name}" for name in MEASURES)}
+SELECT archive_id, model,
+       {", ".join(f"printf('%.2f%%', 100 * {name}) AS {name}" for name in MEASURES)}
 FROM ({STORED_METRICS_LOAD} HAVING bool_or(file_name = 'metrics.json'))
 """
 
@@ -41,10 +44,12 @@ _NUMBER = r"([+-]?(?:[0-9]+\.[0-9]*|\.[0-9]+))"
 
 STORED_REPORT_ROWS = rf"""
 WITH lines AS (
-    SELECT archive_id, model, unnest(parts) AS line, unnest(range(1, len(parts) + 1))::INT AS line_no
+    SELECT archive_id, model, unnest(parts) AS line,
+           unnest(range(1, len(parts) + 1))::INT AS line_no
     FROM (SELECT *, string_split(report, chr(10)) AS parts FROM ({STORED_METRICS_LOAD}))
 ), matches AS (
-    SELECT *, regexp_extract(line, '^ *([^ ].*?) +{_NUMBER} +{_NUMBER} +{_NUMBER} +([+-]?[0-9]+) *$',
+    SELECT *, regexp_extract(line,
+                             '^ *([^ ].*?) +{_NUMBER} +{_NUMBER} +{_NUMBER} +([+-]?[0-9]+) *$',
                              ['name', 'precision', 'recall', 'f1', 'support']) AS found
     FROM lines
     UNION ALL

@@ -4,7 +4,7 @@ from kerbside.domain import FEATURES, REQUEST_KEYS
 
 
 def each_feature(template: str, separator: str = ", ") -> str:
-    """The template filled in for every feature with its `name`, `number` from 0 and request `key`."""
+    """The template filled in with each feature's `name`, `number` from 0 and request `key`."""
     return separator.join(
         template.format(name=name, number=number, key=REQUEST_KEYS[name])
         for number, name in enumerate(FEATURES)

@@ -19,7 +19,8 @@ def dataset_generate(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dataset_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The register's features and labels, as they read back from a CSV export."""
     accidents = read_table(spark, sf_dir, "accidents")
-    return read_dataset_csv(spark, datasets.export_dataset(accidents, scratch_folder(spark, "export")))
+    folder = datasets.export_dataset(accidents, scratch_folder(spark, "export"))
+    return read_dataset_csv(spark, folder)
 
 
 def dataset_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:

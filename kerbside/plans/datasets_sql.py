@@ -7,7 +7,8 @@ DATASET_CSV_EXPORT = f"SELECT {NINE}, accident_severity FROM accidents"
 
 DATASET_CSV_LOAD = rf"""
 WITH trimmed AS (
-    SELECT file_id, line_no, regexp_replace(regexp_replace(line, '^\x{{FEFF}}', ''), '\r$', '') AS text
+    SELECT file_id, line_no,
+           regexp_replace(regexp_replace(line, '^\x{{FEFF}}', ''), '\r$', '') AS text
     FROM dataset_lines
 ), parsed AS (
     SELECT file_id, line_no,

@@ -97,7 +97,8 @@ def fatal_probability_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spread of the probability of Fatal per model and true class, to choose alert levels."""
     log = _log(spark, sf_dir).withColumn("p_fatal", F.get("probabilities", FATAL))
     entries = logged(log, [HAS_ACTUAL, HAS_PROBABILITIES], ["actual", "p_fatal"])
-    return prediction_log.sketch_quantiles(entries, ["model", "actual"], "p_fatal", (5, 25, 50, 75, 95))
+    percentiles = (5, 25, 50, 75, 95)
+    return prediction_log.sketch_quantiles(entries, ["model", "actual"], "p_fatal", percentiles)
 
 
 def score_bootstrap_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:

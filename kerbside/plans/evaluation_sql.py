@@ -2,7 +2,8 @@
 
 from kerbside.plans.common_sql import BY_FEATURE, CLASS_NAMES, class_scores, confusion_cells
 
-JUDGED = "(SELECT DISTINCT * FROM eval_predictions WHERE actual IN (0, 1, 2) AND predicted IN (0, 1, 2))"
+JUDGED = """(
+    SELECT DISTINCT * FROM eval_predictions WHERE actual IN (0, 1, 2) AND predicted IN (0, 1, 2))"""
 HELD_OUT = f"(SELECT * FROM {JUDGED} WHERE stage = 'test')"
 WITH_PROBABILITIES = """(
     SELECT DISTINCT * FROM eval_predictions
@@ -26,7 +27,8 @@ FROM {_SCORES}
 
 CLASSIFICATION_REPORT = f"""
 WITH scores AS {_SCORES}
-SELECT run_id, model, {CLASS_NAMES}[label + 1] AS row_name, precision, recall, f1, support FROM scores
+SELECT run_id, model, {CLASS_NAMES}[label + 1] AS row_name, precision, recall, f1, support
+FROM scores
 UNION ALL
 SELECT run_id, model, 'accuracy', NULL, NULL, sum(hits) / n_rows, n_rows
 FROM scores GROUP BY run_id, model, n_rows
@@ -57,7 +59,8 @@ FROM {_SCORES} LEFT JOIN ({CV_SUMMARY}) USING (run_id, model) GROUP BY run_id, m
 """
 
 TOP_CLASS_MISMATCH = f"""
-SELECT run_id, model, predicted, list_position(probabilities, list_max(probabilities)) - 1 AS top_class,
+SELECT run_id, model, predicted,
+       list_position(probabilities, list_max(probabilities)) - 1 AS top_class,
        count(*) AS n_rows,
        count(*) FILTER (list_sort(probabilities)[2] = list_max(probabilities)) AS tied_rows
 FROM {WITH_PROBABILITIES} WHERE predicted IN (0, 1, 2) GROUP BY ALL
@@ -77,7 +80,8 @@ FROM verdicts a JOIN verdicts b USING (run_id, accident_id) WHERE a.model < b.mo
 ACCURACY_BY_FEATURE = f"""
 SELECT model, feature, code, count(*) AS n_rows, avg((predicted = actual)::INT) AS accuracy,
        count(*) FILTER (predicted < actual) AS underrated
-FROM (SELECT model, actual, predicted, {BY_FEATURE} FROM {HELD_OUT} JOIN accidents USING (accident_id))
+FROM (SELECT model, actual, predicted, {BY_FEATURE}
+      FROM {HELD_OUT} JOIN accidents USING (accident_id))
 GROUP BY ALL
 """
 

@@ -79,7 +79,8 @@ def rbf_gamma(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rbf_kernel_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each complete accident's kernel similarity to the most common scenarios."""
     complete = ACCIDENTS.complete(read_table(spark, sf_dir, "accidents"))
-    common = count_rows(complete, FEATURES).orderBy(F.desc("n_rows"), *FEATURES).limit(COMMON_SCENARIOS)
+    by_count = count_rows(complete, FEATURES).orderBy(F.desc("n_rows"), *FEATURES)
+    common = by_count.limit(COMMON_SCENARIOS)
     scaler, landmarks = in_parallel(
         spark, [lambda: Scaler.load(spark, sf_dir), common.select(*FEATURES).collect]
     )

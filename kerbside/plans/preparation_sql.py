@@ -20,7 +20,8 @@ WITH classes AS (
     FROM {USABLE} GROUP BY label
 ), quotas AS (
     SELECT label, c, t * c // n
-           + (row_number() OVER (ORDER BY t * c % n DESC, label) <= t - sum(t * c // n) OVER ())::INT
+           + (row_number() OVER (ORDER BY t * c % n DESC, label)
+              <= t - sum(t * c // n) OVER ())::INT
            AS held
     FROM classes
     UNION ALL SELECT unnest([0, 1, 2]), 0, 0
@@ -28,7 +29,8 @@ WITH classes AS (
     SELECT unnest([{CLASS_NAMES}[label + 1], 'all']) AS severity, c, held FROM quotas
 )
 SELECT split, severity, sum(size)::BIGINT AS n_rows
-FROM (SELECT severity, unnest(['train', 'test', 'all']) AS split, unnest([c - held, held, c]) AS size
+FROM (SELECT severity, unnest(['train', 'test', 'all']) AS split,
+             unnest([c - held, held, c]) AS size
       FROM named)
 GROUP BY ALL
 """

@@ -17,7 +17,8 @@ def report_recode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each report's words as model codes, and how many of its ten values matched nothing."""
     reports = read_table(spark, sf_dir, "accident_reports")
     recoded = recode_reports(reports, read_dictionary(spark, sf_dir))
-    return without_copies(recoded.select("report_id", "accident_id", *CODED, "unmatched"), ["report_id"])
+    codes_only = recoded.select("report_id", "accident_id", *CODED, "unmatched")
+    return without_copies(codes_only, ["report_id"])
 
 
 def report_merge(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ from string import ascii_lowercase, ascii_uppercase
 
 from kerbside.plans.common_sql import BY_FEATURE, NINE, each_feature, share
 
-_WORDING = "(SELECT feature, unnest(codes) AS code, unnest(code_labels) AS words FROM feature_specs)"
+_WORDING = """(
+    SELECT feature, unnest(codes) AS code, unnest(code_labels) AS words FROM feature_specs)"""
 
 _CODE = f"""(
     SELECT code FROM {_WORDING} WHERE feature = '{{name}}' AND lower(words) = translate(
-        trim(r.{{name}}, ' ' || chr(9) || chr(10) || chr(13)), '{ascii_uppercase}', '{ascii_lowercase}')
+        trim(r.{{name}}, ' ' || chr(9) || chr(10) || chr(13)),
+        '{ascii_uppercase}', '{ascii_lowercase}')
 ) AS {{name}}"""
 
 RECODED = f"""(
@@ -20,9 +22,12 @@ RECODED = f"""(
 
 LATEST_SOUND = f"""(
     SELECT * FROM {RECODED} WHERE accident_id IS NOT NULL AND unmatched = 0
-    QUALIFY row_number() OVER (PARTITION BY accident_id ORDER BY reported_at DESC, report_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY accident_id ORDER BY reported_at DESC, report_id DESC) = 1)"""
 
-REPORT_RECODE = f"SELECT report_id, accident_id, {NINE}, accident_severity, unmatched FROM {RECODED}"
+REPORT_RECODE = f"""
+SELECT report_id, accident_id, {NINE}, accident_severity, unmatched FROM {RECODED}
+"""
 
 REPORT_MERGE = f"""
 WITH latest AS {LATEST_SOUND}
@@ -32,7 +37,9 @@ SELECT accident_id, district, occurred_at, {NINE}, accident_severity, NULL
 FROM accidents ANTI JOIN latest USING (accident_id)
 """
 
-_WORDS = f"(SELECT words FROM {_WORDING} WHERE feature = '{{name}}' AND code = a.{{name}}) AS {{name}}"
+_WORDS = f"""(
+    SELECT words FROM {_WORDING} WHERE feature = '{{name}}' AND code = a.{{name}}
+) AS {{name}}"""
 
 ACCIDENT_DECODE = f"""
 SELECT accident_id, {each_feature(_WORDS)}, severity, color, advice, upper(severity) AS badge,

@@ -12,37 +12,41 @@ from kerbside.sources.tables import read_dictionary, read_table
 
 def request_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request as a model key and nine integers, or its first error."""
-    return requests.parse_requests(read_table(spark, sf_dir, "score_requests"))
+    return requests.parse_requests(_log(spark, sf_dir))
 
 
 def request_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The failed requests with their raw bodies, after dividing the log into its two tables."""
     output = scratch_folder(spark, "requests")
-    divide_requests(read_table(spark, sf_dir, "score_requests"), output)
+    divide_requests(_log(spark, sf_dir), output)
     return read_divided(spark, output, "rejects").drop("day")
 
 
 def request_domain_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each valid request, the features whose value the data dictionary does not list."""
     outside = features_outside_domain(read_dictionary(spark, sf_dir))
-    return requests.valid_requests(read_table(spark, sf_dir, "score_requests")).select(
+    return requests.valid_requests(_log(spark, sf_dir)).select(
         "request_id", (outside == "").alias("in_domain"), outside.alias("outside")
     )
 
 
 def distinct_scenarios(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many different scenarios each model is asked about, to size an answer cache."""
-    valid = requests.valid_requests(read_table(spark, sf_dir, "score_requests"), ["received_at"])
+    valid = requests.valid_requests(_log(spark, sf_dir), ["received_at"])
     return requests.scenario_variety(valid)
 
 
 def frequent_scenarios(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scenarios behind at least half a percent of the valid requests."""
-    return requests.common_scenarios(requests.valid_requests(read_table(spark, sf_dir, "score_requests")), one_in=200)
+    return requests.common_scenarios(requests.valid_requests(_log(spark, sf_dir)), one_in=200)
 
 
 def request_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the values that callers send are from those the models learn from."""
     training = ACCIDENTS.usable(read_table(spark, sf_dir, "accidents"))
-    asked = requests.valid_requests(read_table(spark, sf_dir, "score_requests"))
+    asked = requests.valid_requests(_log(spark, sf_dir))
     return requests.feature_drift(training, asked, FEATURES)
+
+
+def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "score_requests")

@@ -17,7 +17,8 @@ _INTEGER = r"""
              THEN try_cast(trunc(try_cast({key}_json ->> '$' AS DOUBLE)) AS INT)
          WHEN json_type({key}_json) = 'BOOLEAN' THEN (({key}_json ->> '$') = 'true')::INT
          WHEN json_type({key}_json) = 'VARCHAR'
-             THEN try_cast(regexp_extract({key}_json ->> '$', '^[\s\v]*([+-]?[0-9]+)[\s\v]*$', 1) AS INT)
+             THEN try_cast(
+                 regexp_extract({key}_json ->> '$', '^[\s\v]*([+-]?[0-9]+)[\s\v]*$', 1) AS INT)
     END AS {key}_value"""
 
 _FIELD_ERROR = """
@@ -52,8 +53,8 @@ SELECT request_id, caller_id, received_at, error, body FROM {PARSED} WHERE error
 
 REQUEST_DOMAIN_FLAGS = f"""
 SELECT request_id, bool_and(list_contains(codes, code)) AS in_domain,
-       coalesce(string_agg(feature, ',' ORDER BY feature_no) FILTER (NOT list_contains(codes, code)), '')
-           AS outside
+       coalesce(string_agg(feature, ',' ORDER BY feature_no)
+                    FILTER (NOT list_contains(codes, code)), '') AS outside
 FROM (SELECT request_id, {BY_FEATURE} FROM {VALID}) JOIN feature_specs USING (feature, feature_no)
 GROUP BY request_id
 """
@@ -83,6 +84,7 @@ WITH sides AS (
            {share("request_rows", "sum(request_rows) OVER own")} AS request_share
     FROM counts WINDOW own AS (PARTITION BY feature)
 )
-SELECT *, sum(abs(training_share - request_share)) OVER (PARTITION BY feature) / 2 AS feature_distance
+SELECT *, sum(abs(training_share - request_share)) OVER (PARTITION BY feature) / 2
+          AS feature_distance
 FROM shares
 """

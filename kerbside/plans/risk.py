@@ -31,10 +31,8 @@ def risk_term_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def risk_cuts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cuts that would give the intended class shares, beside the shares of the set cuts."""
-    boundaries = {
-        name: (percent, cut)
-        for (name, percent), cut in zip(INTENDED_PERCENT_BELOW.items(), risk.POINT_CUTS, strict=True)
-    }
+    targets = zip(INTENDED_PERCENT_BELOW.items(), risk.POINT_CUTS, strict=True)
+    boundaries = {name: (percent, cut) for (name, percent), cut in targets}
     return cuts_for_shares(read_table(spark, sf_dir, "accidents"), boundaries)
 
 

@@ -4,7 +4,8 @@ from kerbside.plans.common_sql import CLASS_NAMES, IS_USABLE, each_feature, shar
 
 _SCORED = """(
     SELECT *, (light_condition = 1)::INT AS dark_lit, (light_condition = 2)::INT AS dark_unlit,
-           (hour_of_day BETWEEN 0 AND 5)::INT AS late_night, 1 - seatbelt_worn::BIGINT AS no_seatbelt,
+           (hour_of_day BETWEEN 0 AND 5)::INT AS late_night,
+           1 - seatbelt_worn::BIGINT AS no_seatbelt,
            [117 * late_night, 7 * (speed_limit_kmh::BIGINT - 30), 108 * weather_condition::BIGINT,
             36 * road_type::BIGINT, 99 * dark_lit + 198 * dark_unlit,
             54 * (number_of_vehicles::BIGINT - 1), 324 * alcohol_involved::BIGINT,

@@ -83,7 +83,8 @@ def saved_models_monthly_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each saved model's accuracy, F1 and recall of Fatal by month, to see when to retrain."""
     month = F.trunc(F.to_date("occurred_at"), "month")
     accidents = read_table(spark, sf_dir, "accidents").withColumn("month_start", month)
-    cells = count_predictions(accidents, ACCIDENTS, Bundle.load(spark, sf_dir).models, ["month_start"])
+    models = Bundle.load(spark, sf_dir).models
+    cells = count_predictions(accidents, ACCIDENTS, models, ["month_start"])
     by = ["model", "month_start"]
     fatal_recall = F.expr(f"max(if(label = {FATAL}, recall, NULL)) AS fatal_recall")
     scores = overall_scores(class_scores(cells, by, CLASSES, "n_rows"), by, fatal_recall)
@@ -99,9 +100,9 @@ def chart_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 def svm_sigmoid_refit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved SVM's sigmoids, fitted anew on the register."""
     accidents, svm = read_table(spark, sf_dir, "accidents"), _saved_svm(spark, sf_dir)
-    return refit_sigmoids(accidents, ACCIDENTS, svm, scratch_folder(spark, "svm")).selectExpr(
-        "pair", "low_rows", "high_rows", "sigmoid_a", "1 / (1 + exp(sigmoid_b)) AS p_at_zero", "loss"
-    )
+    fits = refit_sigmoids(accidents, ACCIDENTS, svm, scratch_folder(spark, "svm"))
+    p_at_zero = (1 / (1 + F.exp("sigmoid_b"))).alias("p_at_zero")
+    return fits.select("pair", "low_rows", "high_rows", "sigmoid_a", p_at_zero, "loss")
 
 
 def network_fine_tune(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,9 +31,11 @@ nodes AS MATERIALIZED (
     FROM (SELECT x, unnest(x) AS code, unnest(range(9)) AS feature_no FROM scenarios)
     JOIN feature_specs USING (feature_no) GROUP BY x
 ), margins AS (
-    SELECT x, pair, intercept + list_sum([coefficients[i] * exp(-gamma * list_distance(z, vectors[i]) ** 2)
-                                          FOR i IN range(1, len(vectors) + 1)]) AS margin,
-           least(greatest(1 / (1 + exp(sigmoid_a * margin + sigmoid_b)), 1e-7), 1 - 1e-7) AS low_wins
+    SELECT x, pair,
+           intercept + list_sum([coefficients[i] * exp(-gamma * list_distance(z, vectors[i]) ** 2)
+                                 FOR i IN range(1, len(vectors) + 1)]) AS margin,
+           least(greatest(1 / (1 + exp(sigmoid_a * margin + sigmoid_b)), 1e-7), 1 - 1e-7)
+               AS low_wins
     FROM (SELECT *, unnest(['0-1', '0-2', '1-2']) AS pair FROM scaled) JOIN svm_pairs USING (pair)
 ), pairwise AS MATERIALIZED (
     SELECT x, list(margin ORDER BY pair) AS m, list(low_wins ORDER BY pair) AS r
@@ -56,7 +58,8 @@ nodes AS MATERIALIZED (
            list_position(votes, list_max(votes)) - 1 AS predicted, m
     FROM cofactors
 ), units AS MATERIALIZED (
-    SELECT layer_no, unit, biases[unit] AS bias, [outgoing[unit] FOR outgoing IN weights] AS incoming
+    SELECT layer_no, unit, biases[unit] AS bias,
+           [outgoing[unit] FOR outgoing IN weights] AS incoming
     FROM (SELECT *, unnest(range(1, len(biases) + 1)) AS unit FROM network_layers)
 ), activations AS (
     SELECT x, 1 AS layer_no, z FROM scaled
@@ -66,8 +69,10 @@ nodes AS MATERIALIZED (
           FROM activations JOIN units USING (layer_no))
     GROUP BY x, layer_no
 ), nn AS (
-    SELECT x, [part / list_sum(q) FOR part IN q] AS p, list_position(q, list_max(q)) - 1 AS predicted
-    FROM (SELECT x, [exp(logit - list_max(z)) FOR logit IN z] AS q FROM activations WHERE layer_no = 5)
+    SELECT x, [part / list_sum(q) FOR part IN q] AS p,
+           list_position(q, list_max(q)) - 1 AS predicted
+    FROM (SELECT x, [exp(logit - list_max(z)) FOR logit IN z] AS q
+          FROM activations WHERE layer_no = 5)
 ), verdicts AS (
     SELECT 'rf' AS model, x, p, predicted FROM rf
     UNION ALL SELECT 'svm', x, p, predicted FROM svm
@@ -84,7 +89,8 @@ def with_models(rows: str) -> str:
     """
     return f"""
         WITH RECURSIVE inputs AS MATERIALIZED (SELECT *, [{NINE}] AS x FROM {rows}),
-        scenarios AS MATERIALIZED (SELECT DISTINCT x FROM inputs WHERE list_count(x) = 9), {_MODELS}"""
+        scenarios AS MATERIALIZED (SELECT DISTINCT x FROM inputs WHERE list_count(x) = 9),
+        {_MODELS}"""
 
 
 FOREST_SCORE = f"""{with_models(COMPLETE)}
@@ -109,12 +115,14 @@ _CHANGED = f"""(
     SELECT 'as_is' AS scenario, * FROM {COMPLETE}
     UNION ALL SELECT 'belted', * REPLACE (1 AS seatbelt_worn) FROM {COMPLETE}
     UNION ALL SELECT 'sober', * REPLACE (0 AS alcohol_involved) FROM {COMPLETE}
-    UNION ALL SELECT 'slower', * REPLACE (least(speed_limit_kmh, 70) AS speed_limit_kmh) FROM {COMPLETE})"""
+    UNION ALL SELECT 'slower', * REPLACE (least(speed_limit_kmh, 70) AS speed_limit_kmh)
+              FROM {COMPLETE})"""
 
 WHAT_IF_SCENARIOS = f"""{with_models(_CHANGED)}
 SELECT district, scenario, count(*) AS n_rows, sum(p[2]) AS expected_serious,
        sum(p[3]) AS expected_fatal, count(*) FILTER (predicted < unchanged) AS lowered
-FROM (SELECT *, max(predicted) FILTER (scenario = 'as_is') OVER (PARTITION BY accident_id) AS unchanged
+FROM (SELECT *, max(predicted) FILTER (scenario = 'as_is') OVER (PARTITION BY accident_id)
+                AS unchanged
       FROM inputs JOIN nn USING (x))
 GROUP BY ALL
 """

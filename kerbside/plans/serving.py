@@ -18,13 +18,13 @@ from kerbside.sources.tables import read_table
 def request_scoring_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request answered by the saved model it names: class, percentages and advice."""
     output = scratch_folder(spark, "answers")
-    return serving.score_requests(spark, read_table(spark, sf_dir, "score_requests"), sf_dir, sf_dir, output)
+    return serving.score_requests(spark, _log(spark, sf_dir), sf_dir, sf_dir, output)
 
 
 def response_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each answer as the JSON document that the caller gets, with key values read back from it."""
     output = scratch_folder(spark, "responses")
-    path = serving.write_responses(spark, read_table(spark, sf_dir, "score_requests"), sf_dir, sf_dir, output)
+    path = serving.write_responses(spark, _log(spark, sf_dir), sf_dir, sf_dir, output)
     shape = """error string, severity string, algo struct<key: string>,
                probabilities struct<Fatal: double>"""
     return (
@@ -46,7 +46,7 @@ def response_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shadow_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests per model asked for and class from each saved model: how much the choice matters."""
     models = Bundle.load(spark, sf_dir).models
-    scenarios = count_rows(valid_requests(read_table(spark, sf_dir, "score_requests")), ["model", *FEATURES])
+    scenarios = count_rows(valid_requests(_log(spark, sf_dir)), ["model", *FEATURES])
     classes = (F.expr(f"classes[{at}] AS {key}_class") for at, key in enumerate(models))
     return (
         scenarios.withColumn("classes", classes_by_model(list(models.values())))
@@ -59,7 +59,7 @@ def train_then_serve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request answered by models that were just trained, saved and loaded again."""
     accidents = read_table(spark, sf_dir, "accidents")
     saved = train_bundle(accidents, ACCIDENTS, scratch_folder(spark, "bundles"))
-    answers = Bundle.load(spark, saved).answer(parse_requests(read_table(spark, sf_dir, "score_requests")))
+    answers = Bundle.load(spark, saved).answer(parse_requests(_log(spark, sf_dir)))
     return answers.select(
         "request_id",
         "error",
@@ -67,3 +67,7 @@ def train_then_serve(spark: SparkSession, sf_dir: str) -> DataFrame:
         "severity_index",
         *probability_columns("probabilities", ACCIDENTS.class_names),
     )
+
+
+def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "score_requests")

@@ -1,7 +1,6 @@
 """The streaming jobs, run over a stored table in several batches until it is used up."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbside.domain import ACCIDENTS, CLASSES, FEATURES, SEED
 from kerbside.functions.draws import draw_uniform_int
@@ -53,7 +52,8 @@ def stream_report_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_report_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A daily confusion matrix of the saved forest against the severity that reports state."""
     reports, target = replay(spark, sf_dir, "accident_reports")
-    dictionary, forest = read_dictionary(spark, sf_dir), Forest.load(spark, sf_dir, FEATURES, CLASSES)
+    dictionary = read_dictionary(spark, sf_dir)
+    forest = Forest.load(spark, sf_dir, FEATURES, CLASSES)
     return monitors.report_confusion(reports, dictionary, forest, target).result()
 
 
@@ -75,7 +75,7 @@ def stream_scoring_model_swap(spark: SparkSession, sf_dir: str) -> DataFrame:
     accidents, log = (read_table(spark, sf_dir, name) for name in ("accidents", "score_requests"))
     half = draw_uniform_int("request_id", 0, 2, "arrival", SEED)
 
-    earlier = accidents.where(F.expr(f"(occurred_at >= TIMESTAMP_NTZ '{BACKTEST_START}') IS NOT TRUE"))
+    earlier = accidents.where(f"occurred_at < TIMESTAMP_NTZ '{BACKTEST_START}'")
     train_bundle(earlier, ACCIDENTS, bundles.folder)
     files.make_folder(spark, arrivals)
     stream = scoring.answer_with_newest_bundle(

@@ -8,7 +8,9 @@ from kerbside.plans.requests_sql import PARSED, VALID
 from kerbside.plans.saved_models_sql import with_models
 from kerbside.plans.serving_sql import REQUEST_SCORING_BATCH
 
-REQUEST_SCORING_STREAM = f"SELECT * EXCLUDE (model_name, badge, advice) FROM ({REQUEST_SCORING_BATCH})"
+REQUEST_SCORING_STREAM = f"""
+SELECT * EXCLUDE (model_name, badge, advice) FROM ({REQUEST_SCORING_BATCH})
+"""
 
 STREAM_REQUEST_OUTCOMES = f"""
 SELECT date_trunc('hour', coalesce(sent_at, received_at)) AS hour_start,
@@ -17,7 +19,8 @@ FROM {PARSED} GROUP BY ALL
 """
 
 STREAM_SEVERITY_WINDOWS = f"""{with_models(VALID)}
-SELECT time_bucket(INTERVAL 6 HOUR, coalesce(sent_at, received_at)) - to_hours(back) AS window_start,
+SELECT time_bucket(INTERVAL 6 HOUR, coalesce(sent_at, received_at)) - to_hours(back)
+           AS window_start,
        model, count(*) AS requests, count(*) FILTER (predicted = 0) AS slight,
        count(*) FILTER (predicted = 1) AS serious, count(*) FILTER (predicted = 2) AS fatal,
        avg(p[3]) AS mean_p_fatal
@@ -26,7 +29,8 @@ GROUP BY ALL
 """
 
 STREAM_RUN_METRICS = f"""
-SELECT run_id, model, stage, n_rows, sum(hits) / n_rows AS accuracy, sum(f1 * support) / n_rows AS f1
+SELECT run_id, model, stage, n_rows, sum(hits) / n_rows AS accuracy,
+       sum(f1 * support) / n_rows AS f1
 FROM {class_scores(JUDGED, "run_id, model, stage")} GROUP BY run_id, model, stage, n_rows
 """
 

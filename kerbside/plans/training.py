@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.domain import ACCIDENTS, CLASSES, LABEL, MEASURES
+from kerbside.domain import ACCIDENTS, CLASSES, LABEL
 from kerbside.functions.numbers import probability_columns
-from kerbside.jobs import training
-from kerbside.jobs.training import IS_TEST, IS_TRAIN
+from kerbside.jobs import training, tuning
 from kerbside.models import selection
 from kerbside.models.forest_learner import ForestLearner
 from kerbside.models.network_learner import NetworkLearner
@@ -17,7 +16,7 @@ from kerbside.models.training_set import TrainingSet
 from kerbside.operators.charts import importance_ranking
 from kerbside.operators.features import vector_task
 from kerbside.operators.metrics import CLASS_MEASURES, class_scores
-from kerbside.operators.sampling import stratified_split
+from kerbside.operators.sampling import IS_TEST, IS_TRAIN, stratified_split
 from kerbside.runtime import scratch_folder
 from kerbside.sources.tables import read_dimension, read_table
 
@@ -77,13 +76,13 @@ def network_early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cross_validate_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each usable accident as classified by three models that were fitted on the other folds."""
     accidents = read_table(spark, sf_dir, "accidents")
-    return training.cross_validate(accidents, ACCIDENTS, scratch_folder(spark, "cross-validation"))
+    return tuning.cross_validate(accidents, ACCIDENTS, scratch_folder(spark, "cross-validation"))
 
 
 def forest_grid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Four sizes and depths of the forest cross-validated, and the best of them tested once."""
     accidents = read_table(spark, sf_dir, "accidents")
-    return training.search_forest(accidents, ACCIDENTS, scratch_folder(spark, "forest"))
+    return tuning.search_forest(accidents, ACCIDENTS, scratch_folder(spark, "forest"))
 
 
 def time_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,7 +97,8 @@ def time_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def train_and_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole training job on the register; returns the three models' scores."""
-    return _compare(read_table(spark, sf_dir, "accidents"))
+    accidents, output = read_table(spark, sf_dir, "accidents"), scratch_folder(spark, "training")
+    return training.train_and_compare(accidents, ACCIDENTS, output).comparison
 
 
 def embeddings_train_and_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -127,9 +127,3 @@ def _fit_and_score(spark: SparkSession, sf_dir: str, learner: selection.Learner)
         "predicted",
         *probability_columns("probabilities", ACCIDENTS.class_names),
     )
-
-
-def _compare(accidents: DataFrame) -> DataFrame:
-    output = scratch_folder(accidents.sparkSession, "training")
-    comparison = training.train_and_compare(accidents, ACCIDENTS, output).comparison
-    return comparison.select("model", "train_rows", "test_rows", "cv_rows", *MEASURES)

@@ -78,7 +78,7 @@ def read_spread(spark: SparkSession, folder: str, name: str, key: str) -> DataFr
 
 
 def read_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a lookup table: marked for broadcast if its files are small, else left to the planner."""
+    """Read a lookup table. It is marked for broadcast only if its files are small."""
     rows = read_table(spark, folder, name)
     small = files.size_of(spark, table_path(folder, name)) <= MAX_BROADCAST_BYTES
     return F.broadcast(rows) if small else rows

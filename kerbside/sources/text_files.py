@@ -40,7 +40,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "cast(_metadata.file_modification_time AS timestamp_ntz) AS modified_at",
     )
     lines_so_far = F.sum("count").over(Window.partitionBy("file_id").orderBy("split_start"))
-    offsets = lines.groupBy(split).count().select(*split, (lines_so_far - F.col("count")).alias("skip"))
+    skip = (lines_so_far - F.col("count")).alias("skip")
+    offsets = lines.groupBy(split).count().select(*split, skip)
     within_split = F.row_number().over(Window.partitionBy(split).orderBy("position"))
     return lines.join(offsets, split).select(
         "file_id",

@@ -73,11 +73,13 @@ def report_confusion(
     understood = (
         recode_reports(reports, dictionary)
         .where("unmatched = 0")
-        .selectExpr("report_id", "date(reported_at) AS report_date", *FEATURES, f"{LABEL} AS actual")
+        .withColumn("report_date", F.to_date("reported_at"))
+        .selectExpr("report_id", "report_date", *FEATURES, f"{LABEL} AS actual")
     )
     scored = model.transform(without_copies(understood, ["report_id"]))
-    cells = confusion_matrix(scored, ["report_date"], CLASSES).withColumnRenamed("n_rows", "reports")
-    return keep_current(cells, ["report_date", "actual", "predicted"], target)
+    cells = confusion_matrix(scored, ["report_date"], CLASSES)
+    key = ["report_date", "actual", "predicted"]
+    return keep_current(cells.withColumnRenamed("n_rows", "reports"), key, target)
 
 
 def scaler_statistics(rows: DataFrame, task: Task, target: StreamTarget) -> RunningStream:

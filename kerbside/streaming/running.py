@@ -28,7 +28,7 @@ class StreamTarget:
     """Where a stream keeps its tables and its checkpoint, and how it runs.
 
     Without an `interval`, such as '1 minute', it works through what has arrived and then stops.
-    `state_partitions` is fixed at the first start, and defaults to the session's shuffle partitions.
+    `state_partitions` is fixed at the first start, and defaults to the shuffle partitions.
     """
 
     folder: str
@@ -48,7 +48,8 @@ class StreamTarget:
             before = {name: spark.conf.get(name, None) for name in settings}
             try:
                 _configure(spark, settings)
-                return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+                checkpoint = f"{self.folder}/checkpoint"
+                return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
             finally:
                 _configure(spark, before)
 

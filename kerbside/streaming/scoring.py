@@ -20,9 +20,9 @@ def answer_requests(
 ) -> RunningStream:
     """Append each request's answer or error to the table `answers`."""
     spark, path = requests.sparkSession, f"{target.folder}/answers"
-    answers = describe_answers(bundle.answer(parse_requests(requests)), classes).select(
-        "request_id", "error", "model", "severity_index", "severity", "color", *PERCENT_COLUMNS.values()
-    )
+    described = describe_answers(bundle.answer(parse_requests(requests)), classes)
+    details = ("severity_index", "severity", "color", *PERCENT_COLUMNS.values())
+    answers = described.select("request_id", "error", "model", *details)
     query = target.start(spark, answers.writeStream.format("parquet").option("path", path))
     return RunningStream(query, lambda: spark.read.schema(answers.schema).parquet(path))
 

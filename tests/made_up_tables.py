@@ -229,7 +229,8 @@ def eval_predictions() -> list[dict]:
 def run_documents() -> list[dict]:
     table = (
         "   precision recall f1-score support\n\n  two  words 0.5 1. .25 7  \n"
-        "accuracy   0.84 600\naccuracy 0.1 0.2 0.3 4\nFatal 1 1 1 9\n0.1 0.2 0.3 4\nx 0.1 0.2 0.3 4\r"
+        "accuracy   0.84 600\naccuracy 0.1 0.2 0.3 4\nFatal 1 1 1 9\n"
+        "0.1 0.2 0.3 4\nx 0.1 0.2 0.3 4\r"
     )
     metrics, reports = "metrics.json", "classification_reports.json"
     files = [
@@ -240,7 +241,7 @@ def run_documents() -> list[dict]:
         (2, metrics, 0, '{"hidden": {"f1": 0.1}}'),
         (2, metrics, 0, '{"cut": {"f1": 0.'),
         (2, reports, 0, '{"a": "no table here"}'),
-        (3, metrics, 0, '{"Forêt": {"f1": "0.5", "recall": true, "precision": 1234.5e-1}, "s": "x"}'),
+        (3, metrics, 0, '{"Forêt": {"f1":"0.5", "recall":true, "precision":1234.5e-1}, "s": "x"}'),
         (3, reports, 0, json.dumps({"Forêt": table})),
         (4, metrics, 0, None),
         (4, reports, 0, '["a"]'),

@@ -26,7 +26,8 @@ from tests.support import assert_same_rows, to_pandas
     ],
 )
 def test_risk_points_and_scores_on_a_cut(spark, codes, points, rule_class):
-    scored = local_frame(spark, [codes], FEATURE_CODES).select(risk.risk_points(), risk.rule_class())
+    accident = local_frame(spark, [codes], FEATURE_CODES)
+    scored = accident.select(risk.risk_points(), risk.rule_class())
     assert tuple(scored.first()) == (points, rule_class)
 
 

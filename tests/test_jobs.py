@@ -29,7 +29,8 @@ def output(spark, tmp_path):
 def test_a_generated_data_set_is_summarised_and_loads_again(spark, output, tmp_path):
     drawn = datasets.generate_dataset(spark, 500, output.folder).select(*FEATURES, LABEL)
     folder = Path(output.current())
-    assert {path.read_text().split("\n")[0] for path in folder.glob("dataset/*.csv")} == {CSV_HEADER}
+    first_lines = {path.read_text().split("\n")[0] for path in folder.glob("dataset/*.csv")}
+    assert first_lines == {CSV_HEADER}
     summary = json.loads((folder / "summary.json").read_text())
     fatal = drawn.where(f"{LABEL} = 2").count()
     assert summary["rows"] == 500
@@ -38,7 +39,8 @@ def test_a_generated_data_set_is_summarised_and_loads_again(spark, output, tmp_p
     loaded = str(tmp_path / "loaded")
     for _ in range(2):
         datasets.load_dataset(spark, str(folder / "dataset"), loaded)
-        assert_same_rows(datasets.read_loaded(spark, loaded, "accepted").select(drawn.columns), drawn)
+        accepted = datasets.read_loaded(spark, loaded, "accepted")
+        assert_same_rows(accepted.select(drawn.columns), drawn)
 
 
 def test_an_export_takes_the_place_of_the_one_before(spark, small, awkward, output):
@@ -65,7 +67,8 @@ def test_overlapping_loads_add_each_line_once_and_keep_bad_text(spark, awkward,
 def test_merges_can_stop_repeat_and_come_in_any_order(spark, awkward, output):
     accidents, reports = (read_table(spark, awkward, n) for n in ("accidents", "accident_reports"))
     dictionary = read_dictionary(spark, awkward)
-    first = merge_reports(accidents, reports.where("report_id IN (2, 5)"), dictionary, output.folder)
+    newest = reports.where("report_id IN (2, 5)")
+    first = merge_reports(accidents, newest, dictionary, output.folder)
 
     failing = reports.withColumn("district", F.raise_error("stopped").cast("string"))
     with pytest.raises(Exception, match="stopped"):
@@ -77,7 +80,8 @@ def test_merges_can_stop_repeat_and_come_in_any_order(spark, awkward, output):
         assert_same_rows(merged.drop("reported_at"), run_sql(awkward, register_sql.REPORT_MERGE))
     quarantine = output.read("quarantine").orderBy("report_id").collect()
     assert [row.report_id for row in quarantine] == [7, 8, 9, 10, 11, 12]
-    assert (quarantine[3].speed_limit_kmh, quarantine[3].faults) == ("50", "speed_limit_kmh,road_surface")
+    assert quarantine[3].speed_limit_kmh == "50"
+    assert quarantine[3].faults == "speed_limit_kmh,road_surface"
 
 
 def test_split_tables_are_scaled_by_the_training_rows_alone(spark, small, output):
@@ -107,14 +111,15 @@ def test_dividing_a_day_again_replaces_that_day_in_both_tables(spark, table, out
 
 
 def test_scoring_takes_json_lines_and_replaces_both_outputs(spark, small, output, tmp_path):
-    serving.score_requests(spark, read_table(spark, small, "score_requests"), small, small, output.folder)
-    lines = [body(request_id="7"), body(request_id="7"), "", body(model='"nn"'), body(model='"nn"'), "{"]
+    log = read_table(spark, small, "score_requests")
+    serving.score_requests(spark, log, small, small, output.folder)
+    lines = [body(request_id="7"), body(model='"nn"')] * 2 + ["", "{"]
     (tmp_path / "requests.jsonl").write_text("\n".join(lines))
     serving.score_requests(spark, str(tmp_path / "requests.jsonl"), small, small, output.folder)
     answers = output.read("answers").collect()
     assert sorted(row.model or row.error for row in answers) == ["bad_json", "nn", "nn", "rf"]
     assert [row.severity for row in answers if row.request_id == 7] == ["Slight"]
-    assert [(row.error, row.body) for row in output.read("rejects").collect()] == [("bad_json", "{")]
+    assert output.read("rejects").select("error", "body").collect() == [("bad_json", "{")]
 
 
 def test_publishing_a_run_again_replaces_its_documents_only(spark, awkward, output):
@@ -128,7 +133,8 @@ def test_publishing_a_run_again_replaces_its_documents_only(spark, awkward, outp
     assert_same_rows(after.where("run_id <> 1"), before.where("run_id <> 1"))
     assert after.where("run_id = 1").collect() == [(1, "rf", 1, 1, 1, 1, 1)]
     reports = evaluation.read_documents(spark, output.folder, "reports").orderBy("run_id").collect()
-    assert [list(json.loads(row.document)) for row in reports] == [["rf"], ["RF", "nn", "rf", "svm"]]
+    models = [list(json.loads(row.document)) for row in reports]
+    assert models == [["rf"], ["RF", "nn", "rf", "svm"]]
 
 
 def test_unreadable_current_documents_are_listed(spark, awkward, output):

@@ -9,7 +9,7 @@ from kerbside.domain import ACCIDENTS, CLASSES
 from kerbside.operators import documents, metrics
 from kerbside.plans import archive, evaluation, evaluation_sql
 from kerbside.runtime import local_frame
-from tests.support import assert_same_rows, run_sql, to_pandas
+from tests.support import assert_same_rows, run_sql
 
 # Confusion matrices, with actual classes as rows, and their accuracy, weighted precision and F1.
 KNOWN = {
@@ -99,10 +99,11 @@ def test_combined_documents_hold_the_current_files(spark, request, tables):
 
 def test_a_class_that_is_never_predicted_scores_zero(spark):
     pairs = zip([0, 0, 1, 1, 2, 2], [0, 1, 1, 1, 0, 1], strict=True)
-    scores = metrics.class_scores(local_frame(spark, pairs, "actual int, predicted int"), [], CLASSES)
+    predictions = local_frame(spark, pairs, "actual int, predicted int")
+    scores = metrics.class_scores(predictions, [], CLASSES)
     assert tuple(scores.where("label = 2").select(*metrics.CLASS_MEASURES).first()) == (0, 0, 0)
-    overall = metrics.overall_scores(scores, []).first()
-    assert (overall.accuracy, overall.precision, overall.f1) == pytest.approx((1 / 2, 1 / 3, 7 / 18))
+    overall = metrics.overall_scores(scores, []).select("accuracy", "precision", "f1").first()
+    assert tuple(overall) == pytest.approx((1 / 2, 1 / 3, 7 / 18))
 
 
 def test_one_against_rest_flags_add_up_to_the_class_counts(predictions):
@@ -123,7 +124,8 @@ def test_one_against_rest_flags_add_up_to_the_class_counts(predictions):
 def test_quantiles_are_within_their_rank_error(spark, request, tables):
     folder = request.getfixturevalue(tables)
     sql = f"SELECT model, actual, probabilities[3] AS p FROM {evaluation_sql.WITH_PROBABILITIES}"
-    groups = run_sql(folder, f"{sql} WHERE actual IN (0, 1, 2)").to_pandas().groupby(["model", "actual"])
+    entries = run_sql(folder, f"{sql} WHERE actual IN (0, 1, 2)").to_pandas()
+    groups = entries.groupby(["model", "actual"])
     quantiles = evaluation.fatal_probability_quantiles(spark, folder).collect()
     assert len(quantiles) == 5 * len(groups)
     for row in quantiles:
@@ -153,6 +155,7 @@ def test_intervals_match_resampling_row_by_row(spark, request, tables):
         )
         for measure, values in {"accuracy": (actual == predicted).mean(1), "f1": f1}.items():
             row = found[(*group, measure)]
-            bounds = np.quantile(values[1:], [0.005, 0.06, 0.94, 0.995]) + np.array([-1, 1, -1, 1]) / n
+            slack = np.array([-1, 1, -1, 1]) / n
+            bounds = np.quantile(values[1:], [0.005, 0.06, 0.94, 0.995]) + slack
             assert (row.n_rows, row.score) == (n, pytest.approx(values[0]))
             assert bounds[0] <= row.low <= bounds[1] and bounds[2] <= row.high <= bounds[3]

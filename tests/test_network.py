@@ -78,7 +78,8 @@ def test_fine_tuning_equals_plain_adam_over_all_rows(spark, request, tables):
     rows = to_pandas(ACCIDENTS.usable(read_table(spark, folder, "accidents")))
     x, n = network.scaler.apply(rows[list(FEATURES)].to_numpy(float)), len(rows)
     truth = np.eye(3)[rows[LABEL].astype(int)]
-    parts = [part.copy() for layer in as_layers(network.parameters, network.widths) for part in layer]
+    layers = as_layers(network.parameters.copy(), network.widths)
+    parts = [part for layer in layers for part in layer]
     first, second, expected = [0] * 8, [0] * 8, []
     for step in range(11):
         values = [x]
@@ -129,5 +130,6 @@ def test_fine_tuning_resumes_after_a_stop(spark, small, awkward, tmp_path, monke
 
     final = upkeep.fine_tune_network(accidents, ACCIDENTS, one, straight, steps=0)
     assert final.first().loss == expected.collect()[-1].loss
-    upkeep.fine_tune_network(read_table(spark, awkward, "accidents"), ACCIDENTS, network, stopped, 1)
+    other_rows = read_table(spark, awkward, "accidents")
+    upkeep.fine_tune_network(other_rows, ACCIDENTS, network, stopped, steps=1)
     assert recorded[-2:] == [1, 2]

@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, run_sql, to_pandas
 
 
 def test_each_body_gives_its_value_or_its_first_error(table):
-    log = table("score_requests", [request(number, text) for number, (text, _) in enumerate(BODIES)])
+    log = table("score_requests", [request(at, text) for at, (text, _) in enumerate(BODIES)])
     parsed = parse_requests(log, ["body"]).orderBy("request_id").collect()
     assert [row.error or row.hour_of_day for row in parsed] == [outcome for _, outcome in BODIES]
     for row, (text, _) in zip(parsed, BODIES, strict=True):
@@ -44,6 +44,6 @@ def test_responses_are_the_answers_as_nested_json(spark, request, tables):
         _, name, kind, settings, note = catalog[answer["model"]]
         assert document.pop("algo") == {"name": name, "type": kind, "key": settings, "note": note}
         assert document.pop("probabilities") == {
-            severity: answer[f"pct_{severity.lower()}"] for severity in ("Slight", "Serious", "Fatal")
+            key: answer[f"pct_{key.lower()}"] for key in ("Slight", "Serious", "Fatal")
         }
         assert document == {key: answer[key] for key in ("severity", "severity_index", "color")}

@@ -60,7 +60,7 @@ def test_a_class_of_one_row_cannot_be_split(spark):
 
 
 @pytest.mark.parametrize(("bits", "max_sorted"), [(12, 1 << 20), (3, 8)])
-def test_split_equals_a_full_sort_however_many_passes_it_takes(spark, monkeypatch, bits, max_sorted):
+def test_split_equals_a_full_sort_in_any_number_of_passes(spark, monkeypatch, bits, max_sorted):
     monkeypatch.setattr(sampling, "BITS_PER_PASS", bits)
     monkeypatch.setattr(sampling, "MAX_SORTED_ROWS", max_sorted)
     split = sampling.stratified_split(labelled(spark, 1500, 700, 61), TASK)

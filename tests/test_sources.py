@@ -51,7 +51,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, small, monkeypatch):
     def is_broadcast():
         classes = tables.read_dimension(spark, small, "severity_classes")
-        return "Broadcast" in plan_of(spark.range(9).toDF("severity_index").join(classes, "severity_index"))
+        codes = spark.range(9).toDF("severity_index")
+        return "Broadcast" in plan_of(codes.join(classes, "severity_index"))
 
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert is_broadcast()
@@ -67,7 +68,9 @@ def test_a_table_that_should_be_small_is_never_cut_short(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     chosen = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

@@ -55,7 +55,8 @@ def test_margins_approach_those_of_the_exact_svm(spark, smoothing, gap):
     x, label = scored[list(FEATURES)].to_numpy(float), scored[LABEL].to_numpy()
     gram = kernel((x - x.mean(axis=0)) / x.std(axis=0), 1 / 9)
     cost = 10 * len(x) / (3 * np.bincount(label)[label])
-    for margins, (low, high) in zip(np.stack(scored.margins).T, [(0, 1), (0, 2), (1, 2)], strict=True):
+    pairs = [(0, 1), (0, 2), (1, 2)]
+    for margins, (low, high) in zip(np.stack(scored.margins).T, pairs, strict=True):
         own = np.isin(label, (low, high))
         exact = exact_margins(gram[np.ix_(own, own)], np.where(label[own] == low, 1, -1), cost[own])
         assert (np.abs(margins[own] - exact) / np.maximum(np.abs(exact), 1)).max() < gap
@@ -65,7 +66,8 @@ def test_rings_are_told_apart_across_many_blocks(spark, monkeypatch):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(900, 2))
     rings = np.array([-5, 3, 40])[np.digitize(np.hypot(*points.T), [0.8, 1.5])]
-    rows = local_frame(spark, zip(range(900), *points.T, rings), "id int, a double, b double, y int")
+    schema = "id int, a double, b double, y int"
+    rows = local_frame(spark, zip(range(900), *points.T, rings), schema)
     data = TrainingSet(rows.where("id < 600"), Task("id", ("a", "b"), "y", (-5, 3, 40)))
     in_one = SvmLearner(landmarks=40).fit(data)
     monkeypatch.setattr(svm_learner, "BLOCK_GRAIN", 16)

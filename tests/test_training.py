@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from kerbside.domain import ACCIDENTS, FEATURES, LABEL, MEASURES, MODEL_NAMES, Task
 from kerbside.functions.risk import rule_class
-from kerbside.jobs import training as jobs
+from kerbside.jobs.training import train_and_compare, train_bundle
+from kerbside.jobs.tuning import cross_validate, search_forest
 from kerbside.models import selection
 from kerbside.models.bundle import Bundle
 from kerbside.models.forest import Forest
@@ -20,7 +21,7 @@ from kerbside.models.forest_learner import ForestLearner
 from kerbside.models.network_learner import NetworkLearner
 from kerbside.models.spark_ml import SparkMLLearner
 from kerbside.models.svm_learner import SvmLearner
-from kerbside.models.training_set import TrainingSet
+from kerbside.models.training_set import Folds, TrainingSet
 from kerbside.operators.features import vector_task
 from kerbside.operators.sampling import stratified_split
 from kerbside.plans import preparation, requests, serving, streams, training
@@ -71,36 +72,41 @@ def test_forest_report_and_ranking(spark, medium):
     assert report.support.sum() == report.predictions.sum() and report.f1.min() > 0.7
     ranking = to_pandas(training.forest_importance_ranking(spark, medium)).set_index("feature")
     assert ranking.percent.sum() == pytest.approx(100) and ranking.upper_tier.sum() == 5
-    assert ranking.rank_no[["road_type", "alcohol_involved", "speed_limit_kmh"]].tolist() == [1, 8, 9]
+    ranks = ranking.rank_no
+    assert (ranks.road_type, ranks.alcohol_involved, ranks.speed_limit_kmh) == (1, 8, 9)
 
 
 def test_the_whole_job_publishes_one_complete_version(spark, medium, tmp_path):
     accidents = read_table(spark, medium, "accidents")
-    run = jobs.train_and_compare(accidents, ACCIDENTS, str(tmp_path))
+    run = train_and_compare(accidents, ACCIDENTS, str(tmp_path))
     folder = Path(Versions(spark, str(tmp_path)).current())
     usable = ACCIDENTS.usable(accidents).select(*FEATURES, LABEL)
     n = usable.count()
 
     scores = to_pandas(run.comparison).set_index("model").loc[list(MODEL_NAMES.values())]
     assert scores[list(MEASURES)].stack().between(0.83, 0.92).all()
-    assert set(scores.test_rows) == {-(-n // 5)} and set(scores.train_rows + scores.test_rows) == {n}
+    assert set(scores.test_rows) == {-(-n // 5)}
+    assert set(scores.train_rows + scores.test_rows) == {n}
     assert scores.cv_rows.tolist() == [n, *scores.train_rows[1:]]
-    assert json.loads((folder / "metrics.json").read_text()) == scores[list(MEASURES)].to_dict("index")
-    assert set(json.loads((folder / "classification_reports.json").read_text())) == set(scores.index)
+    measures = json.loads((folder / "metrics.json").read_text())
+    assert measures == scores[list(MEASURES)].to_dict("index")
+    assert set(json.loads((folder / "classification_reports.json").read_text())) == set(measures)
     summary = json.loads((folder / "summary.json").read_text())
     assert (summary["rows"]["all"]["all"], summary["rows_left_out"]) == (n, accidents.count() - n)
     assert_same_rows(read_dataset_csv(spark, str(folder / "dataset")), usable)
     assert spark.read.parquet(str(folder / "charts")).count() == 9 + 27 + 9 + 9 + 6
     for key, loaded in Bundle.load(spark, str(folder)).models.items():
-        assert loaded.transform(usable).toArrow().equals(run.bundle.models[key].transform(usable).toArrow())
+        before, after = (model.transform(usable) for model in (run.bundle.models[key], loaded))
+        assert after.toArrow().equals(before.toArrow())
 
 
 def test_test_rows_do_not_reach_the_saved_models(spark, small, tmp_path):
     split = stratified_split(read_table(spark, small, "accidents"), ACCIDENTS)
-    altered = split.withColumns({name: F.expr(f"if(split = 'test', 77, {name})") for name in FEATURES})
-    one, other = (jobs.train_bundle(rows, ACCIDENTS, str(tmp_path), QUICK) for rows in (split, altered))
+    altered = split.withColumns({x: F.expr(f"if(split = 'test', 77, {x})") for x in FEATURES})
+    one, other = (train_bundle(rows, ACCIDENTS, str(tmp_path), QUICK) for rows in (split, altered))
     for table in ("feature_specs", "forest_trees", "svm_pairs", "network_layers"):
-        assert pq.read_table(f"{one}/{table}.parquet").equals(pq.read_table(f"{other}/{table}.parquet"))
+        first, second = (pq.read_table(f"{folder}/{table}.parquet") for folder in (one, other))
+        assert first.equals(second)
 
 
 @pytest.mark.parametrize("missing", ["rf", "svm", "nn"])
@@ -115,7 +121,7 @@ def test_a_bundle_with_a_piece_missing_is_refused(spark, small, tmp_path, missin
 def test_a_pyspark_ml_estimator_runs_beside_the_others_on_awkward_rows(spark, awkward, tmp_path):
     learners = QUICK | {"linear": SparkMLLearner(LogisticRegression(maxIter=5), scaled=True)}
     accidents = read_table(spark, awkward, "accidents").fillna({LABEL: 2})
-    run = jobs.train_and_compare(accidents, ACCIDENTS, str(tmp_path), learners, folds=2)
+    run = train_and_compare(accidents, ACCIDENTS, str(tmp_path), learners, folds=2)
     scores = to_pandas(run.comparison)
     assert set(scores.model) == {*MODEL_NAMES.values(), "linear"}
     assert scores[list(MEASURES)].notna().all(axis=None)
@@ -138,8 +144,29 @@ def test_there_is_no_model_without_rows(spark, empty):
             learner.fit(data)
 
 
+def test_each_training_set_of_the_folds_holds_the_other_folds_alone(spark, small):
+    folds = Folds(read_table(spark, small, "accidents"), ACCIDENTS)
+    rows = to_pandas(folds.rows)
+    sizes = pd.crosstab(rows.fold, rows.role)
+    assert sizes.validation.tolist() == (-(-sizes.sum(axis=1) // 10)).tolist()
+    for fold, data in enumerate(folds.training_sets):
+        others = rows[rows.fold != fold]
+        assert data.class_counts == others[LABEL].value_counts().to_dict()
+        assert data.scaler.center == pytest.approx(others[list(FEATURES)].mean().tolist())
+        assert data.scaler.spread == pytest.approx(others[list(FEATURES)].std(ddof=0).tolist())
+        by_role = to_pandas(data.cells_by_role).groupby("role").n_rows.sum()
+        assert by_role.to_dict() == others.role.value_counts().to_dict()
+
+
+def test_the_scaler_of_counted_rows_keeps_its_digits_far_from_zero(spark):
+    rows = spark.range(4000).selectExpr("id", "1e9 + id % 4 AS a", "0.1D AS b", "0 AS y")
+    data = TrainingSet(rows, Task("id", ("a", "b"), "y", (0, 1)))
+    assert data.scaler.center == (1e9 + 1.5, 0.1)
+    assert data.scaler.spread == (pytest.approx(1.25**0.5), 1) and data.gamma == 1
+
+
 def test_cross_validation_predicts_every_row_once_per_model(spark, medium, tmp_path):
-    predictions = jobs.cross_validate(read_table(spark, medium, "accidents"), ACCIDENTS, str(tmp_path))
+    predictions = cross_validate(read_table(spark, medium, "accidents"), ACCIDENTS, str(tmp_path))
     folds = preparation.stratified_folds(spark, medium).withColumnRenamed(LABEL, "actual")
     summary = {row.model: row for row in Versions(spark, str(tmp_path)).read("summary").collect()}
     for model in MODEL_NAMES:
@@ -154,24 +181,28 @@ def test_cross_validation_cannot_learn_random_labels(spark, tmp_path):
     task = Task("id", ("x",), "y", (0, 1))
     learners = {"rf": ForestLearner(trees=20, min_split_rows=2, max_bins=600)}
     seen = selection.classify(rows, task, selection.fit_models(TrainingSet(rows, task), learners))
-    unseen = jobs.cross_validate(rows, task, str(tmp_path), learners, folds=2)
-    assert accuracy(to_pandas(unseen), "model")["rf"] < 0.58 < 0.8 < accuracy(to_pandas(seen), "model")["rf"]
+    unseen = cross_validate(rows, task, str(tmp_path), learners, folds=2)
+    assert accuracy(to_pandas(seen), "model")["rf"] > 0.8
+    assert accuracy(to_pandas(unseen), "model")["rf"] < 0.58
 
 
 def test_grid_search_tests_and_saves_the_best_setting_only(spark, medium, tmp_path):
-    grid = to_pandas(jobs.search_forest(read_table(spark, medium, "accidents"), ACCIDENTS, str(tmp_path)))
+    accidents = read_table(spark, medium, "accidents")
+    grid = to_pandas(search_forest(accidents, ACCIDENTS, str(tmp_path)))
     (chosen,) = grid[grid.chosen].itertuples()
     assert len(grid) == 4 and grid.cv_accuracy.min() > 0.8
     assert chosen.cv_accuracy == grid.cv_accuracy.max() and 0.83 < chosen.test_accuracy < 0.92
     assert (grid.test_accuracy.notna() == grid.chosen).all()
-    saved = Forest.load(spark, Versions(spark, str(tmp_path)).current(), FEATURES, ACCIDENTS.classes)
+    folder = Versions(spark, str(tmp_path)).current()
+    saved = Forest.load(spark, folder, FEATURES, ACCIDENTS.classes)
     assert (saved.trees.count, saved.trees.depth) == (chosen.trees, chosen.max_depth)
 
 
 def test_backtest_predicts_later_accidents_without_their_labels(spark, medium, tmp_path):
     result = training.time_backtest(spark, medium)
     assert accuracy(to_pandas(result), "model").between(0.83, 0.92).all()
-    later = ACCIDENTS.usable(read_table(spark, medium, "accidents")).where("year(occurred_at) >= 2024")
+    usable = ACCIDENTS.usable(read_table(spark, medium, "accidents"))
+    later = usable.where("year(occurred_at) >= 2024")
     assert result.count() == 3 * later.count()
 
     accidents = pq.read_table(f"{medium}/accidents.parquet").to_pylist()[::-1]
@@ -210,7 +241,8 @@ def test_new_models_answer_requests_much_as_the_rule_does(spark, medium):
     answers = serving.train_then_serve(spark, medium)
     assert_same_rows(*(rows.select("request_id", "error", "model") for rows in (answers, parsed)))
     ruled = parsed.where("error IS NULL").select("request_id", rule_class().alias("actual"))
-    rows = to_pandas(answers.withColumnRenamed("severity_index", "predicted").join(ruled, "request_id"))
+    predicted = answers.withColumnRenamed("severity_index", "predicted")
+    rows = to_pandas(predicted.join(ruled, "request_id"))
     assert accuracy(rows, "model").min() > 0.9
 
 
