@@ -75,6 +75,12 @@ def train(
     return training.train_and_compare(accidents, ACCIDENTS, output, seed=seed).comparison
 
 
+def results(spark: SparkSession, models: str) -> DataFrame:
+    """Show the stored scores of the training runs in a folder, newest first."""
+    stored = evaluation.read_training_results(spark, models).drop("report")
+    return stored.orderBy(["version", "model"], ascending=[False, True])
+
+
 def recalibrate(spark: SparkSession, tables: str, models: str, output: str) -> DataFrame:
     """Fit the saved SVM's sigmoids anew on the register."""
     saved = _newest(spark, models)
@@ -147,6 +153,7 @@ _COMMANDS = (
     merge_reports,
     split,
     train,
+    results,
     recalibrate,
     fine_tune,
     divide_requests,

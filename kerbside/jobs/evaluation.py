@@ -53,9 +53,8 @@ def read_published_metrics(spark: SparkSession, output: str) -> DataFrame:
     """The measures of each run and model, as the published documents hold them."""
     shape = f"map<string, struct<{', '.join(f'{name}: double' for name in MEASURES)}>>"
     entries = F.explode(F.from_json("document", shape)).alias("model", "measures")
-    return read_documents(spark, output, "metrics").select("run_id", entries).select(
-        "run_id", "model", "measures.*"
-    )
+    by_model = read_documents(spark, output, "metrics").select("run_id", entries)
+    return by_model.select("run_id", "model", "measures.*")
 
 
 def load_stored_results(run_documents: DataFrame, output: str) -> DataFrame:
@@ -66,6 +65,23 @@ def load_stored_results(run_documents: DataFrame, output: str) -> DataFrame:
     return documents.stored_results(current)
 
 
+def read_training_results(spark: SparkSession, output: str) -> DataFrame:
+    """The measures and reports of every finished training run in `output`, by `version`."""
+    runs = Versions(spark, output).complete(holding=documents.METRICS_FILE)
+    if not runs:
+        raise FileNotFoundError(f"no training run has published results in {output}")
+    paths = [f"{run}/{name}" for run in runs for name in documents.RESULT_FILES]
+    archive = spark.read.text(paths, wholetext=True).selectExpr(
+        "bigint(regexp_extract(_metadata.file_path, '([0-9]+)/[^/]+$')) AS archive_id",
+        "archive_id AS document_id",
+        "_metadata.file_name",
+        "_metadata.file_modification_time AS written_at",
+        "value AS body",
+    )
+    results = documents.stored_results(documents.current_documents(archive))
+    return results.withColumnRenamed("archive_id", "version")
+
+
 def publish_charts(rows: DataFrame, task: Task, bundle: Bundle, output: str) -> DataFrame:
     """Judge saved models on labelled rows, publish the chart tables, and return them."""
     spark, data = rows.sparkSession, TrainingSet(rows, task)

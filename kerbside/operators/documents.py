@@ -12,6 +12,7 @@ from kerbside.operators.rows import fence, latest_per_key
 
 METRICS_FILE = "metrics.json"
 REPORTS_FILE = "classification_reports.json"
+RESULT_FILES = (METRICS_FILE, REPORTS_FILE)
 
 # The fixed-width layout of a report: a heading, the class rows, then accuracy and the averages.
 _REPORT_HEADING = "              precision    recall  f1-score   support"
@@ -51,9 +52,7 @@ def report_text(reports: DataFrame) -> DataFrame:
     return reports.withColumn("report", F.expr(lines)).withColumn("report", F.expr(text))
 
 
-def current_documents(
-    documents: DataFrame, file_names: Sequence[str] = (METRICS_FILE, REPORTS_FILE)
-) -> DataFrame:
+def current_documents(documents: DataFrame, file_names: Sequence[str] = RESULT_FILES) -> DataFrame:
     """Each archive's latest version of the named files, with its JSON object as `document`.
 
     `document` is null if that version is unreadable. An older version never stands in.
@@ -71,7 +70,7 @@ def combined_documents(current: DataFrame) -> DataFrame:
     """Per archive, one JSON `document` of its readable files, under "metrics" and "reports"."""
     metrics, reports = (
         F.max(F.when(F.col("file_name") == name, F.to_json("document")))
-        for name in (METRICS_FILE, REPORTS_FILE)
+        for name in RESULT_FILES
     )
     document = F.format_string('{"metrics":%s,"reports":%s}', metrics, reports).alias("document")
     return current.where("document IS NOT NULL").groupBy("archive_id").agg(document)

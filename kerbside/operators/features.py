@@ -43,22 +43,22 @@ def vector_task(
     return whole.selectExpr(key, *components, label), Task(key, features, label, classes)
 
 
-def feature_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature: feature_no, n_rows, mean, population variance and the scale to divide by.
+def feature_moments(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group and feature: feature_no, n_rows, mean, population variance and scale.
 
-    A constant feature has variance 0 exactly, and scale 1. `rows` may be a stream.
+    A constant feature has variance 0 exactly, and scale 1. `rows` are complete and may be a stream.
     """
-    entries = (f"{number}, '{name}', double({name})" for number, name in enumerate(features))
+    moments = (
+        f"""struct('{name}' AS feature, {number} AS feature_no, count(*) AS n_rows,
+                   if(min({name}) = max({name}), double(min({name})), avg({name})) AS mean,
+                   if(min({name}) = max({name}), 0D, var_pop({name})) AS variance)"""
+        for number, name in enumerate(features)
+    )
     return (
-        rows.selectExpr(
-            f"stack({len(features)}, {', '.join(entries)}) AS (feature_no, feature, value)"
-        )
-        .groupBy("feature", "feature_no")
-        .agg(
-            F.expr("count(value) AS n_rows"),
-            F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
-            F.expr("if(min(value) = max(value), 0D, var_pop(value)) AS variance"),
-        )
+        rows.groupBy(*by)
+        .agg(F.expr(f"array({', '.join(moments)}) AS moments"))
+        .select(*by, F.inline("moments"))
+        .where("n_rows > 0")
         .withColumn("scale", F.expr("if(variance = 0, 1D, sqrt(variance))"))
     )
 

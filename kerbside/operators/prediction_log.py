@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import CLASSES, FEATURES, SEED
@@ -18,41 +18,49 @@ LOG_KEY = ("run_id", "model", "stage", "accident_id")
 
 HAS_ACTUAL = f"actual IN {CLASSES}"
 HAS_PREDICTED = f"predicted IN {CLASSES}"
+IS_JUDGED = f"{HAS_ACTUAL} AND {HAS_PREDICTED}"
 HAS_PROBABILITIES = " AND ".join(
     [f"array_size(probabilities) = {len(CLASSES)}"]
     + [f"get(probabilities, {code}) BETWEEN 0 AND 1" for code in CLASSES]
 )
 
 
-def logged(log: DataFrame, conditions: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The entries that meet all conditions, once each, with the log's key and `columns`."""
-    return without_copies(log.where(" AND ".join(conditions)).select(*LOG_KEY, *columns), LOG_KEY)
+def once_each(log: DataFrame, *columns: Column | str) -> DataFrame:
+    """The log's entries without copies. Only the key and `columns` go through the shuffle."""
+    return without_copies(log.select(*LOG_KEY, *columns), LOG_KEY)
 
 
 def judged(log: DataFrame, *stages: str) -> DataFrame:
-    """The entries of the given stages, or of all, whose label and prediction are both classes."""
+    """Once each, the entries whose label and prediction are classes; of all stages by default."""
     in_stages = log.where(F.col("stage").isin(*stages)) if stages else log
-    return logged(in_stages, [HAS_ACTUAL, HAS_PREDICTED], ["fold", "actual", "predicted"])
+    return once_each(in_stages.where(IS_JUDGED), "fold", "actual", "predicted")
 
 
-def stated_against_top_class(entries: DataFrame, by: Sequence[str]) -> DataFrame:
+def stated_against_top_class(log: DataFrame, by: Sequence[str]) -> DataFrame:
     """Entries per stated and most probable class, and how many of them tie for most probable."""
-    is_tied = """array_size(probabilities)
-                 - array_size(array_remove(probabilities, array_max(probabilities))) > 1"""
-    return entries.groupBy(
-        *by, "predicted", top_class(F.col("probabilities")).alias("top_class")
-    ).agg(F.expr("count(*) AS n_rows"), F.expr(f"count_if({is_tied}) AS tied_rows"))
+    others = "array_size(array_remove(probabilities, array_max(probabilities)))"
+    entries = once_each(
+        log.where(HAS_PREDICTED).where(HAS_PROBABILITIES),
+        "predicted",
+        top_class(F.col("probabilities")).alias("top_class"),
+        F.expr(f"{others} < {len(CLASSES) - 1} AS is_tied"),
+    )
+    return entries.groupBy(*by, "predicted", "top_class").agg(
+        F.expr("count(*) AS n_rows"), F.expr("count_if(is_tied) AS tied_rows")
+    )
 
 
-def pairwise_agreement(entries: DataFrame) -> DataFrame:
-    """For each two models of a run: how often they agree, and which of them is right.
+def pairwise_agreement(log: DataFrame) -> DataFrame:
+    """For each two models in one stage of a run: how often they agree, and which of them is right.
 
-    An accident has at most one verdict per model. Accidents with the same verdicts are counted
-    first, so models are paired once per pattern of verdicts, not once per accident.
+    An accident's set of verdicts has one per model, since copies fall together. Accidents with the
+    same set are counted first, so models are paired once per such pattern, not once per accident.
     """
     verdict = "struct(model, predicted, predicted = actual AS is_right)"
-    accidents = entries.groupBy("run_id", "accident_id").agg(
-        F.expr(f"sort_array(collect_set({verdict})) AS verdicts")
+    accidents = (
+        log.where(IS_JUDGED)
+        .groupBy("run_id", "accident_id")
+        .agg(F.expr(f"sort_array(collect_set({verdict})) AS verdicts"))
     )
     cases = {
         "n_rows": "true",
@@ -93,10 +101,11 @@ def errors_by_feature(entries: DataFrame, accidents: DataFrame) -> DataFrame:
     )
 
 
-def calibration_bins(entries: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+def calibration_bins(log: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
     """Per class and band of stated probability: its mean, and how often the class occurred."""
     return (
-        entries.selectExpr(*by, "actual", "posexplode(probabilities) AS (severity_index, p)")
+        once_each(log.where(HAS_ACTUAL).where(HAS_PROBABILITIES), "actual", "probabilities")
+        .selectExpr(*by, "actual", "posexplode(probabilities) AS (severity_index, p)")
         .groupBy(*by, "severity_index", F.expr(f"least(int(floor({bins} * p)), {bins - 1}) AS bin"))
         .agg(
             F.expr("count(*) AS n_rows"),

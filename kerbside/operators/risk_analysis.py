@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.domain import ACCIDENTS, LABEL
 from kerbside.functions.literals import lookup
 from kerbside.functions.risk import POINTS_PER_RISK, TERMS, risk_points
+from kerbside.operators.features import feature_moments
 from kerbside.operators.rows import count_rows
 
 # Points from 32-bit codes need 42 bits. Halving them bounds both the number of bands and the
@@ -16,39 +17,18 @@ _BAND_BITS = 21
 
 
 def term_breakdown(accidents: DataFrame) -> DataFrame:
-    """Mean and population variance of each feature's share of risk, per class and for 'all'.
-
-    Sums are exact decimals over the counted values of each term, so no precision is lost in
-    subtracting them.
-    """
-    terms = ", ".join(f"'{feature}', {term}" for feature, term in TERMS.items())
-    points = ACCIDENTS.usable(accidents).selectExpr(
-        LABEL, f"stack({len(TERMS)}, {terms}) AS (feature, points)"
-    )
+    """Mean and population variance of the risk that each feature adds, per class and for 'all'."""
     name = lookup(F.col(LABEL), ACCIDENTS.names, "int", "string")
-    counted = count_rows(points, [LABEL, "feature", "points"]).withColumn(
-        "severity", F.explode(F.array(name, F.lit("all")))
+    points = ACCIDENTS.usable(accidents).select(
+        F.explode(F.array(name, F.lit("all"))).alias("severity"),
+        *(F.expr(f"{term} AS {feature}") for feature, term in TERMS.items()),
     )
-    return (
-        counted.groupBy("severity", "feature")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(cast(points AS decimal(38, 0)) * n_rows) AS total"),
-            F.expr("sum(cast(points AS decimal(38, 0)) * points * n_rows) AS squares"),
-        )
-        .selectExpr("*", "cast(total DIV n_rows AS decimal(38, 0)) AS pivot")
-        .selectExpr(
-            "*",
-            "double(total - pivot * n_rows) / n_rows AS mean_gap",
-            "double(squares - 2 * pivot * total + pivot * pivot * n_rows) / n_rows AS mean_square",
-        )
-        .selectExpr(
-            "severity",
-            "feature",
-            "n_rows",
-            f"double(total) / n_rows / {POINTS_PER_RISK} AS mean_risk",
-            f"(mean_square - mean_gap * mean_gap) / {POINTS_PER_RISK**2} AS risk_variance",
-        )
+    return feature_moments(points, list(TERMS), ["severity"]).selectExpr(
+        "severity",
+        "feature",
+        "n_rows",
+        f"mean / {POINTS_PER_RISK} AS mean_risk",
+        f"variance / {POINTS_PER_RISK**2} AS risk_variance",
     )
 
 

@@ -26,9 +26,9 @@ VALIDATION_FRACTION = 0.1
 IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
 # Each counting pass narrows the search by this many bits of the hash, until a stretch is short
-# enough for one task to sort. Two passes are enough for 10**13 rows.
-BITS_PER_PASS = 12
-MAX_SORTED_ROWS = 1 << 20
+# enough for one task to sort. Two passes are enough for a class of 4 * 10**12 rows.
+BITS_PER_PASS = 10
+MAX_SORTED_ROWS = 1 << 22
 
 ClassCounts = Mapping[int, int]
 PartSizes = Callable[[ClassCounts], dict[int, list[int]]]

@@ -7,13 +7,7 @@ from kerbside.domain import ACCIDENTS, CLASSES, FATAL
 from kerbside.jobs.evaluation import publish_evaluation, read_published_metrics
 from kerbside.operators import metrics, prediction_log
 from kerbside.operators.documents import report_text
-from kerbside.operators.prediction_log import (
-    HAS_ACTUAL,
-    HAS_PREDICTED,
-    HAS_PROBABILITIES,
-    judged,
-    logged,
-)
+from kerbside.operators.prediction_log import HAS_ACTUAL, HAS_PROBABILITIES, judged, once_each
 from kerbside.runtime import scratch_folder
 from kerbside.sources.tables import read_table
 
@@ -70,14 +64,12 @@ def evaluation_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_class_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often a stated class is not the most probable one, as can happen with the SVM's vote."""
-    conditions, columns = [HAS_PREDICTED, HAS_PROBABILITIES], ["predicted", "probabilities"]
-    entries = logged(_log(spark, sf_dir), conditions, columns)
-    return prediction_log.stated_against_top_class(entries, _RUN_MODEL)
+    return prediction_log.stated_against_top_class(_log(spark, sf_dir), _RUN_MODEL)
 
 
 def model_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The models of each run compared two by two on the same held-out accidents."""
-    return prediction_log.pairwise_agreement(_held_out(spark, sf_dir))
+    return prediction_log.pairwise_agreement(_log(spark, sf_dir).where("stage = 'test'"))
 
 
 def accuracy_by_feature(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,15 +80,13 @@ def accuracy_by_feature(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def probability_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each model's probabilities match how often the classes then occur."""
-    conditions = ["stage = 'test'", HAS_ACTUAL, HAS_PROBABILITIES]
-    entries = logged(_log(spark, sf_dir), conditions, ["actual", "probabilities"])
-    return prediction_log.calibration_bins(entries, ["model"])
+    return prediction_log.calibration_bins(_log(spark, sf_dir).where("stage = 'test'"), ["model"])
 
 
 def fatal_probability_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spread of the probability of Fatal per model and true class, to choose alert levels."""
-    log = _log(spark, sf_dir).withColumn("p_fatal", F.get("probabilities", FATAL))
-    entries = logged(log, [HAS_ACTUAL, HAS_PROBABILITIES], ["actual", "p_fatal"])
+    log = _log(spark, sf_dir).where(HAS_ACTUAL).where(HAS_PROBABILITIES)
+    entries = once_each(log, "actual", F.get("probabilities", FATAL).alias("p_fatal"))
     percentiles = (5, 25, 50, 75, 95)
     return prediction_log.sketch_quantiles(entries, ["model", "actual"], "p_fatal", percentiles)
 

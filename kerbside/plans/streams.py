@@ -1,5 +1,7 @@
 """The streaming jobs, run over a stored table in several batches until it is used up."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.domain import ACCIDENTS, CLASSES, FEATURES, SEED
@@ -9,14 +11,11 @@ from kerbside.models.bundle import Bundle
 from kerbside.models.forest import Forest
 from kerbside.operators.reports import CODED
 from kerbside.plans.training import BACKTEST_START
-from kerbside.runtime import scratch_folder
 from kerbside.sources import files
 from kerbside.sources.tables import read_dictionary, read_dimension, read_table
-from kerbside.sources.versions import Versions
 from kerbside.streaming import monitors, scoring
-from kerbside.streaming.arrivals import arriving_files, replay
+from kerbside.streaming.arrivals import arriving_files, replay, scratch_target
 from kerbside.streaming.register import upsert_reports
-from kerbside.streaming.running import StreamTarget
 
 
 def request_scoring_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,17 +69,16 @@ def stream_scoring_model_swap(spark: SparkSession, sf_dir: str) -> DataFrame:
     the first half of the log while a second bundle is fitted on all accidents. The other half
     arrives after that one is published.
     """
-    work = scratch_folder(spark, "model-swap")
-    bundles, arrivals = Versions(spark, f"{work}/bundles"), f"{work}/arrivals"
+    target = replace(scratch_target(spark, sf_dir, "score_requests"), interval="1 second")
+    bundles, arrivals = target.versions(spark, "bundles"), f"{target.folder}/arrivals"
     accidents, log = (read_table(spark, sf_dir, name) for name in ("accidents", "score_requests"))
     half = draw_uniform_int("request_id", 0, 2, "arrival", SEED)
 
     earlier = accidents.where(f"occurred_at < TIMESTAMP_NTZ '{BACKTEST_START}'")
     train_bundle(earlier, ACCIDENTS, bundles.folder)
     files.make_folder(spark, arrivals)
-    stream = scoring.answer_with_newest_bundle(
-        arriving_files(spark, arrivals, "score_requests"), bundles, StreamTarget(work, "1 second")
-    )
+    requests = arriving_files(spark, arrivals, "score_requests")
+    stream = scoring.answer_with_newest_bundle(requests, bundles, target)
     try:
         log.where(half == 0).write.mode("append").parquet(arrivals)
         train_bundle(accidents, ACCIDENTS, bundles.folder)

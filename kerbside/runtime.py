@@ -14,7 +14,7 @@ from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="kerbside-")
         if context.getCheckpointDir() is None:
@@ -70,7 +70,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_folder(spark, package.name)}.zip"
+        # A local session keeps the archive with its own files, which end when it does.
+        folder = Path(SparkFiles.getRootDirectory()).as_uri() if _is_local(spark) else None
+        path = f"{folder or shared_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(files.qualified(spark, path))
         _contexts_with_package.add(spark.sparkContext)
@@ -133,3 +135,7 @@ def local_frame(
 def pinned(rows: DataFrame, max_rows: int) -> DataFrame:
     """Compute a summary of known size once, so that its readers do not repeat the scan."""
     return local_frame(rows.sparkSession, collect_bounded(rows, max_rows), rows.schema)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

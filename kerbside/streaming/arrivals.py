@@ -24,20 +24,24 @@ def arriving_files(
     return reader.parquet(path)
 
 
+def scratch_target(spark: SparkSession, folder: str, table: str) -> StreamTarget:
+    """A fresh target in the shared folder, with enough state partitions for a stored table."""
+    size = files.size_of(spark, table_path(folder, table))
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MIN_PARTITION_BYTES))
+    partitions = max(1, busy_cores, size // _MAX_PARTITION_BYTES)
+    return StreamTarget(scratch_folder(spark, f"stream-{table}"), state_partitions=partitions)
+
+
 def replay(
     spark: SparkSession, folder: str, table: str, batches: int = 3
 ) -> tuple[DataFrame, StreamTarget]:
-    """A whole stored table as a stream of several batches, and a fresh target sized for it.
+    """A whole stored table as a stream of several batches, and a `scratch_target` for it.
 
     A table of many files is streamed where it lies. One of too few is first dealt into more.
     """
     path, rows = table_path(folder, table), read_table(spark, folder, table)
-    work, size = scratch_folder(spark, f"replay-{table}"), files.size_of(spark, path)
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MIN_PARTITION_BYTES))
-    partitions = max(1, busy_cores, size // _MAX_PARTITION_BYTES)
-    n_files = len(rows.inputFiles())
+    target, n_files = scratch_target(spark, folder, table), len(rows.inputFiles())
     if n_files < batches:
-        path, n_files = f"{work}/arrivals", batches * partitions
+        path, n_files = f"{target.folder}/arrivals", batches * target.state_partitions
         rows.repartition(n_files).write.parquet(path)
-    stream = arriving_files(spark, path, table, math.ceil(n_files / batches))
-    return stream, StreamTarget(work, state_partitions=partitions)
+    return arriving_files(spark, path, table, math.ceil(n_files / batches)), target

@@ -12,7 +12,7 @@ from tests.made_up_tables import GROWING_TABLES, as_table, write_folder
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbside.domain import ACCIDENTS, FEATURES, LABEL, MEASURES, MODEL_NAMES, Task
 from kerbside.functions.risk import rule_class
+from kerbside.jobs.evaluation import read_training_results
 from kerbside.jobs.training import train_and_compare, train_bundle
 from kerbside.jobs.tuning import cross_validate, search_forest
 from kerbside.models import selection
@@ -91,6 +92,8 @@ def test_the_whole_job_publishes_one_complete_version(spark, medium, tmp_path):
     measures = json.loads((folder / "metrics.json").read_text())
     assert measures == scores[list(MEASURES)].to_dict("index")
     assert set(json.loads((folder / "classification_reports.json").read_text())) == set(measures)
+    stored = read_training_results(spark, str(tmp_path)).where("version = 1 AND report <> ''")
+    assert_same_rows(*(rows.select("model", *MEASURES) for rows in (stored, run.comparison)))
     summary = json.loads((folder / "summary.json").read_text())
     assert (summary["rows"]["all"]["all"], summary["rows_left_out"]) == (n, accidents.count() - n)
     assert_same_rows(read_dataset_csv(spark, str(folder / "dataset")), usable)
@@ -100,6 +103,15 @@ def test_the_whole_job_publishes_one_complete_version(spark, medium, tmp_path):
         assert after.toArrow().equals(before.toArrow())
 
 
+def test_a_training_run_that_stops_leaves_the_last_one_in_place(spark, small, tmp_path):
+    accidents, output = read_table(spark, small, "accidents"), str(tmp_path)
+    forest, invalid = {"rf": QUICK["rf"]}, SparkMLLearner(LogisticRegression(labelCol="absent"))
+    finished = train_and_compare(accidents, ACCIDENTS, output, forest, folds=None)
+    with pytest.raises(Exception, match="absent"):
+        train_and_compare(accidents, ACCIDENTS, output, forest | {"bad": invalid}, folds=None)
+    assert Versions(spark, output).complete() == [finished.folder]
+
+
 def test_test_rows_do_not_reach_the_saved_models(spark, small, tmp_path):
     split = stratified_split(read_table(spark, small, "accidents"), ACCIDENTS)
     altered = split.withColumns({x: F.expr(f"if(split = 'test', 77, {x})") for x in FEATURES})
