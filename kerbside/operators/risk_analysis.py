@@ -10,6 +10,7 @@ from kerbside.functions.literals import lookup
 from kerbside.functions.risk import POINTS_PER_RISK, TERMS, risk_points
 from kerbside.operators.features import feature_moments
 from kerbside.operators.rows import count_rows
+from kerbside.runtime import checkpointed
 
 # Points from 32-bit codes need 42 bits. Halving them bounds both the number of bands and the
 # number of scores in one band by about two million, whatever the table holds.
@@ -39,7 +40,7 @@ def cuts_for_shares(accidents: DataFrame, boundaries: Mapping[str, tuple[int, in
     within bands of scores and then across them, so the table is never sorted.
     """
     points = ACCIDENTS.complete(accidents).select(risk_points().alias("points"))
-    scores = count_rows(points, ["points"])
+    scores = checkpointed(count_rows(points, ["points"]))
     scores = scores.withColumn("band", F.shiftright("points", _BAND_BITS))
     bands = scores.groupBy("band").agg(F.sum("n_rows").alias("in_band"))
     offsets = bands.selectExpr(

@@ -1,6 +1,5 @@
 """Starting streams, and keeping their aggregates current in a table."""
 
-import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbside.runtime import session_settings
 from kerbside.sources.versions import Versions
 from kerbside.streaming.keyed_table import KeyedTable
 
@@ -20,7 +20,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_start_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -44,14 +43,8 @@ class StreamTarget:
         settings = dict(_STATE_SETTINGS)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _start_lock:
-            before = {name: spark.conf.get(name, None) for name in settings}
-            try:
-                _configure(spark, settings)
-                checkpoint = f"{self.folder}/checkpoint"
-                return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-            finally:
-                _configure(spark, before)
+        with session_settings(spark, settings):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
 @dataclass(frozen=True)
@@ -85,11 +78,3 @@ def keep_current(
 
     query = target.start(spark, aggregate.writeStream.outputMode("update").foreachBatch(write))
     return RunningStream(query, lambda: table.read().drop("batch_id"))
-
-
-def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
-    for name, value in settings.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)

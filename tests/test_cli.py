@@ -3,6 +3,7 @@ import shutil
 import pytest
 
 from kerbside.cli import main
+from kerbside.jobs.evaluation import read_training_results
 from kerbside.models.bundle import Bundle
 from kerbside.sources.tables import read_table
 from kerbside.sources.versions import Versions
@@ -29,6 +30,18 @@ def test_command_publishes_its_output(spark, small, tmp_path, command, published
     assert len(Versions(spark, str(tmp_path)).complete(holding=published)) == 1
 
 
+def test_training_on_drawn_rows_reaches_the_known_scores(spark, tmp_path, capsys):
+    main(["train", "--rows", "3000", "--output", str(tmp_path)])
+    capsys.readouterr()
+    main(["results", "--models", str(tmp_path)])
+    shown = capsys.readouterr().out
+    known = {"Random Forest": 0.8287, "SVM (RBF)": 0.8371, "Neural Network": 0.8521}
+    for row in read_training_results(spark, str(tmp_path)).collect():
+        assert known.pop(row.model) - 0.01 < row.cv_accuracy < 0.89
+        assert str(row.cv_accuracy) in shown
+    assert not known
+
+
 def test_stream_command_answers_what_has_arrived(spark, small, tmp_path):
     arrivals, models, output = (tmp_path / name for name in ("arrivals", "models", "output"))
     arrivals.mkdir()

@@ -7,7 +7,7 @@ from kerbside.sources import files, tables
 from kerbside.sources.text_files import read_lines
 from kerbside.sources.versions import Versions
 from kerbside.streaming.keyed_table import KeyedTable
-from tests.support import plan_of, session_setting
+from tests.support import plan_of
 
 
 def test_only_finished_versions_count(spark, tmp_path):
@@ -40,7 +40,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     texts = {"a.csv": [f"a{n}\rx" * (n % 4) for n in range(500)], "b.csv": ["only"]}
     for name, lines in texts.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode())
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
+    with runtime.session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         rows = read_lines(spark, str(tmp_path)).orderBy("file_path", "line_no").collect()
     assert [(row.line_no, row.line) for row in rows] == [
         numbered for lines in texts.values() for numbered in enumerate(lines, 1)
@@ -54,7 +54,7 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, small, monkey
         codes = spark.range(9).toDF("severity_index")
         return "Broadcast" in plan_of(codes.join(classes, "severity_index"))
 
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with runtime.session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert is_broadcast()
         monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 10)
         assert not is_broadcast()

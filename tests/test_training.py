@@ -149,6 +149,22 @@ def test_constant_features_and_absent_classes_can_be_learnt_from(spark, labels):
         assert key == "nn" or scored.predicted in labels
 
 
+def test_cells_may_stand_for_trillions_of_rows(spark):
+    cells = spark.range(120).selectExpr(
+        "int(id % 30) AS x",
+        "int(id / 30) % 2 AS y",
+        "if(id < 60, 'fit', 'validation') AS role",
+        "if(y = int(x >= 15), 100000000000, 10000000000) AS n_rows",
+    )
+    task = Task("id", ("x",), "y", (0, 1))
+    data = TrainingSet(local_frame(spark, [], "id int, x int, y int"), task, counted=cells)
+    learners = selection.for_classes_only(QUICK) | {"nn": NetworkLearner(hidden=(8,), rate=0.1)}
+    assert data.n_rows == 6_600_000_000_000
+    for model in selection.fit_models(data, learners).values():
+        scores = model.evaluate(np.array([[2.0], [12], [17], [28]]))
+        assert scores["predicted"].tolist() == [0, 0, 1, 1]
+
+
 def test_there_is_no_model_without_rows(spark, empty):
     data = TrainingSet(read_table(spark, empty, "accidents"), ACCIDENTS)
     for learner in QUICK.values():
