@@ -36,6 +36,10 @@ class Task:
         """The name of each class; its code, where the task gives no names."""
         return dict(zip(self.classes, self.class_names or map(str, self.classes), strict=True))
 
+    def class_no(self) -> Column:
+        """The position of a row's label among the classes."""
+        return F.array_position(F.lit(list(self.classes)), F.col(self.label)).cast("int") - 1
+
     def is_complete(self) -> Column:
         return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.features))
 

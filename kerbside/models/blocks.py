@@ -7,7 +7,7 @@ are checkpointed and passes keep no state, so a lost task is simply run again.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,35 +23,64 @@ _SLICE_ROWS = 4096
 _SCHEMA = "block int, data binary"
 
 
+@dataclass(frozen=True)
+class Block:
+    """The rows that one task works on: their features `x`, and their other columns by name."""
+
+    number: int
+    x: np.ndarray
+    columns: dict[str, np.ndarray]
+
+    @classmethod
+    def unpack(cls, row: dict, width: int, others: Sequence[str]) -> "Block":
+        """From a row of `Blocks.frame`, whose matrix has `width` features and then the `others`."""
+        settle_worker()
+        matrix = np.frombuffer(row["data"]).reshape(-1, width + len(others))
+        columns = dict(zip(others, matrix[:, width:].T.copy(), strict=True))
+        return cls(row["block"], matrix[:, :width].copy(), columns)
+
+    def __len__(self) -> int:
+        return len(self.x)
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self.columns[name]
+
+    def take(self, rows: np.ndarray | slice) -> "Block":
+        columns = {name: values[rows] for name, values in self.columns.items()}
+        return Block(self.number, self.x[rows], columns)
+
+
 @dataclass(frozen=True)
 class Blocks:
-    """A DataFrame with one row per block, whose `data` is a matrix of doubles `width` wide."""
+    """A DataFrame with one row for each of up to `count` blocks."""
 
     frame: DataFrame
     count: int
     width: int
+    others: tuple[str, ...]
 
     @classmethod
-    def pack(cls, rows: DataFrame, n_rows: int, grain: int) -> "Blocks":
-        """Pack about `n_rows` distinct numeric rows.
+    def pack(cls, rows: DataFrame, features: Sequence[str], size: int, grain: int) -> "Blocks":
+        """Pack about `size` distinct numeric rows.
 
-        The number of blocks grows with the root of `n_rows / grain`, which balances the work in a
+        The number of blocks grows with the root of `size / grain`, which balances the work in a
         block against the cost of merging one more. It grows faster once blocks reach their bound.
         """
         ship_package(rows.sparkSession)
-        width = len(rows.columns)
-        count = max(1, math.isqrt(n_rows // grain), math.ceil(n_rows * width / MAX_BLOCK_VALUES))
-        dealt = rows.repartition(count, *rows.columns).sortWithinPartitions(*rows.columns)
-        packed = dealt.select(F.spark_partition_id(), "*").mapInArrow(_pack_partition, _SCHEMA)
-        return cls(checkpointed(packed), count, width)
+        others = tuple(name for name in rows.columns if name not in features)
+        columns = [*features, *others]
+        count = max(1, math.isqrt(size // grain), math.ceil(size * len(columns) / MAX_BLOCK_VALUES))
+        dealt = rows.repartition(count, *columns).sortWithinPartitions(*columns)
+        packed = dealt.select(F.spark_partition_id(), *columns).mapInArrow(_pack_partition, _SCHEMA)
+        return cls(checkpointed(packed), count, len(features), others)
 
-    def sum_blocks(self, summarize: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-        """The sum over all blocks of `summarize(number, matrix)`, flattened."""
-        width = self.width
+    def sum_blocks(self, summarize: Callable[[Block], np.ndarray]) -> np.ndarray:
+        """The sum of `summarize(block)` over all blocks, flattened."""
+        width, others = self.width, self.others
 
         def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, matrix in unpack(batches, width):
-                yield _block_row(block["block"], summarize(block["block"], matrix))
+            for row in rows_of(batches):
+                yield _block_row(row["block"], summarize(Block.unpack(row, width, others)))
 
         sums, count = self.frame.mapInArrow(summarize_partition, _SCHEMA), self.count
         while count > FAN_IN:
@@ -60,22 +89,20 @@ class Blocks:
             sums = parents.groupBy("parent").applyInArrow(_sum_siblings, _SCHEMA)
         return _sum_in_order(sums.toArrow())
 
-    def sum_rows(self, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    def sum_rows(self, summarize: Callable[[Block], np.ndarray]) -> np.ndarray:
         """Like `sum_blocks`, for a sum over rows; `summarize` sees a few thousand at a time."""
 
-        def summarize_block(_: int, matrix: np.ndarray) -> np.ndarray:
-            starts = range(0, len(matrix), _SLICE_ROWS)
-            return sum(summarize(matrix[start : start + _SLICE_ROWS]) for start in starts)
+        def summarize_in_slices(block: Block) -> np.ndarray:
+            starts = range(0, len(block), _SLICE_ROWS)
+            return sum(summarize(block.take(slice(at, at + _SLICE_ROWS))) for at in starts)
 
-        return self.sum_blocks(summarize_block)
+        return self.sum_blocks(summarize_in_slices)
 
 
-def unpack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[dict, np.ndarray]]:
-    """Inside a task: each block's other columns, and its matrix."""
-    settle_worker()
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Inside a task: its few rows, each of which packs a matrix."""
     for batch in batches:
-        for block in batch.to_pylist():
-            yield block, np.frombuffer(block.pop("data")).reshape(-1, width)
+        yield from batch.to_pylist()
 
 
 def _block_row(number: int, values: np.ndarray) -> pa.RecordBatch:
@@ -84,7 +111,7 @@ def _block_row(number: int, values: np.ndarray) -> pa.RecordBatch:
 
 
 def _pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [np.stack([np.asarray(c, np.float64) for c in b.columns], axis=1) for b in batches]
+    parts = [np.stack(batch.columns, axis=1, dtype=np.float64) for batch in batches]
     if parts:
         matrix = np.concatenate(parts)
         if not np.isfinite(matrix).all():

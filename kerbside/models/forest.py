@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from kerbside.models.blocks import Blocks
+from kerbside.models.blocks import Block
 from kerbside.models.inference import Classifier, Outputs, as_lists
 from kerbside.models.storage import read_model_table
 from kerbside.models.training_set import TrainingSet
@@ -96,17 +96,16 @@ class Forest(Classifier):
         """The importances when other rows, with balanced weights, are sent down the same trees."""
         if not data.n_rows:
             return dict.fromkeys(self.features, 0.0)
-        trees, classes, shape = self.trees, self.classes, self.class_weights.shape
-
-        def count_at_leaves(_: int, cells: np.ndarray) -> np.ndarray:
-            x, label = np.ascontiguousarray(cells[:, :-2]), np.searchsorted(classes, cells[:, -2])
-            counts = np.zeros(shape).ravel()
-            for roots in trees.root_batches(len(x)):
-                places = trees.descend(roots, x) * len(classes) + label
-                np.add.at(counts, places.ravel(), np.tile(cells[:, -1], len(roots)))
+        trees, shape = self.trees, self.class_weights.shape
+
+        def count_at_leaves(cells: Block) -> np.ndarray:
+            counts, class_no = np.zeros(shape).ravel(), cells["class_no"].astype(int)
+            for roots in trees.root_batches(len(cells)):
+                places = trees.descend(roots, cells.x) * shape[1] + class_no
+                np.add.at(counts, places.ravel(), np.tile(cells["n_rows"], len(roots)))
             return counts
 
-        blocks = Blocks.pack(data.cells, data.n_cells, grain=1024)
+        blocks = data.pack(data.cells, data.n_cells, grain=1024)
         counts = blocks.sum_blocks(count_at_leaves).reshape(shape)
         for splits in reversed(trees.splits_by_level()):
             counts[splits] = counts[trees.left[splits]] + counts[trees.left[splits] + 1]

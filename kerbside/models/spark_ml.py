@@ -40,11 +40,10 @@ class SparkMLLearner:
     def fit(self, data: TrainingSet) -> SparkMLModel:
         data.require_rows()
         task, scaler = data.task, data.scaler if self.scaled else None
-        position = (F.array_position(F.lit(list(task.classes)), F.col(task.label)) - 1).cast("int")
         inputs = data.rows.select(
             _vector(task, scaler),
-            position.alias("label"),
-            F.get(F.lit(data.class_weights.tolist()), position).alias("weight"),
+            task.class_no().alias("label"),
+            F.get(F.lit(data.class_weights.tolist()), task.class_no()).alias("weight"),
         )
         return SparkMLModel(self.estimator.copy().fit(inputs), task, scaler)
 

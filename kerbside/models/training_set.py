@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kerbside.domain import SEED, Task
 from kerbside.functions.draws import draw_uniform
 from kerbside.functions.literals import constant
+from kerbside.models.blocks import Blocks
 from kerbside.models.scaler import Scaler
 from kerbside.operators.features import balanced_weights
 from kerbside.operators.rows import count_rows, sum_counts
@@ -112,6 +113,13 @@ class TrainingSet:
         """The `kernel_width` of the scaled features, which is 1 over the number that vary."""
         return 1 / max(1, int((self._moments[1] > 0).sum()))
 
+    def pack(self, cells: DataFrame, size: int, grain: int) -> Blocks:
+        """About `size` cells as blocks, with `class_no` in the place of the label."""
+        task = self.task
+        numbered = cells.withColumn(task.label, task.class_no())
+        renamed = numbered.withColumnRenamed(task.label, "class_no")
+        return Blocks.pack(renamed, task.features, size, grain)
+
     def require_rows(self) -> None:
         if len(self.task.classes) < 2:
             raise ValueError("there must be at least two classes to tell apart")
