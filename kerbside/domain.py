@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 SEED = 42
 
+# Columns that splitting, training and scoring add to a task's rows.
+_ADDED_COLUMNS = frozenset(
+    "split fold role n_rows class_no model actual predicted probabilities margins".split()
+)
+
 
 @dataclass(frozen=True)
 class Task:
@@ -24,6 +29,8 @@ class Task:
     def __post_init__(self) -> None:
         if not all(name.isidentifier() for name in self.columns):
             raise ValueError(f"column names must be plain identifiers: {self.columns}")
+        if taken := _ADDED_COLUMNS.intersection(name.lower() for name in self.columns):
+            raise ValueError(f"rename the columns {sorted(taken)}; the library adds its own")
         if list(self.classes) != sorted(set(self.classes)):
             raise ValueError(f"classes must be distinct and ascending: {self.classes}")
 

@@ -60,19 +60,23 @@ class Blocks:
     others: tuple[str, ...]
 
     @classmethod
-    def pack(cls, rows: DataFrame, features: Sequence[str], size: int, grain: int) -> "Blocks":
+    def pack(
+        cls, rows: DataFrame, features: Sequence[str], size: int, grain: int, cores: int
+    ) -> "Blocks":
         """Pack about `size` distinct numeric rows.
 
         The number of blocks grows with the root of `size / grain`, which balances the work in a
         block against the cost of merging one more. It grows faster once blocks reach their bound.
+        Small blocks share a task if there are not the `cores` to run them all at once.
         """
         ship_package(rows.sparkSession)
         others = tuple(name for name in rows.columns if name not in features)
         columns = [*features, *others]
-        count = max(1, math.isqrt(size // grain), math.ceil(size * len(columns) / MAX_BLOCK_VALUES))
+        fewest = math.ceil(size * len(columns) / MAX_BLOCK_VALUES)
+        count = max(1, math.isqrt(size // grain), fewest)
         dealt = rows.repartition(count, *columns).sortWithinPartitions(*columns)
         packed = dealt.select(F.spark_partition_id(), *columns).mapInArrow(_pack_partition, _SCHEMA)
-        return cls(checkpointed(packed), count, len(features), others)
+        return cls(checkpointed(packed).coalesce(max(cores, fewest)), count, len(features), others)
 
     def sum_blocks(self, summarize: Callable[[Block], np.ndarray]) -> np.ndarray:
         """The sum of `summarize(block)` over all blocks, flattened."""

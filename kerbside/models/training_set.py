@@ -5,6 +5,7 @@ number of rows into some hundred thousand cells, so the many passes of a fit sta
 do not repeat, the cells are as many as the rows; either way they stay distributed.
 """
 
+import math
 import threading
 from collections.abc import Callable, Sequence
 from functools import wraps
@@ -47,14 +48,21 @@ class TrainingSet:
     """The usable rows of a table. Nothing outside them reaches a model that is fitted on them.
 
     If the rows have been `counted` by features, label and role already, they are not read again.
+    `siblings` is the number of such sets that are fitted at the same time and share the cores.
     """
 
     def __init__(
-        self, rows: DataFrame, task: Task, seed: int = SEED, counted: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        task: Task,
+        seed: int = SEED,
+        counted: DataFrame | None = None,
+        siblings: int = 1,
     ):
         self.rows = task.usable(rows).select(*task.columns)
         self.task = task
         self.seed = seed
+        self.cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / siblings)
         self._counted = counted
         self._locks, self._values = {}, {}
 
@@ -118,7 +126,7 @@ class TrainingSet:
         task = self.task
         numbered = cells.withColumn(task.label, task.class_no())
         renamed = numbered.withColumnRenamed(task.label, "class_no")
-        return Blocks.pack(renamed, task.features, size, grain)
+        return Blocks.pack(renamed, task.features, size, grain, self.cores)
 
     def require_rows(self) -> None:
         if len(self.task.classes) < 2:
@@ -159,7 +167,7 @@ class Folds:
             count_rows(self.rows, [*task.features, task.label, "fold", "role"])
         )
         self.training_sets = [
-            TrainingSet(self.rows.where(others), task, seed, self.cells.where(others))
+            TrainingSet(self.rows.where(others), task, seed, self.cells.where(others), count)
             for others in (f"fold <> {fold}" for fold in range(count))
         ]
 

@@ -65,7 +65,8 @@ def test_incomplete_rows_get_nulls_and_extreme_ones_get_probabilities(spark, awk
 def test_blocks_are_bounded_and_sum_over_every_row(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_BLOCK_VALUES", 1000)
     monkeypatch.setattr(blocks, "FAN_IN", 3)
-    packed = Blocks.pack(spark.range(10_000).selectExpr("1 AS one", "id"), ["id"], 10_000, 10**6)
+    numbers = spark.range(10_000).selectExpr("1 AS one", "id")
+    packed = Blocks.pack(numbers, ["id"], size=10_000, grain=10**6, cores=4)
     assert packed.count == 20
     assert packed.frame.agg(F.max(F.length("data"))).first()[0] < 1.2 * 8 * 1000
     totals = packed.sum_rows(lambda rows: np.array([rows.x.sum(), rows["one"].sum()]))

@@ -165,6 +165,19 @@ def test_cells_may_stand_for_trillions_of_rows(spark):
         assert scores["predicted"].tolist() == [0, 0, 1, 1]
 
 
+@pytest.mark.parametrize(
+    ("features", "classes", "message"),
+    [
+        (("a b",), (0, 1), "plain identifiers"),
+        (("Fold",), (0, 1), "rename"),
+        (("x",), (1, 0), "ascending"),
+    ],
+)
+def test_a_task_that_would_go_wrong_later_is_refused(features, classes, message):
+    with pytest.raises(ValueError, match=message):
+        Task("id", features, "y", classes)
+
+
 def test_there_is_no_model_without_rows(spark, empty):
     data = TrainingSet(read_table(spark, empty, "accidents"), ACCIDENTS)
     for learner in QUICK.values():
