@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_doubles(columns: Iterable[str]) -> list[Column]:
+    return [F.expr(f"double({name}) AS {name}") for name in columns]
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """`part / whole`, and 0 where there is nothing to divide by."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

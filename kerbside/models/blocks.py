@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import as_doubles
 from kerbside.runtime import checkpointed, settle_worker, ship_package
 
 MAX_BLOCK_VALUES = 1 << 22
@@ -75,7 +76,8 @@ class Blocks:
         fewest = math.ceil(size * len(columns) / MAX_BLOCK_VALUES)
         count = max(1, math.isqrt(size // grain), fewest)
         dealt = rows.repartition(count, *columns).sortWithinPartitions(*columns)
-        packed = dealt.select(F.spark_partition_id(), *columns).mapInArrow(_pack_partition, _SCHEMA)
+        numbered = dealt.select(F.spark_partition_id(), *as_doubles(columns))
+        packed = numbered.mapInArrow(_pack_partition, _SCHEMA)
         return cls(checkpointed(packed).coalesce(max(cores, fewest)), count, len(features), others)
 
     def sum_blocks(self, summarize: Callable[[Block], np.ndarray]) -> np.ndarray:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kerbside.domain import SEED, Task
 from kerbside.functions.draws import draw_uniform
 from kerbside.functions.literals import constant
+from kerbside.functions.numbers import as_doubles
 from kerbside.models.blocks import Blocks
 from kerbside.models.scaler import Scaler
 from kerbside.operators.features import balanced_weights
@@ -143,7 +144,7 @@ class TrainingSet:
         """Means and population variances, summed around a typical value to keep their digits."""
         self.require_rows()
         typical = np.quantile(self.sample, 0.5, axis=0, method="lower")
-        values = F.posexplode(F.array(*self.task.features)).alias("feature_no", "value")
+        values = F.posexplode(F.array(as_doubles(self.task.features))).alias("feature_no", "value")
         gap = F.col("value") - constant(typical.tolist(), "array<double>")[F.col("feature_no")]
         sums = (
             self.cells.select("n_rows", values)
@@ -180,5 +181,6 @@ def sample_cells(cells: DataFrame, features: Sequence[str], size: int, seed: int
     """
     identity = [name for name in cells.columns if name != "n_rows"]
     wait = -F.log(draw_uniform(F.xxhash64(*identity), "sample", seed)) / F.col("n_rows")
-    earliest = cells.select(wait.alias("_wait"), *features).orderBy("_wait", *features).limit(size)
-    return np.stack(earliest.toArrow().columns[1:], axis=1, dtype=np.float64)
+    waiting = cells.select(wait.alias("_wait"), *as_doubles(features))
+    earliest = waiting.orderBy("_wait", *features).limit(size)
+    return np.stack(earliest.toArrow().columns[1:], axis=1)

@@ -149,6 +149,17 @@ def test_constant_features_and_absent_classes_can_be_learnt_from(spark, labels):
         assert key == "nn" or scored.predicted in labels
 
 
+def test_features_of_any_numeric_type_can_be_mixed(spark):
+    rows = spark.range(200).selectExpr(
+        "id", "id * 1.5 AS a", "float(id % 7) AS b", "id >= 100 AS c", "tinyint(id / 100) AS y"
+    )
+    task = Task("id", ("a", "b", "c"), "y", (0, 1))
+    assert dict(rows.dtypes)["a"].startswith("decimal")
+    learners = QUICK | {"nn": NetworkLearner(hidden=(8,), rate=0.1)}
+    models = selection.fit_models(TrainingSet(rows, task), learners)
+    assert accuracy(to_pandas(selection.classify(rows, task, models)), "model").min() > 0.9
+
+
 def test_cells_may_stand_for_trillions_of_rows(spark):
     cells = spark.range(120).selectExpr(
         "int(id % 30) AS x",
