@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.decontamination import flag_contamination
+from kerbside.llm.language import LanguageLearner
 from kerbside.llm.line_rules import clean_lines
+from kerbside.llm.near_duplicates import Similarity, group_near_duplicates
 from kerbside.llm.packing import cut_documents, pack_pieces
+from kerbside.llm.quality import QualityLearner
+from kerbside.llm.samples import held_out
 from kerbside.llm.tables import read_documents, read_table
 from kerbside.llm.token_store import read_token_store, write_token_store
 from kerbside.llm.tokens import Vocabulary
+from kerbside.llm.toxicity import ToxicityLearner
 from kerbside.llm.warc import read_warc, write_warc
 from kerbside.runtime import scratch_folder
 
@@ -30,6 +35,18 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flag_contamination(docs, read_table(spark, sf_dir, "benchmark")).drop("text")
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles and a similarity of 0.8."""
+    return group_near_duplicates(read_documents(spark, sf_dir), Similarity(words=4, percent=80))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic spans, learned from the labels that are not held out."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    model = ToxicityLearner().fit(docs, labels.where(~held_out()))
+    return model.transform(_texts_with_fold(spark, sf_dir)).drop("text")
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=2)
@@ -52,3 +69,20 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_warc(read_table(spark, sf_dir, "pages"), folder)
     records = read_warc(spark, folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, learned from the documents that are not held out."""
+    model = LanguageLearner().fit(read_table(spark, sf_dir, "documents").where(~held_out()))
+    return model.transform(_texts_with_fold(spark, sf_dir)).drop("text")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, learned from the labels that are not held out."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    model = QualityLearner().fit(docs, labels.where(~held_out()))
+    return model.transform(_texts_with_fold(spark, sf_dir)).drop("text")
+
+
+def _texts_with_fold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_documents(spark, sf_dir).select("doc_id", held_out().alias("held_out"), "text")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.rows import spread
+from kerbside.runtime import scratch_folder
 from kerbside.sources import files
 from kerbside.sources.tables import SPREAD_BYTES_PER_CORE, table_path
 
@@ -25,3 +26,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     enough = spark.sparkContext.defaultParallelism * SPREAD_BYTES_PER_CORE
     small = files.size_of(spark, table_path(folder, "documents")) < enough
     return spread(docs, ["doc_id"]) if small else docs
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Compute `rows` once into a new table in the shared folder, and read that from here on.
+
+    Unlike a checkpoint, a table is read column by column and tells the planner its true size.
+    """
+    path = scratch_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
