@@ -16,7 +16,7 @@ from kerbside.llm.columns import prepare_session
 from kerbside.llm.joins import MAX_BROADCAST_ROWS
 from kerbside.llm.packing_plan import Pattern, plan_sequences
 from kerbside.llm.shards import Batches
-from kerbside.llm.tokens import Encoder, Vocabulary, id_column
+from kerbside.llm.tokens import Vocabulary, id_column, worker_encoder
 from kerbside.runtime import checkpointed, collect_bounded, local_frame, settle_worker
 
 _SLOTS = """
@@ -40,7 +40,7 @@ def cut_documents(
 
     def cut(batches: Batches) -> Batches:
         settle_worker()
-        encoder = Encoder(vocabulary)
+        encoder = worker_encoder(vocabulary)
         for batch in batches:
             ids, bounds = encoder.encode(batch["text"])
             n_pieces = -(-np.diff(bounds) // capacity)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kerbside.llm.columns import BATCH_BYTES
 from kerbside.llm.elias_fano import EliasFano
 from kerbside.llm.shards import Batches, read_shards, write_shards
-from kerbside.llm.tokens import ID_TYPE, Encoder, Vocabulary, id_column
+from kerbside.llm.tokens import ID_TYPE, Vocabulary, id_column, worker_encoder
 
 _FOOTER, _MAGIC = struct.Struct("<QIIB8s"), b"EFTOKEN1"
 _DOCUMENTS_PER_LOOKUP = 4096
@@ -99,7 +99,7 @@ def _with_starts(manifest: DataFrame) -> DataFrame:
 def _fill_file(
     vocabulary: Vocabulary, id_bytes: int, max_ids: int, stream: pa.NativeFile, batches: Batches
 ) -> dict:
-    encoder, bounds, doc_ids, n_ids = Encoder(vocabulary), [np.zeros(1, np.int64)], [], 0
+    encoder, bounds, doc_ids, n_ids = worker_encoder(vocabulary), [np.zeros(1, np.int64)], [], 0
     for batch in batches:
         ids, batch_bounds = encoder.encode(batch["text"])
         stream.write(ids.astype(f"<u{id_bytes}"))

@@ -14,7 +14,7 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 40
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL = 32
 # No word can hold this, because texts are cut at the space in its middle.
 _SEPARATOR = "\N{OBJECT REPLACEMENT CHARACTER} \N{INTERLINEAR ANNOTATION ANCHOR}"
 # The bytes with which a white-space character can begin in UTF-8.
@@ -43,7 +43,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes the batches of one task, and asks the tokenizer only about words that are new.
+    """Encodes batches of texts, and asks the tokenizer only about words it does not remember.
 
     Most tokenizers never let a token reach across the start of a word, so a text's ids are its
     words' ids in a row. One that encodes a probe text differently that way is given whole texts.
@@ -51,9 +51,15 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._tokenizer, self._separator_id = _task_tokenizer(vocabulary.definition)
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = _plain_tokenizer(vocabulary.definition)
         self._end = np.array([vocabulary.end_id], ID_TYPE).tobytes()
-        self._known: dict[str, bytes] = {}
+        if _encodes_word_by_word(self._tokenizer):
+            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
+        self._recent: dict[str, bytes] = {}
+        self._frequent: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text with the end id, and the n + 1 bounds.
@@ -77,17 +83,36 @@ class Encoder:
         return [np.array(ids, ID_TYPE).tobytes() for ids in _ids(self._tokenizer, texts)]
 
     def _of_words(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        new = [word for word in words if word not in known]
-        calls = [_SEPARATOR.join([*some, ""]) for some in batched(new, _WORDS_PER_CALL)]
-        ids = np.fromiter(chain.from_iterable(_ids(self._tokenizer, calls)), ID_TYPE)
+        """A word is recent when first met, and frequent if met again before it is forgotten."""
+        entries, new = list(map(self._frequent.get, words)), []
+        for place in [place for place, entry in enumerate(entries) if entry is None]:
+            if (entry := self._recent.pop(words[place], None)) is None:
+                new.append(place)
+            else:
+                entries[place] = self._frequent[words[place]] = entry
+        for place, entry in zip(new, self._of_new([words[at] for at in new]), strict=True):
+            entries[place] = entry
+            if len(words[place]) <= _LONGEST_REMEMBERED:
+                self._recent[words[place]] = entry
+        if len(self._frequent) > _REMEMBERED_WORDS:
+            self._recent, self._frequent = self._frequent, {}
+        elif len(self._recent) + len(self._frequent) > 2 * _REMEMBERED_WORDS:
+            self._recent = dict(islice(self._recent.items(), len(self._recent) // 2, None))
+        return entries
+
+    def _of_new(self, words: list[str]) -> list[bytes]:
+        calls = (_SEPARATOR.join([*some, ""]) for some in batched(words, _WORDS_PER_CALL))
+        answers = (_ids(self._tokenizer, [call])[0] for call in calls)
+        ids = np.fromiter(chain.from_iterable(answers), ID_TYPE)
         ends = np.append(-1, np.flatnonzero(ids == self._separator_id)) * ID_TYPE.itemsize
         content, skip = ids.tobytes(), ID_TYPE.itemsize
-        encoded = (content[before + skip : end] for before, end in pairwise(ends.tolist()))
-        fresh = dict(zip(new, encoded, strict=True))
-        short = (entry for entry in fresh.items() if len(entry[0]) <= _LONGEST_REMEMBERED)
-        known.update(islice(short, _REMEMBERED_WORDS - len(known)))
-        return [fresh[word] if word in fresh else known[word] for word in words]
+        return [content[before + skip : end] for before, end in pairwise(ends.tolist())]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: Vocabulary) -> Encoder:
+    """The encoder that the tasks of one Python worker share, one after the other."""
+    return Encoder(vocabulary)
 
 
 def id_column(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -108,28 +133,26 @@ def _plain_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-@lru_cache(maxsize=1)
-def _task_tokenizer(definition: str) -> tuple[Tokenizer, int | None]:
-    """The tokenizer and, if it can be asked word by word, the id of the separator between them."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = _plain_tokenizer(definition)
+def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     words, _ = _cut_before_words(pa.array([_PROBE], pa.large_string()))
     whole, *by_word = _ids(tokenizer, [_PROBE, *words.to_pylist()])
-    if whole != list(chain.from_iterable(by_word)):
-        return tokenizer, None
-    tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-    return tokenizer, tokenizer.token_to_id(_SEPARATOR)
+    return whole == list(chain.from_iterable(by_word))
 
 
 def _cut_before_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that a word follows: the pieces, and each text's first piece."""
+    """The texts' words, each with the white space before it, and where each text's words begin.
+
+    Cuts are before a space that a word follows and before a line feed that follows a word, so no
+    run of white space is divided differently than a tokenizer would divide it.
+    """
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(content, np.uint8, bounds[-1])
     cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     cut[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+    feeds = np.flatnonzero(data[1:] == ord("\n")) + 1
+    cut[feeds] = (data[feeds - 1] > ord(" ")) & (data[feeds - 1] <= ord("~"))
     cut[: bounds[0]] = cut[bounds - 1] = False
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
