@@ -22,16 +22,23 @@ class Pattern(NamedTuple):
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use every piece of the histogram `counts` exactly once.
 
-    From the longest length down, the gap beside a piece is filled exactly by one, two or three
-    others while there are any. The pieces left over are placed by best fit, the longest first.
+    From the longest length down, the gap beside a piece is filled exactly: first wherever a single
+    piece does that, then a pair, then a triple. What is left is placed by best fit. Pairs and
+    triples can use up the short pieces that best fit needs, so where they make the whole plan
+    longer they are taken back.
     """
     if not all(length is not None and 1 <= length <= capacity for length in counts):
         raise ValueError(f"every length must lie between 1 and {capacity}")
-    index, patterns = _ComplementIndex(counts), []
-    for length in sorted(counts, reverse=True):
-        for lengths in index.completions(length, capacity - length):
-            patterns.append(Pattern(tuple(Counter(lengths).items()), index.consume(lengths)))
-    return patterns + _best_fit(index.left, capacity)
+    index, exact, plans = _ComplementIndex(counts), [], []
+    for summing_to in (index.singles, index.pairs, index.triples):
+        for length in reversed(list(index.left)):
+            for others in summing_to(capacity - length):
+                if length not in index.left:
+                    break
+                if times := index.consume((length, *others)):
+                    exact.append(Pattern(tuple(Counter((length, *others)).items()), times))
+        plans.append(exact + _best_fit(index.left, capacity))
+    return min(reversed(plans), key=lambda plan: sum(one.n_sequences for one in plan))
 
 
 class _ComplementIndex:
@@ -45,44 +52,31 @@ class _ComplementIndex:
         self.left = {length: counts[length] for length in sorted(counts) if counts[length]}
         self._pairs: dict[int, list[Lengths]] = {}
 
-    def completions(self, length: int, gap: int) -> Iterator[Lengths]:
-        """`length` with each combination that sums to `gap`, as far as pieces are left for it."""
-        for others in self._summing_to(gap):
-            if length not in self.left:
-                return
-            if self._times_available((length, *others)):
-                yield (length, *others)
-
     def consume(self, lengths: Lengths) -> int:
-        """Take the combination as often as possible, and say how often that was."""
-        times = self._times_available(lengths)
-        for length in lengths:
+        """Take the combination as often as its pieces are available, and say how often that was."""
+        times = min(self.left.get(length, 0) // lengths.count(length) for length in lengths)
+        for length in lengths if times else ():
             self.left[length] -= times
             if not self.left[length]:
                 del self.left[length]
         return times
 
-    def _times_available(self, lengths: Lengths) -> int:
-        return min(self.left.get(length, 0) // lengths.count(length) for length in lengths)
-
-    def _summing_to(self, total: int) -> Iterator[Lengths]:
-        """Fewer pieces first, and even ones before uneven, which saves the shortest for last."""
-        if total == 0:
-            yield ()
-        if total in self.left:
-            yield (total,)
-        yield from self._pairs_summing_to(total)
-        for longest in range(-(-total // 3), total - 1):
-            if longest in self.left:
-                pairs = self._pairs_summing_to(total - longest)
-                yield from ((longest, *pair) for pair in pairs if pair[0] <= longest)
+    def singles(self, total: int) -> list[Lengths]:
+        return [(total,)] if total in self.left else []
 
-    def _pairs_summing_to(self, total: int) -> list[Lengths]:
+    def pairs(self, total: int) -> list[Lengths]:
+        """The most even first, which saves the shortest pieces for last."""
         every_pair = ((longer, total - longer) for longer in range(-(-total // 2), total))
         listed = self._pairs.get(total, every_pair)
         self._pairs[total] = [(a, b) for a, b in listed if a in self.left and b in self.left]
         return self._pairs[total]
 
+    def triples(self, total: int) -> Iterator[Lengths]:
+        for longest in range(-(-total // 3), total - 1):
+            if longest in self.left:
+                pairs = self.pairs(total - longest)
+                yield from ((longest, *pair) for pair in pairs if pair[0] <= longest)
+
 
 def _best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Best-fit decreasing, for all sequences with the same contents at once."""
