@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import Task
+from kerbside.models.bundle import Bundle
 from kerbside.models.calibration import fit_sigmoids, with_sigmoids
 from kerbside.models.network import Network
 from kerbside.models.network_learner import Adam, full_batch_steps
+from kerbside.models.selection import Models
 from kerbside.models.svm import Svm
 from kerbside.models.training_set import TrainingSet
 from kerbside.operators.rows import count_rows, spread
@@ -20,13 +22,18 @@ from kerbside.sources import files
 from kerbside.sources.versions import Versions
 
 
-def refit_sigmoids(rows: DataFrame, task: Task, svm: Svm, output: str) -> DataFrame:
-    """Recalibrate an SVM on rows it has not seen, publish it, and return each pair's fit."""
+def refit_sigmoids(
+    rows: DataFrame, task: Task, svm: Svm, output: str, beside: Models | None = None
+) -> DataFrame:
+    """Recalibrate an SVM on rows it has not seen, and return each pair's fit.
+
+    It is published as 'svm' of a bundle, with its scaler and the models `beside` it.
+    """
     spark = rows.sparkSession
     cells = count_rows(task.usable(rows), [*task.features, task.label])
     sigmoids = fit_sigmoids(svm, svm.transform(spread(cells, task.features)), task.label)
     with Versions(spark, output).publish() as folder:
-        with_sigmoids(svm, sigmoids).save(spark, folder)
+        Bundle(svm.scaler, dict(beside or {}, svm=with_sigmoids(svm, sigmoids))).save(spark, folder)
     return local_frame(
         spark,
         [
@@ -39,10 +46,16 @@ def refit_sigmoids(rows: DataFrame, task: Task, svm: Svm, output: str) -> DataFr
 
 
 def fine_tune_network(
-    rows: DataFrame, task: Task, network: Network, output: str, steps: int = 10
+    rows: DataFrame,
+    task: Task,
+    network: Network,
+    output: str,
+    steps: int = 10,
+    beside: Models | None = None,
 ) -> DataFrame:
-    """Take full-batch Adam steps from a saved network, and publish the result.
+    """Take full-batch Adam steps from a saved network.
 
+    The result is published as 'nn' of a bundle, with its scaler and the models `beside` it.
     Returns the loss and accuracy before the first step and after each. Every finished step is
     recorded below `output`, under a fingerprint of the network and the rows. A run with the same
     inputs continues after the last one; a run with other inputs starts over.
@@ -65,7 +78,7 @@ def fine_tune_network(
             _record(progress, history=history, parameters=parameters, next_state=state[:3])
         network = replace(network, parameters=parameters)
     with Versions(spark, output).publish() as folder:
-        network.save(spark, folder)
+        Bundle(network.scaler, dict(beside or {}, nn=network)).save(spark, folder)
     numbered = [(step, *scores) for step, scores in enumerate(history)]
     return local_frame(spark, numbered, "step int, loss double, accuracy double")
 

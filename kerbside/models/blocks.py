@@ -8,7 +8,8 @@ are checkpointed and passes keep no state, so a lost task is simply run again.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -53,42 +54,66 @@ class Block:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A DataFrame with one row for each of up to `count` blocks."""
+    """A DataFrame with one row for each of up to `count` blocks.
+
+    A shard is a run of `per_shard` blocks that lie in one partition, in order.
+    """
 
     frame: DataFrame
     count: int
     width: int
     others: tuple[str, ...]
+    per_shard: int = 1
 
     @classmethod
     def pack(
         cls, rows: DataFrame, features: Sequence[str], size: int, grain: int, cores: int
     ) -> "Blocks":
-        """Pack about `size` distinct numeric rows.
+        """Pack about `size` distinct numeric rows, each block as a shard of its own.
 
         The number of blocks grows with the root of `size / grain`, which balances the work in a
         block against the cost of merging one more. It grows faster once blocks reach their bound.
         Small blocks share a task if there are not the `cores` to run them all at once.
         """
+        fewest = _fewest_blocks(rows, size)
+        blocks = cls._deal(rows, features, max(math.isqrt(size // grain), fewest))
+        return replace(blocks, frame=checkpointed(blocks.frame).coalesce(max(cores, fewest)))
+
+    @classmethod
+    def pack_shards(
+        cls, rows: DataFrame, features: Sequence[str], size: int, shards: int, cores: int
+    ) -> "Blocks":
+        """Pack about `size` rows into exactly `shards` shards, of as many blocks as they need."""
+        per_shard = math.ceil(_fewest_blocks(rows, size) / shards)
+        blocks = cls._deal(rows, features, shards * per_shard)
+        frame = blocks.frame
+        if per_shard > 1:
+            shard = F.expr(f"int(block DIV {per_shard})")
+            frame = frame.repartitionById(shards, shard).sortWithinPartitions("block")
+        return replace(blocks, frame=checkpointed(frame).coalesce(cores), per_shard=per_shard)
+
+    @classmethod
+    def _deal(cls, rows: DataFrame, features: Sequence[str], count: int) -> "Blocks":
         ship_package(rows.sparkSession)
         others = tuple(name for name in rows.columns if name not in features)
         columns = [*features, *others]
-        fewest = math.ceil(size * len(columns) / MAX_BLOCK_VALUES)
-        count = max(1, math.isqrt(size // grain), fewest)
         dealt = rows.repartition(count, *columns).sortWithinPartitions(*columns)
         numbered = dealt.select(F.spark_partition_id(), *as_doubles(columns))
-        packed = numbered.mapInArrow(_pack_partition, _SCHEMA)
-        return cls(checkpointed(packed).coalesce(max(cores, fewest)), count, len(features), others)
+        return cls(numbered.mapInArrow(_pack_partition, _SCHEMA), count, len(features), others)
 
     def sum_blocks(self, summarize: Callable[[Block], np.ndarray]) -> np.ndarray:
         """The sum of `summarize(block)` over all blocks, flattened."""
-        width, others = self.width, self.others
+        return self.sum_shards(lambda blocks: sum(map(summarize, blocks)))
+
+    def sum_shards(self, summarize: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
+        """The sum of `summarize` over all shards. It is handed a shard's blocks one at a time."""
+        width, others, per_shard = self.width, self.others, self.per_shard
 
         def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in rows_of(batches):
-                yield _block_row(row["block"], summarize(Block.unpack(row, width, others)))
+            for shard, rows in groupby(rows_of(batches), lambda row: row["block"] // per_shard):
+                yield _block_row(shard, summarize(Block.unpack(row, width, others) for row in rows))
 
-        sums, count = self.frame.mapInArrow(summarize_partition, _SCHEMA), self.count
+        sums, count = self.frame.mapInArrow(summarize_partition, _SCHEMA), self.count // per_shard
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)
             parents = sums.withColumn("parent", F.col("block") % count).repartition(count, "parent")
@@ -111,6 +136,10 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+def _fewest_blocks(rows: DataFrame, size: int) -> int:
+    return max(1, math.ceil(size * len(rows.columns) / MAX_BLOCK_VALUES))
+
+
 def _block_row(number: int, values: np.ndarray) -> pa.RecordBatch:
     data = pa.array([np.asarray(values, np.float64).tobytes()], pa.binary())
     return pa.record_batch({"block": pa.array([number], pa.int32()), "data": data})

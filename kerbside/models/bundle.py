@@ -3,17 +3,26 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.domain import CLASSES
+from kerbside.domain import CLASSES, MODEL_NAMES
 from kerbside.models.forest import Forest
 from kerbside.models.inference import Classifier, routed
 from kerbside.models.network import Network
 from kerbside.models.scaler import Scaler
+from kerbside.models.spark_ml import SparkMLModel
 from kerbside.models.svm import Svm
 from kerbside.runtime import in_parallel
+from kerbside.sources import files
+from kerbside.sources.tables import table_path
+
+DESCRIPTION_FILE = "bundle.json"
+
+# Under these keys, these kinds of model lie beside the scaler. Any other has a folder of its own.
+_USUAL_KINDS = {"rf": Forest.__name__, "svm": Svm.__name__, "nn": Network.__name__}
 
 
 @dataclass(frozen=True)
@@ -21,30 +30,77 @@ class Bundle:
     """Models by the key that requests name them with, and the scaler of their training rows."""
 
     scaler: Scaler
-    models: Mapping[str, Classifier]
+    models: Mapping[str, Classifier | SparkMLModel]
+
+    def __post_init__(self) -> None:
+        if len({model.classes for model in self.models.values()}) != 1:
+            raise ValueError("a bundle needs at least one model, and the same classes in all")
+
+    @property
+    def classes(self) -> tuple[int, ...]:
+        return next(iter(self.models.values())).classes
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Bundle":
+        """Load any saved bundle, or the models that lie among the register's own tables.
+
+        It is an error if the description or anything that it names is missing.
+        """
+        if files.exists(spark, f"{folder}/{DESCRIPTION_FILE}"):
+            description = files.read_json(spark, f"{folder}/{DESCRIPTION_FILE}")
+            bundle = cls._restore(spark, folder, description["classes"], description["models"])
+            if list(bundle.scaler.features) != description["features"]:
+                raise ValueError(f"the scaler in {folder} is not the one that was saved there")
+            return bundle
+        if files.exists(spark, table_path(folder, "severity_classes")):
+            return cls.from_tables(spark, folder)
+        raise FileNotFoundError(f"the saved models in {folder} lack {DESCRIPTION_FILE}")
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, folder: str) -> "Bundle":
+        """The three severity models that a folder of the register's tables holds."""
+        return cls._restore(spark, folder, CLASSES, _USUAL_KINDS)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, classes: Sequence[int] = CLASSES) -> "Bundle":
-        """Load the scaler and all three models. It is an error if one of them is missing."""
+    def _restore(
+        cls, spark: SparkSession, folder: str, classes: Sequence[int], kinds: Mapping[str, str]
+    ) -> "Bundle":
+        known = Classifier.kinds | {SparkMLModel.__name__: SparkMLModel}
+        if unknown := set(kinds.values()) - set(known):
+            raise ValueError(f"import the classes {sorted(unknown)} before loading {folder}")
         scaler = Scaler.load(spark, folder)
-        loaders = {
-            "rf": partial(Forest.load, spark, folder, scaler.features, classes),
-            "svm": partial(Svm.load, spark, folder, scaler, classes),
-            "nn": partial(Network.load, spark, folder, scaler, classes),
-        }
-        return cls(scaler, dict(zip(loaders, in_parallel(spark, loaders.values()), strict=True)))
+        loaders = [
+            partial(known[kind].restore, spark, _folder_of(folder, key, kind), scaler, classes)
+            for key, kind in kinds.items()
+        ]
+        return cls(scaler, dict(zip(kinds, in_parallel(spark, loaders), strict=True)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        pieces = [self.scaler, *self.models.values()]
-        in_parallel(spark, [partial(piece.save, spark, folder) for piece in pieces])
+        """Write scaler and models, and then the description: features, classes and model keys."""
+        kinds = {key: type(model).__name__ for key, model in self.models.items()}
+        saves = [
+            partial(self.models[key].save, spark, _folder_of(folder, key, kind))
+            for key, kind in kinds.items()
+        ]
+        in_parallel(spark, [partial(self.scaler.save, spark, folder), *saves])
+        description = {"features": self.scaler.features, "classes": self.classes, "models": kinds}
+        files.write_json(spark, f"{folder}/{DESCRIPTION_FILE}", description)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Add `severity_index` and `probabilities` from the `model` that each parsed request names.
 
-        Both are null for a failed request. `requests` may be a stream.
+        Both are null for a failed request. `requests` may be a stream. It is an error if the bundle
+        could not answer every valid request.
         """
-        evaluators = {key: model.evaluate for key, model in self.models.items()}
+        own = {key: model for key, model in self.models.items() if isinstance(model, Classifier)}
+        if self.classes != CLASSES or not own.keys() >= MODEL_NAMES.keys():
+            raise ValueError(f"requests need the models {list(MODEL_NAMES)} for classes {CLASSES}")
+        evaluators = {key: own[key].evaluate for key in MODEL_NAMES}
         scores = routed(F.col("model"), evaluators, self.scaler.features, Classifier.output_fields)
         return requests.withColumn("scores", scores).selectExpr(
             *requests.columns, "scores.predicted AS severity_index", "scores.probabilities"
         )
+
+
+def _folder_of(folder: str, key: str, kind: str) -> str:
+    return folder if _USUAL_KINDS.get(key) == kind else f"{folder}/model-{quote(key, safe='')}"

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from kerbside.models.blocks import Block
 from kerbside.models.inference import Classifier, Outputs, as_lists
+from kerbside.models.scaler import Scaler
 from kerbside.models.storage import read_model_table
 from kerbside.models.training_set import TrainingSet
 from kerbside.sources.tables import table_path
@@ -131,6 +132,12 @@ class Forest(Classifier):
         weights = weights.flatten().to_numpy().reshape(len(feature), len(classes))
         return cls(tuple(features), tuple(classes), trees, weights[kept])
 
+    @classmethod
+    def restore(
+        cls, spark: SparkSession, folder: str, scaler: Scaler, classes: Sequence[int]
+    ) -> "Forest":
+        return cls.load(spark, folder, scaler.features, classes)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         tree = self.trees.tree_of_nodes()
         order = tree.argsort(kind="stable")

@@ -6,13 +6,16 @@ repeat a great deal, so each task evaluates a scenario once and looks the answer
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import batched
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.models.scaler import Scaler
 from kerbside.runtime import settle_worker, ship_package
 
 # Named outputs for the rows of a feature matrix: a vector or a matrix each.
@@ -25,6 +28,8 @@ _SLAB_ROWS = 768
 # Arrow batches are scored together, as many as make up this many columns of one batch.
 _COLUMN_BATCHES_PER_CHUNK = 256
 
+_CLASSES_FIELD = "classes: array<int>"
+
 
 class Classifier(ABC):
     """A fitted model. Its size follows from its settings, not from the size of the data."""
@@ -33,6 +38,12 @@ class Classifier(ABC):
     classes: tuple[int, ...]
     output_fields = "predicted: int, probabilities: array<double>"
 
+    # Every subclass by name, which is how a saved bundle says what its models are.
+    kinds: ClassVar[dict[str, type["Classifier"]]] = {}
+
+    def __init_subclass__(cls) -> None:
+        Classifier.kinds[cls.__name__] = cls
+
     @abstractmethod
     def evaluate(self, x: np.ndarray) -> Outputs:
         """The `output_fields` for a matrix of unscaled features."""
@@ -41,6 +52,13 @@ class Classifier(ABC):
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as a table in `folder`."""
 
+    @classmethod
+    def restore(
+        cls, spark: SparkSession, folder: str, scaler: Scaler, classes: Sequence[int]
+    ) -> "Classifier":
+        """Read a model of a bundle back; by default, with a `load` that takes these arguments."""
+        return cls.load(spark, folder, scaler, classes)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the `output_fields` to each row; they are null where a feature is."""
         return rows.withColumn("_scores", self.scores()).select(*rows.columns, "_scores.*")
@@ -129,11 +147,14 @@ def routed(
 
 def classes_by_model(models: Sequence[Classifier]) -> Column:
     """An array with the class that each model predicts, from a single pass over the rows."""
+    evaluate = in_slabs(partial(_classes, models))
+    return scored_once(evaluate, models[0].features, _CLASSES_FIELD)["classes"]
 
-    def evaluate(x: np.ndarray) -> Outputs:
-        return {"classes": np.stack([model.evaluate(x)["predicted"] for model in models], axis=1)}
 
-    return scored_once(in_slabs(evaluate), models[0].features, "classes: array<int>")["classes"]
+def classes_by_chosen_models(choice: Column, choices: Sequence[Sequence[Classifier]]) -> Column:
+    """Like `classes_by_model`, with the list of models whose number `choice` gives for each row."""
+    evaluators = {number: partial(_classes, models) for number, models in enumerate(choices)}
+    return routed(choice, evaluators, choices[0][0].features, _CLASSES_FIELD)["classes"]
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -142,6 +163,10 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matrix.ravel())
 
 
+def _classes(models: Sequence[Classifier], x: np.ndarray) -> Outputs:
+    return {"classes": np.stack([model.evaluate(x)["predicted"] for model in models], axis=1)}
+
+
 def _answer(evaluate: Evaluate, x: np.ndarray) -> pa.StructArray:
     incomplete = ~np.isfinite(x).all(axis=1)
     outputs = evaluate(np.where(incomplete[:, None], 0.0, x))

@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import Task
 from kerbside.models.forest_learner import ForestLearner
-from kerbside.models.inference import Classifier, classes_by_model
+from kerbside.models.inference import Classifier, classes_by_chosen_models
 from kerbside.models.network_learner import NetworkLearner
 from kerbside.models.spark_ml import SparkMLModel
 from kerbside.models.svm_learner import SvmLearner
@@ -47,17 +47,7 @@ def fit_models(data: TrainingSet, learners: Learners = LEARNERS) -> Models:
 
 def classify(rows: DataFrame, task: Task, models: Models) -> DataFrame:
     """Each row once per `model`, with its label as `actual` and that model's `predicted` class."""
-    own = {key: model for key, model in models.items() if isinstance(model, Classifier)}
-    scored = rows.withColumn("_classes", classes_by_model(list(own.values()))) if own else rows
-    classes = {key: F.col("_classes")[at] for at, key in enumerate(own)}
-    for at, (key, model) in enumerate(models.items()):
-        if key not in own:
-            scored = model.with_class(scored, f"_class_{at}")
-            classes[key] = F.col(f"_class_{at}")
-    verdicts = F.array(*(F.struct(F.lit(key), code.alias("code")) for key, code in classes.items()))
-    return scored.select(
-        *rows.columns, F.inline(verdicts).alias("model", "predicted")
-    ).withColumnRenamed(task.label, "actual")
+    return _classify_with(rows, task, F.lit(0), [models])
 
 
 def count_predictions(
@@ -83,14 +73,31 @@ def fit_folds(folds: Folds, learners: Learners) -> list[Models]:
 
 
 def out_of_fold(dealt: DataFrame, task: Task, models_by_fold: Sequence[Models]) -> DataFrame:
-    """The rows of each `fold`, classified by the models that did not see them."""
-    parts = (
-        classify(dealt.where(f"fold = {fold}"), task, models)
-        for fold, models in enumerate(models_by_fold)
-    )
-    return reduce(DataFrame.unionByName, parts)
+    """The rows of each `fold`, classified in one pass by the models that did not see them."""
+    return _classify_with(dealt, task, F.col("fold"), models_by_fold)
 
 
 def accuracy_by_fold(folds: Folds, models_by_fold: Sequence[Models]) -> DataFrame:
     """`n_rows` and `accuracy` per model and fold."""
-    return fold_accuracy(out_of_fold(folds.cells, folds.task, models_by_fold), ["model"], "n_rows")
+    cells = spread(folds.cells, folds.task.features)
+    return fold_accuracy(out_of_fold(cells, folds.task, models_by_fold), ["model"], "n_rows")
+
+
+def _classify_with(
+    rows: DataFrame, task: Task, choice: Column, choices: Sequence[Models]
+) -> DataFrame:
+    """Like `classify`, with the set of models whose number `choice` gives for each row."""
+    own = [key for key, model in choices[0].items() if isinstance(model, Classifier)]
+    scored, classes = rows, {key: F.col("_classes")[at] for at, key in enumerate(own)}
+    if own:
+        listed = [[models[key] for key in own] for models in choices]
+        scored = scored.withColumn("_classes", classes_by_chosen_models(choice, listed))
+    for at, key in enumerate(key for key in choices[0] if key not in own):
+        names = [f"_class_{at}_{number}" for number in range(len(choices))]
+        for name, models in zip(names, choices, strict=True):
+            scored = models[key].with_class(scored, name)
+        classes[key] = F.coalesce(*(F.when(choice == n, F.col(x)) for n, x in enumerate(names)))
+    verdicts = F.array(*(F.struct(F.lit(key), code.alias("code")) for key, code in classes.items()))
+    return scored.select(
+        *rows.columns, F.inline(verdicts).alias("model", "predicted")
+    ).withColumnRenamed(task.label, "actual")

@@ -1,33 +1,47 @@
 """Any `pyspark.ml` classifier as a learner, to cross-validate or compare beside the others."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.domain import Task
 from kerbside.models.scaler import Scaler
 from kerbside.models.training_set import TrainingSet
+from kerbside.sources import files
 
 
 @dataclass(frozen=True)
 class SparkMLModel:
-    """A fitted `pyspark.ml` model, with what it needs to read the task's rows."""
+    """A fitted `pyspark.ml` model. It reads scaled features if it has a scaler."""
 
     model: Model
-    task: Task
+    features: tuple[str, ...]
+    classes: tuple[int, ...]
     scaler: Scaler | None
 
     def with_class(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted class as column `name`."""
-        inputs = rows.select(F.struct("*").alias("row"), _vector(self.task, self.scaler))
-        code = F.get(F.lit(list(self.task.classes)), F.col("prediction").cast("int"))
+        inputs = rows.select(F.struct("*").alias("row"), _vector(self.features, self.scaler))
+        code = F.get(F.lit(list(self.classes)), F.col("prediction").cast("int"))
         return self.model.transform(inputs).select("row.*", code.alias(name))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.model.write().session(spark).save(f"{folder}/{self.model.uid}")
+        """As a pipeline of one stage, which can be loaded without knowing the model's class."""
+        PipelineModel([self.model]).write().session(spark).save(f"{folder}/pipeline")
+        files.write_json(spark, f"{folder}/inputs.json", {"scaled": self.scaler is not None})
+
+    @classmethod
+    def restore(
+        cls, spark: SparkSession, folder: str, scaler: Scaler, classes: Sequence[int]
+    ) -> "SparkMLModel":
+        if not files.exists(spark, f"{folder}/inputs.json"):
+            raise FileNotFoundError(f"the saved models lack {folder}")
+        scaled = files.read_json(spark, f"{folder}/inputs.json")["scaled"]
+        (model,) = PipelineModel.read().session(spark).load(f"{folder}/pipeline").stages
+        return cls(model, scaler.features, tuple(classes), scaler if scaled else None)
 
 
 @dataclass(frozen=True)
@@ -41,13 +55,13 @@ class SparkMLLearner:
         data.require_rows()
         task, scaler = data.task, data.scaler if self.scaled else None
         inputs = data.rows.select(
-            _vector(task, scaler),
+            _vector(task.features, scaler),
             task.class_no().alias("label"),
             F.get(F.lit(data.class_weights.tolist()), task.class_no()).alias("weight"),
         )
-        return SparkMLModel(self.estimator.copy().fit(inputs), task, scaler)
+        return SparkMLModel(self.estimator.copy().fit(inputs), task.features, task.classes, scaler)
 
 
-def _vector(task: Task, scaler: Scaler | None) -> Column:
-    values = F.array(*(scaler.column(name) if scaler else name for name in task.features))
+def _vector(features: Sequence[str], scaler: Scaler | None) -> Column:
+    values = F.array(*(scaler.column(name) if scaler else name for name in features))
     return array_to_vector(values.cast("array<double>")).alias("features")

@@ -22,10 +22,20 @@ from kerbside.models.blocks import Blocks
 from kerbside.models.scaler import Scaler
 from kerbside.operators.features import balanced_weights
 from kerbside.operators.rows import count_rows, sum_counts
-from kerbside.operators.sampling import FOLDS, folds_with_roles, validation_role
+from kerbside.operators.sampling import (
+    FOLDS,
+    Deal,
+    dealt,
+    fold_and_role_deal,
+    fold_deal,
+    validation_deal,
+)
 from kerbside.runtime import checkpointed
 
-SAMPLE_CELLS = 4096
+CALIBRATION_DEAL = fold_deal(FOLDS, "calibration")
+
+# Sums are taken around the median of this many cells. That affects nothing but their rounding.
+_CELLS_TO_CENTER_ON = 63
 
 # The scaler keeps this many significant digits. Further ones vary with the order of summing, and
 # would make a network train differently from run to run.
@@ -48,7 +58,8 @@ def _computed_once(compute: Callable) -> property:
 class TrainingSet:
     """The usable rows of a table. Nothing outside them reaches a model that is fitted on them.
 
-    If the rows have been `counted` by features, label and role already, they are not read again.
+    If the rows have been `counted` by features and label already, they are read again only for a
+    `role` or a calibration `fold` that those counts lack.
     `siblings` is the number of such sets that are fitted at the same time and share the cores.
     """
 
@@ -78,16 +89,16 @@ class TrainingSet:
     @_computed_once
     def cells_by_role(self) -> DataFrame:
         """Like `cells`, but told apart by `role`: 'validation' for a stratified tenth, or 'fit'."""
-        columns = [*self.task.features, self.task.label, "role"]
-        if self._counted is not None:
-            return checkpointed(sum_counts(self._counted, columns))
-        role = validation_role(self.rows, self.task, seed=self.seed)
-        return checkpointed(count_rows(self.rows.withColumn("role", role), columns))
+        return self._cells_by("role", validation_deal())
 
     @_computed_once
-    def sample(self) -> np.ndarray:
-        """The features of some cells in random order, to place bin edges and landmarks by."""
-        return sample_cells(self.cells, self.task.features, SAMPLE_CELLS, self.seed)
+    def cells_by_fold(self) -> DataFrame:
+        """Like `cells`, but told apart by the stratified `fold` that calibration uses."""
+        return self._cells_by("fold", CALIBRATION_DEAL)
+
+    def sample(self, size: int) -> np.ndarray:
+        """The features of `size` cells, or of all if there are fewer, in random order."""
+        return sample_cells(self.cells, self.task.features, size, self.seed)
 
     @property
     def class_counts(self) -> dict[int, int]:
@@ -124,10 +135,12 @@ class TrainingSet:
 
     def pack(self, cells: DataFrame, size: int, grain: int) -> Blocks:
         """About `size` cells as blocks, with `class_no` in the place of the label."""
-        task = self.task
-        numbered = cells.withColumn(task.label, task.class_no())
-        renamed = numbered.withColumnRenamed(task.label, "class_no")
-        return Blocks.pack(renamed, task.features, size, grain, self.cores)
+        return Blocks.pack(self._numbered(cells), self.task.features, size, grain, self.cores)
+
+    def pack_shards(self, cells: DataFrame, size: int, shards: int) -> Blocks:
+        """Like `pack`, into a fixed number of shards."""
+        features = self.task.features
+        return Blocks.pack_shards(self._numbered(cells), features, size, shards, self.cores)
 
     def require_rows(self) -> None:
         if len(self.task.classes) < 2:
@@ -135,6 +148,16 @@ class TrainingSet:
         if not self.n_rows:
             raise ValueError("there are no usable rows to learn from")
 
+    def _cells_by(self, part: str, deal: Deal) -> DataFrame:
+        columns = [*self.task.features, self.task.label, part]
+        if self._counted is not None and part in self._counted.columns:
+            return checkpointed(sum_counts(self._counted, columns))
+        return checkpointed(count_rows(dealt(self.rows, self.task, deal, self.seed), columns))
+
+    def _numbered(self, cells: DataFrame) -> DataFrame:
+        label = self.task.label
+        return cells.withColumn(label, self.task.class_no()).withColumnRenamed(label, "class_no")
+
     @_computed_once
     def _sizes(self) -> list[tuple[int, int, int]]:
         return self.cells.groupBy(self.task.label).agg(F.sum("n_rows"), F.count("*")).collect()
@@ -143,7 +166,7 @@ class TrainingSet:
     def _moments(self) -> tuple[np.ndarray, np.ndarray]:
         """Means and population variances, summed around a typical value to keep their digits."""
         self.require_rows()
-        typical = np.quantile(self.sample, 0.5, axis=0, method="lower")
+        typical = np.quantile(self.sample(_CELLS_TO_CENTER_ON), 0.5, axis=0, method="lower")
         values = F.posexplode(F.array(as_doubles(self.task.features))).alias("feature_no", "value")
         gap = F.col("value") - constant(typical.tolist(), "array<double>")[F.col("feature_no")]
         sums = (
@@ -158,17 +181,24 @@ class TrainingSet:
 class Folds:
     """The usable `rows` of a table with their stratified `fold`, and their `cells` by fold.
 
-    The table is counted once, and all the training sets are summed from those counts.
+    The table is counted once, and all the training sets are summed from those counts. Rows that
+    have their `fold` and `role` already come with the cells that they were `counted` into.
     """
 
-    def __init__(self, rows: DataFrame, task: Task, count: int = FOLDS, seed: int = SEED):
-        self.task = task
-        self.rows = folds_with_roles(rows, task, count, seed=seed)
-        self.cells = checkpointed(
-            count_rows(self.rows, [*task.features, task.label, "fold", "role"])
-        )
+    def __init__(
+        self,
+        rows: DataFrame,
+        task: Task,
+        count: int = FOLDS,
+        seed: int = SEED,
+        counted: DataFrame | None = None,
+    ):
+        if counted is None:
+            rows = dealt(rows, task, fold_and_role_deal(count), seed)
+            counted = checkpointed(count_rows(rows, [*task.features, task.label, "fold", "role"]))
+        self.task, self.rows, self.cells = task, rows, counted
         self.training_sets = [
-            TrainingSet(self.rows.where(others), task, seed, self.cells.where(others), count)
+            TrainingSet(rows.where(others), task, seed, counted.where(others).drop("fold"), count)
             for others in (f"fold <> {fold}" for fold in range(count))
         ]
 

@@ -7,7 +7,7 @@ same however the table is ordered, divided or recomputed.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
@@ -34,10 +34,19 @@ ClassCounts = Mapping[int, int]
 PartSizes = Callable[[ClassCounts], dict[int, list[int]]]
 
 
-def stratified_split(
-    rows: DataFrame, task: Task, test_fraction: float = TEST_FRACTION, seed: int = SEED
-) -> DataFrame:
-    """The usable rows with `split`: 'test' for exactly ceil(fraction * n), else 'train'.
+class Deal(NamedTuple):
+    """One way of dividing rows into parts. Deals with different tags are independent.
+
+    `sizes` gives the rows of each class that the parts take, and `columns` what a row's part means.
+    """
+
+    tag: str
+    sizes: PartSizes
+    columns: Callable[[Column], dict[str, Column]]
+
+
+def split_deal(test_fraction: float = TEST_FRACTION) -> Deal:
+    """`split`: 'test' for exactly ceil(fraction * n) rows, else 'train'.
 
     A class of one row cannot be on both sides, and is an error.
     """
@@ -48,41 +57,24 @@ def stratified_split(
             raise ValueError(f"cannot stratify: class {lone[0]} has only one row")
         return holdout_sizes(counts, test_fraction)
 
-    usable = task.usable(rows)
-    part = _deal(usable, task.label, draw_bits(task.key, "split", seed), sizes)
-    return usable.withColumn("split", F.when(part == 0, "test").otherwise("train"))
+    return Deal("split", sizes, lambda no: {"split": F.when(no == 0, "test").otherwise("train")})
 
 
-def validation_role(
-    train: DataFrame, task: Task, fraction: float = VALIDATION_FRACTION, seed: int = SEED
-) -> Column:
-    """'validation' for exactly ceil(fraction * n) of the usable training rows, else 'fit'."""
-    order = draw_bits(task.key, "validation", seed)
-    part = _deal(task.usable(train), task.label, order, lambda n: holdout_sizes(n, fraction))
-    return F.when(part == 0, "validation").otherwise("fit")
+def validation_deal(fraction: float = VALIDATION_FRACTION) -> Deal:
+    """`role`: 'validation' for exactly ceil(fraction * n) rows, else 'fit'."""
+    return Deal("validation", lambda n: holdout_sizes(n, fraction), lambda no: {"role": _role(no)})
 
 
-def stratified_folds(
-    rows: DataFrame, task: Task, folds: int = FOLDS, seed: int = SEED, tag: str = "folds"
-) -> DataFrame:
-    """The usable rows with `fold`. Sizes differ by at most one, overall and in every class.
+def fold_deal(folds: int = FOLDS, tag: str = "folds") -> Deal:
+    """`fold`, with sizes that differ by at most one, overall and in every class.
 
     Folds that are dealt within other folds need a `tag` of their own to be independent of them.
     """
-    usable = task.usable(rows)
-    order = draw_bits(task.key, tag, seed)
-    fold = _deal(usable, task.label, order, lambda counts: fold_sizes(counts, folds))
-    return usable.withColumn("fold", fold)
-
-
-def folds_with_roles(
-    rows: DataFrame,
-    task: Task,
-    folds: int = FOLDS,
-    fraction: float = VALIDATION_FRACTION,
-    seed: int = SEED,
-) -> DataFrame:
-    """The rows of `stratified_folds`, each with a `validation_role` within its own fold.
+    return Deal(tag, lambda counts: fold_sizes(counts, folds), lambda no: {"fold": no})
+
+
+def fold_and_role_deal(folds: int = FOLDS, fraction: float = VALIDATION_FRACTION) -> Deal:
+    """The `fold` of `fold_deal`, and a `role` as in `validation_deal` within each fold.
 
     Any choice of folds then brings its validation rows along, at no further pass over the table.
     """
@@ -95,10 +87,60 @@ def folds_with_roles(
         ]
         return {label: [size for fold in roles for size in fold[label]] for label in counts}
 
-    usable = task.usable(rows)
-    part = _deal(usable, task.label, draw_bits(task.key, "folds", seed), sizes)
-    role = F.when(part % 2 == 0, "validation").otherwise("fit")
-    return usable.withColumns({"fold": (part / 2).cast("int"), "role": role})
+    return Deal("folds", sizes, lambda no: {"fold": (no / 2).cast("int"), "role": _role(no % 2)})
+
+
+def deal_columns(
+    rows: DataFrame, task: Task, deals: Sequence[Deal], seed: int = SEED
+) -> list[dict[str, Column]]:
+    """Each deal's columns for the usable rows. All deals share the same passes over the table."""
+    orders = [draw_bits(task.key, deal.tag, seed) for deal in deals]
+    numbered = F.posexplode(F.array(*orders)).alias("deal", "hash")
+    hashes = task.usable(rows).select(F.col(task.label).alias("label"), numbered)
+    histogram = _histogram(hashes, 64 - BITS_PER_PASS)
+    counts = histogram[histogram["deal"] == 0].groupby("label")["count"].sum().to_dict()
+    last_rows = {
+        (number, code, part): _Place(number, code, None, rank, counts[code])
+        for number, deal in enumerate(deals)
+        for code, sizes in deal.sizes(counts).items()
+        for part, rank in enumerate(accumulate(sizes[:-1]))
+    }
+    found = _hashes_at(hashes, {end: at for end, at in last_rows.items() if at.rank}, histogram)
+
+    def part_number(number: int) -> Column:
+        # A class has no end after a part if the parts so far take none of its rows.
+        parts = sorted({part for deal, _, part in last_rows if deal == number})
+        by_class = {code: [found.get((number, code, part)) for part in parts] for code in counts}
+        ends = lookup(F.col(task.label), by_class, "bigint", "array<bigint>")
+        return sum((F.when(orders[number] <= ends[at], 0).otherwise(1) for at in parts), F.lit(0))
+
+    return [deal.columns(part_number(number)) for number, deal in enumerate(deals)]
+
+
+def dealt(rows: DataFrame, task: Task, deal: Deal, seed: int = SEED) -> DataFrame:
+    """The usable rows with the columns of one deal."""
+    return task.usable(rows).withColumns(*deal_columns(rows, task, [deal], seed))
+
+
+def stratified_split(
+    rows: DataFrame, task: Task, test_fraction: float = TEST_FRACTION, seed: int = SEED
+) -> DataFrame:
+    """The usable rows with their `split`; see `split_deal`."""
+    return dealt(rows, task, split_deal(test_fraction), seed)
+
+
+def stratified_folds(
+    rows: DataFrame, task: Task, folds: int = FOLDS, seed: int = SEED, tag: str = "folds"
+) -> DataFrame:
+    """The usable rows with their `fold`; see `fold_deal`."""
+    return dealt(rows, task, fold_deal(folds, tag), seed)
+
+
+def validation_role(
+    train: DataFrame, task: Task, fraction: float = VALIDATION_FRACTION, seed: int = SEED
+) -> Column:
+    """The role of each usable training row; see `validation_deal`."""
+    return deal_columns(train, task, [validation_deal(fraction)], seed)[0]["role"]
 
 
 def holdout_sizes(counts: ClassCounts, fraction: float) -> dict[int, list[int]]:
@@ -129,31 +171,17 @@ def fold_sizes(counts: ClassCounts, folds: int) -> dict[int, list[int]]:
 
 
 class _Place(NamedTuple):
-    """The `rank`-th of the `size` rows of a class whose hashes start with `prefix`."""
+    """The `rank`-th of the `size` rows of a class whose hashes in a deal start with `prefix`."""
 
+    deal: int
     label: int
     prefix: int | None
     rank: int
     size: int
 
 
-def _deal(rows: DataFrame, label: str, order: Column, part_sizes: PartSizes) -> Column:
-    """The number of each row's part, given how many rows of each class the parts take."""
-    hashes = rows.select(F.col(label).alias("label"), order.alias("hash"))
-    histogram = _histogram(hashes, 64 - BITS_PER_PASS)
-    counts = histogram.groupby("label")["count"].sum().to_dict()
-    last_rows = {
-        (code, part): _Place(code, None, rank, counts[code])
-        for code, sizes in part_sizes(counts).items()
-        for part, rank in enumerate(accumulate(sizes[:-1]))
-    }
-    found = _hashes_at(hashes, {end: at for end, at in last_rows.items() if at.rank}, histogram)
-
-    # A class has no end after a part if the parts so far take none of its rows.
-    parts = sorted({part for _, part in last_rows})
-    by_class = {code: [found.get((code, part)) for part in parts] for code in counts}
-    ends = lookup(F.col(label), by_class, "bigint", "array<bigint>")
-    return sum((F.when(order <= ends[part], 0).otherwise(1) for part in parts), F.lit(0))
+def _role(part: Column) -> Column:
+    return F.when(part == 0, "validation").otherwise("fit")
 
 
 def _hashes_at(hashes: DataFrame, places: dict, histogram: pd.DataFrame) -> dict:
@@ -172,26 +200,26 @@ def _hashes_at(hashes: DataFrame, places: dict, histogram: pd.DataFrame) -> dict
         shift -= BITS_PER_PASS
         histogram = _histogram(nearby, shift)
 
-    wanted = constant([place[:3] for place in places.values()], "array<array<bigint>>")
-    rank = F.row_number().over(Window.partitionBy("label", prefix).orderBy("hash"))
-    ranked = nearby.select(F.array("label", prefix, rank).alias("place"), "hash")
+    wanted = constant([place[:4] for place in places.values()], "array<array<bigint>>")
+    rank = F.row_number().over(Window.partitionBy("deal", "label", prefix).orderBy("hash"))
+    ranked = nearby.select(F.array("deal", "label", prefix, rank).alias("place"), "hash")
     hits = ranked.where(F.array_contains(wanted, F.col("place"))).collect()
     hash_at = {tuple(hit.place): hit.hash for hit in hits}
-    return {end: hash_at[place[:3]] for end, place in places.items()}
+    return {end: hash_at[place[:4]] for end, place in places.items()}
 
 
 def _histogram(hashes: DataFrame, shift: int) -> pd.DataFrame:
-    """Rows per class and hash prefix: at most 2**BITS_PER_PASS per class and searched stretch."""
-    counts = hashes.groupBy("label", F.shiftright("hash", shift).alias("prefix")).count()
+    """Rows per deal, class and hash prefix; a searched stretch has 2**BITS_PER_PASS prefixes."""
+    counts = hashes.groupBy("deal", "label", F.shiftright("hash", shift).alias("prefix")).count()
     return counts.toArrow().to_pandas().sort_values("prefix")
 
 
 def _narrow(place: _Place, histogram: pd.DataFrame) -> _Place:
     """The same row, located by the histogram's longer prefixes."""
-    buckets = histogram[histogram["label"] == place.label]
+    buckets = histogram[(histogram["deal"] == place.deal) & (histogram["label"] == place.label)]
     prefixes, sizes = buckets["prefix"].to_numpy(), buckets["count"].to_numpy()
     if place.prefix is not None:
         sizes = sizes * (prefixes >> BITS_PER_PASS == place.prefix)
     at = sizes.cumsum().searchsorted(place.rank)
     rank = place.rank - int(sizes[:at].sum())
-    return _Place(place.label, int(prefixes[at]), rank, int(sizes[at]))
+    return _Place(place.deal, place.label, int(prefixes[at]), rank, int(sizes[at]))

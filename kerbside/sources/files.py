@@ -55,6 +55,10 @@ def write_json(spark: SparkSession, path: str, value: dict) -> None:
     write_bytes(spark, path, json.dumps(value, indent=2).encode())
 
 
+def read_json(spark: SparkSession, path: str) -> dict:
+    return json.loads(read_bytes(spark, path))
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, located = _locate(spark, path)
     stream = system.open(located)

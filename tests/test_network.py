@@ -3,15 +3,14 @@ import pytest
 
 from kerbside.domain import ACCIDENTS, CLASSES, FEATURES, LABEL
 from kerbside.jobs import upkeep
-from kerbside.jobs.training import train_network
-from kerbside.models import network_learner
+from kerbside.models import blocks
 from kerbside.models.network import Network, as_layers, backward, forward, is_weight
 from kerbside.models.network_learner import NetworkLearner
 from kerbside.models.scaler import Scaler
 from kerbside.models.training_set import TrainingSet
-from kerbside.operators.sampling import validation_role
+from kerbside.operators.sampling import IS_TRAIN, stratified_split, validation_role
 from kerbside.operators.synthesis import draw_accidents
-from kerbside.plans import saved_models
+from kerbside.plans import saved_models, training
 from kerbside.sources.tables import read_table
 from kerbside.sources.versions import Versions
 from tests.support import assert_same_rows, to_pandas
@@ -37,9 +36,13 @@ def test_gradient_matches_finite_differences():
     np.testing.assert_allclose(loss_and_gradient(parameters)[1], slopes, rtol=1e-5, atol=1e-6)
 
 
-def test_training_stops_at_the_eleventh_stall_and_keeps_the_best_epoch(spark, medium, tmp_path):
-    data = TrainingSet(read_table(spark, medium, "accidents"), ACCIDENTS)
-    history = to_pandas(train_network(data, str(tmp_path)))
+def test_training_stops_at_the_eleventh_stall_and_keeps_the_best_epoch(
+    spark, medium, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(training, "scratch_folder", lambda *_: str(tmp_path))
+    split = stratified_split(read_table(spark, medium, "accidents"), ACCIDENTS)
+    data = TrainingSet(split.where(IS_TRAIN), ACCIDENTS)
+    history = to_pandas(training.network_early_stopping(spark, medium))
     accuracy = history.validation_accuracy
     stalls = "".join(np.where(accuracy < accuracy.cummax().shift() + 0.0001, "s", "-"))
     assert history.epoch.tolist() == list(range(1, len(history) + 1))
@@ -55,7 +58,7 @@ def test_training_stops_at_the_eleventh_stall_and_keeps_the_best_epoch(spark, me
 
 
 def test_averaging_many_blocks_learns_even_if_one_scenario_dominates(spark, monkeypatch):
-    monkeypatch.setattr(network_learner, "BLOCK_GRAIN", 256)
+    monkeypatch.setattr(blocks, "MAX_BLOCK_VALUES", 16_000)
     varied = draw_accidents(spark.range(8000).toDF("accident_id"))
     repeated = varied.where("accident_id = 0").selectExpr(
         "explode(sequence(-4000L, -1L)) AS accident_id", "* EXCEPT (accident_id)"
@@ -71,6 +74,20 @@ def test_averaging_many_blocks_learns_even_if_one_scenario_dominates(spark, monk
     np.testing.assert_array_equal(again.parameters, network.parameters)
 
 
+def test_multiplying_the_counts_changes_neither_the_scheme_nor_the_accuracy(spark):
+    rows = draw_accidents(spark.range(5000).toDF("accident_id"))
+    cells, learner = TrainingSet(rows, ACCIDENTS).cells_by_role, NetworkLearner(max_epochs=15)
+    unseen = to_pandas(draw_accidents(spark.range(10_000, 14_000).toDF("accident_id")))
+    first_losses = []
+    for factor in (1, 100, 10_000):
+        counted = cells.withColumn("n_rows", cells.n_rows * factor)
+        network, history = learner.fit_with_history(TrainingSet(rows, ACCIDENTS, counted=counted))
+        predicted = network.evaluate(unseen[list(FEATURES)].to_numpy(float))["predicted"]
+        assert history[0].fit_rows == 4500 * factor and (predicted == unseen[LABEL]).mean() > 0.85
+        first_losses.append(history[0].train_loss)
+    assert first_losses == pytest.approx([first_losses[0]] * 3, rel=0.05)
+
+
 @pytest.mark.parametrize("tables", ["medium", "awkward"])
 def test_fine_tuning_equals_plain_adam_over_all_rows(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -62,6 +62,22 @@ def test_margins_approach_those_of_the_exact_svm(spark, smoothing, gap):
         assert (np.abs(margins[own] - exact) / np.maximum(np.abs(exact), 1)).max() < gap
 
 
+def test_as_many_landmarks_are_drawn_as_are_asked_for(spark, monkeypatch):
+    def stop_at_the_map(landmarks, *_):
+        raise InterruptedError(len(landmarks))
+
+    monkeypatch.setattr(KernelMap, "fit", stop_at_the_map)
+    rows = spark.range(6000).selectExpr("id", "id AS x", "id % 2 AS y")
+    with pytest.raises(InterruptedError, match="5000"):
+        SvmLearner(landmarks=5000).fit(TrainingSet(rows, Task("id", ("x",), "y", (0, 1))))
+
+
+def test_unsolved_machines_are_never_returned(spark):
+    data = TrainingSet(draw_accidents(spark.range(200).toDF("accident_id")), ACCIDENTS)
+    with pytest.raises(RuntimeError, match="3 machines are unsolved after 2 passes"):
+        SvmLearner(max_passes=2).fit(data)
+
+
 def test_rings_are_told_apart_across_many_blocks(spark, monkeypatch):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(900, 2))

@@ -14,14 +14,14 @@ from kerbside.domain import ACCIDENTS, FEATURES, LABEL, MEASURES, MODEL_NAMES, T
 from kerbside.functions.risk import rule_class
 from kerbside.jobs.evaluation import read_training_results
 from kerbside.jobs.training import train_and_compare, train_bundle
-from kerbside.jobs.tuning import cross_validate, search_forest
+from kerbside.jobs.tuning import cross_validate
 from kerbside.models import selection
 from kerbside.models.bundle import Bundle
+from kerbside.models.experiment import Experiment
 from kerbside.models.forest import Forest
 from kerbside.models.forest_learner import ForestLearner
 from kerbside.models.network_learner import NetworkLearner
 from kerbside.models.spark_ml import SparkMLLearner
-from kerbside.models.svm_learner import SvmLearner
 from kerbside.models.training_set import Folds, TrainingSet
 from kerbside.operators.features import vector_task
 from kerbside.operators.sampling import stratified_split
@@ -31,22 +31,22 @@ from kerbside.sources.tables import read_table
 from kerbside.sources.text_files import read_dataset_csv
 from kerbside.sources.versions import Versions
 from tests.made_up_tables import write_folder
-from tests.support import assert_same_rows, to_pandas
+from tests.support import QUICK, assert_same_rows, to_pandas, with_read_count
 
 PROBABILITIES = ["p_slight", "p_serious", "p_fatal"]
 
-# For tests of what a job does around its fits, where the quality of the models is beside the point.
-QUICK = {
-    "rf": ForestLearner(trees=8, max_depth=3),
-    "svm": SvmLearner(landmarks=16, calibrate=True, smoothing=1),
-    "nn": NetworkLearner(hidden=(8,), max_epochs=2),
-}
-
 
 def accuracy(rows: pd.DataFrame, by: str) -> pd.Series:
     return (rows.actual == rows.predicted).groupby(rows[by]).mean()
 
 
+@pytest.fixture
+def output(spark, tmp_path, monkeypatch):
+    """Where the training queries publish during the test."""
+    monkeypatch.setattr(training, "scratch_folder", lambda *_: str(tmp_path))
+    return Versions(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("query", "lowest_accuracy"),
     [
@@ -77,14 +77,16 @@ def test_forest_report_and_ranking(spark, medium):
     assert (ranks.road_type, ranks.alcohol_involved, ranks.speed_limit_kmh) == (1, 8, 9)
 
 
-def test_the_whole_job_publishes_one_complete_version(spark, medium, tmp_path):
+def test_the_whole_job_publishes_one_complete_version(spark, medium, output, monkeypatch):
+    saved, save = [], Bundle.save
+    monkeypatch.setattr(Bundle, "save", lambda *given: (saved.append(given[0]), save(*given)))
     accidents = read_table(spark, medium, "accidents")
-    run = train_and_compare(accidents, ACCIDENTS, str(tmp_path))
-    folder = Path(Versions(spark, str(tmp_path)).current())
+    comparison = training.train_and_compare(spark, medium)
+    folder = Path(output.current())
     usable = ACCIDENTS.usable(accidents).select(*FEATURES, LABEL)
     n = usable.count()
 
-    scores = to_pandas(run.comparison).set_index("model").loc[list(MODEL_NAMES.values())]
+    scores = to_pandas(comparison).set_index("model").loc[list(MODEL_NAMES.values())]
     assert scores[list(MEASURES)].stack().between(0.83, 0.92).all()
     assert set(scores.test_rows) == {-(-n // 5)}
     assert set(scores.train_rows + scores.test_rows) == {n}
@@ -92,17 +94,56 @@ def test_the_whole_job_publishes_one_complete_version(spark, medium, tmp_path):
     measures = json.loads((folder / "metrics.json").read_text())
     assert measures == scores[list(MEASURES)].to_dict("index")
     assert set(json.loads((folder / "classification_reports.json").read_text())) == set(measures)
-    stored = read_training_results(spark, str(tmp_path)).where("version = 1 AND report <> ''")
-    assert_same_rows(*(rows.select("model", *MEASURES) for rows in (stored, run.comparison)))
+    stored = read_training_results(spark, output.folder).where("version = 1 AND report <> ''")
+    assert_same_rows(*(rows.select("model", *MEASURES) for rows in (stored, comparison)))
     summary = json.loads((folder / "summary.json").read_text())
     assert (summary["rows"]["all"]["all"], summary["rows_left_out"]) == (n, accidents.count() - n)
     assert_same_rows(read_dataset_csv(spark, str(folder / "dataset")), usable)
     assert spark.read.parquet(str(folder / "charts")).count() == 9 + 27 + 9 + 9 + 6
     for key, loaded in Bundle.load(spark, str(folder)).models.items():
-        before, after = (model.transform(usable) for model in (run.bundle.models[key], loaded))
+        before, after = (model.transform(usable) for model in (saved[0].models[key], loaded))
         assert after.toArrow().equals(before.toArrow())
 
 
+def test_the_whole_job_reads_its_table_seven_times_for_all_its_fits(
+    spark, small, tmp_path, monkeypatch
+):
+    fits, fit_models = [], selection.fit_models
+
+    def note_and_fit(data, learners):
+        fits.extend(learners)
+        return fit_models(data, learners)
+
+    monkeypatch.setattr(selection, "fit_models", note_and_fit)
+    accidents = read_table(spark, small, "accidents")
+    watched, read = with_read_count(accidents)
+    train_and_compare(watched, ACCIDENTS, str(tmp_path), QUICK)
+    assert read.value == 7 * accidents.count()
+    assert sorted(fits) == sorted([*QUICK] * 6)
+
+
+def test_shared_passes_give_the_same_sets_as_separate_ones(spark, small):
+    accidents = read_table(spark, small, "accidents")
+    shared, split = Experiment(accidents, ACCIDENTS), stratified_split(accidents, ACCIDENTS)
+    train = TrainingSet(split.where("split = 'train'"), ACCIDENTS)
+    assert_same_rows(shared.train.cells_by_role, train.cells_by_role)
+    assert_same_rows(shared.train.cells_by_fold, train.cells_by_fold)
+    for of_all_rows, rows in ((True, accidents), (False, train.rows)):
+        cells = shared.folds(of_all_rows).cells.drop("split")
+        assert_same_rows(cells, Folds(rows, ACCIDENTS).cells)
+
+
+def test_all_folds_are_scored_in_one_scan_each_by_its_own_models(spark, small):
+    folds = Folds(read_table(spark, small, "accidents"), ACCIDENTS, 3)
+    learners = {"rf": QUICK["rf"], "linear": SparkMLLearner(LogisticRegression(maxIter=3))}
+    by_fold, (watched, read) = selection.fit_folds(folds, learners), with_read_count(folds.rows)
+    found = selection.out_of_fold(watched, ACCIDENTS, by_fold).toArrow()
+    assert read.value == folds.rows.count()
+    for fold, models in enumerate(by_fold):
+        expected = selection.classify(folds.rows.where(f"fold = {fold}"), ACCIDENTS, models)
+        assert_same_rows(found.filter(found["fold"].to_numpy() == fold), expected)
+
+
 def test_a_training_run_that_stops_leaves_the_last_one_in_place(spark, small, tmp_path):
     accidents, output = read_table(spark, small, "accidents"), str(tmp_path)
     forest, invalid = {"rf": QUICK["rf"]}, SparkMLLearner(LogisticRegression(labelCol="absent"))
@@ -121,15 +162,6 @@ def test_test_rows_do_not_reach_the_saved_models(spark, small, tmp_path):
         assert first.equals(second)
 
 
-@pytest.mark.parametrize("missing", ["rf", "svm", "nn"])
-def test_a_bundle_with_a_piece_missing_is_refused(spark, small, tmp_path, missing):
-    saved = Bundle.load(spark, small)
-    rest = {key: model for key, model in saved.models.items() if key != missing}
-    Bundle(saved.scaler, rest).save(spark, str(tmp_path))
-    with pytest.raises(FileNotFoundError, match="lack"):
-        Bundle.load(spark, str(tmp_path))
-
-
 def test_a_pyspark_ml_estimator_runs_beside_the_others_on_awkward_rows(spark, awkward, tmp_path):
     learners = QUICK | {"linear": SparkMLLearner(LogisticRegression(maxIter=5), scaled=True)}
     accidents = read_table(spark, awkward, "accidents").fillna({LABEL: 2})
@@ -217,10 +249,10 @@ def test_the_scaler_of_counted_rows_keeps_its_digits_far_from_zero(spark):
     assert data.scaler.spread == (pytest.approx(1.25**0.5), 1) and data.gamma == 1
 
 
-def test_cross_validation_predicts_every_row_once_per_model(spark, medium, tmp_path):
-    predictions = cross_validate(read_table(spark, medium, "accidents"), ACCIDENTS, str(tmp_path))
+def test_cross_validation_predicts_every_row_once_per_model(spark, medium, output):
+    predictions = training.cross_validate_models(spark, medium)
     folds = preparation.stratified_folds(spark, medium).withColumnRenamed(LABEL, "actual")
-    summary = {row.model: row for row in Versions(spark, str(tmp_path)).read("summary").collect()}
+    summary = {row.model: row for row in output.read("summary").collect()}
     for model in MODEL_NAMES:
         own = predictions.where(F.col("model") == model)
         assert_same_rows(own.select(folds.columns), folds)
@@ -238,15 +270,13 @@ def test_cross_validation_cannot_learn_random_labels(spark, tmp_path):
     assert accuracy(to_pandas(unseen), "model")["rf"] < 0.58
 
 
-def test_grid_search_tests_and_saves_the_best_setting_only(spark, medium, tmp_path):
-    accidents = read_table(spark, medium, "accidents")
-    grid = to_pandas(search_forest(accidents, ACCIDENTS, str(tmp_path)))
+def test_grid_search_tests_and_saves_the_best_setting_only(spark, medium, output):
+    grid = to_pandas(training.forest_grid_search(spark, medium))
     (chosen,) = grid[grid.chosen].itertuples()
     assert len(grid) == 4 and grid.cv_accuracy.min() > 0.8
     assert chosen.cv_accuracy == grid.cv_accuracy.max() and 0.83 < chosen.test_accuracy < 0.92
     assert (grid.test_accuracy.notna() == grid.chosen).all()
-    folder = Versions(spark, str(tmp_path)).current()
-    saved = Forest.load(spark, folder, FEATURES, ACCIDENTS.classes)
+    saved = Forest.load(spark, output.current(), FEATURES, ACCIDENTS.classes)
     assert (saved.trees.count, saved.trees.depth) == (chosen.trees, chosen.max_depth)
 
 
