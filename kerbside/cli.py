@@ -9,18 +9,25 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.domain import ACCIDENTS, CLASSES, SEED
-from kerbside.jobs import datasets, evaluation, preparation, register, serving, training, upkeep
-from kerbside.models.network import Network
-from kerbside.models.scaler import Scaler
-from kerbside.models.svm import Svm
+from kerbside.domain import ACCIDENTS, SEED
+from kerbside.jobs import (
+    datasets,
+    evaluation,
+    preparation,
+    promotion,
+    register,
+    serving,
+    training,
+    upkeep,
+)
+from kerbside.models.bundle import Bundle
 from kerbside.operators.synthesis import draw_accidents
-from kerbside.runtime import build_session
+from kerbside.runtime import build_session, prepare_session
 from kerbside.sources.tables import read_dictionary, read_table
 from kerbside.sources.versions import Versions
 from kerbside.streaming.arrivals import arriving_files
 from kerbside.streaming.running import StreamTarget
-from kerbside.streaming.scoring import answer_with_newest_bundle
+from kerbside.streaming.scoring import answer_with_newest_bundle, respond_to_files
 
 # What each option means. A command takes the options that its function has parameters for.
 _OPTIONS = {
@@ -82,20 +89,26 @@ def results(spark: SparkSession, models: str) -> DataFrame:
 
 
 def recalibrate(spark: SparkSession, tables: str, models: str, output: str) -> DataFrame:
-    """Fit the saved SVM's sigmoids anew on the register."""
-    saved = _newest(spark, models)
-    svm = Svm.load(spark, saved, Scaler.load(spark, saved), CLASSES)
-    return upkeep.refit_sigmoids(read_table(spark, tables, "accidents"), ACCIDENTS, svm, output)
+    """Fit the saved SVM's sigmoids anew on the register, and publish it with the other models."""
+    saved = Bundle.load(spark, _newest(spark, models)).models
+    accidents = read_table(spark, tables, "accidents")
+    return upkeep.refit_sigmoids(accidents, ACCIDENTS, saved["svm"], output, saved)
 
 
 def fine_tune(
     spark: SparkSession, tables: str, models: str, output: str, steps: int = 10
 ) -> DataFrame:
-    """Continue training the saved network on the register; run it again to resume."""
-    saved = _newest(spark, models)
-    network = Network.load(spark, saved, Scaler.load(spark, saved), CLASSES)
+    """Train the saved network further, and publish it with the others; run it again to resume."""
+    saved = Bundle.load(spark, _newest(spark, models)).models
+    accidents = read_table(spark, tables, "accidents")
+    return upkeep.fine_tune_network(accidents, ACCIDENTS, saved["nn"], output, steps, saved)
+
+
+def retrain(spark: SparkSession, tables: str, models: str, output: str, seed: int = SEED) -> None:
+    """Train anew on the register, and publish the new models only if they beat the saved ones."""
+    saved = Bundle.load(spark, _newest(spark, models))
     accidents = read_table(spark, tables, "accidents")
-    return upkeep.fine_tune_network(accidents, ACCIDENTS, network, output, steps)
+    promotion.retrain_and_promote(accidents, ACCIDENTS, saved, output, seed=seed)
 
 
 def divide_requests(
@@ -122,6 +135,19 @@ def respond(
 
 
 def score_stream(
+    spark: SparkSession,
+    files: str,
+    tables: str,
+    models: str,
+    output: str,
+    interval: str | None = None,
+) -> None:
+    """Answer files of JSON lines as they arrive, with the documents that callers receive."""
+    target = StreamTarget(output, interval)
+    respond_to_files(spark, files, _newest(spark, models), tables, target).query.awaitTermination()
+
+
+def follow_models(
     spark: SparkSession, files: str, models: str, output: str, interval: str | None = None
 ) -> None:
     """Answer Parquet files of requests as they arrive, with the newest published models."""
@@ -156,10 +182,12 @@ _COMMANDS = (
     results,
     recalibrate,
     fine_tune,
+    retrain,
     divide_requests,
     score,
     respond,
     score_stream,
+    follow_models,
     publish_evaluation,
     query,
 )
@@ -169,7 +197,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
-    result = options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
+    spark = prepare_session(SparkSession.getActiveSession() or build_session())
+    result = options.pop("command")(spark, **options)
     if result is not None:
         result.show(truncate=40)
 
@@ -195,4 +224,4 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
 
 def _newest(spark: SparkSession, models: str) -> str:
     """The current version of a training job's output, or the folder itself if it has none."""
-    return max(Versions(spark, models).complete(), default=models)
+    return next(Versions(spark, models).newest_first(), models)

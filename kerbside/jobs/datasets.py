@@ -2,14 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.domain import ACCIDENTS, FEATURES, LABEL, SEED
 from kerbside.operators.dataset_lines import parse_dataset_lines
-from kerbside.operators.features import class_shares
 from kerbside.operators.synthesis import DEFAULT_SHARES, Shares, draw_accidents
-from kerbside.runtime import cached, in_parallel
+from kerbside.runtime import cached
 from kerbside.sources import files
 from kerbside.sources.tables import FEATURE_CODES, write_tables
 from kerbside.sources.text_files import read_lines, write_dataset_csv
@@ -35,18 +34,15 @@ def generate_dataset(
     keyed = spark.range(ids) if isinstance(ids, int) else ids
     accidents = draw_accidents(keyed.select(keyed[0].alias(ACCIDENTS.key)), shares, seed)
     with Versions(spark, output).publish() as folder:
-        _, classes = in_parallel(
-            spark,
-            [
-                lambda: write_dataset_csv(accidents, f"{folder}/dataset"),
-                class_shares(accidents, ACCIDENTS).collect,
-            ],
-        )
+        tally = Observation()
+        counts = (F.count_if(F.col(LABEL) == code).alias(x) for code, x in ACCIDENTS.names.items())
+        write_dataset_csv(accidents.observe(tally, *counts), f"{folder}/dataset")
+        total = sum(tally.get.values())
         summary = {
-            "rows": sum(row.n_rows for row in classes),
+            "rows": total,
             "classes": {
-                ACCIDENTS.names[row.label]: {"rows": row.n_rows, "percent": row.percent}
-                for row in classes
+                name: {"rows": tally.get[name], "percent": 100 * tally.get[name] / max(1, total)}
+                for name in ACCIDENTS.class_names
             },
         }
         files.write_json(spark, f"{folder}/summary.json", summary)
@@ -64,11 +60,12 @@ def export_dataset(accidents: DataFrame, output: str) -> str:
 def load_dataset(spark: SparkSession, source: DataFrame | str, output: str) -> None:
     """Add the lines of a table, or of a folder of CSV files, to `accepted` or to `quarantine`.
 
-    Loads add up, and a line that an earlier load has seen is passed over.
+    Loads add up, and a line that an earlier load has seen is passed over. A file is known by its
+    path and its content, so one that has changed in any way is loaded whole, as a new file.
     """
     lines = read_lines(spark, source) if isinstance(source, str) else source
     versions = Versions(spark, output)
-    if versions.complete():
+    if not versions.is_empty():
         seen = read_load_outcomes(spark, output).select(_LINE_KEY)
         same_files = seen.join(lines.select("file_id").distinct(), "file_id", "left_semi")
         lines = lines.join(same_files, _LINE_KEY, "left_anti")
@@ -82,9 +79,8 @@ def load_dataset(spark: SparkSession, source: DataFrame | str, output: str) -> N
 
 def read_loaded(spark: SparkSession, output: str, table: str) -> DataFrame:
     """All that the finished loads have put into 'accepted' or into 'quarantine'."""
-    paths = [f"{version}/{table}" for version in Versions(spark, output).complete()]
     schema = f"file_id bigint, line_no bigint, {_LOADED_COLUMNS[table]}"
-    return spark.read.schema(schema).parquet(*paths)
+    return Versions(spark, output).read_all(table, schema)
 
 
 def read_load_outcomes(spark: SparkSession, output: str) -> DataFrame:

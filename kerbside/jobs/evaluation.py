@@ -16,13 +16,15 @@ from kerbside.operators.features import class_shares
 from kerbside.operators.prediction_log import judged
 from kerbside.operators.rows import count_rows
 from kerbside.runtime import checkpointed, in_parallel, local_frame, pinned
-from kerbside.sources.versions import Versions
+from kerbside.sources.keyed_table import KeyedTable
+from kerbside.sources.versions import Versions, version_number
 
 
 def publish_evaluation(log: DataFrame, output: str) -> None:
     """Write a `metrics` and a `reports` document for each run in a log of predictions.
 
-    They replace the documents published for those runs before; other runs keep theirs.
+    The documents are rows of a table that is keyed by run. They replace those published for the
+    same runs before; other runs keep theirs.
     """
     spark, by = log.sparkSession, ["run_id", "model"]
     cells = checkpointed(
@@ -32,21 +34,20 @@ def publish_evaluation(log: DataFrame, output: str) -> None:
     folds = metrics.fold_accuracy(cells.where("stage = 'cv'"), by, "n_rows")
     comparison = metrics.model_comparison(scores, folds, by)
     reports = metrics.classification_report(scores, by, ACCIDENTS.names)
-    tables = {
-        "metrics": documents.metrics_documents(comparison, ["run_id"]),
-        "reports": documents.report_documents(reports, ["run_id"]),
-    }
-    with Versions(spark, output).publish() as folder:
-        writes = [
-            partial(rows.write.partitionBy("run_id").text, f"{folder}/table={name}")
-            for name, rows in tables.items()
-        ]
-        in_parallel(spark, writes)
+    both = (
+        documents.metrics_documents(comparison, ["run_id"]).withColumn("kind", F.lit("metrics")),
+        documents.report_documents(reports, ["run_id"]).withColumn("kind", F.lit("reports")),
+    )
+    published = _published_documents(spark, output)
+    with published.versions.publish() as folder:
+        version = F.lit(version_number(folder))
+        published.write(folder, DataFrame.unionByName(*both).withColumn("version", version))
 
 
-def read_documents(spark: SparkSession, output: str, table: str) -> DataFrame:
+def read_documents(spark: SparkSession, output: str, kind: str) -> DataFrame:
     """Each run's current 'metrics' or 'reports' document."""
-    return Versions(spark, output).read_partitions(table, "document string, run_id bigint", "text")
+    current = _published_documents(spark, output).read()
+    return current.where(F.col("kind") == kind).select("document", "run_id")
 
 
 def read_published_metrics(spark: SparkSession, output: str) -> DataFrame:
@@ -59,7 +60,7 @@ def read_published_metrics(spark: SparkSession, output: str) -> DataFrame:
 
 def load_stored_results(run_documents: DataFrame, output: str) -> DataFrame:
     """The archived measures and reports per model. Publishes the `unreadable` documents."""
-    current = documents.current_documents(run_documents)
+    current = checkpointed(documents.current_documents(run_documents))
     with Versions(run_documents.sparkSession, output).publish() as folder:
         documents.unreadable_documents(current).write.parquet(f"{folder}/unreadable")
     return documents.stored_results(current)
@@ -114,3 +115,7 @@ def publish_charts(rows: DataFrame, task: Task, bundle: Bundle, output: str) ->
 def write_charts(charts: DataFrame, folder: str) -> None:
     """One table per chart, as `charts/chart=NAME`."""
     charts.write.partitionBy("chart").parquet(f"{folder}/charts")
+
+
+def _published_documents(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(Versions(spark, output), ["run_id", "kind"], ["version"])

@@ -1,18 +1,27 @@
-"""Keeping the register up to date with the reports that come in."""
+"""Keeping the register up to date with the reports that come in.
+
+The register is copied once, as its `base`. A merge then writes only what its own reports change,
+so its cost follows their number and not the size of the register.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.domain import FeatureSpec
 from kerbside.operators.reports import (
+    PRECEDENCE,
     apply_reports,
     as_register,
     recode_reports,
     sound_reports,
     unsound_reports,
+    without_needless_text,
 )
-from kerbside.runtime import cached
+from kerbside.operators.rows import latest_per_key
+from kerbside.runtime import cached, in_parallel
+from kerbside.sources.keyed_table import KeyedTable
 from kerbside.sources.tables import write_tables
 from kerbside.sources.versions import Versions
 
@@ -22,15 +31,40 @@ def merge_reports(
 ) -> DataFrame:
     """Apply worded reports to the copy of the register in `output`, and return the new register.
 
-    The first merge starts from `accidents`, and later ones from the last finished merge. Each
-    publishes `register` together with the `quarantine` of the reports it could not use, so a stop
-    leaves the previous register in place and running the merge again completes it.
+    The first merge starts from `accidents`, and later ones from the last finished merge. Changes
+    are published together with the reports that could not be used, so a stop leaves the previous
+    register in place and running the merge again completes it.
     """
-    versions = Versions(reports.sparkSession, output)
-    register = versions.read("register") if versions.complete() else as_register(accidents)
-    recoded = recode_reports(reports, dictionary)
-    with versions.publish() as folder, cached(sound_reports(recoded)) as sound:
-        write_tables(
-            folder, register=apply_reports(register, sound), quarantine=unsound_reports(recoded)
-        )
-    return versions.read("register")
+    spark = reports.sparkSession
+    base, merges = Versions(spark, f"{output}/base"), Versions(spark, output)
+    if base.is_empty():
+        with base.publish() as folder:
+            write_tables(folder, register=as_register(accidents))
+    reported, quarantine = _reported(merges), _quarantine(merges)
+    with (
+        merges.publish() as folder,
+        cached(without_needless_text(recode_reports(reports, dictionary))) as recoded,
+    ):
+        latest = latest_per_key(sound_reports(recoded), reported.key, reported.order)
+        writes = [(reported, latest), (quarantine, unsound_reports(recoded))]
+        in_parallel(spark, [partial(table.write, folder, rows) for table, rows in writes])
+    return read_register(spark, output)
+
+
+def read_register(spark: SparkSession, output: str) -> DataFrame:
+    """The register after all finished merges."""
+    base, merges = Versions(spark, f"{output}/base").read("register"), Versions(spark, output)
+    return base if merges.is_empty() else apply_reports(base, _reported(merges).read())
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Once each, the reports that any finished merge could not use."""
+    return _quarantine(Versions(spark, output)).read()
+
+
+def _reported(merges: Versions) -> KeyedTable:
+    return KeyedTable(merges, ["accident_id"], PRECEDENCE, prefix="register_")
+
+
+def _quarantine(merges: Versions) -> KeyedTable:
+    return KeyedTable(merges, ["report_id"], ["received_at"], prefix="quarantine_")

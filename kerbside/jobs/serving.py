@@ -85,14 +85,19 @@ def write_responses(
     spark: SparkSession, requests: DataFrame | str, models: str, lookups: str, output: str
 ) -> str:
     """Publish JSON lines of request_id, status and the nested response; returns their folder."""
-    parsed = parse_requests(_as_log(spark, requests))
-    responses = as_responses(_full_answers(parsed, Bundle.load(spark, models), lookups))
-    lines = responses.select(F.format_string(_RESPONSE_LINE, "request_id", "status", "response"))
+    lines = response_lines(_as_log(spark, requests), Bundle.load(spark, models), lookups)
     with Versions(spark, output).publish() as folder:
         lines.write.text(f"{folder}/responses")
     return f"{folder}/responses"
 
 
+def response_lines(requests: DataFrame, bundle: Bundle, lookups: str) -> DataFrame:
+    """One line of JSON per request id. `requests` may be a stream."""
+    responses = as_responses(_full_answers(parse_requests(requests), bundle, lookups))
+    line = F.format_string(_RESPONSE_LINE, "request_id", "status", "response")
+    return responses.select(line.alias("value"))
+
+
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """The lines of `write_responses`, with each response as JSON text."""
     return spark.read.json(path, "request_id bigint, status int, response string", mode="FAILFAST")

@@ -10,15 +10,18 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.runtime import REPEATED_JSON_KEYS
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the object in column `text` as a VARIANT, or null if it is none.
 
-    From then on, the session reads a repeated JSON key as its last value and not as an error.
+    A repeated key has its last value, which the session must have been prepared for.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(REPEATED_JSON_KEYS) != "true":
+        raise RuntimeError("call kerbside.runtime.prepare_session(spark) before parsing JSON")
     sealed = f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
     unsealed = rf"""
         CASE WHEN startswith(ltrim(' \t\r\n', {text}), '{{')

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.domain import CLASSES, FEATURES, SEED
 from kerbside.functions.numbers import top_class
 from kerbside.operators.metrics import confusion_matrix
+from kerbside.operators.ranks import with_running_totals
 from kerbside.operators.rows import by_feature, count_rows, without_copies
 from kerbside.runtime import ship_package
 
@@ -115,6 +116,36 @@ def calibration_bins(log: DataFrame, by: Sequence[str], bins: int = 10) -> DataF
     )
 
 
+def ranking_quality(log: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and class: exact area under the ROC curve, and average precision.
+
+    Entries are counted per distinct score. Both measures then follow from the positives and
+    negatives below each score, so no pairs are formed and no group is sorted in one task.
+    """
+    group = [*by, "severity_index"]
+    scores = (
+        once_each(log.where(HAS_ACTUAL).where(HAS_PROBABILITIES), "actual", "probabilities")
+        .selectExpr(*by, "actual", "posexplode(probabilities) AS (severity_index, score)")
+        .groupBy(*group, "score")
+        .agg(
+            F.expr("count_if(actual = severity_index) AS yes"),
+            F.expr("count_if(actual <> severity_index) AS no"),
+        )
+    )
+    precision = "(yes_total - yes_before) / (yes_total - yes_before + no_total - no_before)"
+    pairs_won, pairs = "sum(yes * (no_before + no / 2))", "double(sum(yes)) * sum(no)"
+    return (
+        with_running_totals(scores, group, "score", ["yes", "no"])
+        .groupBy(*group)
+        .agg(
+            F.expr("sum(yes) AS positives"),
+            F.expr("sum(no) AS negatives"),
+            F.expr(f"try_divide({pairs_won}, {pairs}) AS roc_auc"),
+            F.expr(f"try_divide(sum(yes * ({precision})), sum(yes)) AS average_precision"),
+        )
+    )
+
+
 def sketch_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, percentiles: Sequence[int]
 ) -> DataFrame:

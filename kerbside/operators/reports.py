@@ -48,6 +48,12 @@ def unsound_reports(recoded: DataFrame) -> DataFrame:
     )
 
 
+def without_needless_text(recoded: DataFrame) -> DataFrame:
+    """Empty those columns of the sound reports that only `unsound_reports` would use."""
+    needless = set(recoded.columns) - {*REGISTER_COLUMNS, "unmatched"}
+    return recoded.withColumns({name: F.when(~F.expr(_IS_SOUND), F.col(name)) for name in needless})
+
+
 def as_register(accidents: DataFrame) -> DataFrame:
     """Accidents that no report has touched yet, with the columns that record the last report."""
     return accidents.selectExpr(
@@ -55,14 +61,7 @@ def as_register(accidents: DataFrame) -> DataFrame:
     ).select(*REGISTER_COLUMNS)
 
 
-def apply_reports(register: DataFrame, sound: DataFrame) -> DataFrame:
-    """The register with each reported accident replaced or added by its latest report.
-
-    Reports applied earlier compete with the new ones, so the order of merges does not matter.
-    The bulk of the register, which no report has touched, only passes through an anti-join.
-    """
-    reported = register.where("report_id IS NOT NULL").unionByName(sound)
-    untouched = register.where("report_id IS NULL").join(
-        sound.select("accident_id").distinct(), "accident_id", "left_anti"
-    )
-    return untouched.unionByName(latest_per_key(reported, ["accident_id"], PRECEDENCE))
+def apply_reports(register: DataFrame, latest: DataFrame) -> DataFrame:
+    """The register with each accident replaced or added that has a row in `latest`."""
+    untouched = register.join(latest.select("accident_id"), "accident_id", "left_anti")
+    return untouched.unionByName(latest)

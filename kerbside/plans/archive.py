@@ -8,7 +8,7 @@ from kerbside.functions.numbers import percent_text
 from kerbside.jobs.evaluation import load_stored_results
 from kerbside.operators import documents
 from kerbside.operators.metrics import percent_series
-from kerbside.runtime import scratch_folder
+from kerbside.runtime import prepare_session, scratch_folder
 from kerbside.sources.tables import read_table
 
 _ARCHIVE_MODEL = ("archive_id", "model")
@@ -16,8 +16,7 @@ _ARCHIVE_MODEL = ("archive_id", "model")
 
 def stored_metrics_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored measures and text report of every archived run and model, side by side."""
-    archive = read_table(spark, sf_dir, "run_documents")
-    return load_stored_results(archive, scratch_folder(spark, "archive"))
+    return load_stored_results(_archive(spark, sf_dir), scratch_folder(spark, "archive"))
 
 
 def metric_series(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,8 +35,7 @@ def metrics_display_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stored_results_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each archived run's two result files in one JSON document, as callers ask for them."""
-    archive = read_table(spark, sf_dir, "run_documents")
-    return documents.combined_documents(documents.current_documents(archive))
+    return documents.combined_documents(documents.current_documents(_archive(spark, sf_dir)))
 
 
 def stored_report_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,6 +43,10 @@ def stored_report_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return documents.report_rows(_entries(spark, sf_dir, documents.REPORTS_FILE), _ARCHIVE_MODEL)
 
 
+def _archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(prepare_session(spark), sf_dir, "run_documents")
+
+
 def _entries(spark: SparkSession, sf_dir: str, file_name: str) -> DataFrame:
-    archive = read_table(spark, sf_dir, "run_documents")
-    return documents.model_entries(documents.current_documents(archive, [file_name]))
+    current = documents.current_documents(_archive(spark, sf_dir), [file_name])
+    return documents.model_entries(current)

@@ -83,6 +83,11 @@ def probability_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
     return prediction_log.calibration_bins(_log(spark, sf_dir).where("stage = 'test'"), ["model"])
 
 
+def class_ranking_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well each run's models tell each class from the rest, whatever the alert level."""
+    return prediction_log.ranking_quality(_log(spark, sf_dir).where("stage = 'test'"), _RUN_MODEL)
+
+
 def fatal_probability_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spread of the probability of Fatal per model and true class, to choose alert levels."""
     log = _log(spark, sf_dir).where(HAS_ACTUAL).where(HAS_PROBABILITIES)

@@ -92,3 +92,22 @@ FROM (SELECT model, actual, unnest([0, 1, 2]) AS severity_index, unnest(probabil
       FROM {WITH_PROBABILITIES} WHERE stage = 'test' AND actual IN (0, 1, 2))
 GROUP BY ALL
 """
+
+CLASS_RANKING_QUALITY = f"""
+WITH scored AS (
+    SELECT run_id, model, actual, unnest([0, 1, 2]) AS severity_index, unnest(probabilities) AS p
+    FROM {WITH_PROBABILITIES} WHERE stage = 'test' AND actual IN (0, 1, 2)),
+ranked AS (
+    SELECT run_id, model, severity_index, actual = severity_index AS is_positive,
+           (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank,
+           avg((actual = severity_index)::INT) OVER falling AS precision
+    FROM scored
+    WINDOW rising AS (PARTITION BY run_id, model, severity_index ORDER BY p),
+           falling AS (PARTITION BY run_id, model, severity_index ORDER BY p DESC))
+SELECT run_id, model, severity_index, count(*) FILTER (is_positive) AS positives,
+       count(*) FILTER (NOT is_positive) AS negatives,
+       (sum(mid_rank) FILTER (is_positive) - positives * (positives + 1) / 2)
+           / nullif(positives * negatives, 0) AS roc_auc,
+       avg(precision) FILTER (is_positive) AS average_precision
+FROM ranked GROUP BY run_id, model, severity_index
+"""

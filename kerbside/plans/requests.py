@@ -6,7 +6,7 @@ from kerbside.domain import ACCIDENTS, FEATURES
 from kerbside.jobs.serving import divide_requests, read_divided
 from kerbside.operators import requests
 from kerbside.operators.codes import features_outside_domain
-from kerbside.runtime import scratch_folder
+from kerbside.runtime import prepare_session, scratch_folder
 from kerbside.sources.tables import read_dictionary, read_table
 
 
@@ -49,4 +49,4 @@ def request_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "score_requests")
+    return read_table(prepare_session(spark), sf_dir, "score_requests")

@@ -13,6 +13,7 @@ from kerbside.jobs.upkeep import fine_tune_network, refit_sigmoids
 from kerbside.models.bundle import Bundle
 from kerbside.models.forest import Forest
 from kerbside.models.network import Network
+from kerbside.models.permutation import permutation_importances
 from kerbside.models.scaler import Scaler
 from kerbside.models.selection import count_predictions
 from kerbside.models.svm import Svm
@@ -79,11 +80,17 @@ def saved_forest_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return importance_ranking(spark, importances).drop("feature_no")
 
 
+def permutation_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much accuracy each saved model loses when one feature is shuffled among the accidents."""
+    accidents, bundle = read_table(spark, sf_dir, "accidents"), Bundle.from_tables(spark, sf_dir)
+    return permutation_importances(accidents, ACCIDENTS, bundle.models)
+
+
 def saved_models_monthly_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each saved model's accuracy, F1 and recall of Fatal by month, to see when to retrain."""
     month = F.trunc(F.to_date("occurred_at"), "month")
     accidents = read_table(spark, sf_dir, "accidents").withColumn("month_start", month)
-    models = Bundle.load(spark, sf_dir).models
+    models = Bundle.from_tables(spark, sf_dir).models
     cells = count_predictions(accidents, ACCIDENTS, models, ["month_start"])
     by = ["model", "month_start"]
     fatal_recall = F.expr(f"max(if(label = {FATAL}, recall, NULL)) AS fatal_recall")
@@ -93,7 +100,7 @@ def saved_models_monthly_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def chart_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numbers behind the five result charts, for the saved models on the register."""
-    accidents, bundle = read_table(spark, sf_dir, "accidents"), Bundle.load(spark, sf_dir)
+    accidents, bundle = read_table(spark, sf_dir, "accidents"), Bundle.from_tables(spark, sf_dir)
     return publish_charts(accidents, ACCIDENTS, bundle, scratch_folder(spark, "charts"))
 
 

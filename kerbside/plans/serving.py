@@ -11,7 +11,7 @@ from kerbside.models.bundle import Bundle
 from kerbside.models.inference import classes_by_model
 from kerbside.operators.requests import parse_requests, valid_requests
 from kerbside.operators.rows import count_rows
-from kerbside.runtime import scratch_folder
+from kerbside.runtime import prepare_session, scratch_folder
 from kerbside.sources.tables import read_table
 
 
@@ -45,7 +45,7 @@ def response_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def shadow_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests per model asked for and class from each saved model: how much the choice matters."""
-    models = Bundle.load(spark, sf_dir).models
+    models = Bundle.from_tables(spark, sf_dir).models
     scenarios = count_rows(valid_requests(_log(spark, sf_dir)), ["model", *FEATURES])
     classes = (F.expr(f"classes[{at}] AS {key}_class") for at, key in enumerate(models))
     return (
@@ -70,4 +70,4 @@ def train_then_serve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "score_requests")
+    return read_table(prepare_session(spark), sf_dir, "score_requests")

@@ -11,6 +11,7 @@ from kerbside.models.bundle import Bundle
 from kerbside.models.forest import Forest
 from kerbside.operators.reports import CODED
 from kerbside.plans.training import BACKTEST_START
+from kerbside.runtime import prepare_session
 from kerbside.sources import files
 from kerbside.sources.tables import read_dictionary, read_dimension, read_table
 from kerbside.streaming import monitors, scoring
@@ -20,20 +21,22 @@ from kerbside.streaming.register import upsert_reports
 
 def request_scoring_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request answered once by the saved models, as it arrives."""
-    requests, target = replay(spark, sf_dir, "score_requests")
+    requests, target = replay(prepare_session(spark), sf_dir, "score_requests")
     classes = read_dimension(spark, sf_dir, "severity_classes")
-    return scoring.answer_requests(requests, Bundle.load(spark, sf_dir), classes, target).result()
+    bundle = Bundle.from_tables(spark, sf_dir)
+    return scoring.answer_requests(requests, bundle, classes, target).result()
 
 
 def stream_request_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly counts of valid requests per model, and of failed ones per error."""
-    return monitors.request_outcomes(*replay(spark, sf_dir, "score_requests")).result()
+    requests, target = replay(prepare_session(spark), sf_dir, "score_requests")
+    return monitors.request_outcomes(requests, target).result()
 
 
 def stream_severity_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mix of classes that each model predicts, over sliding one-day windows."""
-    requests, target = replay(spark, sf_dir, "score_requests")
-    return monitors.severity_windows(requests, Bundle.load(spark, sf_dir), target).result()
+    requests, target = replay(prepare_session(spark), sf_dir, "score_requests")
+    return monitors.severity_windows(requests, Bundle.from_tables(spark, sf_dir), target).result()
 
 
 def stream_run_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,7 +80,7 @@ def stream_scoring_model_swap(spark: SparkSession, sf_dir: str) -> DataFrame:
     earlier = accidents.where(f"occurred_at < TIMESTAMP_NTZ '{BACKTEST_START}'")
     train_bundle(earlier, ACCIDENTS, bundles.folder)
     files.make_folder(spark, arrivals)
-    requests = arriving_files(spark, arrivals, "score_requests")
+    requests = arriving_files(prepare_session(spark), arrivals, "score_requests")
     stream = scoring.answer_with_newest_bundle(requests, bundles, target)
     try:
         log.where(half == 0).write.mode("append").parquet(arrivals)

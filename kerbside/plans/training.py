@@ -1,23 +1,29 @@
 """Training the three models on the register, and finding out how good they are."""
 
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.domain import ACCIDENTS, CLASSES, LABEL
+from kerbside.domain import ACCIDENTS, CLASSES, LABEL, Task
 from kerbside.functions.numbers import probability_columns
-from kerbside.jobs import training, tuning
+from kerbside.jobs import promotion, training, tuning
 from kerbside.models import selection
+from kerbside.models.bundle import Bundle
 from kerbside.models.forest_learner import ForestLearner
+from kerbside.models.inference import classes_by_model
 from kerbside.models.network_learner import NetworkLearner
 from kerbside.models.svm_learner import SvmLearner
 from kerbside.models.training_set import TrainingSet
 from kerbside.operators.charts import importance_ranking
+from kerbside.operators.codes import source_severity_of_class
 from kerbside.operators.features import vector_task
 from kerbside.operators.metrics import CLASS_MEASURES, class_scores
 from kerbside.operators.sampling import IS_TEST, IS_TRAIN, stratified_split
-from kerbside.runtime import scratch_folder
+from kerbside.plans import register
+from kerbside.runtime import checkpointed, in_parallel, scratch_folder
 from kerbside.sources.tables import read_dimension, read_table
 
 BACKTEST_START = date(2024, 1, 1)
@@ -103,15 +109,80 @@ def train_and_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def embeddings_train_and_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same job on a table of labelled vectors; returns every model's class for every row."""
-    embeddings = read_table(spark, sf_dir, "embeddings")
-    rows, task = vector_task(embeddings, "vec_id", "embedding", "label", EMBEDDING_WIDTH)
+    rows, task = _embeddings(spark, sf_dir)
     learners = selection.for_classes_only(selection.LEARNERS)
     output = scratch_folder(spark, "training")
-    run = training.train_and_compare(rows, task, output, learners, folds=None)
+    run = training.train_and_compare(rows, task, output, learners, folds=None, export_rows=False)
     classified = selection.classify(run.split, task, run.bundle.models)
     return classified.select("model", "vec_id", "split", "actual", "predicted")
 
 
+def bundle_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two unlike bundles' classes for every row, before saving and after loading from the folder.
+
+    The accident models learn the source's own severity codes, and the others the vectors' labels.
+    """
+    coded = read_table(spark, sf_dir, "accidents").withColumn(
+        LABEL, source_severity_of_class(F.col(LABEL))
+    )
+    by_source_code = replace(ACCIDENTS, classes=(1, 2, 3), class_names=ACCIDENTS.class_names[::-1])
+    for_vectors = selection.for_classes_only(selection.LEARNERS)
+    trips = [
+        partial(_round_trip, "accidents", coded, by_source_code, selection.LEARNERS),
+        partial(_round_trip, "embeddings", *_embeddings(spark, sf_dir), for_vectors),
+    ]
+    return DataFrame.unionByName(*in_parallel(spark, trips))
+
+
+def retrain_and_promote(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each accident of the corrected register as the saved, new and then served models class it."""
+    merged, saved = register.report_merge(spark, sf_dir), Bundle.from_tables(spark, sf_dir)
+    rows, output = checkpointed(merged.select(*ACCIDENTS.columns)), scratch_folder(spark, "bundles")
+    outcome = promotion.retrain_and_promote(rows, ACCIDENTS, saved, output)
+    served = Bundle.load(spark, outcome.folder)
+    classified = _side_by_side(
+        outcome.split, saved_class=saved, new_class=outcome.challenger, served_class=served
+    )
+    return classified.selectExpr(
+        *("model", "accident_id", "split", f"{LABEL} AS actual", "saved_class", "new_class"),
+        *(f"{outcome.promoted} AS promoted", "served_class"),
+    )
+
+
+def _embeddings(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Task]:
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return vector_task(embeddings, "vec_id", "embedding", "label", EMBEDDING_WIDTH)
+
+
+def _round_trip(name: str, rows: DataFrame, task: Task, learners: selection.Learners) -> DataFrame:
+    spark, train = rows.sparkSession, stratified_split(rows, task).where(IS_TRAIN)
+    fitted = training.fit_bundle(TrainingSet(train, task), learners)
+    folder = scratch_folder(spark, "bundle")
+    fitted.save(spark, folder)
+    loaded = Bundle.load(spark, folder)
+    return _side_by_side(task.complete(rows), predicted_before=fitted, predicted=loaded).select(
+        F.lit(name).alias("bundle"),
+        "model",
+        F.col(task.key).alias("row_id"),
+        F.lit(len(loaded.scaler.features)).alias("n_features"),
+        F.lit(",".join(map(str, loaded.classes))).alias("classes"),
+        "predicted_before",
+        "predicted",
+    )
+
+
+def _side_by_side(rows: DataFrame, **bundles: Bundle) -> DataFrame:
+    """Each row once per `model` key, with the class from each bundle's model of that key."""
+    keys = list(selection.LEARNERS)
+    models = [bundle.models[key] for key in keys for bundle in bundles.values()]
+    own = (f"classes[number * {len(bundles)} + {at}] AS {name}" for at, name in enumerate(bundles))
+    return (
+        rows.withColumn("classes", classes_by_model(models))
+        .select("*", F.posexplode(F.lit(keys)).alias("number", "model"))
+        .selectExpr(*rows.columns, "model", *own)
+    )
+
+
 def _split(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, TrainingSet]:
     split = stratified_split(read_table(spark, sf_dir, "accidents"), ACCIDENTS)
     return split, TrainingSet(split.where(IS_TRAIN), ACCIDENTS)

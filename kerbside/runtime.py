@@ -28,14 +28,25 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 _setup_lock, _settings_lock = threading.RLock(), threading.RLock()
 _contexts_with_package = weakref.WeakSet()
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults. Any other classic session works as well."""
+    """A prepared session with the library's defaults."""
     builder = SparkSession.builder.appName("kerbside")
-    return builder.config(map=_SETTINGS | (settings or {})).getOrCreate()
+    return prepare_session(builder.config(map=_SETTINGS | (settings or {})).getOrCreate())
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Set up any other classic session, so that it reads a repeated JSON key as its last value.
+
+    The operators that parse JSON need this. The command line and the ready-made queries do it.
+    """
+    spark.conf.set(REPEATED_JSON_KEYS, "true")
+    return spark
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""A Parquet table that a stream updates by key."""
+"""A Parquet table that batches of rows update by key."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from kerbside.operators.rows import latest_per_key
+from kerbside.sources import files
 from kerbside.sources.versions import Versions
 
 
@@ -15,22 +16,29 @@ class KeyedTable:
 
     A batch writes only its own rows, as a new version of `changes`, so its cost does not grow with
     the table and a replayed batch changes nothing. After `max_changes` of those, the next batch
-    folds them into a `snapshot`, which bounds what a reader has to merge.
+    folds them into a `snapshot`, which bounds what a reader has to merge. Several tables can share
+    the same versions, and so change together, if each has a `prefix` for its folders.
     """
 
     versions: Versions
     key: Sequence[str]
     order: Sequence[str]
     max_changes: int = 32
+    prefix: str = ""
 
     def upsert(self, rows: DataFrame) -> None:
-        live = self._live_folders()
         with self.versions.publish() as folder:
-            if len(live) < self.max_changes:
-                rows.write.parquet(f"{folder}/changes")
-            else:
-                merged = rows.sparkSession.read.parquet(*live).unionByName(rows)
-                latest_per_key(merged, self.key, self.order).write.parquet(f"{folder}/snapshot")
+            self.write(folder, rows)
+
+    def write(self, folder: str, rows: DataFrame) -> None:
+        """Upsert as part of the version that is being published in `folder`."""
+        live = self._live_folders()
+        if len(live) < self.max_changes:
+            rows.write.parquet(f"{folder}/{self.prefix}changes")
+        else:
+            merged = rows.sparkSession.read.parquet(*live).unionByName(rows)
+            snapshot = latest_per_key(merged, self.key, self.order)
+            snapshot.write.parquet(f"{folder}/{self.prefix}snapshot")
 
     def read(self) -> DataFrame:
         live = self._live_folders()
@@ -40,6 +48,9 @@ class KeyedTable:
 
     def _live_folders(self) -> list[str]:
         """The newest snapshot, if there is one, and the changes since."""
-        base = max(self.versions.complete(holding="snapshot"), default="")
-        changes = [f"{version}/changes" for version in self.versions.complete() if version > base]
-        return [f"{base}/snapshot", *changes] if base else changes
+        live = []
+        for version in self.versions.newest_first():
+            if files.exists(self.versions.spark, f"{version}/{self.prefix}snapshot"):
+                return [*live, f"{version}/{self.prefix}snapshot"]
+            live.append(f"{version}/{self.prefix}changes")
+        return live

@@ -1,6 +1,6 @@
 """Line-based files: the ten-column CSV data set, and scoring requests as JSON lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.domain import ACCIDENTS, FEATURES, LABEL, Task
@@ -12,6 +12,11 @@ CSV_HEADER = (
     "Number_of_Vehicles,Alcohol_Involved,Seatbelt_Worn,Road_Surface,Accident_Severity"
 )
 
+# The most that a stream takes on in one batch, unless a single file is larger.
+MAX_BATCH_BYTES = 64 << 30
+
+_MODIFIED_AT = "cast(_metadata.file_modification_time AS timestamp_ntz)"
+
 
 def write_dataset_csv(rows: DataFrame, path: str, task: Task = ACCIDENTS) -> None:
     """Write features and label without the key. Every file starts with a header."""
@@ -25,23 +30,32 @@ def read_dataset_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as (file_id, line_no, line, file_path, modified_at); the id hashes the path.
+    """Text files as (file_id, line_no, line, file_path, modified_at).
 
-    Lines are numbered within each split of a file and shifted by the sizes of the splits before
-    it, so that no task has to hold a whole file, however large.
+    The id hashes the file's path and content: the sum of its lines' hashes, each times its number.
+    Lines are numbered and summed within each split of a file, and shifted by the sizes of the
+    splits before it, so that no task has to hold a whole file, however large.
     """
-    split = ["file_id", "split_start"]
+    split = ["file_path", "split_start"]
     lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_path",
         "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
+        "monotonically_increasing_id() % (1L << 33) AS position",
         "value AS line",
-        "_metadata.file_path",
-        "cast(_metadata.file_modification_time AS timestamp_ntz) AS modified_at",
+        f"{_MODIFIED_AT} AS modified_at",
     )
-    lines_so_far = F.sum("count").over(Window.partitionBy("file_id").orderBy("split_start"))
-    skip = (lines_so_far - F.col("count")).alias("skip")
-    offsets = lines.groupBy(split).count().select(*split, skip)
+    line_hash = "cast(xxhash64(line) >> 8 AS decimal(17))"
+    sums = lines.groupBy(split).agg(
+        F.expr("count(*) AS size"),
+        F.expr("min(position) AS first"),
+        F.expr(f"sum({line_hash}) AS plain"),
+        F.expr(f"sum({line_hash} * position) AS weighted"),
+    )
+    file = Window.partitionBy("file_path")
+    content = F.expr("sum(weighted + plain * (skip + 1 - first))").over(file)
+    offsets = sums.withColumn(
+        "skip", F.sum("size").over(file.orderBy("split_start")) - F.col("size")
+    ).select(*split, "skip", F.xxhash64("file_path", content).alias("file_id"))
     within_split = F.row_number().over(Window.partitionBy(split).orderBy("position"))
     return lines.join(offsets, split).select(
         "file_id",
@@ -53,20 +67,50 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Files with one JSON request per line, in the shape of the request log.
+    """Files with one JSON request per line, in the shape of the request log; see `as_request_log`.
+
+    A line without an id is known by its file and place. Of several lines with the same id the
+    first counts: that of the oldest file, then by path, then by line number.
+    """
+    lines = read_lines(spark, path)
+    requests = as_request_log(lines, F.xxhash64("file_id", "line_no"), "file_path", "line_no")
+    arrival = F.struct("received_at", "file_path", "line_no")
+    first = F.min_by(F.struct("caller_id", "sent_at", "received_at", "body"), arrival)
+    return requests.groupBy("request_id").agg(first.alias("first")).select("request_id", "first.*")
+
+
+def stream_request_lines(
+    spark: SparkSession, path: str, bytes_per_batch: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The same files as a stream, while they arrive.
+
+    A line without an id is known by its file and text, so equal ones in a file are one request.
+    """
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch)
+    lines = reader.text(path, lineSep="\n").selectExpr(
+        "value AS line", "_metadata.file_path", f"{_MODIFIED_AT} AS modified_at"
+    )
+    return as_request_log(lines, F.xxhash64("file_path", "line"))
+
+
+def as_request_log(lines: DataFrame, fallback_id: Column, *keep: str) -> DataFrame:
+    """JSON lines as rows of the request log, received when their file was written.
 
-    A request is known by its own `request_id` key if it has one, and else by a hash of its place.
-    It counts as received when its file was written. Blank lines are no requests.
+    A line is a request, or an envelope that holds the request or its text as `body`. Either may
+    have a `request_id`. Blank lines are no requests.
     """
+    # Only a line that mentions a body and has none is parsed a second time.
+    is_empty_envelope = """
+        contains(line, '"body"') AND array_contains(json_object_keys(line), 'body')"""
     return (
-        read_lines(spark, path)
-        .where(F.col("line").rlike(r"\S"))
-        .selectExpr(
-            """coalesce(try_cast(get_json_object(line, '$.request_id') AS bigint),
-                        xxhash64(file_id, line_no)) AS request_id""",
-            "cast(NULL AS bigint) AS caller_id",
-            "cast(NULL AS timestamp_ntz) AS sent_at",
-            "modified_at AS received_at",
-            "line AS body",
+        lines.where(F.col("line").rlike(r"\S"))
+        .select("*", F.json_tuple("line", "request_id", "body").alias("own_id", "enclosed"))
+        .select(
+            F.coalesce(F.col("own_id").try_cast("bigint"), fallback_id).alias("request_id"),
+            F.expr("cast(NULL AS bigint) AS caller_id"),
+            F.expr("cast(NULL AS timestamp_ntz) AS sent_at"),
+            F.expr("modified_at AS received_at"),
+            F.expr(f"coalesce(enclosed, if({is_empty_envelope}, NULL, line)) AS body"),
+            *keep,
         )
     )

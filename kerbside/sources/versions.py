@@ -5,33 +5,43 @@ nothing to read, and it cannot replace several tables together. Here each run wr
 `version=N` folder and marks it complete as its last act; readers take the newest marked one.
 Nothing is ever removed, so readers and streams that still hold an older version are safe. An
 output folder has one writer at a time.
+
+Versions are numbered without gaps. So the folder is listed only when an object first needs its
+newest version; from then on, publishing and reading cost the same however many there are.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.runtime import local_frame
 from kerbside.sources import files
 
 _COMPLETE = "_COMPLETE"
+# Names the earlier versions that were begun and never finished, if there are any.
+_ABANDONED = "_ABANDONED.json"
 
 
-@dataclass(frozen=True)
+@dataclass
 class Versions:
     """The versions of one job's output."""
 
     spark: SparkSession
     folder: str
+    _last_seen: int = field(default=0, init=False, repr=False, compare=False)
 
     @contextmanager
     def publish(self) -> Iterator[str]:
         """Yield a new folder, which becomes the current version if the block ends normally."""
-        begun = files.glob(self.spark, self.folder, "version=*")
-        path = f"{self.folder}/version={version_number(begun[-1]) + 1 if begun else 1:09d}"
+        number = self._newest_begun() + 1
+        previous, path = next(self.newest_first(), None), self._path(number)
         files.make_folder(self.spark, path)
+        since = version_number(previous) + 1 if previous else 1
+        if abandoned := [*self._abandoned_before(previous), *range(since, number)]:
+            files.write_json(self.spark, f"{path}/{_ABANDONED}", {"versions": abandoned})
         yield path
         files.write_bytes(self.spark, f"{path}/{_COMPLETE}", b"")
 
@@ -44,15 +54,33 @@ class Versions:
 
     def current(self) -> str:
         """The folder of the newest finished version."""
-        versions = self.complete()
-        if not versions:
+        newest = next(self.newest_first(), None)
+        if newest is None:
             raise FileNotFoundError(f"nothing has been published in {self.folder}")
-        return versions[-1]
+        return newest
+
+    def newest_first(self) -> Iterator[str]:
+        """The folders of the finished versions, each looked for only when it is asked for."""
+        paths = map(self._path, range(self._newest_begun(), 0, -1))
+        return (path for path in paths if files.exists(self.spark, f"{path}/{_COMPLETE}"))
+
+    def is_empty(self) -> bool:
+        return not any(self.newest_first())
 
     def read(self, table: str) -> DataFrame:
         """A Parquet table of the current version."""
         return self.spark.read.parquet(f"{self.current()}/{table}")
 
+    def read_all(self, table: str, schema: str) -> DataFrame:
+        """A Parquet table that every finished version adds to."""
+        newest = next(self.newest_first(), None)
+        if newest is None:
+            return local_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(f"{schema}, version int").option("basePath", self.folder)
+        rows, number = reader.parquet(f"{self.folder}/version=*/{table}"), F.col("version")
+        finished = (number <= version_number(newest)) & ~number.isin(self._abandoned_before(newest))
+        return rows.where(finished).drop("version")
+
     def read_partitions(self, table: str, schema: str, file_format: str = "parquet") -> DataFrame:
         """A table that is replaced one partition at a time, such as a day or a run.
 
@@ -77,6 +105,24 @@ class Versions:
         rows = self.spark.read.load(paths, file_format, schema, basePath=self.folder)
         return rows.drop("version", "table")
 
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/version={number:09d}"
+
+    def _newest_begun(self) -> int:
+        number = self._last_seen
+        if not files.exists(self.spark, self._path(number)):
+            begun = files.glob(self.spark, self.folder, "version=*")
+            number = version_number(begun[-1]) if begun else 0
+        while files.exists(self.spark, self._path(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
+    def _abandoned_before(self, version: str | None) -> list[int]:
+        if version is None or not files.exists(self.spark, f"{version}/{_ABANDONED}"):
+            return []
+        return files.read_json(self.spark, f"{version}/{_ABANDONED}")["versions"]
+
     def _holding(self, entry: str) -> set[str]:
         paths = files.glob(self.spark, self.folder, f"version=*/{entry}")
         return {path.partition("/")[0] for path in paths}

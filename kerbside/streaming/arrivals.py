@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.runtime import scratch_folder
 from kerbside.sources import files
 from kerbside.sources.tables import SCHEMAS, read_table, table_path
+from kerbside.sources.text_files import MAX_BATCH_BYTES
 from kerbside.streaming.running import StreamTarget
 
 # The stored bytes of a table that one partition of a stream's state stands for.
@@ -17,11 +18,14 @@ _MAX_PARTITION_BYTES = 1 << 30
 def arriving_files(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in `path`, as a stream with the declared schema of `table`."""
+    """The Parquet files that land in `path`, as a stream with the declared schema of `table`.
+
+    A batch is bounded by `files_per_batch` if that is given, and else by `MAX_BATCH_BYTES`.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 
 
 def scratch_target(spark: SparkSession, folder: str, table: str) -> StreamTarget:
@@ -38,10 +42,13 @@ def replay(
     """A whole stored table as a stream of several batches, and a `scratch_target` for it.
 
     A table of many files is streamed where it lies. One of too few is first dealt into more.
+    There are more than `batches` batches if they would exceed `MAX_BATCH_BYTES`.
     """
     path, rows = table_path(folder, table), read_table(spark, folder, table)
     target, n_files = scratch_target(spark, folder, table), len(rows.inputFiles())
     if n_files < batches:
         path, n_files = f"{target.folder}/arrivals", batches * target.state_partitions
         rows.repartition(n_files).write.parquet(path)
-    return arriving_files(spark, path, table, math.ceil(n_files / batches)), target
+    fits = files.size_of(spark, path) <= batches * MAX_BATCH_BYTES
+    files_per_batch = math.ceil(n_files / batches) if fits else None
+    return arriving_files(spark, path, table, files_per_batch), target

@@ -8,7 +8,7 @@ from kerbside.domain import FeatureSpec
 from kerbside.operators.reports import PRECEDENCE, recode_reports, sound_reports, unsound_reports
 from kerbside.operators.rows import latest_per_key
 from kerbside.runtime import in_parallel
-from kerbside.streaming.keyed_table import KeyedTable
+from kerbside.sources.keyed_table import KeyedTable
 from kerbside.streaming.running import RunningStream, StreamTarget
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbside.runtime import session_settings
+from kerbside.sources.keyed_table import KeyedTable
 from kerbside.sources.versions import Versions
-from kerbside.streaming.keyed_table import KeyedTable
 
 # These streams count a row once however late its copy comes, so they remember every id. RocksDB
 # keeps that state off the heap, and its change log makes a commit cost no more than the batch.

@@ -2,18 +2,24 @@
 
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.domain import ACCIDENTS
 from kerbside.functions.numbers import probability_columns
+from kerbside.jobs.serving import read_responses, response_lines
 from kerbside.models.bundle import Bundle
 from kerbside.operators.answers import PERCENT_COLUMNS, describe_answers
 from kerbside.operators.requests import parse_requests
 from kerbside.sources import files
+from kerbside.sources.text_files import MAX_BATCH_BYTES, stream_request_lines
 from kerbside.sources.versions import Versions, version_number
 from kerbside.streaming.running import RunningStream, StreamTarget
 
+_VERSIONED_ANSWER = """
+    request_id bigint, error string, model string, severity_index int, p_slight double,
+    p_serious double, p_fatal double, bundle_version int, batch_id bigint"""
+
 
 def answer_requests(
     requests: DataFrame, bundle: Bundle, classes: DataFrame, target: StreamTarget
@@ -27,6 +33,26 @@ def answer_requests(
     return RunningStream(query, lambda: spark.read.schema(answers.schema).parquet(path))
 
 
+def respond_to_files(
+    spark: SparkSession,
+    inbox: str,
+    models: str,
+    lookups: str,
+    target: StreamTarget,
+    bytes_per_batch: int = MAX_BATCH_BYTES,
+) -> RunningStream:
+    """Answer the JSON lines that arrive in `inbox`, each with its full response document.
+
+    `models` is the folder of a bundle, which is loaded once, and `lookups` the one with the class
+    and model tables. Lines of request_id, status and response are added to the folder `responses`.
+    """
+    requests = stream_request_lines(spark, inbox, bytes_per_batch)
+    lines = response_lines(requests, Bundle.load(spark, models), lookups)
+    path = f"{target.folder}/responses"
+    query = target.start(spark, lines.writeStream.format("text").option("path", path))
+    return RunningStream(query, lambda: read_responses(spark, path))
+
+
 def answer_with_newest_bundle(
     requests: DataFrame, bundles: Versions, target: StreamTarget
 ) -> RunningStream:
@@ -44,8 +70,9 @@ def answer_with_newest_bundle(
         return Bundle.load(spark, folder)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        marker = f"_batch-{batch_id}"
-        if written.complete(holding=marker):
+        # Only the last batch can be a replay.
+        marker, last = f"_batch-{batch_id}", next(written.newest_first(), None)
+        if last and files.exists(spark, f"{last}/{marker}"):
             # The batch must still run, or the ids it holds would not be remembered.
             batch.write.format("noop").mode("append").save()
             return
@@ -63,9 +90,6 @@ def answer_with_newest_bundle(
             answers.write.parquet(f"{folder}/rows")
             files.write_bytes(spark, f"{folder}/{marker}", b"")
 
-    def read() -> DataFrame:
-        return spark.read.parquet(*(f"{version}/rows" for version in written.complete()))
-
     load(bundles.current())
     query = target.start(spark, parse_requests(requests).writeStream.foreachBatch(answer))
-    return RunningStream(query, read)
+    return RunningStream(query, lambda: written.read_all("rows", _VERSIONED_ANSWER))

@@ -1,12 +1,15 @@
+import json
 import shutil
 
 import pytest
 
 from kerbside.cli import main
 from kerbside.jobs.evaluation import read_training_results
+from kerbside.jobs.serving import read_responses
 from kerbside.models.bundle import Bundle
 from kerbside.sources.tables import read_table
 from kerbside.sources.versions import Versions
+from tests.made_up_tables import body
 
 
 @pytest.mark.parametrize(
@@ -14,14 +17,13 @@ from kerbside.sources.versions import Versions
     [
         ("generate --rows 50 --seed 1", "dataset"),
         ("export-csv --tables {tables}", "dataset"),
-        ("merge-reports --tables {tables}", "register"),
+        ("merge-reports --tables {tables}", "register_changes"),
         ("split --tables {tables}", "train"),
-        ("recalibrate --tables {tables} --models {tables}", "svm_pairs.parquet"),
-        ("fine-tune --tables {tables} --models {tables} --steps 1", "network_layers.parquet"),
+        ("retrain --tables {tables} --models {tables}", "decision.json"),
         ("divide-requests --tables {tables} --days 2025-01-05 2025-01-06", "table=accepted"),
         ("score --tables {tables} --models {tables}", "answers"),
         ("respond --tables {tables} --models {tables}", "responses"),
-        ("publish-evaluation --tables {tables}", "table=metrics"),
+        ("publish-evaluation --tables {tables}", "changes"),
         ("query --name risk.rule_baseline --tables {tables}", "result"),
     ],
 )
@@ -30,6 +32,15 @@ def test_command_publishes_its_output(spark, small, tmp_path, command, published
     assert len(Versions(spark, str(tmp_path)).complete(holding=published)) == 1
 
 
+@pytest.mark.parametrize("command", ["recalibrate", "fine-tune --steps 1"])
+def test_adapted_models_can_be_served(spark, small, tmp_path, command):
+    models, answers = str(tmp_path / "models"), str(tmp_path / "answers")
+    main([*command.split(), "--tables", small, "--models", small, "--output", models])
+    main(["score", "--tables", small, "--models", models, "--output", answers])
+    served = Versions(spark, answers).read("answers").where("severity IS NOT NULL")
+    assert {row.model for row in served.collect()} == {"rf", "svm", "nn"}
+
+
 def test_training_on_drawn_rows_reaches_the_known_scores(spark, tmp_path, capsys):
     main(["train", "--rows", "3000", "--output", str(tmp_path)])
     capsys.readouterr()
@@ -42,13 +53,30 @@ def test_training_on_drawn_rows_reaches_the_known_scores(spark, tmp_path, capsys
     assert not known
 
 
-def test_stream_command_answers_what_has_arrived(spark, small, tmp_path):
+def test_stream_command_turns_json_lines_into_response_documents(spark, small, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    folders = [f"--files={inbox}", f"--tables={small}", f"--models={small}", f"--output={output}"]
+    plain, enveloped = body(request_id="1"), f'{{"request_id": 2, "body": {body(hour=None)}}}'
+    for name, lines in {"a": [plain, ""], "b": [plain, enveloped]}.items():
+        (inbox / name).write_text("\n".join([*lines, "{"]))
+        main(["score-stream", *folders])
+    rows = read_responses(spark, f"{output}/responses").collect()
+    documents = {row.request_id: (row.status, json.loads(row.response)) for row in rows}
+    assert len(rows) == 4 and documents.pop(2) == (400, {"error": "missing_field:hour"})
+    status, answer = documents.pop(1)
+    name = read_table(spark, small, "model_catalog").where("model = 'rf'").first().model_name
+    assert (status, answer["severity"], answer["algo"]["name"]) == (200, "Slight", name)
+    assert list(documents.values()) == [(400, {"error": "bad_json"})] * 2
+
+
+def test_following_the_models_answers_what_has_arrived(spark, small, tmp_path):
     arrivals, models, output = (tmp_path / name for name in ("arrivals", "models", "output"))
     arrivals.mkdir()
     shutil.copyfile(f"{small}/score_requests.parquet", arrivals / "first.parquet")
     with Versions(spark, str(models)).publish() as folder:
         Bundle.load(spark, small).save(spark, folder)
-    main(["score-stream", f"--files={arrivals}", f"--models={models}", f"--output={output}"])
+    main(["follow-models", f"--files={arrivals}", f"--models={models}", f"--output={output}"])
     requests = read_table(spark, small, "score_requests").distinct()
     assert Versions(spark, f"{output}/answers").read("rows").count() == requests.count()
 

@@ -1,19 +1,22 @@
 """What the batch jobs leave in their output folders, after a first run, a rerun and a stop."""
 
 import json
+import os
 from datetime import timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside.domain import ACCIDENTS, FEATURES, LABEL
 from kerbside.jobs import datasets, evaluation, serving
 from kerbside.jobs.preparation import write_split_tables
-from kerbside.jobs.register import merge_reports
+from kerbside.jobs.register import merge_reports, read_quarantine, read_register
 from kerbside.models.bundle import Bundle
 from kerbside.models.scaler import Scaler
 from kerbside.plans import register_sql
+from kerbside.plans.datasets import dataset_generate
 from kerbside.sources.tables import read_dictionary, read_table
 from kerbside.sources.text_files import CSV_HEADER, read_dataset_csv
 from kerbside.sources.versions import Versions
@@ -43,6 +46,35 @@ def test_a_generated_data_set_is_summarised_and_loads_again(spark, output, tmp_p
         assert_same_rows(accepted.select(drawn.columns), drawn)
 
 
+def test_every_generated_label_follows_from_its_own_row(spark, medium):
+    rows = to_pandas(dataset_generate(spark, medium))
+    risk = (
+        (rows.speed_limit_kmh - 30) / 90 * 3.5
+        + 0.6 * rows.weather_condition
+        + 0.55 * (rows.light_condition + rows.road_surface)
+        + 1.8 * rows.alcohol_involved
+        + 1.4 * (1 - rows.seatbelt_worn)
+        + 0.3 * (rows.number_of_vehicles - 1)
+        + 0.2 * rows.road_type
+        + 0.65 * (rows.hour_of_day <= 5)
+    )
+    assert len(rows) == read_table(spark, medium, "accidents").count()
+    assert (np.digitize(risk + rows.noise, [3, 5.5]) == rows[LABEL]).all()
+    assert (rows.noise.mean(), rows.noise.std()) == pytest.approx((0, 0.45), abs=0.02)
+
+
+def test_a_file_replaced_under_its_name_loses_no_line(spark, output, tmp_path):
+    def load(*hours):
+        lines = [f"{hour},50,0,0,0,2,0,1,0,1" for hour in hours]
+        (tmp_path / "data.csv").write_text("\n".join(lines))
+        datasets.load_dataset(spark, str(tmp_path / "data.csv"), output.folder)
+        outcomes = datasets.read_load_outcomes(spark, output.folder).collect()
+        return sorted(row.hour_of_day or 0 for row in outcomes)
+
+    assert load(1, 2) == [1, 2]
+    assert load(3, "broken", 5) == load(3, "broken", 5) == [0, 1, 2, 3, 5]
+
+
 def test_an_export_takes_the_place_of_the_one_before(spark, small, awkward, output):
     datasets.export_dataset(read_table(spark, small, "accidents"), output.folder)
     accidents = read_table(spark, awkward, "accidents")
@@ -73,12 +105,14 @@ def test_merges_can_stop_repeat_and_come_in_any_order(spark, awkward, output):
     failing = reports.withColumn("district", F.raise_error("stopped").cast("string"))
     with pytest.raises(Exception, match="stopped"):
         merge_reports(accidents, failing, dictionary, output.folder)
-    assert_same_rows(output.read("register"), first)
+    assert_same_rows(read_register(spark, output.folder), first)
 
-    for arriving in (reports.where("report_id NOT IN (2, 5)"), reports):
+    for arriving in (reports.where("report_id NOT IN (2, 5)"), reports, newest):
         merged = merge_reports(accidents, arriving, dictionary, output.folder)
         assert_same_rows(merged.drop("reported_at"), run_sql(awkward, register_sql.REPORT_MERGE))
-    quarantine = output.read("quarantine").orderBy("report_id").collect()
+    assert {row.report_id for row in output.read("register_changes").collect()} == {2, 5}
+    assert len(Versions(spark, f"{output.folder}/base").complete()) == 1
+    quarantine = read_quarantine(spark, output.folder).orderBy("report_id").collect()
     assert [row.report_id for row in quarantine] == [7, 8, 9, 10, 11, 12]
     assert quarantine[3].speed_limit_kmh == "50"
     assert quarantine[3].faults == "speed_limit_kmh,road_surface"
@@ -122,6 +156,15 @@ def test_scoring_takes_json_lines_and_replaces_both_outputs(spark, small, output
     assert output.read("rejects").select("error", "body").collect() == [("bad_json", "{")]
 
 
+def test_a_request_in_two_files_is_answered_once_as_it_first_came(spark, small, output, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, model, written_at in [("a", '"nn"', 200), ("b", '"svm"', 100), ("c", '"svm"', 300)]:
+        (tmp_path / "inbox" / name).write_text(body(request_id="7", model=model))
+        os.utime(tmp_path / "inbox" / name, (written_at, written_at))
+    answers = serving.score_requests(spark, str(tmp_path / "inbox"), small, small, output.folder)
+    assert answers.select("request_id", "model").collect() == [(7, "svm")]
+
+
 def test_publishing_a_run_again_replaces_its_documents_only(spark, awkward, output):
     log = read_table(spark, awkward, "eval_predictions")
     evaluation.publish_evaluation(log, output.folder)

@@ -4,8 +4,9 @@ import pytest
 
 from kerbside.operators.requests import parse_requests
 from kerbside.plans import requests, requests_sql, serving, serving_sql
+from kerbside.runtime import REPEATED_JSON_KEYS, session_settings
 from kerbside.sources.tables import read_table
-from tests.made_up_tables import BODIES, request
+from tests.made_up_tables import BODIES, body, request
 from tests.support import assert_same_rows, run_sql, to_pandas
 
 
@@ -18,6 +19,21 @@ def test_each_body_gives_its_value_or_its_first_error(table):
         assert (row.model is None) == (row.road_surface is None) == (row.error is not None)
 
 
+def test_json_beyond_the_parsers_limits_counts_as_bad(table):
+    """Spark's parser takes numbers of up to 1,000 digits, and nesting up to 1,000 deep."""
+    extras = [text for n in (900, 1200) for text in ("1" * n, "[" * n + "]" * n)]
+    log = table("score_requests", [request(at, body(extra=x)) for at, x in enumerate(extras)])
+    errors = [row.error for row in parse_requests(log).orderBy("request_id").collect()]
+    assert errors == [None, None, "bad_json", "bad_json"]
+
+
+def test_building_a_plan_changes_no_setting(spark, table):
+    with session_settings(spark, {REPEATED_JSON_KEYS: "false"}):
+        with pytest.raises(RuntimeError, match="prepare_session"):
+            parse_requests(table("score_requests", []))
+        assert spark.conf.get(REPEATED_JSON_KEYS) == "false"
+
+
 @pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
 def test_scenario_estimates_are_close(spark, request, tables):
     folder = request.getfixturevalue(tables)

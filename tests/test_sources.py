@@ -1,12 +1,13 @@
+from contextlib import suppress
 from types import SimpleNamespace
 
 import pytest
 
 from kerbside import runtime
 from kerbside.sources import files, tables
+from kerbside.sources.keyed_table import KeyedTable
 from kerbside.sources.text_files import read_lines
 from kerbside.sources.versions import Versions
-from kerbside.streaming.keyed_table import KeyedTable
 from tests.support import plan_of
 
 
@@ -36,6 +37,48 @@ def test_keyed_table_keeps_the_last_row_through_snapshots(spark, tmp_path):
     assert len(versions.complete(holding="snapshot")) == 2
 
 
+def test_tables_that_add_up_skip_the_unfinished_versions(spark, tmp_path):
+    for number in range(1, 7):
+        with suppress(OSError), Versions(spark, str(tmp_path)).publish() as folder:
+            spark.range(number, number + 1).write.parquet(f"{folder}/rows")
+            if number in (1, 3, 6):
+                raise OSError("stopped")
+    rows = Versions(spark, str(tmp_path)).read_all("rows", "id bigint")
+    assert sorted(row.id for row in rows.collect()) == [2, 4, 5]
+
+
+def test_a_batch_lists_nothing_and_costs_the_same_after_any_history(spark, tmp_path, monkeypatch):
+    rows, exists = spark.range(3).selectExpr("id", "id AS time"), files.exists
+
+    def lookups_of_a_batch(history: int) -> int:
+        folder, looked_at = tmp_path / str(history), []
+        for number in range(1, history + 1):
+            (folder / f"version={number:09d}").mkdir(parents=True)
+            (folder / f"version={number:09d}" / "_COMPLETE").touch()
+        rows.write.parquet(str(folder / f"version={history:09d}" / "snapshot"))
+        table = KeyedTable(Versions(spark, str(folder)), ["id"], ["time"])
+        table.upsert(rows)
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "exists", lambda *given: looked_at.append(given) or exists(*given))
+            patch.setattr(files, "glob", lambda *_: pytest.fail("listed the versions again"))
+            table.upsert(rows)
+            assert table.read().count() == 3
+        return len(looked_at)
+
+    assert lookups_of_a_batch(10) == lookups_of_a_batch(2000)
+
+
+def test_a_file_is_known_by_its_path_and_its_lines_in_order(spark, tmp_path):
+    def file_id(lines, split_bytes):
+        (tmp_path / "lines.txt").write_text("\n".join(lines))
+        with runtime.session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            (only,) = read_lines(spark, str(tmp_path)).select("file_id").distinct().collect()
+        return only
+
+    lines = [f"line {number}" for number in range(100)]
+    assert file_id(lines, "100") == file_id(lines, "100000") != file_id(lines[::-1], "100")
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     texts = {"a.csv": [f"a{n}\rx" * (n % 4) for n in range(500)], "b.csv": ["only"]}
     for name, lines in texts.items():
