@@ -11,12 +11,12 @@ from pyspark.sql.types import DataType
 
 from kerbside.runtime import settle_worker, ship_package
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Make the package importable in tasks, and have texts sent to them a few MB at a time.
+    """Make the package importable in tasks, and have texts sent to them a megabyte at a time.
 
     A task needs many times a batch's size in memory. A size that the user has set is left alone.
     """

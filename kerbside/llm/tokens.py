@@ -3,23 +3,23 @@
 import os
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched, chain, islice, pairwise
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import AddedToken, Tokenizer
 
+from kerbside.llm.word_cache import WordCache
+
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 300_000
-_LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 32
 # No word can hold this, because texts are cut at the space in its middle.
 _SEPARATOR = "\N{OBJECT REPLACEMENT CHARACTER} \N{INTERLINEAR ANNOTATION ANCHOR}"
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's 12 of the  best:\n\n Ça \t va.\nNew York , 東京 !\n"
+_PROBE = "It's 12 of the  best:\n\n Ça \t va.\nNew York, e.g. , 東京 !\n"
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Encoder:
     """Encodes batches of texts, and asks the tokenizer only about words it does not remember.
 
     Most tokenizers never let a token reach across the start of a word, so a text's ids are its
-    words' ids in a row. One that encodes a probe text differently that way is given whole texts.
+    words' ids in a row. One that divides a probe text in another way is given whole texts.
     The names of special tokens count as ordinary text, so no document can forge one.
     """
 
@@ -54,12 +54,11 @@ class Encoder:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = _plain_tokenizer(vocabulary.definition)
-        self._end = np.array([vocabulary.end_id], ID_TYPE).tobytes()
+        self._end = pa.array([np.array([vocabulary.end_id], ID_TYPE).tobytes()])
         if _encodes_word_by_word(self._tokenizer):
             self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
-        self._recent: dict[str, bytes] = {}
-        self._frequent: dict[str, bytes] = {}
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text with the end id, and the n + 1 bounds.
@@ -72,41 +71,31 @@ class Encoder:
         else:
             (parts, first_parts), look_up = _cut_before_words(texts), self._of_words
         coded = parts.dictionary_encode()
-        entries = pa.array([*look_up(coded.dictionary.to_pylist()), self._end], pa.large_binary())
+        entries = pa.concat_arrays([look_up(coded.dictionary), self._end]).cast(pa.large_binary())
         order = np.insert(coded.indices.to_numpy(), first_parts[1:], len(entries) - 1)
         _, offsets, content = entries.take(order).buffers()
         places = first_parts + np.arange(len(first_parts))
         bounds = np.frombuffer(offsets, np.int64)[places] // ID_TYPE.itemsize
         return np.frombuffer(content, ID_TYPE, bounds[-1]), bounds
 
-    def _of_texts(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, ID_TYPE).tobytes() for ids in _ids(self._tokenizer, texts)]
-
-    def _of_words(self, words: list[str]) -> list[bytes]:
-        """A word is recent when first met, and frequent if met again before it is forgotten."""
-        entries, new = list(map(self._frequent.get, words)), []
-        for place in [place for place, entry in enumerate(entries) if entry is None]:
-            if (entry := self._recent.pop(words[place], None)) is None:
-                new.append(place)
-            else:
-                entries[place] = self._frequent[words[place]] = entry
-        for place, entry in zip(new, self._of_new([words[at] for at in new]), strict=True):
-            entries[place] = entry
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self._recent[words[place]] = entry
-        if len(self._frequent) > _REMEMBERED_WORDS:
-            self._recent, self._frequent = self._frequent, {}
-        elif len(self._recent) + len(self._frequent) > 2 * _REMEMBERED_WORDS:
-            self._recent = dict(islice(self._recent.items(), len(self._recent) // 2, None))
-        return entries
-
-    def _of_new(self, words: list[str]) -> list[bytes]:
+    def _of_texts(self, texts: pa.Array) -> pa.Array:
+        encoded = (_ids(self._tokenizer, text) for text in texts.to_pylist())
+        return pa.array([np.array(ids, ID_TYPE).tobytes() for ids in encoded], pa.binary())
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        known, *remembered = self._cache.get(words)
+        new = words.filter(~known)
+        asked = self._ask(new.to_pylist())
+        self._cache.offer(new, *asked)
+        places = np.where(known, known.cumsum(), known.sum() + (~known).cumsum()) - 1
+        return pa.concat_arrays([id_column(*remembered), id_column(*asked)]).take(places)
+
+    def _ask(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids in a row and their bounds. A call costs less with many words in it."""
         calls = (_SEPARATOR.join([*some, ""]) for some in batched(words, _WORDS_PER_CALL))
-        answers = (_ids(self._tokenizer, [call])[0] for call in calls)
-        ids = np.fromiter(chain.from_iterable(answers), ID_TYPE)
-        ends = np.append(-1, np.flatnonzero(ids == self._separator_id)) * ID_TYPE.itemsize
-        content, skip = ids.tobytes(), ID_TYPE.itemsize
-        return [content[before + skip : end] for before, end in pairwise(ends.tolist())]
+        ids = np.fromiter(chain.from_iterable(_ids(self._tokenizer, one) for one in calls), ID_TYPE)
+        ends = np.flatnonzero(ids == self._separator_id)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(words)))
 
 
 @lru_cache(maxsize=1)
@@ -121,8 +110,8 @@ def id_column(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(ids)])
 
 
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _plain_tokenizer(definition: str) -> Tokenizer:
@@ -134,16 +123,26 @@ def _plain_tokenizer(definition: str) -> Tokenizer:
 
 
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether cutting the probe beforehand changes nothing that reaches the tokenizer's model."""
+
+    def model_inputs(text: str) -> list[str]:
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    if tokenizer.pre_tokenizer is None:
+        return False
     words, _ = _cut_before_words(pa.array([_PROBE], pa.large_string()))
-    whole, *by_word = _ids(tokenizer, [_PROBE, *words.to_pylist()])
-    return whole == list(chain.from_iterable(by_word))
+    added = tokenizer.get_added_tokens_decoder().values()
+    by_word = chain.from_iterable(map(model_inputs, words.to_pylist()))
+    return model_inputs(_PROBE) == list(by_word) and all(token.special for token in added)
 
 
 def _cut_before_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
     """The texts' words, each with the white space before it, and where each text's words begin.
 
-    Cuts are before a space that a word follows and before a line feed that follows a word, so no
-    run of white space is divided differently than a tokenizer would divide it.
+    Cuts are before a space that a word follows, a line feed that follows a word, and a full stop
+    or comma that follows a letter. Tokenizers divide a text at all those places themselves.
     """
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -153,6 +152,8 @@ def _cut_before_words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]
     cut[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
     feeds = np.flatnonzero(data[1:] == ord("\n")) + 1
     cut[feeds] = (data[feeds - 1] > ord(" ")) & (data[feeds - 1] <= ord("~"))
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    cut[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
     cut[: bounds[0]] = cut[bounds - 1] = False
     cut[bounds] = True
     cuts = np.flatnonzero(cut)

@@ -38,6 +38,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 
 _MAX_DICTIONARY_BYTES = 112 << 10
 _MIN_DICTIONARY_BYTES = 1 << 10
+_TRAINING_BYTES = 4 << 20
 _TRAINING_BYTES_PER_RECORD = 64 << 10
 _MIN_TRAINING_RECORDS = 16
 _URL_SIGNS = "!#$%&'()*+,/:;=?@[]"
@@ -94,7 +95,9 @@ def _fill_file(
     date: str, level: int, max_bytes: int, stream: pa.NativeFile, batches: Batches
 ) -> dict:
     formatted = ([_format_record(page, date) for page in batch.to_pylist()] for batch in batches)
-    first = next(formatted)
+    first = []
+    while sum(map(len, first)) < _TRAINING_BYTES and (more := next(formatted, None)):
+        first += more
     dictionary = _train_dictionary(first, level)
     embedded = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())
     n_bytes = stream.write(FRAME_HEADER.pack(DICTIONARY_MAGIC, len(embedded)) + embedded)

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 import pytest
 import zstandard
 
-from kerbside.llm import joins
+from kerbside.llm import joins, warc
 from kerbside.llm.tables import read_table
 from kerbside.llm.warc import read_warc, write_warc
 from kerbside.runtime import local_frame, session_settings
@@ -88,8 +88,9 @@ def test_records_are_frames_of_their_own_and_the_dictionary_pays_off(spark, medi
 
 
 def test_lost_tasks_and_full_files_lose_and_repeat_no_record(
-    spark, small, tmp_path, losing_first_attempts
+    spark, small, tmp_path, losing_first_attempts, monkeypatch
 ):
+    monkeypatch.setattr(warc, "_TRAINING_BYTES", 1)
     table = read_table(spark, small, "pages")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
         write_warc(table, str(tmp_path / "warc"), bytes_per_file=1)
