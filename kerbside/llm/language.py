@@ -131,7 +131,8 @@ class LanguageLearner:
         slots = in_batches(
             lambda texts: [ngram_slots(one, longest) for one in texts], F.col("text"), "array<long>"
         )
-        chosen = balanced_sample(sample, ["doc_id"], self.landmarks)
+        ids = balanced_sample(sample.select("doc_id", "label"), ["doc_id"], self.landmarks)
+        chosen = sample.join(F.broadcast(ids), "doc_id", "left_semi")
         landmarks = sorted(chosen.select("doc_id", "label", slots).collect())
         if not landmarks:
             return LanguageModel()

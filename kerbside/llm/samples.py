@@ -1,6 +1,8 @@
 """The held-out fold, and the bounded samples that classifiers are fitted on."""
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import groupby, islice
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.runtime import checkpointed, collect_bounded, local_frame
@@ -18,20 +20,26 @@ def balanced_sample(rows: DataFrame, key: list[str], max_rows: int) -> DataFrame
     """An equal share of `max_rows` for each `label`: the rows with the lowest hashes of `key`.
 
     Every label gets at least one row, and `weight` says how many rows a sampled one stands for.
-    Rows are thinned out to little more than the share before any are ranked.
+    The rows must be short and distinct in label and key. They are thinned out to little more than
+    the share where they lie, and only those are collected.
     """
-    counts = rows.groupBy("label").agg(F.count("*").alias("label_rows"))
-    collected = collect_bounded(counts, MAX_LABELS)
-    share = max(1, max_rows // max(1, len(collected)))
-    draw = F.pmod(F.xxhash64(*key, F.lit(max_rows)), _DRAWS) / _DRAWS
-    return (
-        rows.join(F.broadcast(local_frame(rows.sparkSession, collected, counts.schema)), "label")
-        .where(draw * F.col("label_rows") <= 1.25 * share + 200)
-        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(draw, *key)))
-        .where(F.col("place") <= share)
-        .withColumn("weight", F.greatest(F.col("label_rows") / share, F.lit(1.0)))
-        .drop("place", "label_rows")
+    spark, counts = rows.sparkSession, rows.groupBy("label").count()
+    sizes = dict(collect_bounded(counts, MAX_LABELS))
+    share = max(1, max_rows // max(1, len(sizes)))
+    ample = int(1.25 * share) + 200
+    thinned = (
+        rows.join(F.broadcast(local_frame(spark, sizes.items(), counts.schema)), "label")
+        .withColumn("draw", F.pmod(F.xxhash64(*key, F.lit(max_rows)), _DRAWS) / _DRAWS)
+        .where(F.col("draw") * F.col("count") <= ample)
+        .select("label", "draw", F.struct(*rows.columns).alias("row"))
     )
+    drawn = sorted(collect_bounded(thinned, 2 * ample * len(sizes)))
+    chosen = [
+        (*one.row, max(1.0, sizes[label] / share))
+        for label, own in groupby(drawn, lambda one: one.label)
+        for one in islice(own, share)
+    ]
+    return local_frame(spark, chosen, rows.withColumn("weight", F.lit(1.0)).schema)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: Column, max_docs: int) -> DataFrame:
@@ -41,7 +49,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: Column, max_docs:
     counts, and a null text is empty. The sample is chosen among the ids, so only its texts move.
     """
     by_id = labels.groupBy("doc_id").agg(F.max(label).alias("label")).where("label IS NOT NULL")
-    present = by_id.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    present = checkpointed(by_id.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     chosen = F.broadcast(balanced_sample(present, ["doc_id"], max_docs))
     rows = docs.select("doc_id", "text").join(chosen, "doc_id")
     text = F.coalesce(F.max("text"), F.lit("")).alias("text")

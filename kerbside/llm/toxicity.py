@@ -66,7 +66,7 @@ class ToxicityLearner:
         Each `kind` of sequence gets an equal share of the sample. Repeated ones count once.
         """
         sequences = tagged.select("words", "tags", F.col("kind").alias("label")).distinct()
-        sample = balanced_sample(sequences, ["words", "tags"], self.max_sequences)
+        sample = balanced_sample(checkpointed(sequences), ["words", "tags"], self.max_sequences)
         rows = sorted(sample.select("words", "tags").collect())
         tags = np.array([tag for row in rows for tag in row.tags], np.int64)
         words = Chain.of([row.words for row in rows])
