@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.joins import join_side
-from kerbside.runtime import collect_bounded
+from kerbside.runtime import checkpointed, collect_bounded
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 MAX_TOXIC_WORDS = 100_000
 WINDOW_WORDS = 12
 
-_STEM_LETTERS = 4
+# Words with the same stem look alike, and those of the same family may be forms of one word.
+_STEM_LETTERS, _FAMILY_LETTERS = 4, 5
 # The chance assumed for a toxic word to make its document toxic.
 _TOXIC_EFFECT = 0.9
 _SEARCHES = 2
@@ -25,9 +26,10 @@ def words_of(text: Column) -> Column:
 def find_toxic_words(sample: DataFrame) -> set[str]:
     """The words that explain the labels of a sample of (doc_id, label, words).
 
-    A word is taken if it leans to the toxic documents more than any word should by chance. The
-    search is made once more among the documents still unexplained, where less evidence is enough.
-    A word that shares its stem with one so found needs a third of the evidence.
+    A word is taken if it leans to the toxic documents more than any word should by chance, or if
+    its family does so as a whole. One that shares its stem with such a word needs a third of the
+    evidence. The search is made once more among the documents still unexplained, where fewer
+    documents are evidence enough.
     """
     found: set[str] = set()
     for _ in range(_SEARCHES):
@@ -74,21 +76,26 @@ def _telling_words(sample: DataFrame) -> set[str]:
 
     # By chance, a word reaches evidence e once in exp(e) tries, and words recur tenfold or more.
     certain = log(1 + n_words / 10)
-    counts = (
+    counts = checkpointed(
         sample.select("label", F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     )
-    leaning = join_side(counts.where(evidence(F.col("toxic")) >= certain / 3))
-    weighed = (
-        leaning.join(_copies(sample.where("label = 1"), leaning), "word")
-        .where("2 * copies <= toxic + 1")
-        .select("word", evidence(F.expr("toxic - copies + 1")).alias("evidence"))
-        .where(F.col("evidence") >= certain / 3)
+    leaning = counts.where((evidence(F.col("toxic")) > 0) & (F.col("toxic") > 1)).select("word")
+    copies = join_side(_copies(sample.where("label = 1"), join_side(leaning)))
+    independent = "coalesce(if(2 * copies > toxic + 1, 0, toxic - copies + 1), toxic)"
+    weighed = counts.join(copies, "word", "left").select(
+        "word",
+        _stem(F.col("word")).alias("stem"),
+        F.expr(f"if(len(word) > {_FAMILY_LETTERS}, left(word, {_FAMILY_LETTERS}), NULL) AS family"),
+        (evidence(F.expr(independent)) / certain).alias("evidence"),
     )
-    words = collect_bounded(weighed, MAX_TOXIC_WORDS)
-    stems = {word[:_STEM_LETTERS] for word, weight in words if weight >= certain}
-    return {word for word, _ in words if word[:_STEM_LETTERS] in stems}
+    stems = weighed.where("evidence >= 1").select("stem")
+    families = weighed.groupBy("family").agg(F.sum("evidence").alias("total")).where("total >= 1")
+    by_stem = weighed.where("evidence >= 1 / 3").join(stems, "stem", "left_semi")
+    by_family = weighed.where("evidence > 0").join(families, "family", "left_semi")
+    words = by_stem.select("word").union(by_family.select("word"))
+    return {row.word for row in collect_bounded(words, MAX_TOXIC_WORDS)}
 
 
 def _copies(docs: DataFrame, words: DataFrame) -> DataFrame:
