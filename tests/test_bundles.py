@@ -100,7 +100,8 @@ def test_the_round_trip_keeps_source_codes_and_ten_classes(spark, medium):
     }
     accidents, own = read_table(spark, medium, "accidents"), rows[rows.bundle == "accidents"]
     assert len(own) == 3 * ACCIDENTS.complete(accidents).count()
-    own = own.merge(to_pandas(ACCIDENTS.usable(accidents)), left_on="row_id", right_on="accident_id")
+    labelled = to_pandas(ACCIDENTS.usable(accidents))
+    own = own.merge(labelled, left_on="row_id", right_on="accident_id")
     assert (own.predicted == 3 - own.accident_severity).groupby(own.model).mean().min() > 0.8
 
 
