@@ -156,7 +156,8 @@ def _repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window of `width` words that occurs more than once."""
 
     def window(start: Column) -> Column:
-        text = F.concat_ws(" ", F.slice(words, start, width))
+        # Not `slice`: inside a lambda it copies the whole array each time.
+        text = F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
         return F.struct(text.alias("text"), start.alias("start"))
 
     def starts_of_repeats(ordered: Column) -> Column:
@@ -177,7 +178,7 @@ def _repeated_words(words: Column, width: int) -> Column:
         repeats = let(F.sort_array(windows), starts_of_repeats)
         return F.when(all_differ, 0).otherwise(let(repeats, covered))
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
+    starts = F.sequence(F.lit(0), F.size(words) - width)
     return F.when(F.size(words) > width, let(F.transform(starts, window), count)).otherwise(0)
 
 
