@@ -46,14 +46,14 @@ def tag_windows(sample: DataFrame, toxic_words: set[str]) -> DataFrame:
     for a clean window with a word that begins like a toxic one.
     """
     known, stems = sorted(toxic_words), sorted({word[:_STEM_LETTERS] for word in toxic_words})
-    starts = F.sequence(F.lit(1), F.size("words"), F.lit(WINDOW_WORDS))
-    windows = F.transform(starts, lambda start: F.slice("words", start, WINDOW_WORDS))
+    run_of_words = F.lit(f"[^ ]+(?: [^ ]+){{0,{WINDOW_WORDS - 1}}}")
+    runs = F.regexp_extract_all(F.array_join("words", " "), run_of_words, 0)
+    windows = F.transform(runs, lambda run: F.split(run, " "))
     tags = F.transform("words", lambda word: word.isin(known).cast("int") * F.col("label"))
     similar = F.exists("words", lambda word: _stem(word).isin(stems))
     kind = F.when(F.col("label") == 1, "toxic").when(similar, "lookalike").otherwise("clean")
     return (
-        sample.where("size(words) > 0")
-        .select("label", F.explode(windows).alias("words"))
+        sample.select("label", F.explode(windows).alias("words"))
         .select("words", tags.alias("tags"), kind.alias("kind"))
         .where("kind != 'toxic' OR array_contains(tags, 1)")
     )
@@ -64,23 +64,24 @@ def _stem(word: Column) -> Column:
 
 
 def _telling_words(sample: DataFrame) -> set[str]:
-    totals = sample.selectExpr("count(*)", "sum(label)", "sum(size(words))")
-    n_docs, n_toxic, n_words = totals.first()
-    if not n_toxic or not n_words or n_toxic == n_docs:
+    counts = checkpointed(
+        sample.select("label", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    )
+    totals = counts.selectExpr("sum(toxic)", "sum(clean)", "count(*)")
+    in_toxic, in_clean, n_tried = totals.first()
+    if not in_toxic or not in_clean:
         return set()
-    base = n_toxic / n_docs
+    # How often a harmless word falls into a toxic document: a common one, or a rare one.
+    base = max(sample.agg(F.avg("label")).first()[0], in_toxic / (in_toxic + in_clean))
     share = base + _TOXIC_EFFECT * (1 - base)
 
     def evidence(toxic: Column) -> Column:
         return toxic * log(share / base) + F.col("clean") * log((1 - share) / (1 - base))
 
-    # By chance, a word reaches evidence e once in exp(e) tries, and words recur tenfold or more.
-    certain = log(1 + n_words / 10)
-    counts = checkpointed(
-        sample.select("label", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    )
+    # By chance, at most one harmless word in exp(e) reaches evidence e.
+    certain = log(1 + n_tried)
     leaning = counts.where((evidence(F.col("toxic")) > 0) & (F.col("toxic") > 1)).select("word")
     copies = join_side(_copies(sample.where("label = 1"), join_side(leaning)))
     independent = "coalesce(if(2 * copies > toxic + 1, 0, toxic - copies + 1), toxic)"

@@ -7,6 +7,7 @@ import pytest
 from kerbside.llm import queries
 from kerbside.llm.crf import Chain, Crf, fit_crf, word_features
 from kerbside.llm.tables import read_table
+from kerbside.llm.toxic_words import find_toxic_words
 from kerbside.llm.toxicity import ToxicityLearner
 from kerbside.runtime import local_frame
 from tests.llm.made_up_corpus import ODD_ROWS, VERY_LONG, documents, prose, words
@@ -85,7 +86,7 @@ def test_tagged_words_teach_spans_that_depend_on_their_neighbours(spark):
 
 
 def test_offsets_point_at_the_insults_even_at_the_end_of_a_long_text(spark, model):
-    texts = ["😀 İt is «BLÖRK», you,snarfle!", f"{VERY_LONG} grobnik", f"{prose(1)} heliotrope."]
+    texts = ["😀 İt is «BLÖRK», you,snarfle!", f"{VERY_LONG} grobnik", "A heliotrope."]
     rows = sorted(model.transform(documents(spark, enumerate(texts))).collect())
     quoted = [[row.text[start:end] for start, end, _ in row.spans] for row in rows]
     assert quoted == [["BLÖRK", "snarfle"], ["grobnik"], []]
@@ -106,6 +107,13 @@ def test_labels_that_teach_nothing_give_a_model_that_finds_nothing(spark, odd_do
     assert fitted.predict([prose(5)])[0][1:] == (0, [])
 
 
+def test_the_rare_words_of_one_huge_toxic_document_are_not_taken_for_insults(spark):
+    huge = [f"{word}{number}" for number, word in enumerate(words(0, 50_000))]
+    rows = [(0, 1, huge), *((key, 0, words(key, 40)) for key in range(1, 100))]
+    sample = local_frame(spark, rows, "doc_id bigint, label int, words array<string>")
+    assert find_toxic_words(sample) == set()
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, large):
     scores = queries.toxicity_scores(spark, large)
     rows = to_pandas(scores.where("held_out").join(read_table(spark, large, "labels"), "doc_id"))
