@@ -1,7 +1,5 @@
 """Publishing and reading results: metric documents, reports and chart tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
