@@ -3,19 +3,25 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of
 tables. All but the last return those of the rows that they keep, with their columns unchanged.
 Every stage works on whole texts, and returns no rows if it gets none.
+
+As a job: `spark-submit corpus_pipeline.py TABLES OUTPUT` publishes the table `sequences`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.decontamination import drop_contaminated
 from kerbside.llm.language import LanguageLearner
 from kerbside.llm.near_duplicates import drop_near_duplicates
-from kerbside.llm.packing import cut_documents, pack_pieces
+from kerbside.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from kerbside.llm.quality import QualityLearner
 from kerbside.llm.samples import held_out
 from kerbside.llm.tables import read_documents, read_table, stored
 from kerbside.llm.tokens import Vocabulary
+from kerbside.runtime import build_session
+from kerbside.sources.versions import Versions
 
 MIN_LANGUAGE_SCORE = 0.4
 SEQUENCE_TOKENS = 1024
@@ -81,3 +87,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         rows = stored(stage(spark, rows, sf_dir), name)
     return rows
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into training sequences.")
+    parser.add_argument("tables", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="folder to publish in")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    with Versions(spark, options.output).publish() as folder:
+        assemble_sequences(run(spark, options.tables)).write.parquet(f"{folder}/sequences")
+
+
+if __name__ == "__main__":
+    main()
