@@ -12,22 +12,22 @@ from pyspark.sql.types import DataType
 from kerbside.runtime import settle_worker, ship_package
 
 BATCH_BYTES = 1 << 20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def prepare_session(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
     """Make the package importable in tasks, and have texts sent to them a megabyte at a time.
 
     A task needs many times a batch's size in memory. A size that the user has set is left alone.
     """
     ship_package(spark)
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
 def in_batches(compute: Callable[[list], list], values: Column, data_type: str) -> Column:
     """Apply `compute`, which turns a list of values into as many results, to a column."""
-    prepare_session(SparkSession.active())
+    prepare_tasks(SparkSession.active())
     spark_type = DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.columns import prepare_session
+from kerbside.llm.columns import prepare_tasks
 from kerbside.llm.joins import MAX_BROADCAST_ROWS
 from kerbside.llm.packing_plan import Pattern, plan_sequences
 from kerbside.llm.shards import Batches
-from kerbside.llm.tokens import Vocabulary, id_column, worker_encoder
+from kerbside.llm.tokens import Vocabulary, id_column, narrowed, worker_encoder
 from kerbside.runtime import checkpointed, collect_bounded, local_frame, settle_worker
 
 _SLOTS = """
@@ -34,9 +34,7 @@ def cut_documents(
     Every row is a document, even with a null or repeated id. A null or empty text is one piece,
     the end id. Other columns are ignored.
     """
-    if id_bytes < 4 and id_bytes < vocabulary.id_bytes:
-        raise ValueError(f"the vocabulary's ids do not fit into {id_bytes} bytes")
-    prepare_session(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     def cut(batches: Batches) -> Batches:
         settle_worker()
@@ -52,7 +50,7 @@ def cut_documents(
                 "piece": (n_pieces[doc] - 1 - pieces_after).astype(np.int32),
                 "start": cuts[:-1] - bounds[doc],
                 "length": np.diff(cuts),
-                "ids": id_column(ids.astype(f"<u{id_bytes}", copy=False), cuts),
+                "ids": id_column(narrowed(ids, id_bytes), cuts),
             }
             yield pa.RecordBatch.from_pydict(columns)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbside.llm.columns import prepare_session
+from kerbside.llm.columns import prepare_tasks
 from kerbside.runtime import settle_worker
 from kerbside.sources import files
 
@@ -38,7 +38,7 @@ def write_shards(
     spark = rows.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already")
-    prepare_session(spark)
+    prepare_tasks(spark)
     files.make_folder(spark, folder)
     uri = files.qualified(spark, folder)
     schema = StructType.fromDDL(f"file string, {summary}")
@@ -66,7 +66,7 @@ def read_shards(
     spark: SparkSession, folder: str, parse: Callable[[pa.NativeFile, dict], Batches], schema: str
 ) -> DataFrame:
     """The rows that `parse` makes of each open file and its manifest entry, one file to a task."""
-    prepare_session(spark)
+    prepare_tasks(spark)
     manifest, uri = read_manifest(spark, folder), files.qualified(spark, folder)
 
     def read_partition(batches: Batches) -> Batches:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kerbside.llm.columns import BATCH_BYTES
 from kerbside.llm.elias_fano import EliasFano
 from kerbside.llm.shards import Batches, read_shards, write_shards
-from kerbside.llm.tokens import ID_TYPE, Vocabulary, id_column, worker_encoder
+from kerbside.llm.tokens import ID_TYPE, Vocabulary, id_column, narrowed, worker_encoder
 
 _FOOTER, _MAGIC = struct.Struct("<QIIB8s"), b"EFTOKEN1"
 _DOCUMENTS_PER_LOOKUP = 4096
@@ -46,7 +46,7 @@ def write_token_store(
     )
     order = ("doc_id", "text_hash", "origin")
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    fill = partial(_fill_file, vocabulary, vocabulary.id_bytes, ids_per_file)
+    fill = partial(_fill_file, vocabulary, ids_per_file)
     write_shards(ordered, folder, ".tokens", fill, "n_docs bigint, n_ids bigint", _with_starts)
 
 
@@ -97,12 +97,12 @@ def _with_starts(manifest: DataFrame) -> DataFrame:
 
 
 def _fill_file(
-    vocabulary: Vocabulary, id_bytes: int, max_ids: int, stream: pa.NativeFile, batches: Batches
+    vocabulary: Vocabulary, max_ids: int, stream: pa.NativeFile, batches: Batches
 ) -> dict:
     encoder, bounds, doc_ids, n_ids = worker_encoder(vocabulary), [np.zeros(1, np.int64)], [], 0
     for batch in batches:
         ids, batch_bounds = encoder.encode(batch["text"])
-        stream.write(ids.astype(f"<u{id_bytes}"))
+        stream.write(narrowed(ids, encoder.id_bytes))
         bounds.append(batch_bounds[1:] + n_ids)
         doc_ids.append(batch["doc_id"].drop_null().to_numpy().copy())
         n_ids += len(ids)
@@ -110,7 +110,7 @@ def _fill_file(
             break
     coded = [EliasFano.encode(np.concatenate(parts)).to_bytes() for parts in (bounds, doc_ids)]
     stream.write(b"".join(coded))
-    stream.write(_FOOTER.pack(n_ids * id_bytes, *map(len, coded), id_bytes, _MAGIC))
+    stream.write(_FOOTER.pack(n_ids * encoder.id_bytes, *map(len, coded), encoder.id_bytes, _MAGIC))
     return {"n_docs": sum(map(len, bounds)) - 1, "n_ids": n_ids}
 
 

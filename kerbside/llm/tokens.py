@@ -35,19 +35,14 @@ class Vocabulary:
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         return cls(path.read_text(encoding="utf-8"), end_id)
 
-    @property
-    def id_bytes(self) -> int:
-        """Two if every id fits into 16 bits, else four."""
-        highest = max(self.end_id, *_plain_tokenizer(self.definition).get_vocab().values())
-        return 2 if highest < 1 << 16 else 4
-
 
 class Encoder:
     """Encodes batches of texts, and asks the tokenizer only about words it does not remember.
 
     Most tokenizers never let a token reach across the start of a word, so a text's ids are its
     words' ids in a row. One that divides a probe text in another way is given whole texts.
-    The names of special tokens count as ordinary text, so no document can forge one.
+    The names of special tokens count as ordinary text, so no document can forge one. `id_bytes` is
+    the narrowest width, two or four, that holds the vocabulary.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -55,6 +50,8 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = _plain_tokenizer(vocabulary.definition)
         self._end = pa.array([np.array([vocabulary.end_id], ID_TYPE).tobytes()])
+        highest = max(vocabulary.end_id, self._tokenizer.get_vocab_size() - 1)
+        self.id_bytes = 2 if highest < 1 << 16 else 4
         if _encodes_word_by_word(self._tokenizer):
             self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
@@ -104,6 +101,13 @@ def worker_encoder(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
+def narrowed(ids: np.ndarray, id_bytes: int) -> np.ndarray:
+    """The ids as little-endian unsigned integers of that width, if they all fit."""
+    if int(ids.max(initial=0)) >> 8 * id_bytes:
+        raise ValueError(f"the id {ids.max()} does not fit into {id_bytes} bytes")
+    return ids.astype(f"<u{id_bytes}", copy=False)
+
+
 def id_column(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of `ids` between each two bounds, as a binary column that shares their memory."""
     offsets = pa.array(bounds * ids.itemsize).cast(pa.int32()).buffers()[1]

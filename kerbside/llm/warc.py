@@ -95,8 +95,8 @@ def _fill_file(
     date: str, level: int, max_bytes: int, stream: pa.NativeFile, batches: Batches
 ) -> dict:
     formatted = ([_format_record(page, date) for page in batch.to_pylist()] for batch in batches)
-    first = []
-    while sum(map(len, first)) < _TRAINING_BYTES and (more := next(formatted, None)):
+    first, enough = next(formatted), min(_TRAINING_BYTES, max_bytes)
+    while sum(map(len, first)) < enough and (more := next(formatted, None)):
         first += more
     dictionary = _train_dictionary(first, level)
     embedded = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())

@@ -1,9 +1,18 @@
 import pytest
 from pyspark import TaskContext
 
+from kerbside.llm.columns import BATCH_BYTES, BATCH_BYTES_SETTING
+from kerbside.runtime import session_settings
 from tests.llm.made_up_corpus import ODD_ROWS, documents, with_clashing_columns
 
 
+@pytest.fixture(scope="package", autouse=True)
+def small_batches(spark):
+    """The batch size that the operators would set, for their own tests only."""
+    with session_settings(spark, {BATCH_BYTES_SETTING: str(BATCH_BYTES)}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Null, empty, very long and repeated rows, beside columns with clashing names."""

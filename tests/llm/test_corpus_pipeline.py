@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kerbside.llm.tokens import Vocabulary
+from kerbside.sources.versions import Versions
 from tests.llm.made_up_corpus import ODD_ROWS
 from tests.llm.plain import plain_ids
 from tests.made_up_tables import write_folder
@@ -73,4 +74,5 @@ def test_every_odd_row_is_packed(spark, odd_docs, small):
 
 def test_an_empty_corpus_passes_through_every_stage(spark, small, tmp_path):
     folder = write_folder(tmp_path, small, documents=[], labels=[], benchmark=[])
-    assert corpus_pipeline.run(spark, folder).isEmpty()
+    corpus_pipeline.main([folder, str(tmp_path / "output")])
+    assert Versions(spark, str(tmp_path / "output")).read("sequences").isEmpty()
