@@ -19,6 +19,8 @@ from kerbside.llm.shards import Batches
 from kerbside.llm.tokens import Vocabulary, id_column, narrowed, worker_encoder
 from kerbside.runtime import checkpointed, collect_bounded, local_frame, settle_worker
 
+# The pieces of one length are numbered in several buckets per task, so a hot one spreads evenly.
+_BUCKETS_PER_TASK = 8
 _SLOTS = """
     length bigint, first_rank bigint, end_rank bigint, copies bigint, first_sequence bigint,
     first_offset bigint"""
@@ -66,7 +68,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     two names. No rows give no rows; a length that is null or not in 1..`capacity` is an error.
     """
     spark = pieces.sparkSession
-    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = _BUCKETS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Stored, so that a repeated task sees the same row numbers.
     stored = checkpointed(
         pieces.drop("sequence_id", "offset").select(
