@@ -82,7 +82,7 @@ def fit_crf(words: Chain, tags: np.ndarray, penalty: float, max_steps: int) -> C
         slope = np.append(expected - seen, by_feature) + penalty * parameters
         return log_total - observed + penalty / 2 * parameters @ parameters, slope
 
-    best = _minimise(loss, np.zeros(6 + len(names.dictionary)), max_steps)
+    best = minimise(loss, np.zeros(6 + len(names.dictionary)), max_steps)
     weights = dict(zip(names.dictionary.to_pylist(), best[6:].tolist(), strict=True))
     return Crf(weights, best[:6].reshape(3, 2))
 
@@ -123,7 +123,7 @@ def _messages(factors: np.ndarray) -> np.ndarray:
     return messages
 
 
-def _minimise(loss: Callable, point: np.ndarray, max_steps: int) -> np.ndarray:
+def minimise(loss: Callable, point: np.ndarray, max_steps: int) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search, for a strictly convex `loss`."""
     (value, slope), history = loss(point), deque(maxlen=8)
     for _ in range(max_steps):

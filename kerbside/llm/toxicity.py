@@ -1,6 +1,12 @@
-"""Toxic spans and document scores from a conditional random field over words."""
+"""Toxic spans and document scores from a conditional random field over words.
 
-from dataclasses import dataclass
+The field gives each word a probability of being toxic. A document's *evidence* is the expected
+number of toxic words in the spans of its worst passage, and the document labels say how much
+evidence makes a document toxic. So a few ambiguous words strewn over a long text do not add up,
+and an abusive passage is not diluted by the text around it.
+"""
+
+from dataclasses import dataclass, replace
 
 import numpy as np
 import regex
@@ -8,26 +14,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.columns import in_batches, with_fields
-from kerbside.llm.crf import Chain, Crf, fit_crf
+from kerbside.llm.crf import Chain, Crf, fit_crf, minimise
 from kerbside.llm.samples import balanced_sample, binary_label, labelled_texts
 from kerbside.llm.toxic_words import WORD, find_toxic_words, tag_windows, words_of
 from kerbside.runtime import checkpointed
 
 _RESULT = "score double, predicted int, spans array<struct<start: int, end: int, score: double>>"
 _WORD = regex.compile(WORD)
+_IN_SPAN = 0.5
+_CURVE_PENALTY = 0.01
+
+
+@dataclass(frozen=True)
+class ScoreCurve:
+    """A rising logistic curve over log(1 + evidence) that gives 0.5 at the evidence `midpoint`."""
+
+    midpoint: float = _IN_SPAN
+    slope: float = 10.0
+
+    def __call__(self, evidence: float) -> float:
+        return 1 / (1 + ((1 + self.midpoint) / (1 + evidence)) ** self.slope)
+
+    @classmethod
+    def fit(cls, evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> "ScoreCurve":
+        """By logistic regression, but never so that a document without a span counts as toxic.
+
+        Without labels of both kinds, or if more evidence does not speak for label 1, the default.
+        """
+        if len(set(labels)) < 2 or evidence.max() < _IN_SPAN:
+            return cls()
+        inputs = np.column_stack([np.ones(len(labels)), np.log1p(evidence)])
+        shares = weights / weights.mean()
+
+        def loss(line: np.ndarray) -> tuple[float, np.ndarray]:
+            log_odds = inputs @ line
+            log_total = np.logaddexp(0, log_odds)
+            value = shares @ (log_total - labels * log_odds) + _CURVE_PENALTY / 2 * line @ line
+            excess = shares * (np.exp(log_odds - log_total) - labels)
+            return value, excess @ inputs + _CURVE_PENALTY * line
+
+        intercept, slope = minimise(loss, np.array([0.0, 1.0]), 100)
+        if slope <= 0:
+            return cls()
+        return cls(max(float(np.expm1(-intercept / slope)), _IN_SPAN), float(slope))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """A passage is any run of `passage_words` words."""
+
     tagger: Crf
+    passage_words: int = 200
+    curve: ScoreCurve = ScoreCurve()
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add `score`, `predicted` and `spans`, in place of any columns with those names.
 
         A span is a run of words that are each toxic with a probability of 0.5 or more. It has the
         code points from `start` up to `end` of the `text`, and its likeliest word's `score`. The
-        document's score is the chance that some span is right. Without a span it is the highest
-        probability of any word, so that length alone raises no score.
+        document's score is the curve's value at its evidence, and predicts 1 from 0.5 on. Spans
+        are given even where they are too few for that.
 
         Each row is judged alone and on its whole text, so repeated rows get equal results and no
         rows give none. A text that is null or has no word scores 0.
@@ -35,10 +81,27 @@ class ToxicityModel:
         return with_fields(docs, in_batches(self.predict, F.col("text"), _RESULT))
 
     def predict(self, texts: list[str | None]) -> list[tuple[float, int, list]]:
+        return list(map(self._judge, texts, self._marginals(texts)))
+
+    def evidence(self, texts: list[str | None]) -> list[float]:
+        """Each text's evidence. Without a span it is the highest probability of any word."""
+        return list(map(self._worst_passage, self._marginals(texts)))
+
+    def _marginals(self, texts: list[str | None]) -> list[np.ndarray]:
         found = Chain.of([_WORD.findall(text or "") for text in texts])
         words = Chain([word.lower() for word in found.vocabulary], found.codes, found.bounds)
-        marginals = np.split(self.tagger.marginals(words).clip(0, 1), words.bounds[1:])
-        return list(map(_judge, texts, marginals))
+        return np.split(self.tagger.marginals(words).clip(0, 1), words.bounds[1:])[:-1]
+
+    def _worst_passage(self, marginals: np.ndarray) -> float:
+        places = np.flatnonzero(marginals >= _IN_SPAN)
+        if not len(places):
+            return marginals.max(initial=0.0)
+        before = np.append(0, marginals[places].cumsum())
+        return (before[np.searchsorted(places, places + self.passage_words)] - before[:-1]).max()
+
+    def _judge(self, text: str | None, marginals: np.ndarray) -> tuple[float, int, list]:
+        score = self.curve(self._worst_passage(marginals)) if len(marginals) else 0.0
+        return score, int(score >= 0.5), _spans(text, marginals)
 
 
 @dataclass(frozen=True)
@@ -49,35 +112,37 @@ class ToxicityLearner:
     max_sequences: int = 9000
     penalty: float = 0.1
     max_steps: int = 100
+    passage_words: int = 200
 
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Learn from the documents for whose `doc_id` the labels give a `toxic` of 0 or 1.
 
-        The words that explain those labels are tagged, and the tagger learns from that. If there
-        are none, as without labels of both kinds, the model finds nothing toxic.
+        The words that explain those labels are tagged, the tagger learns from that, and the curve
+        is fitted to what the tagger then finds. If there are no such words, as without labels of
+        both kinds, the model finds nothing toxic.
         """
         texts = labelled_texts(docs, labels, binary_label("toxic"), self.max_docs)
         sample = checkpointed(texts.select("doc_id", "label", words_of(texts.text).alias("words")))
-        return self.fit_tagged(tag_windows(sample, find_toxic_words(sample)))
+        model = self.fit_tagged(tag_windows(sample, find_toxic_words(sample)))
+        evidence = in_batches(model.evidence, F.col("text"), "double")
+        judged = sorted(texts.select(evidence, "label", "weight").collect())
+        return replace(model, curve=ScoreCurve.fit(*np.array(judged, float).reshape(-1, 3).T))
 
     def fit_tagged(self, tagged: DataFrame) -> ToxicityModel:
         """Learn from short sequences of lower-case `words`, with as many `tags` of 0 or 1.
 
-        Each `kind` of sequence gets an equal share of the sample. Repeated ones count once.
+        Each `kind` of sequence gets an equal share of the sample. Repeated ones count once. With
+        no document labels to say otherwise, any span makes its document toxic.
         """
         sequences = tagged.select("words", "tags", F.col("kind").alias("label")).distinct()
         sample = balanced_sample(checkpointed(sequences), ["words", "tags"], self.max_sequences)
         rows = sorted(sample.select("words", "tags").collect())
         tags = np.array([tag for row in rows for tag in row.tags], np.int64)
         words = Chain.of([row.words for row in rows])
-        return ToxicityModel(fit_crf(words, tags, self.penalty, self.max_steps))
+        return ToxicityModel(fit_crf(words, tags, self.penalty, self.max_steps), self.passage_words)
 
 
-def _judge(text: str | None, marginals: np.ndarray) -> tuple[float, int, list]:
-    highest = marginals.max(initial=0.0)
-    if highest < 0.5:
-        return highest, 0, []
-    places = [match.span() for match in _WORD.finditer(text)]
-    runs = np.flatnonzero(np.diff(marginals >= 0.5, prepend=False, append=False)).reshape(-1, 2)
-    spans = [(places[a][0], places[b - 1][1], marginals[a:b].max()) for a, b in runs]
-    return 1 - np.prod([1 - score for _, _, score in spans]), 1, spans
+def _spans(text: str | None, marginals: np.ndarray) -> list[tuple[int, int, float]]:
+    runs = np.flatnonzero(np.diff(marginals >= _IN_SPAN, prepend=False, append=False))
+    places = [match.span() for match in _WORD.finditer(text)] if len(runs) else []
+    return [(places[a][0], places[b - 1][1], marginals[a:b].max()) for a, b in runs.reshape(-1, 2)]

@@ -8,7 +8,7 @@ from kerbside.llm import queries
 from kerbside.llm.crf import Chain, Crf, fit_crf, word_features
 from kerbside.llm.tables import read_table
 from kerbside.llm.toxic_words import find_toxic_words
-from kerbside.llm.toxicity import ToxicityLearner
+from kerbside.llm.toxicity import ScoreCurve, ToxicityLearner
 from kerbside.runtime import local_frame
 from tests.llm.made_up_corpus import ODD_ROWS, VERY_LONG, documents, prose, words
 from tests.support import to_pandas
@@ -93,6 +93,33 @@ def test_offsets_point_at_the_insults_even_at_the_end_of_a_long_text(spark, mode
     assert 1 > rows[0].score > rows[1].score > 0.5 > rows[2].score
 
 
+def test_labels_decide_how_many_insults_in_one_passage_make_a_document_toxic(spark):
+    def text(seed, insults):
+        rng, own = random.Random(seed), words(seed, 40)
+        for place in rng.sample(range(40), insults):
+            own[place] = rng.choice(INSULTS)
+        return " ".join(own)
+
+    counts = [3] * 100 + [1] * 20 + [0] * 380
+    docs = documents(spark, [(key, text(key, n)) for key, n in enumerate(counts)])
+    marks = labels(spark, [(key, int(n == 3)) for key, n in enumerate(counts)])
+    strewn = " grobnik ".join(prose(seed, 300) for seed in range(9))
+    unseen = [text(900, 1), strewn, text(901, 3), f"{VERY_LONG} {text(901, 3)}"]
+    results = ToxicityLearner().fit(docs, marks).predict(unseen)
+    assert [predicted for _, predicted, _ in results] == [0, 0, 1, 1]
+    assert [len(spans) for *_, spans in results[:2]] == [1, 8]
+
+
+def test_the_curve_is_recovered_from_a_weighted_sample_and_never_falls():
+    rng, truth = np.random.default_rng(0), ScoreCurve(midpoint=2, slope=3)
+    evidence = rng.exponential(2, 40_000)
+    toxic = (rng.random(40_000) < truth(evidence)).astype(float)
+    drawn = (toxic == 1) | (rng.random(40_000) < 0.25)
+    fitted = ScoreCurve.fit(evidence[drawn], toxic[drawn], 4 - 3 * toxic[drawn])
+    assert (fitted.midpoint, fitted.slope) == pytest.approx((2, 3), rel=0.05)
+    assert ScoreCurve.fit(evidence, 1 - toxic, np.ones(40_000)) == ScoreCurve()
+
+
 def test_odd_rows_are_all_scored_and_none_is_toxic(model, odd_docs, no_docs):
     rows = to_pandas(model.transform(odd_docs))
     assert len(rows) == len(ODD_ROWS) and set(rows.weight) == {"theirs"}
@@ -118,5 +145,5 @@ def test_the_query_is_accurate_on_held_out_documents(spark, large):
     scores = queries.toxicity_scores(spark, large)
     rows = to_pandas(scores.where("held_out").join(read_table(spark, large, "labels"), "doc_id"))
     flagged = rows.groupby("toxic").predicted.mean()
-    assert flagged[1] > 0.9 and flagged[0] < 0.02
+    assert flagged[1] > 0.9 and flagged[0] < 0.005
     assert (rows.predicted == (rows.score >= 0.5)).all()
