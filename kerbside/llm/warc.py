@@ -10,27 +10,34 @@ import hashlib
 import io
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, cycle, islice
+from itertools import chain, cycle, groupby, islice
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbside.llm.columns import BATCH_BYTES
+from kerbside.llm.columns import BATCH_BYTES, prepare_tasks
 from kerbside.llm.joins import join_side
 from kerbside.llm.shards import Batches, read_shards, write_shards
+from kerbside.runtime import settle_worker
+from kerbside.sources import files
 
 RECORDS = """
     page_id bigint, url string, record_type string, record_id string, refers_to bigint,
     payload_bytes bigint, payload_digest string, payload binary"""
+INDEX = """
+    page_id bigint, url string, record_type string, refers_to bigint, file string, offset bigint,
+    frame_bytes bigint"""
 
 # The skippable frame's magic number and header, and the revisit profile, as the standards fix them.
 DICTIONARY_MAGIC, FRAME_HEADER = 0x184D2A5D, struct.Struct("<II")
@@ -41,6 +48,7 @@ _MIN_DICTIONARY_BYTES = 1 << 10
 _TRAINING_BYTES = 4 << 20
 _TRAINING_BYTES_PER_RECORD = 64 << 10
 _MIN_TRAINING_RECORDS = 16
+_STEP_BYTES = 32 << 10
 _URL_SIGNS = "!#$%&'()*+,/:;=?@[]"
 
 
@@ -87,8 +95,41 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     A revisit has no `payload`, but gives its size and digest, and the page that it `refers_to`. A
     response whose payload does not have its stated size and digest is an error.
     """
-    parse = partial(_parse_file, to_arrow_schema(StructType.fromDDL(RECORDS)))
-    return read_shards(spark, folder, parse, RECORDS)
+    return read_shards(spark, folder, partial(_parse_file, _arrow_schema(RECORDS)), RECORDS)
+
+
+def index_warc(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each record lies, with the columns of `INDEX`. Reads and verifies all archives once."""
+    return read_shards(spark, folder, partial(_parse_file, _arrow_schema(INDEX)), INDEX)
+
+
+def fetch_records(index: DataFrame, folder: str) -> DataFrame:
+    """The `RECORDS` for some rows of the folder's index, without reading any other record.
+
+    A repeated row gives its record again, and one with a null in its place gives none. Other
+    columns are ignored. Tasks take ranges of offsets, so a much-wanted file is shared among them.
+    """
+    spark, schema = index.sparkSession, _arrow_schema(RECORDS)
+    prepare_tasks(spark)
+    uri = files.qualified(spark, folder)
+
+    def fetch(batches: Batches) -> Iterator[dict]:
+        settle_worker()
+        system, path = FileSystem.from_uri(uri)
+        places = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for name, own in groupby(places, itemgetter("file")):
+            with system.open_input_file(f"{path}/{name}") as file:
+                decompressor = _read_dictionary(file)
+                frames = (file.read_at(place["frame_bytes"], place["offset"]) for place in own)
+                yield from map(_parse_record, map(decompressor.decompress, frames))
+
+    wanted = index.select("file", "offset", "frame_bytes").dropna()
+    ordered = wanted.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    return ordered.mapInArrow(lambda batches: _as_batches(fetch(batches), schema), RECORDS)
+
+
+def _arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
 
 
 def _fill_file(
@@ -156,10 +197,18 @@ def _digest(payload: bytes) -> str:
 def _parse_file(schema: pa.Schema, file: pa.NativeFile, entry: dict) -> Batches:
     if file.size() != entry["n_bytes"]:
         raise ValueError(f"{entry['file']} does not have the size that the manifest gives")
+    records = (
+        _parse_record(record) | {"file": entry["file"], "offset": offset, "frame_bytes": size}
+        for offset, size, record in _read_frames(file)
+    )
+    return _as_batches(records, schema)
+
+
+def _as_batches(records: Iterable[dict], schema: pa.Schema) -> Batches:
     waiting, size = [], 0
-    for fields, block in _read_records(file):
-        waiting.append(_parse_record(fields, block))
-        size += len(block)
+    for record in records:
+        waiting.append(record)
+        size += len(record["url"]) + len(record["record_id"]) + len(record["payload"] or b"")
         if size >= BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(waiting, schema)
             waiting, size = [], 0
@@ -167,18 +216,30 @@ def _parse_file(schema: pa.Schema, file: pa.NativeFile, entry: dict) -> Batches:
         yield pa.RecordBatch.from_pylist(waiting, schema)
 
 
-def _read_records(file: pa.NativeFile) -> Iterator[tuple[dict[str, str], bytes]]:
+def _read_dictionary(file: pa.NativeFile) -> zstandard.ZstdDecompressor:
     magic, size = FRAME_HEADER.unpack(file.read(FRAME_HEADER.size))
     if magic != DICTIONARY_MAGIC:
         raise ValueError("the archive does not open with a dictionary frame")
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(file.read(size)))
-    frames = zstandard.ZstdDecompressor(dictionary).stream_reader(file, read_across_frames=True)
-    with io.BufferedReader(frames, 1 << 20) as stream:
-        while fields := _read_header(stream):
-            block = stream.read(int(fields["Content-Length"]))
-            if stream.read(4) != b"\r\n\r\n":
-                raise ValueError(f"record {fields['WARC-Record-ID']} is cut short")
-            yield fields, block
+    return zstandard.ZstdDecompressor(dictionary)
+
+
+def _read_frames(file: pa.NativeFile) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, compressed size and content of each frame after the dictionary."""
+    decompressor, offset = _read_dictionary(file), file.tell()
+    with io.BufferedReader(file, 1 << 20) as stream:
+        ahead = b""
+        while ahead := ahead or stream.read(_STEP_BYTES):
+            frame = decompressor.decompressobj()
+            parts, n_fed = [frame.decompress(ahead)], len(ahead)
+            while not frame.eof:
+                if not (more := stream.read(_STEP_BYTES)):
+                    raise ValueError(f"the record at byte {offset} is cut short")
+                parts.append(frame.decompress(more))
+                n_fed += len(more)
+            ahead = frame.unused_data
+            yield offset, n_fed - len(ahead), b"".join(parts)
+            offset += n_fed - len(ahead)
 
 
 def _read_header(stream: BinaryIO) -> dict[str, str]:
@@ -186,8 +247,12 @@ def _read_header(stream: BinaryIO) -> dict[str, str]:
     return dict(line.split(": ", 1) for line in islice(lines, 1, None))
 
 
-def _parse_record(fields: dict[str, str], block: bytes) -> dict:
-    message = io.BytesIO(block)
+def _parse_record(record: bytes) -> dict:
+    stream = io.BytesIO(record)
+    fields = _read_header(stream)
+    message = io.BytesIO(stream.read(int(fields["Content-Length"])))
+    if stream.read() != b"\r\n\r\n":
+        raise ValueError(f"record {fields['WARC-Record-ID']} does not have its stated length")
     size = int(_read_header(message)["Content-Length"])
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     payload = message.read() if fields["WARC-Type"] == "response" else None

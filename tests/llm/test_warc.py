@@ -9,8 +9,8 @@ import zstandard
 
 from kerbside.llm import joins
 from kerbside.llm.tables import read_table
-from kerbside.llm.warc import read_warc, write_warc
-from kerbside.runtime import local_frame, session_settings
+from kerbside.llm.warc import fetch_records, index_warc, read_warc, write_warc
+from kerbside.runtime import checkpointed, local_frame, session_settings
 from tests.llm.made_up_corpus import VERY_LONG, with_clashing_columns
 
 # Made-up pages, some of which try to forge records. The last value is the page referred to.
@@ -98,6 +98,31 @@ def test_lost_tasks_and_full_files_lose_and_repeat_no_record(
     assert losing_first_attempts.value == 4
 
 
+def test_the_index_leads_to_every_odd_record(spark, tmp_path):
+    folder = str(tmp_path / "warc")
+    write_warc(pages(spark, PAGES).repartition(2), folder)
+    index = index_warc(spark, folder)
+    nowhere = local_frame(spark, [[None] * len(index.columns)], index.schema)
+    fetched = fetch_records(with_clashing_columns(index.union(index).union(nowhere)), folder)
+    assert Counter(fetched.collect()) == Counter(read_warc(spark, folder).collect() * 2)
+
+
+def test_a_fetch_needs_no_byte_of_the_other_records(spark, small, tmp_path):
+    table, folder = read_table(spark, small, "pages"), str(tmp_path / "warc")
+    write_warc(table, folder)
+    index = checkpointed(index_warc(spark, folder))
+    (path,) = tmp_path.glob("warc/*.warc.zst")
+    # The unwanted records are blanked on purpose, for this test.
+    content = bytearray(path.read_bytes())
+    for row in index.where("page_id % 7 != 0").collect():
+        content[row.offset : row.offset + row.frame_bytes] = bytes(row.frame_bytes)
+    path.write_bytes(content)
+    fetched = fetch_records(index.where("page_id % 7 = 0"), folder)
+    found = fetched.selectExpr("page_id", "url", "string(payload)").collect()
+    assert found and sorted(found) == sorted(table.where("page_id % 7 = 0").collect())
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(pages(spark, []), str(tmp_path / "warc"))
     assert read_warc(spark, str(tmp_path / "warc")).isEmpty()
+    assert fetch_records(index_warc(spark, str(tmp_path / "warc")), str(tmp_path)).isEmpty()
