@@ -4,7 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. All but the last return those of the rows that they keep, with their columns unchanged.
 Every stage works on whole texts, and returns no rows if it gets none.
 
-As a job: `spark-submit corpus_pipeline.py TABLES OUTPUT` publishes the table `sequences`.
+As a job: `spark-submit corpus_pipeline.py TABLES OUTPUT` publishes the table `sequences`, and in
+`rows.json` how many rows each stage returned. Started again after a stop, it goes on from the last
+finished stage.
 """
 
 import argparse
@@ -18,9 +20,10 @@ from kerbside.llm.near_duplicates import drop_near_duplicates
 from kerbside.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from kerbside.llm.quality import QualityLearner
 from kerbside.llm.samples import held_out
-from kerbside.llm.tables import read_documents, read_table, stored
+from kerbside.llm.tables import fingerprint, read_documents, read_table, stored
 from kerbside.llm.tokens import Vocabulary
 from kerbside.runtime import build_session
+from kerbside.sources import files
 from kerbside.sources.versions import Versions
 
 MIN_LANGUAGE_SCORE = 0.4
@@ -89,14 +92,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def resume(spark: SparkSession, sf_dir: str, work: str) -> dict[str, DataFrame]:
+    """Each stage's result by name, computing only those that the folder `work` does not hold yet.
+
+    A result is reused only if it was made from the very same input, so a change in any file of the
+    tables starts all stages afresh. After a change in the stages themselves, take a new folder.
+    """
+    tables = ("documents", "labels", "benchmark")
+    origin = {"tables": {name: fingerprint(spark, sf_dir, name) for name in tables}}
+    rows, results = read_documents(spark, sf_dir), {}
+    for name, stage in STAGES:
+        kept = Versions(spark, f"{work}/{name}")
+        if kept.is_empty() or files.read_json(spark, f"{kept.current()}/origin.json") != origin:
+            with kept.publish() as folder:
+                stage(spark, rows, sf_dir).write.parquet(f"{folder}/rows")
+                files.write_json(spark, f"{folder}/origin.json", origin)
+        origin = {"tables": origin["tables"], "after": kept.current()}
+        rows = results[name] = kept.read("rows")
+    return results
+
+
 def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn a raw corpus into training sequences.")
     parser.add_argument("tables", help="folder that holds documents, labels and benchmark")
     parser.add_argument("output", help="folder to publish in")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
+    results = resume(spark, options.tables, f"{options.output}/stages")
     with Versions(spark, options.output).publish() as folder:
-        assemble_sequences(run(spark, options.tables)).write.parquet(f"{folder}/sequences")
+        assemble_sequences(results["packing"]).write.parquet(f"{folder}/sequences")
+        counts = {name: rows.count() for name, rows in results.items()}
+        files.write_json(spark, f"{folder}/rows.json", counts)
 
 
 if __name__ == "__main__":

@@ -28,6 +28,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(docs, ["doc_id"]) if small else docs
 
 
+def fingerprint(spark: SparkSession, folder: str, name: str) -> int:
+    """A hash of the paths, sizes and times of a table's files that have rows. No column is read."""
+    described = read_table(spark, folder, name).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    return described.distinct().selectExpr("coalesce(bit_xor(xxhash64(*)), 0)").first()[0]
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Compute `rows` once into a new table in the shared folder, and read that from here on.
 

@@ -72,6 +72,36 @@ def test_every_odd_row_is_packed(spark, odd_docs, small):
     assert STAGES["packing"](spark, odd_docs, small).where("piece = 0").count() == len(ODD_ROWS)
 
 
+def test_a_stopped_job_repeats_no_finished_stage_unless_a_table_changes(
+    spark, small, tmp_path, monkeypatch
+):
+    started = []
+
+    def without_id(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if started == [0, 1]:
+                raise OSError("stopped")
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return str(doc_id), stage
+
+    def remaining():
+        results = corpus_pipeline.resume(spark, folder, str(tmp_path / "work"))
+        return [rows.count() for rows in results.values()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(without_id, range(3))))
+    docs = [{"doc_id": key} for key in range(6)]
+    folder = write_folder(tmp_path, small, documents=docs, labels=[], benchmark=[])
+    with pytest.raises(OSError, match="stopped"):
+        remaining()
+    assert remaining() == remaining() == [5, 4, 3] and started == [0, 1, 1, 2]
+
+    path = f"{folder}/documents.parquet"
+    pq.write_table(pq.read_table(path)[:4], path)
+    assert remaining() == [3, 2, 1] and started[4:] == [0, 1, 2]
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, small, tmp_path):
     folder = write_folder(tmp_path, small, documents=[], labels=[], benchmark=[])
     corpus_pipeline.main([folder, str(tmp_path / "output")])
