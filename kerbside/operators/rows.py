@@ -1,6 +1,6 @@
 """Row-level building blocks that several operators share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,18 +14,21 @@ def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     A much-repeated row is thinned out before the shuffle, so it overloads no task. In a batch,
     grouping on all columns does that. A stream remembers the keys alone, however far apart the
-    copies arrive; that operator has no such step, so one is put in front of it.
+    copies arrive; that operator has no such step, so one is put in front of it, which looks at the
+    keys alone and leaves the other columns in the JVM.
     """
     if not rows.isStreaming:
         return rows.distinct()
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def first_in_batch(keys: pa.Array) -> pa.Array:
         settle_worker()
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+        columns = pa.Table.from_struct_array(keys).to_pandas(integer_object_nulls=True)
+        return pa.array(~columns.duplicated())
 
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(key))
+    thinned = rows.where(first_in_batch.asNondeterministic()(F.struct(*key)))
+    return thinned.dropDuplicates(list(key))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
