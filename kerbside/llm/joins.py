@@ -3,12 +3,44 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.runtime import checkpointed
+from kerbside.runtime import checkpointed, collect_bounded, local_frame
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_HOT_KEYS = 10_000
+MIN_ROWS_PER_PART = 1000
 _SALTS = 64
 
 
+class HotKeys:
+    """The commonest values in a table of one column, and joins that split their rows into parts.
+
+    A value is hot if it has more rows than a part holds. A part holds at least one in
+    `MAX_HOT_KEYS` of all rows, so there are never more hot values than that to broadcast.
+    """
+
+    def __init__(self, keys: DataFrame):
+        per_part = max(MIN_ROWS_PER_PART, keys.count() // MAX_HOT_KEYS)
+        parts = keys.groupBy(*keys.columns).agg(F.ceil(F.count("*") / per_part).alias("parts"))
+        hot = collect_bounded(parts.where("parts > 1"), MAX_HOT_KEYS)
+        self._parts = local_frame(keys.sparkSession, hot, parts.schema) if hot else None
+
+    def join(self, rows: DataFrame, details: DataFrame, on: list[str], member: str) -> DataFrame:
+        """The inner join on the columns `on`, of which the first holds the keys.
+
+        A hot key's `rows` are dealt to its parts by `member`, and each part gets its `details`.
+        """
+        if self._parts is None:
+            return rows.join(details, on)
+        hot, parts = F.broadcast(self._parts.toDF(on[0], "parts")), F.coalesce("parts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return side.join(hot, on[0], "left").withColumn("salt", salt).drop("parts")
+
+        dealt = salted(rows, F.pmod(F.xxhash64(member), parts))
+        copied = salted(details, F.explode(F.sequence(F.lit(0), parts - 1)))
+        return dealt.join(copied, [*on, "salt"]).drop("salt")
+
+
 def with_group_summary(
     rows: DataFrame, key: str, member: str, *summary: Column, having: Column | None = None
 ) -> DataFrame:

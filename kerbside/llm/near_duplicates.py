@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.columns import with_fields
 from kerbside.llm.components import connected_components
-from kerbside.llm.joins import join_side, one_row_per_id, with_group_summary
+from kerbside.llm.joins import HotKeys, join_side, one_row_per_id, with_group_summary
 from kerbside.llm.shingles import bottom_k_sketch, jaccard_reaches, shingle_hashes
 from kerbside.llm.tables import stored
 
@@ -178,10 +178,13 @@ def _pairs_across_groups(crowds: DataFrame, groups: DataFrame, similarity: Simil
     )
     others = entries.toDF("value", "other", "other_root")
     best = F.expr("struct(min(other.size) AS size, max(other.remaining) AS remaining) AS best")
+    wholes = others.groupBy("value", "other_root").agg(best)
+    long_lists, large_groups = HotKeys(crowds.select("value")), HotKeys(groups.select("root"))
+    in_reach = long_lists.join(entries, wholes, ["value"], "entry").where(
+        (F.col("root") > F.col("other_root")) & _may_link("entry", "best", similarity)
+    )
     return (
-        entries.join(others.groupBy("value", "other_root").agg(best), "value")
-        .where((F.col("root") > F.col("other_root")) & _may_link("entry", "best", similarity))
-        .join(others, ["value", "other_root"])
+        large_groups.join(others, in_reach, ["other_root", "value"], "other")
         .where(_may_link("entry", "other", similarity))
         .select("entry.doc_id", "other.doc_id")
     )
@@ -189,20 +192,22 @@ def _pairs_across_groups(crowds: DataFrame, groups: DataFrame, similarity: Simil
 
 def _confirmed(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that pass the estimate and then the exact test. Only the former fetch texts."""
+    ordered = pairs.toDF("x", "y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
+    candidates = stored(ordered.where("a < b").distinct(), "candidates")
+    hubs = HotKeys(candidates.selectExpr("explode(array(a, b)) AS doc_id"))
 
     def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        for side in ("a", "b"):
+        for side, partner in (("a", "b"), ("b", "a")):
             details = suspects.select("doc_id", column).toDF(side, f"{column}_{side}")
-            pairs = pairs.join(details, side)
+            pairs = hubs.join(pairs, details, [side], partner)
         return pairs
 
-    ordered = pairs.toDF("x", "y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
     union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, similarity.sketch_size)
     shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
     # A union sketch that is not full is the union itself.
     exact = _least_overlap(F.size(union), similarity)
     needed = F.when(F.size(union) < similarity.sketch_size, exact).otherwise(similarity.min_shared)
-    likely = with_both(ordered.where("a < b").distinct(), "sketch").where(shared >= needed)
+    likely = with_both(candidates, "sketch").where(shared >= needed)
     linked = jaccard_reaches(F.col("text_a"), F.col("text_b"), similarity.words, similarity.percent)
     return with_both(likely.select("a", "b"), "text").where(linked).select("a", "b")
 
