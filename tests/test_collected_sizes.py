@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 
 from kerbside.domain import ACCIDENTS
+from kerbside.jobs.training import train_bundle
 from kerbside.models import svm_learner
 from kerbside.models.blocks import Blocks
 from kerbside.models.forest import LEAF
 from kerbside.models.forest_learner import ForestLearner
+from kerbside.models.network_learner import NetworkLearner
 from kerbside.models.svm_learner import SvmLearner
 from kerbside.models.training_set import TrainingSet
 from kerbside.operators.synthesis import draw_accidents
@@ -68,3 +70,10 @@ def test_a_pass_leaves_no_shuffle_files_behind(spark):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before
+
+
+def test_retraining_collects_one_network_state_an_epoch(rows, collected, tmp_path):
+    learners = {"nn": NetworkLearner(hidden=(32,), max_epochs=1, shards=4)}
+    train_bundle(rows, ACCIDENTS, str(tmp_path), learners)
+    state_bytes = 3 * 8 * (10 * 32 + 33 * 3)
+    assert state_bytes < max(collected) < 1.1 * state_bytes
