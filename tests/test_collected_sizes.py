@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from kerbside.domain import ACCIDENTS
-from kerbside.jobs.training import train_bundle
+from kerbside.jobs.training import train_and_compare, train_bundle
 from kerbside.models import svm_learner
 from kerbside.models.blocks import Blocks
 from kerbside.models.forest import LEAF
@@ -77,3 +77,9 @@ def test_retraining_collects_one_network_state_an_epoch(rows, collected, tmp_pat
     train_bundle(rows, ACCIDENTS, str(tmp_path), learners)
     state_bytes = 3 * 8 * (10 * 32 + 33 * 3)
     assert state_bytes < max(collected) < 1.1 * state_bytes
+
+
+def test_the_whole_training_job_collects_no_hessian(rows, collected, tmp_path):
+    run = train_and_compare(rows, ACCIDENTS, str(tmp_path), {"svm": SVM}, folds=2)
+    assert run.comparison.first().cv_rows == 480
+    assert max(collected) < HESSIAN_BYTES
