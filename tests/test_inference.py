@@ -41,6 +41,16 @@ def test_a_task_evaluates_a_scenario_once_while_its_memo_lasts(spark, max_memo_b
     assert counter.value == evaluated
 
 
+def test_long_answers_are_computed_for_few_rows_at_a_time(spark):
+    def evaluate(x):
+        return {"vector": np.tile(x, 127), "rows_at_hand": np.full(len(x), len(x))}
+
+    answer = scored_once(evaluate, ["id"], "vector: array<double>, rows_at_hand: bigint")
+    rows = spark.range(0, 55_000, numPartitions=1).withColumn("answer", answer)
+    summary = rows.selectExpr("count_if(answer.vector[126] = id)", "max(answer.rows_at_hand)")
+    assert tuple(summary.first()) == (55_000, 20_000)
+
+
 def test_an_answer_does_not_depend_on_the_rows_around_it(spark, medium):
     accidents = read_table(spark, medium, "accidents")
     for model in Bundle.load(spark, medium).models.values():
