@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from kerbside.domain import ACCIDENTS
+from kerbside.domain import ACCIDENTS, Task
 from kerbside.jobs.training import train_and_compare, train_bundle
 from kerbside.models import svm_learner
 from kerbside.models.blocks import Blocks
@@ -83,3 +83,11 @@ def test_the_whole_training_job_collects_no_hessian(rows, collected, tmp_path):
     run = train_and_compare(rows, ACCIDENTS, str(tmp_path), {"svm": SVM}, folds=2)
     assert run.comparison.first().cv_rows == 480
     assert max(collected) < HESSIAN_BYTES
+
+
+def test_each_pair_of_ten_classes_adds_only_its_step(spark, collected):
+    task = Task("id", tuple(f"x{at}" for at in range(8)), "y", tuple(range(10)))
+    features = (f"randn({at}) AS {name}" for at, name in enumerate(task.features))
+    svm = SVM.fit(TrainingSet(spark.range(300).selectExpr("id", *features, "id % 10 AS y"), task))
+    assert len(svm.machines) == 45
+    assert max(collected) < 1.1 * 45 * 8 * 65
