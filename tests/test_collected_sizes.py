@@ -10,6 +10,7 @@ from kerbside.domain import ACCIDENTS, Task
 from kerbside.jobs.training import train_and_compare, train_bundle
 from kerbside.models import svm_learner
 from kerbside.models.blocks import Blocks
+from kerbside.models.bundle import Bundle
 from kerbside.models.forest import LEAF
 from kerbside.models.forest_learner import ForestLearner
 from kerbside.models.network_learner import NetworkLearner
@@ -91,3 +92,11 @@ def test_each_pair_of_ten_classes_adds_only_its_step(spark, collected):
     svm = SVM.fit(TrainingSet(spark.range(300).selectExpr("id", *features, "id % 10 AS y"), task))
     assert len(svm.machines) == 45
     assert max(collected) < 1.1 * 45 * 8 * 65
+
+
+def test_training_saving_and_loading_collect_no_hessian(spark, rows, collected, tmp_path):
+    folder = train_bundle(rows, ACCIDENTS, str(tmp_path), {"svm": SVM})
+    assert max(collected) < HESSIAN_BYTES
+    collected.clear()
+    machines = Bundle.load(spark, folder).models["svm"].machines
+    assert sum(collected) < 1.2 * sum(m.vectors.nbytes + m.coefficients.nbytes for m in machines)
