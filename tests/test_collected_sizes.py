@@ -100,3 +100,13 @@ def test_training_saving_and_loading_collect_no_hessian(spark, rows, collected,
     collected.clear()
     machines = Bundle.load(spark, folder).models["svm"].machines
     assert sum(collected) < 1.2 * sum(m.vectors.nbytes + m.coefficients.nbytes for m in machines)
+
+
+def test_a_calibrated_fit_collects_no_more_from_more_blocks(rows, collected, monkeypatch):
+    data, totals = TrainingSet(rows, ACCIDENTS), []
+    for grain in (1024, 8):
+        monkeypatch.setattr(svm_learner, "BLOCK_GRAIN", grain)
+        collected.clear()
+        SvmLearner(landmarks=64, smoothing=2, calibrate=True).fit(data)
+        totals.append(sum(collected))
+    assert totals[1] <= totals[0]
