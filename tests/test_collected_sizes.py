@@ -8,6 +8,7 @@ import pytest
 
 from kerbside.domain import ACCIDENTS, Task
 from kerbside.jobs.training import train_and_compare, train_bundle
+from kerbside.jobs.tuning import cross_validate
 from kerbside.models import svm_learner
 from kerbside.models.blocks import Blocks
 from kerbside.models.bundle import Bundle
@@ -110,3 +111,8 @@ def test_a_calibrated_fit_collects_no_more_from_more_blocks(rows, collected, mon
         SvmLearner(landmarks=64, smoothing=2, calibrate=True).fit(data)
         totals.append(sum(collected))
     assert totals[1] <= totals[0]
+
+
+def test_no_fold_of_a_cross_validation_collects_a_hessian(rows, collected, tmp_path):
+    assert cross_validate(rows, ACCIDENTS, str(tmp_path), {"svm": SVM}, folds=2).count() == 600
+    assert max(collected) < HESSIAN_BYTES
