@@ -21,6 +21,8 @@ from kerbside.operators.synthesis import draw_accidents
 
 SVM = SvmLearner(landmarks=64, smoothing=2)
 HESSIAN_BYTES = 8 * 65 * 66 // 2
+NETWORK = NetworkLearner(hidden=(32,), max_epochs=3)
+STATE_BYTES = 3 * 8 * (10 * 32 + 33 * 3)
 
 
 @pytest.fixture
@@ -116,3 +118,8 @@ def test_a_calibrated_fit_collects_no_more_from_more_blocks(rows, collected, mon
 def test_no_fold_of_a_cross_validation_collects_a_hessian(rows, collected, tmp_path):
     assert cross_validate(rows, ACCIDENTS, str(tmp_path), {"svm": SVM}, folds=2).count() == 600
     assert max(collected) < HESSIAN_BYTES
+
+
+def test_retraining_collects_only_the_best_network_state(rows, collected, tmp_path):
+    train_bundle(rows, ACCIDENTS, str(tmp_path), {"nn": NETWORK})
+    assert sum(size > STATE_BYTES for size in collected) == 1
