@@ -123,3 +123,8 @@ def test_no_fold_of_a_cross_validation_collects_a_hessian(rows, collected, tmp_p
 def test_retraining_collects_only_the_best_network_state(rows, collected, tmp_path):
     train_bundle(rows, ACCIDENTS, str(tmp_path), {"nn": NETWORK})
     assert sum(size > STATE_BYTES for size in collected) == 1
+
+
+def test_the_whole_training_job_collects_one_state_per_network(rows, collected, tmp_path):
+    train_and_compare(rows, ACCIDENTS, str(tmp_path), {"nn": NETWORK}, folds=2)
+    assert sum(size > STATE_BYTES for size in collected) == 3
