@@ -128,3 +128,16 @@ def test_retraining_collects_only_the_best_network_state(rows, collected, tmp_pa
 def test_the_whole_training_job_collects_one_state_per_network(rows, collected, tmp_path):
     train_and_compare(rows, ACCIDENTS, str(tmp_path), {"nn": NETWORK}, folds=2)
     assert sum(size > STATE_BYTES for size in collected) == 3
+
+
+def test_a_further_epoch_on_vectors_collects_only_two_numbers(spark, collected):
+    task = Task("id", tuple(f"x{at}" for at in range(8)), "y", tuple(range(10)))
+    features = (f"randn({at}) AS {name}" for at, name in enumerate(task.features))
+    data = TrainingSet(spark.range(300).selectExpr("id", *features, "id % 10 AS y"), task)
+    assert data.scaler.features == task.features
+    totals = []
+    for epochs in (1, 2):
+        collected.clear()
+        NetworkLearner(max_epochs=epochs).fit(data)
+        totals.append(sum(collected))
+    assert 2 * 8 <= totals[1] - totals[0] < 4 * 8
