@@ -141,3 +141,25 @@ def test_a_further_epoch_on_vectors_collects_only_two_numbers(spark, collected):
         NetworkLearner(max_epochs=epochs).fit(data)
         totals.append(sum(collected))
     assert 2 * 8 <= totals[1] - totals[0] < 4 * 8
+
+
+def test_a_stored_sum_reaches_every_shard_without_a_broadcast(spark, collected, monkeypatch):
+    monkeypatch.setattr("kerbside.models.blocks.MAX_BLOCK_VALUES", 100)
+    packed = Blocks.pack_shards(spark.range(400), ["id"], size=400, shards=2, cores=1)
+    frame, plans, stored = type(packed.frame), [], None
+    checkpoint = frame.checkpoint
+
+    def note_plan(rows):
+        done = checkpoint(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    def add_rows(last, blocks):
+        return sum(block.x.sum(axis=0) for block in blocks) + (0 if last is None else last)
+
+    monkeypatch.setattr(frame, "checkpoint", note_plan)
+    for _ in range(3):
+        stored = packed.sum_shards_after(stored, add_rows)
+    assert not collected
+    assert ["Broadcast" in plan for plan in plans] == [False] * 3
+    assert stored.collect().tolist() == [7 * 79_800]
