@@ -163,3 +163,13 @@ def test_a_stored_sum_reaches_every_shard_without_a_broadcast(spark, collected,
     assert not collected
     assert ["Broadcast" in plan for plan in plans] == [False] * 3
     assert stored.collect().tolist() == [7 * 79_800]
+
+
+def test_a_cross_validation_collects_one_network_state_a_fold(rows, collected, tmp_path):
+    assert cross_validate(rows, ACCIDENTS, str(tmp_path), {"nn": NETWORK}, folds=2).count() == 600
+    assert sum(size > STATE_BYTES for size in collected) == 2
+
+
+def test_a_cross_validation_collects_one_network_state_a_fold(rows, collected, tmp_path):
+    assert cross_validate(rows, ACCIDENTS, str(tmp_path), {"nn": NETWORK}, folds=2).count() == 600
+    assert sum(size > STATE_BYTES for size in collected) == 2
