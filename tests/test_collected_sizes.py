@@ -173,3 +173,16 @@ def test_a_cross_validation_collects_one_network_state_a_fold(rows, collected, t
 def test_a_cross_validation_collects_one_network_state_a_fold(rows, collected, tmp_path):
     assert cross_validate(rows, ACCIDENTS, str(tmp_path), {"nn": NETWORK}, folds=2).count() == 600
     assert sum(size > STATE_BYTES for size in collected) == 2
+
+
+def bytes_per_split(spark, collected, n_classes):
+    """What two full trees on labels without any pattern collect, for each of their splits."""
+    task = Task("id", tuple(f"x{at}" for at in range(4)), "y", tuple(range(n_classes)))
+    features = (f"pmod(hash(id, {at}), 8) AS {name}" for at, name in enumerate(task.features))
+    rows = spark.range(40_000, numPartitions=2).selectExpr("id", *features, f"id % {n_classes} y")
+    forest = ForestLearner(trees=2).fit(TrainingSet(rows, task))
+    return sum(collected) / np.count_nonzero(forest.trees.feature != LEAF)
+
+
+def test_a_split_is_collected_in_a_byte_for_each_of_its_numbers(spark, collected):
+    assert bytes_per_split(spark, collected, n_classes=3) < 2 + 2 * 3
