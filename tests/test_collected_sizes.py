@@ -17,6 +17,7 @@ from kerbside.models.forest_learner import ForestLearner
 from kerbside.models.network_learner import NetworkLearner
 from kerbside.models.svm_learner import SvmLearner
 from kerbside.models.training_set import TrainingSet
+from kerbside.operators.ranks import with_running_totals
 from kerbside.operators.synthesis import draw_accidents
 
 SVM = SvmLearner(landmarks=64, smoothing=2)
@@ -186,3 +187,11 @@ def bytes_per_split(spark, collected, n_classes):
 
 def test_a_split_is_collected_in_a_byte_for_each_of_its_numbers(spark, collected):
     assert bytes_per_split(spark, collected, n_classes=3) < 2 + 2 * 3
+
+
+def test_running_totals_collect_no_rows_for_a_broadcast(spark):
+    values = spark.range(2000).selectExpr("id % 4 AS feature_no", "id AS value", "1 AS n_rows")
+    totals = with_running_totals(values, ["feature_no"], "value", ["n_rows"])
+    found = sorted((row.value, row.n_rows_before, row.n_rows_total) for row in totals.collect())
+    assert found == [(value, value // 4, 500) for value in range(2000)]
+    assert "Broadcast" not in totals._jdf.queryExecution().executedPlan().toString()
