@@ -12,7 +12,7 @@ from kerbside.jobs.tuning import cross_validate
 from kerbside.models import svm_learner
 from kerbside.models.blocks import Blocks
 from kerbside.models.bundle import Bundle
-from kerbside.models.forest import LEAF
+from kerbside.models.forest import LEAF, Forest
 from kerbside.models.forest_learner import ForestLearner
 from kerbside.models.network_learner import NetworkLearner
 from kerbside.models.svm_learner import SvmLearner
@@ -195,3 +195,15 @@ def test_running_totals_collect_no_rows_for_a_broadcast(spark):
     found = sorted((row.value, row.n_rows_before, row.n_rows_total) for row in totals.collect())
     assert found == [(value, value // 4, 500) for value in range(2000)]
     assert "Broadcast" not in totals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_saved_forest_is_collected_compressed_and_unchanged(spark, collected, tmp_path):
+    rows = draw_accidents(spark.range(5000, numPartitions=2).toDF("accident_id"))
+    forest = ForestLearner(trees=40, max_depth=8).fit(TrainingSet(rows, ACCIDENTS))
+    forest.save(spark, str(tmp_path))
+    collected.clear()
+    loaded = Forest.load(spark, str(tmp_path), forest.features, forest.classes)
+    np.testing.assert_equal(loaded.trees, forest.trees)
+    np.testing.assert_equal(loaded.class_weights, forest.class_weights)
+    plain_bytes = 48 * len(forest.trees.feature)
+    assert sum(collected) < plain_bytes / 3
