@@ -9,7 +9,7 @@ import pytest
 from kerbside.domain import ACCIDENTS, Task
 from kerbside.jobs.training import train_and_compare, train_bundle
 from kerbside.jobs.tuning import cross_validate
-from kerbside.models import svm_learner
+from kerbside.models import forest_learner, svm_learner
 from kerbside.models.blocks import Blocks
 from kerbside.models.bundle import Bundle
 from kerbside.models.forest import LEAF, Forest
@@ -207,3 +207,17 @@ def test_a_saved_forest_is_collected_compressed_and_unchanged(spark, collected,
     np.testing.assert_equal(loaded.class_weights, forest.class_weights)
     plain_bytes = 48 * len(forest.trees.feature)
     assert sum(collected) < plain_bytes / 3
+
+
+def test_a_split_below_a_root_is_collected_with_one_side_only(rows, monkeypatch):
+    sides, find_splits = [], forest_learner._find_splits
+
+    def note_sides(*args, **kwargs):
+        splits = find_splits(*args, **kwargs)
+        sides.append(splits["counts"].shape[1])
+        return splits
+
+    monkeypatch.setattr(forest_learner, "_find_splits", note_sides)
+    forest = ForestLearner(trees=2, max_depth=3).fit(TrainingSet(rows, ACCIDENTS))
+    assert sides == [2, 1, 1]
+    assert (forest.class_weights >= 0).all() and forest.class_weights.any(axis=1).all()
