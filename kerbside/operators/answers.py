@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.domain import ACCIDENTS
 from kerbside.functions.numbers import probability_percent
-from kerbside.operators.codes import with_class_details
+from kerbside.operators.codes import with_class_details, with_details
 
 # The column that holds each class's percentage.
 PERCENT_COLUMNS = {name: f"pct_{name.lower()}" for name in ACCIDENTS.class_names}
@@ -25,7 +25,7 @@ def describe_answers(scored: DataFrame, classes: DataFrame) -> DataFrame:
 
 def with_model_details(answers: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the catalog's description of each answer's `model`."""
-    return answers.join(catalog, "model", "left")
+    return with_details(answers, catalog, "model")
 
 
 def as_responses(answers: DataFrame) -> DataFrame:
