Work out domain flags before dropping copies

Symptom: request_domain_flags shuffled 60 MB for a request log of 38 MB.
Evidence: Its only exchange was the one that drops copies, and it carried the raw JSON bodies of 1,203,360 rows, though the result needs just an id and a short list of names.
Fix: valid_requests takes derived columns and computes them ahead of the shuffle, which now carries the id, the flags and a hash of the body, for valid requests only. The hash keeps different bodies under one id apart, as before. Copies are now parsed too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 278 -> 300 s, shuffle 0.60 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 1002 -> 943 s, shuffle 3.61 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 17 -> 32 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 272 -> 291 s, shuffle 0.60 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import DEFAULT_MODEL, FEATURES, MODEL_NAMES, REQUEST_KEYS
@@ -65,21 +65,36 @@ def check_requests(
     return fence(checked, ["error", "model", *keys])
 
 
-def parse_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def parse_requests(
+    requests: DataFrame, keep: Sequence[str] = (), drop_copies: bool = True
+) -> DataFrame:
     """One checked row per `request_id`, with the `keep` columns; `body` only for failed requests.
 
     Copies are dropped first. A much-repeated request is then parsed once, and the shuffle deals the
-    parsing out evenly.
+    parsing out evenly. Without `drop_copies`, every row is returned and nothing is shuffled.
     """
-    needed = dict.fromkeys(["request_id", *keep, "body"])
-    once = without_copies(requests.select(*needed), ["request_id"])
-    checked = check_requests(once).withColumn("body", F.expr("if(error IS NULL, NULL, body)"))
+    rows = requests.select(*dict.fromkeys(["request_id", *keep, "body"]))
+    if drop_copies:
+        rows = without_copies(rows, ["request_id"])
+    checked = check_requests(rows).withColumn("body", F.expr("if(error IS NULL, NULL, body)"))
     return checked.select("request_id", *keep, "error", "model", *FEATURES)
 
 
-def valid_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The requests that can be scored, once each."""
-    return parse_requests(requests, keep).where("error IS NULL").drop("error")
+def valid_requests(
+    requests: DataFrame, keep: Sequence[str] = (), derived: Sequence[Column] = ()
+) -> DataFrame:
+    """The requests that can be scored, once each.
+
+    `derived` columns are computed from the model and the features, and returned in their place.
+    Copies are then parsed too and dropped last, so that the shuffle carries those columns and no
+    bodies. A hash of the body still tells apart different requests that were given the same id.
+    """
+    if not derived:
+        return parse_requests(requests, keep).where("error IS NULL").drop("error")
+    hashed, kept = requests.withColumn("body_hash", F.xxhash64("body")), [*keep, "body_hash"]
+    valid = parse_requests(hashed, kept, drop_copies=False).where("error IS NULL")
+    once = without_copies(valid.select("request_id", *kept, *derived), ["request_id"])
+    return once.drop("body_hash")
 
 
 def scenario_variety(valid: DataFrame) -> DataFrame:

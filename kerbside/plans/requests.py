@@ -25,9 +25,8 @@ def request_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 def request_domain_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each valid request, the features whose value the data dictionary does not list."""
     outside = features_outside_domain(read_dictionary(spark, sf_dir))
-    return requests.valid_requests(_log(spark, sf_dir)).select(
-        "request_id", (outside == "").alias("in_domain"), outside.alias("outside")
-    )
+    flags = requests.valid_requests(_log(spark, sf_dir), derived=[outside.alias("outside")])
+    return flags.selectExpr("request_id", "outside = '' AS in_domain", "outside")
 
 
 def distinct_scenarios(spark: SparkSession, sf_dir: str) -> DataFrame:

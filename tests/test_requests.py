@@ -6,7 +6,7 @@ from kerbside.operators.requests import parse_requests
 from kerbside.plans import requests, requests_sql, serving, serving_sql
 from kerbside.runtime import REPEATED_JSON_KEYS, session_settings
 from kerbside.sources.tables import read_table
-from tests.made_up_tables import BODIES, body, request
+from tests.made_up_tables import BODIES, body, request, write_folder
 from tests.support import assert_same_rows, run_sql, to_pandas
 
 
@@ -27,6 +27,28 @@ def test_json_beyond_the_parsers_limits_counts_as_bad(table):
     assert errors == [None, None, "bad_json", "bad_json"]
 
 
+def test_domain_flags_drop_only_copies_and_failed_requests(spark, small, tmp_path):
+    # Made up for the test: copies, ids used for several bodies, missing ids and broken bodies.
+    bodies = {
+        1: [body()] * 3,
+        2: [body(hour="24", speed="65")] * 2,
+        3: [body(), body(hour="23.9"), body(extra="1"), body(speed="65")],
+        4: [None, "", body()[:-1], body(weather="-1")],
+        5: [None, None],
+        None: [body(), body(), body(hour="3")],
+    }
+    log = [request(number, text) for number, texts in bodies.items() for text in texts]
+    flags = requests.request_domain_flags(spark, write_folder(tmp_path, small, score_requests=log))
+    assert flags.orderBy("request_id", "outside").collect() == [
+        *[(None, True, "")] * 2,
+        (1, True, ""),
+        (2, False, "hour_of_day,speed_limit_kmh"),
+        *[(3, True, "")] * 3,
+        (3, False, "speed_limit_kmh"),
+        (4, False, "weather_condition"),
+    ]
+
+
 def test_building_a_plan_changes_no_setting(spark, table):
     with session_settings(spark, {REPEATED_JSON_KEYS: "false"}):
         with pytest.raises(RuntimeError, match="prepare_session"):
